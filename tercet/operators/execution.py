@@ -1,0 +1,50 @@
+"""Small controls over how Spark runs a plan. None of them changes a result."""
+
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from typing import Any
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def parallelism(spark: SparkSession) -> int:
+    """The number of tasks that a shuffle is meant to keep busy."""
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
+
+
+def spread(rows: DataFrame, unique_key: str) -> DataFrame:
+    """Put every core to work on a scan with too few splits. Large scans stay as they are."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if 2 * rows.rdd.getNumPartitions() > cores:
+        return rows
+    return rows.repartition(cores, unique_key)
+
+
+def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that is computed once per row.
+
+    Catalyst pushes a filter below a projection by copying the projected expression into it,
+    which repeats a parse for each predicate. It cannot do that to the output of a generator.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows for several actions. A lost executor's share is recomputed from lineage."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions side by side and return their results in order."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]

@@ -1,0 +1,52 @@
+"""Backfill: feed an archived table, row for row unchanged, through a streaming job."""
+
+from collections.abc import Callable, Iterator
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tercet.sources.folders import Folder
+from tercet.sources.scratch import scratch_folder
+from tercet.streaming.feeds import Feed
+
+DROPS = 3
+
+
+def value_ranges(rows: DataFrame, value: Column, parts: int = DROPS) -> list[tuple[int, int]]:
+    """Up to ``parts`` equally wide, inclusive ranges that cover an integer column, ascending."""
+    low, high = rows.agg(F.min(value), F.max(value)).first()
+    if low is None:
+        return []
+    width = (high - low) // parts + 1
+    return [(first, min(first + width - 1, high)) for first in range(low, high + 1, width)]
+
+
+def in_order_of(rows: DataFrame, value: Column, drops: int = DROPS) -> Column:
+    """Drop numbers that deliver the rows by ascending integer ``value``, equal values together."""
+    firsts = [first for first, _ in value_ranges(rows, value, drops)]
+    return sum(((value >= first).cast("int") for first in firsts), F.lit(0))
+
+
+def replay(
+    rows: DataFrame,
+    drop: Column,
+    open_feed: Callable[[SparkSession, str], Feed],
+    file_format: str = "parquet",
+) -> Feed:
+    """A feed on which the rows arrive as file drops, by ascending number ``drop``.
+
+    The job is stopped after each drop and resumed from its checkpoint for the next.
+    """
+    spark = rows.sparkSession
+    root = Folder(spark, scratch_folder(spark, "replay"))
+    waiting, inbox = Folder(spark, f"{root.path}/waiting"), Folder(spark, f"{root.path}/inbox")
+    rows.withColumn("drop", drop).write.partitionBy("drop").format(file_format).save(waiting.path)
+    inbox.create()
+
+    def deliver() -> Iterator[int]:
+        for number in sorted(int(name.split("=")[1]) for name in waiting.names("drop=*")):
+            root.rename(f"waiting/drop={number}", f"inbox/{number}")
+            yield number
+
+    return replace(open_feed(spark, inbox.path), arrivals=deliver())
