@@ -16,12 +16,12 @@ def parallelism(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, shuffle_partitions)
 
 
-def spread(rows: DataFrame, unique_key: str) -> DataFrame:
+def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
     """Put every core to work on a scan with too few splits. Large scans stay as they are."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if 2 * rows.rdd.getNumPartitions() > cores:
         return rows
-    return rows.repartition(cores, unique_key)
+    return rows.repartition(cores, *unique_key)
 
 
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:

@@ -11,7 +11,10 @@ EPOCH_SECONDS = "[0-9]{1,10}"
 COUNT = "[0-9]{1,9}"
 DECIMAL = r"-?[0-9]+(?:\.[0-9]+)?"
 HOUR_KEY = f"(?!0000)[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}_(?:[01][0-9]|2[0-3])_{ID}_{ID}"
-COMPACT_PAYLOAD = r'\{"DT_HR_HH":"[0-9_-]*","VAL":"[0-9.-]*"\}'
+LINE_FIELDS = (ID, ID, EPOCH_SECONDS, DECIMAL)
+
+# The text of a message before, between and after its key and its load.
+PAYLOAD_FRAME = ('{"DT_HR_HH":"', '","VAL":"', '"}')
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -38,45 +41,77 @@ def hour_key(house: Column, household: Column, dt: Column, hr: Column) -> Column
     return F.concat_ws("_", dt.cast("string"), two_digits(hr), house, household)
 
 
-def parse_hour_key(key: Column) -> Column:
-    """``struct<house_id, household_id, dt, hr>``, or null for a malformed key or unreal date."""
-    dt = F.substring(key, 1, 10).try_cast("date")
+def _date_at(text: Column, position: int) -> Column:
+    return F.substring(text, position, len("yyyy-MM-dd")).try_cast("date")
+
+
+def is_hour_key(key: Column) -> Column:
+    """Whether the text is a well-formed key with a real date."""
+    return matches(key, HOUR_KEY) & _date_at(key, 1).isNotNull()
+
+
+def hour_key_parts(key: Column) -> list[Column]:
+    """``house_id``, ``household_id``, ``dt`` and ``hr`` of a key that passes `is_hour_key`."""
     ids = F.substring_index(key, "_", -2)
-    parts = F.struct(
+    return [
         F.substring_index(ids, "_", 1).try_cast("bigint").alias("house_id"),
         F.substring_index(ids, "_", -1).try_cast("bigint").alias("household_id"),
-        dt.alias("dt"),
+        _date_at(key, 1).alias("dt"),
         F.substring(key, 12, 2).try_cast("int").alias("hr"),
+    ]
+
+
+def line_status(line: Column) -> Column:
+    """``'ok'`` for a good ``house,household,epoch seconds,load`` line, else its first fault."""
+
+    def is_good_through(fields: int) -> Column:
+        padded = (rf"\s*+{pattern}\s*+" for pattern in LINE_FIELDS[:fields])
+        return line.rlike(rf"\A{','.join(padded)}(?:,|\z)")
+
+    return (
+        F.when(is_good_through(4), "ok")
+        .when(~line.rlike(r"\A(?:[^,]*+,){3}"), "too_few_fields")
+        .when(is_good_through(3), "bad_load")
+        .when(is_good_through(2), "bad_time")
+        .otherwise("bad_id")
     )
-    return F.when(matches(key, HOUR_KEY) & dt.isNotNull(), parts)
 
 
 def payload_of(key: Column, load_text: Column) -> Column:
     """The JSON message for one load. Keys and decimals hold nothing that needs escaping."""
-    return F.concat(F.lit('{"DT_HR_HH":"'), key, F.lit('","VAL":"'), load_text, F.lit('"}'))
+    opening, middle, closing = map(F.lit, PAYLOAD_FRAME)
+    return F.concat(opening, key, middle, load_text, closing)
 
 
 def parse_payload(payload: Column) -> Column:
-    """``struct<key, load_text>``, or null unless the payload is one JSON object.
+    """``struct<status, key, load_text>``, where the status is ``'ok'`` or the first fault.
 
-    A field that is missing or no JSON string is null. Payloads laid out as `payload_of` writes
-    them, which is nearly all of a feed, are cut apart without starting the JSON parser.
+    Good payloads laid out as `payload_of` writes them, which is nearly all of a feed, are checked
+    by one pattern and cut apart without starting the JSON parser.
     """
 
-    def fields(key: Column, load_text: Column) -> Column:
-        return F.struct(key.alias("key"), load_text.alias("load_text"))
+    def fields(status: Column, key: Column, load_text: Column) -> Column:
+        return F.struct(status.alias("status"), key.alias("key"), load_text.alias("load_text"))
 
     def before_quote(nth: int) -> Column:
         return F.substring_index(F.substring_index(payload, '"', nth), '"', -1)
 
-    parsed = let(
-        parse_json_object(payload, "DT_HR_HH variant, VAL variant"),
-        lambda json: F.when(
-            json.isNotNull(), fields(json_string(json["DT_HR_HH"]), json_string(json["VAL"]))
-        ),
-    )
-    compact = fields(before_quote(4), before_quote(8))
-    return F.when(matches(payload, COMPACT_PAYLOAD), compact).otherwise(parsed)
+    def checked(json: Column) -> Column:
+        key, load_text = json_string(json["DT_HR_HH"]), json_string(json["VAL"])
+        status = (
+            F.when(json.isNull(), "bad_json")
+            .when(~is_hour_key(key), "bad_key")
+            .when(~matches(load_text, DECIMAL), "bad_value")
+            .otherwise("ok")
+        )
+        return fields(status, key, load_text)
+
+    opening, middle, closing = PAYLOAD_FRAME
+    is_usual = matches(payload, rf"\Q{opening}\E{HOUR_KEY}\Q{middle}\E{DECIMAL}\Q{closing}\E")
+    return F.when(
+        is_usual & _date_at(payload, len(opening) + 1).isNotNull(),
+        fields(F.lit("ok"), before_quote(4), before_quote(8)),
+    ).otherwise(let(parse_json_object(payload, "DT_HR_HH variant, VAL variant"), checked))
 
 
 def alert_id(house: Column, household: Column, dt: Column, hr: Column) -> Column:

@@ -14,17 +14,25 @@ MOMENTS_TYPE = "struct<n bigint, mean double, variance double>"
 MARGIN = 1e-9
 
 
-def moments_of(value: Column, window: WindowSpec | None = None) -> Column:
-    """Moments as an aggregate, or over a window. Equal values give exactly that value and 0."""
-    parts = [F.count(value), F.avg(value), F.var_pop(value), F.min(value), F.max(value)]
-    if window is not None:
-        parts = [part.over(window) for part in parts]
-    n, mean, variance, low, high = parts
-    return F.struct(
-        n.alias("n"),
-        F.greatest(low, F.least(mean, high)).alias("mean"),
-        F.when(low == high, 0.0).otherwise(variance).alias("variance"),
-    )
+def _moments(n: Column, mean: Column, variance: Column) -> Column:
+    return F.struct(n.alias("n"), mean.alias("mean"), variance.alias("variance"))
+
+
+def moments_of(value: Column) -> Column:
+    """Moments as an aggregate. Equal values give exactly that value and 0."""
+    low, high = F.min(value), F.max(value)
+    mean = F.greatest(low, F.least(F.avg(value), high))
+    return _moments(F.count(value), mean, F.when(low == high, 0.0).otherwise(F.var_pop(value)))
+
+
+def moments_over(value: Column, window: WindowSpec) -> Column:
+    return _moments(*(measure(value).over(window) for measure in (F.count, F.avg, F.var_pop)))
+
+
+def pinned_to(moments: Column, member: Column) -> Column:
+    """The same moments, but if all values are equal their mean is exactly that of a member."""
+    mean = F.coalesce(F.when(moments["variance"] == 0, member), moments["mean"])
+    return _moments(moments["n"], mean, moments["variance"])
 
 
 def merge_moments(left: Column, right: Column) -> Column:
@@ -37,9 +45,7 @@ def merge_moments(left: Column, right: Column) -> Column:
         + right_share * right["variance"]
         + left_share * right_share * shift * shift
     )
-    merged = F.struct(
-        n.alias("n"), (left["mean"] + shift * right_share).alias("mean"), variance.alias("variance")
-    )
+    merged = _moments(n, left["mean"] + shift * right_share, variance)
     return F.when(left["n"] > 0, F.when(right["n"] > 0, merged).otherwise(left)).otherwise(right)
 
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tercet.functions.binding import let
 
-TOKEN = "[a-z0-9_]+"
+# Everything but ASCII letters, digits and the underscore.
+SEPARATORS = r"\W+"
 
 # Page furniture and function words, which say nothing about the kind of a page.
 STOP_WORDS = (
@@ -18,7 +19,7 @@ STOP_WORDS = (
 
 def tokens_of(text: Column) -> Column:
     """The runs of ASCII letters, digits and underscores in the lower-cased text."""
-    return F.regexp_extract_all(F.lower(text), F.lit(TOKEN), 0)
+    return F.array_remove(F.split(F.lower(text), SEPARATORS), "")
 
 
 def without_stop_words(tokens: Column, stop_words: Sequence[str] = STOP_WORDS) -> Column:

@@ -5,8 +5,8 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tercet.execution import concurrently, spread
 from tercet.operators import alerts, meter_records, meter_series
-from tercet.operators.execution import concurrently
 from tercet.operators.meter_hours import current_hours, is_usable_hour, usable_hours
 from tercet.sources import readers, schemas
 from tercet.sources.partitioned_table import PartitionedTable, on_dates_of
@@ -18,7 +18,7 @@ HOURLY_FILE = "hh1 string, hh2 string, dt string, hr string, avg_load double"
 
 def ingest_lines(spark: SparkSession, lines: str, output: str, raw: bool = False) -> DataFrame:
     """Parse meter files into typed readings and a quarantine, both under ``output/readings``."""
-    parsed = meter_records.parse_lines(readers.read_meter_lines(spark, lines, raw))
+    parsed = meter_records.parse_lines(spread(readers.read_meter_lines(spark, lines, raw)))
     return write_screened(parsed, f"{output}/readings", "line_text")
 
 
@@ -40,14 +40,15 @@ def publish_readings(
     spark: SparkSession, readings: str, output: str, topic: Topic | None = None
 ) -> DataFrame:
     """Replay stored readings as messages to the topic, or without one to ``output/messages``."""
-    messages = meter_records.messages_of_readings(readers.read_meter_readings(spark, readings))
+    rows = spread(readers.read_meter_readings(spark, readings), "reading_no")
+    messages = meter_records.messages_of_readings(rows)
     publish(messages, topic or f"{output}/messages")
     return messages
 
 
 def ingest_messages(spark: SparkSession, messages: str, output: str) -> DataFrame:
     """Decode archived messages into a typed table and a quarantine under ``output/loads``."""
-    decoded = meter_records.decode_messages(readers.read_meter_messages(spark, messages))
+    decoded = meter_records.decode_messages(spread(readers.read_meter_messages(spark, messages)))
     return write_screened(decoded.drop("dt_hr_hh"), f"{output}/loads", "payload")
 
 
@@ -59,12 +60,11 @@ def merge_partial_sums(
     Invalid rows go to ``output/invalid``.
     """
     rows = readers.read_meter_partials(spark, partials, raw)
-    parsed = meter_records.parse_partials(rows)
-    hourly = meter_records.as_hourly_file(meter_records.merge_partials(parsed))
+    hourly = meter_records.as_hourly_file(meter_records.merge_partials(rows))
     concurrently(
         spark,
         lambda: write_csv(hourly, f"{output}/hourly", header=False),
-        lambda: write_table(parsed.where("NOT valid").select(*rows.columns), f"{output}/invalid"),
+        lambda: write_table(rows.where(~meter_records.is_valid_partial()), f"{output}/invalid"),
     )
     return spark.read.schema(HOURLY_FILE).csv(f"{output}/hourly")
 

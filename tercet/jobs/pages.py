@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tercet.execution import concurrently
 from tercet.models.page_classifier import PageClassifier, TrainingSet
 from tercet.operators.pages import page_texts, requested_pages
 from tercet.sources.readers import read_page_requests, read_page_tags, read_pages
@@ -40,9 +41,25 @@ def classify_requests(
     The predictions go to the table ``output/predictions`` and, as ``Webpage_id,Tag`` CSV, to
     ``output/tags``.
     """
-    classifier = train_classifier(spark, pages, labels, output, raw)
-    wanted = read_page_requests(spark, requests, raw)
-    scored = classifier.classify(requested_pages(read_pages(spark, pages, raw), wanted))
-    tags = write_table(scored.selectExpr("webpage_id", "predicted tag"), f"{output}/predictions")
+    crawl = read_pages(spark, pages, raw)
+    classifier = TrainingSet.of(crawl, read_page_tags(spark, labels, raw)).fit()
+    scored = classifier.classify(requested_pages(crawl, read_page_requests(spark, requests, raw)))
+    predictions = scored.selectExpr("webpage_id", "predicted AS tag")
+    tags, _ = concurrently(
+        spark,
+        lambda: write_table(predictions, f"{output}/predictions"),
+        lambda: classifier.save(f"{output}/model"),
+    )
     write_csv(tags.toDF("Webpage_id", "Tag"), f"{output}/tags", header=True)
     return tags
+
+
+def classify_crawl(
+    spark: SparkSession, pages: str, models: str, output: str, raw: bool = False
+) -> DataFrame:
+    """Tag every page with a saved classifier and write the table ``output/predictions``.
+
+    ``models`` is the output folder of a job that trained one. No labels are read.
+    """
+    scored = PageClassifier.load(f"{models}/model").classify(read_pages(spark, pages, raw))
+    return write_table(scored.selectExpr("webpage_id", "predicted AS tag"), f"{output}/predictions")

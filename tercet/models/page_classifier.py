@@ -1,14 +1,15 @@
 """The page classifier: multinomial logistic regression on bags of words."""
 
+from collections import Counter
 from dataclasses import dataclass
+from fractions import Fraction
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import (
-    CountVectorizerModel,
+    CountVectorizer,
     IndexToString,
     RegexTokenizer,
     StopWordsRemover,
@@ -18,18 +19,27 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tercet.execution import cached, concurrently
 from tercet.functions.sampling import TRAIN, random_fold
-from tercet.functions.terms import STOP_WORDS, TOKEN
+from tercet.functions.terms import SEPARATORS, STOP_WORDS
 from tercet.operators import pages as page_operators
-from tercet.operators.execution import cached, concurrently
-from tercet.operators.labels import MAX_LABELS, TOO_MANY_LABELS
+from tercet.operators.labels import label_counts
 from tercet.sources.scratch import materialize
 
 PENALTY = 0.3
 MAX_ITERATIONS = 20
 PENALTIES_TO_COMPARE = (0.03, PENALTY, 3.0)
 FOLDS = 3
+# Each task sends a whole gradient per iteration, which fewer examples than this are not worth.
+MIN_TASK_EXAMPLES = 4096
+# Spark ML needs at least one feature, so every vocabulary has this term, which never occurs.
+NO_TERM = ""
+
+TRIALS = (
+    "penalty double, fold int, n_examples bigint, n_test bigint, accuracy double, chosen boolean"
+)
 
 
 @dataclass(frozen=True)
@@ -69,7 +79,6 @@ class TrainingSet:
     """The stored ``examples`` (page, tag, part, features) and the stages that made the features."""
 
     examples: DataFrame
-    terms: list[str]
     featurizer: PipelineModel
 
     @classmethod
@@ -77,14 +86,12 @@ class TrainingSet:
         """Clean the labelled pages, once, choose their vocabulary and count their words."""
         texts = page_operators.page_texts(page_operators.labelled_pages(pages, labels))
         with cached(texts):
-            chosen = page_operators.vocabulary(texts).select("term_index", "term").collect()
-            terms = [term for _, term in sorted(chosen)]
-            featurizer = _featurizer(terms)
+            featurizer = _featurizer(page_operators.vocabulary(texts))
             featured = featurizer.transform(texts).select("webpage_id", "features")
             examples = page_operators.examples(featured, labels).select(
                 "webpage_id", "tag", page_operators.example_part(), "features"
             )
-            return cls(materialize(examples, "examples"), terms, featurizer)
+            return cls(materialize(examples, "examples"), featurizer)
 
     def fit(self) -> PageClassifier:
         """The standard classifier: twenty iterations on the training part."""
@@ -95,11 +102,10 @@ class TrainingSet:
         return self._fit(self.examples, maxIter=1000, tol=1e-8)
 
     def _fit(self, examples: DataFrame, **overrides: float) -> PageClassifier:
-        numbering = page_operators.tag_index(examples).orderBy("tag_index").take(MAX_LABELS + 1)
-        if not 0 < len(numbering) <= MAX_LABELS:
-            raise ValueError(TOO_MANY_LABELS if numbering else "no labelled pages to learn from")
-        tags = [row.tag for row in numbering]
-        numbered = StringIndexerModel.from_labels(tags, "tag", "label").transform(examples)
+        counts = label_counts(examples)
+        tags = sorted(counts, key=lambda tag: (-counts[tag], tag))
+        packed = examples.coalesce(max(1, sum(counts.values()) // MIN_TASK_EXAMPLES))
+        numbered = StringIndexerModel.from_labels(tags, "tag", "label").transform(packed)
         settings = {"regParam": PENALTY, "maxIter": MAX_ITERATIONS, **overrides}
         regression = LogisticRegression(family="multinomial", **settings).fit(numbered)
         to_tag = IndexToString(inputCol="prediction", outputCol="predicted", labels=tags)
@@ -107,51 +113,53 @@ class TrainingSet:
 
     def term_strengths(self, classifier: PageClassifier) -> DataFrame:
         """Per tag and term, the weight times the standard deviation of the term's count."""
-        size = len(self.terms)
+        tags, terms = classifier.tags, self.featurizer.stages[-1].vocabulary
         spread = self.examples.agg(Summarizer.std(F.col("features"))).first()[0].toArray()
         strengths = classifier.model.stages[-2].coefficientMatrix.toArray() * spread
         columns = {
-            "tag": pa.array(np.repeat(classifier.tags, size), pa.string()),
-            "term": pa.array(self.terms * len(classifier.tags), pa.string()),
-            "strength": strengths[:, :size].ravel(),
+            "tag": pa.array([tag for tag in tags for _ in terms]),
+            "term": pa.array(list(terms) * len(tags)),
+            "strength": strengths.ravel(),
         }
-        return self.examples.sparkSession.createDataFrame(pa.table(columns))
+        table = self.examples.sparkSession.createDataFrame(pa.table(columns))
+        return table.where(F.col("term") != NO_TERM)
 
     def compare_penalties(self) -> DataFrame:
         """Cross-validated accuracy per penalty and fold; the best mean accuracy is ``chosen``."""
         spark = self.examples.sparkSession
         folded = self.examples.withColumn("fold", random_fold(["webpage_id"], FOLDS))
+        sizes = Counter(dict(folded.groupBy("fold").count().collect()))
 
-        def trial(penalty: float, fold: int) -> tuple:
+        def accuracy(penalty: float, fold: int) -> Fraction:
+            if sizes[fold] in (0, sizes.total()):
+                return Fraction(0)
             classifier = self._fit(folded.where(F.col("fold") != fold), regParam=penalty)
             held_out = classifier.classify_examples(folded.where(F.col("fold") == fold))
-            size, hits = held_out.selectExpr("count(*)", "count_if(predicted = tag)").first()
-            return penalty, fold, size, hits / size if size else 0.0
-
-        trials = [partial(trial, p, fold) for p in PENALTIES_TO_COMPARE for fold in range(FOLDS)]
-        results = spark.createDataFrame(
-            concurrently(spark, *trials), "penalty double, fold int, n_test bigint, accuracy double"
-        )
-        # Equal means must tie whatever the order of addition, hence the fixed precision.
-        mean = F.expr("cast(avg(accuracy) OVER (PARTITION BY penalty) AS decimal(13, 12))")
-        return results.withColumn("mean", mean).selectExpr(
-            "penalty",
-            "fold",
-            "sum(n_test) OVER (PARTITION BY penalty) AS n_examples",
-            "n_test",
-            "accuracy",
-            "rank() OVER (ORDER BY mean DESC, penalty DESC) = 1 AS chosen",
-        )
-
-
-def _featurizer(terms: list[str]) -> PipelineModel:
-    # Spark ML needs at least one feature; the empty term never occurs.
+            return Fraction(held_out.where("predicted = tag").count(), sizes[fold])
+
+        trials = [(penalty, fold) for penalty in PENALTIES_TO_COMPARE for fold in range(FOLDS)]
+        scores = dict(zip(trials, concurrently(spark, *(partial(accuracy, *t) for t in trials))))
+        _, best = max((sum(scores[p, f] for f in range(FOLDS)), p) for p in PENALTIES_TO_COMPARE)
+        rows = [
+            (penalty, fold, sizes.total(), sizes[fold], float(score), penalty == best)
+            for (penalty, fold), score in scores.items()
+        ]
+        schema = StructType.fromDDL(TRIALS)
+        return spark.createDataFrame(pa.table(list(zip(*rows)), schema.fieldNames()), schema)
+
+
+def _featurizer(vocabulary: DataFrame) -> PipelineModel:
+    """Stages from text to term counts.
+
+    The vectorizer sees only the chosen terms, because its own choice breaks ties arbitrarily.
+    """
+    terms = F.array_append(F.sort_array(F.collect_list("term")), NO_TERM).alias("terms")
     return PipelineModel(
         [
-            RegexTokenizer(inputCol="text", outputCol="tokens", pattern=TOKEN, gaps=False),
+            RegexTokenizer(inputCol="text", outputCol="tokens", pattern=SEPARATORS),
             StopWordsRemover(
                 inputCol="tokens", outputCol="terms", stopWords=list(STOP_WORDS), caseSensitive=True
             ),
-            CountVectorizerModel.from_vocabulary(terms or [""], "terms", "features"),
+            CountVectorizer(inputCol="terms", outputCol="features").fit(vocabulary.agg(terms)),
         ]
     )

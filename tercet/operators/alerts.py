@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tercet.functions.clock import date_of, hour_number_at, hour_of_day
 from tercet.functions.meter_codec import alert_id
-from tercet.functions.moments import MOMENTS_TYPE, alert_flag, merge_moments, moments_of
+from tercet.functions.moments import MOMENTS_TYPE, alert_flag, merge_moments
 from tercet.operators.joins import lookup
 from tercet.operators.meter_hours import HISTORY, PEERS, summarise, usable_hours
 from tercet.operators.meter_series import HOUSEHOLD, HOUSEHOLD_HOUR
@@ -47,8 +47,8 @@ def with_own_history(hours: DataFrame) -> DataFrame:
 
     A history has one row per date, so no household can make its window large.
     """
-    so_far = Window.partitionBy(*HISTORY).orderBy("dt").rowsBetween(Window.unboundedPreceding, 0)
-    return hours.withColumn("history", moments_of(F.col("load_value"), so_far))
+    histories = OrderedGroups(HISTORY, ("dt",))
+    return histories.with_running_moments(hours, "history", F.col("load_value"))
 
 
 def with_running_peers(hours: DataFrame, like: DataFrame | None = None) -> DataFrame:

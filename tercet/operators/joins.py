@@ -1,11 +1,11 @@
-"""A lookup join that broadcasts only what is known to be small and salts hot keys otherwise."""
+"""Joins that broadcast only what is known to be small, and have another way beyond that."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tercet.operators.execution import cached, parallelism
+from tercet.execution import cached, parallelism
 
 BROADCAST_BYTES_SETTING = "spark.tercet.broadcastBytes"
 BROADCAST_BYTES = 64 << 20
@@ -24,23 +24,30 @@ def fits_broadcast(table: DataFrame, size_bound: int | None = None) -> bool:
     return size_bound <= limit
 
 
+def small_or_shuffled(table: DataFrame) -> DataFrame:
+    """A stored or cached side of a join, marked for broadcast if it `fits_broadcast`."""
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
     on: Sequence[str],
     scatter_by: Sequence[str],
     size_bound: int | None = None,
+    like: DataFrame | None = None,
 ) -> DataFrame:
     """Left-join a table with one row per key to rows among which some keys are very common.
 
     A table that `fits_broadcast` is broadcast. Otherwise both sides are shuffled, the rows of a
     hot key scattered over many tasks by the columns ``scatter_by`` and its entry copied to each.
+    Hot keys are looked for in ``like``, if given, which has the same keys and is cheaper to read.
     """
     if fits_broadcast(table, size_bound):
         return rows.join(F.broadcast(table), list(on), "left")
     salts = min(parallelism(rows.sparkSession), MAX_SALTS)
-    is_hot = F.xxhash64(*on).isin(_hot_key_hashes(rows, on, share=1 / (2 * salts)))
-    copies = F.when(is_hot, salts).otherwise(1)
+    hot = _hot_key_hashes(rows if like is None else like, on, share=1 / (2 * salts))
+    copies = F.when(F.xxhash64(*on).isin(hot), salts).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*scatter_by), copies))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
     return salted.join(copied, [*on, "_salt"], "left").drop("_salt")

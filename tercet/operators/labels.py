@@ -12,6 +12,14 @@ TOO_MANY_LABELS = f"more than {MAX_LABELS} distinct tags: this column is not a l
 MEASURES = ("precision", "recall", "f1")
 
 
+def label_counts(rows: DataFrame) -> dict[str, int]:
+    """The number of rows with each ``tag``: the label set that a model is to learn."""
+    counts = dict(rows.groupBy("tag").count().orderBy("tag").take(MAX_LABELS + 1))
+    if not 0 < len(counts) <= MAX_LABELS:
+        raise ValueError(TOO_MANY_LABELS if counts else "nothing labelled to learn from")
+    return counts
+
+
 def rank_by_count(count: str) -> Column:
     """Number rows of one ``tag`` each from 0, the most frequent first and ties by name."""
     return F.row_number().over(Window.orderBy(F.desc(count), "tag")) - 1
@@ -22,13 +30,15 @@ def with_unseen_pairs(counts: DataFrame, first: str, second: str) -> DataFrame:
     named = counts.where("n > 0").select(F.explode(F.array(first, second)).alias("label"))
     labels = F.collect_set("label")
     checked = F.when(F.size(labels) > MAX_LABELS, F.raise_error(TOO_MANY_LABELS)).otherwise(labels)
-    return (
+    cells = (
         named.agg(checked.alias("labels"))
-        .select(F.explode("labels").alias(first), "labels")
-        .select(first, F.explode("labels").alias(second))
-        .join(counts, [first, second], "left")
-        .fillna({"n": 0})
+        .select(F.explode("labels").alias("row"), "labels")
+        .select("row", F.explode("labels").alias("column"))
     )
+    # Null-safe equality puts no filter under ``counts``, so both its uses share one computation.
+    same_cell = F.col("row").eqNullSafe(F.col(first)) & F.col("column").eqNullSafe(F.col(second))
+    matrix = cells.join(counts, same_cell, "left").select("row", "column", "n")
+    return matrix.toDF(first, second, "n").fillna({"n": 0})
 
 
 def confusion_counts(predictions: DataFrame) -> DataFrame:
@@ -47,6 +57,11 @@ def measures_per_label(confusion: DataFrame) -> DataFrame:
            AS (label, support, n_predicted, n_correct)"""
     )
     totals = sides.groupBy("label").agg(*(F.sum(name).alias(name) for name in sides.columns[1:]))
+    return with_measures(totals)
+
+
+def with_measures(totals: DataFrame) -> DataFrame:
+    """Add the `MEASURES` to the counts ``support``, ``n_predicted`` and ``n_correct``."""
     return totals.selectExpr(
         "*",
         "coalesce(try_divide(n_correct, n_predicted), 0) AS precision",

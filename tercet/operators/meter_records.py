@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tercet.execution import with_costly_column
 from tercet.functions import meter_codec as codec
 from tercet.functions.clock import date_of, hour_number, hour_of_day
-from tercet.operators.execution import with_costly_column
 from tercet.operators.meter_series import HOUSEHOLD, HOUSEHOLD_HOUR, is_usable_reading
 from tercet.operators.ordered import OrderedGroups
 from tercet.operators.ranges import explode_range
@@ -20,29 +20,16 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Adds ``status``, which is ``'ok'`` or names the first fault, and for good lines the four
     fields as numbers and the load as it was written (``load_text``).
     """
-    split = lines.where(F.col("line_no") != 1).withColumn("_fields", F.split("line_text", ",", 5))
-    names = ["house", "household", "time", "load"]
-    trimmed = [
-        F.btrim(F.get("_fields", index), F.lit(ASCII_WHITE_SPACE)).alias(name)
-        for index, name in enumerate(names)
-    ]
-    house, household, time, load = map(F.col, names)
-    status = (
-        F.when(load.isNull(), "too_few_fields")
-        .when(~(codec.matches(house, codec.ID) & codec.matches(household, codec.ID)), "bad_id")
-        .when(~codec.matches(time, codec.EPOCH_SECONDS), "bad_time")
-        .when(~codec.matches(load, codec.DECIMAL), "bad_load")
-        .otherwise("ok")
-    )
-    ok = F.col("status") == "ok"
-    return with_costly_column(split.select(*lines.columns, *trimmed), "status", status).select(
-        *lines.columns,
-        "status",
-        F.when(ok, house).cast("bigint").alias("house_id"),
-        F.when(ok, household).cast("bigint").alias("household_id"),
-        F.when(ok, time).cast("bigint").alias("epoch_seconds"),
-        F.when(ok, load).cast("double").alias("load_value"),
-        F.when(ok, load).alias("load_text"),
+    text = F.col("line_text")
+    judged = with_costly_column(lines.where("line_no != 1"), "status", codec.line_status(text))
+    good_fields = F.when(F.col("status") == "ok", F.split(text, ",", len(codec.LINE_FIELDS) + 1))
+    return judged.withColumn("fields", good_fields).select(
+        *judged.columns,
+        F.expr("bigint(fields[0]) AS house_id"),
+        F.expr("bigint(fields[1]) AS household_id"),
+        F.expr("bigint(fields[2]) AS epoch_seconds"),
+        F.expr("double(fields[3]) AS load_value"),
+        F.btrim(F.expr("fields[3]"), F.lit(ASCII_WHITE_SPACE)).alias("load_text"),
     )
 
 
@@ -51,6 +38,19 @@ def _key_at(epoch_seconds: Column) -> Column:
     return codec.hour_key(*map(F.col, HOUSEHOLD), date_of(hour), hour_of_day(hour))
 
 
+def _message_runs(lines: DataFrame) -> DataFrame:
+    """Add to good lines whether they are ``replaced`` and ``start`` and ``length`` of their run."""
+    lines = lines.select("file_name", "line_no", *HOUSEHOLD, "epoch_seconds", "load_text")
+    files = OrderedGroups.of(lines, ["file_name"], ["line_no"])
+    same_household = "previous.house_id = house_id AND previous.household_id = household_id"
+    return files.with_previous(lines, "previous", [*HOUSEHOLD, "epoch_seconds"]).selectExpr(
+        *lines.columns,
+        f"if({same_household}, previous.epoch_seconds + 60, epoch_seconds) AS start",
+        "start != epoch_seconds AS replaced",
+        "greatest(ceil(abs(epoch_seconds - start) / 60), 1) AS length",
+    )
+
+
 def messages_of_lines(lines: DataFrame) -> DataFrame:
     """Turn good parsed lines into messages, replacing each break in the minute rhythm by zeros.
 
@@ -58,27 +58,25 @@ def messages_of_lines(lines: DataFrame) -> DataFrame:
     A line that comes at any other time gives up its reading and yields one zero load per started
     minute of the difference, from the expected time on. ``step`` numbers a line's messages.
     """
-    lines = lines.select("file_name", "line_no", *HOUSEHOLD, "epoch_seconds", "load_text")
-    files = OrderedGroups.of(lines, ["file_name"], ["line_no"])
-    time, expected = F.col("epoch_seconds"), F.col("previous.epoch_seconds") + 60
-    out_of_rhythm = (
-        (F.col("previous.house_id") == F.col("house_id"))
-        & (F.col("previous.household_id") == F.col("household_id"))
-        & (time != expected)
-    )
-    runs = files.with_previous(lines, "previous", [*HOUSEHOLD, "epoch_seconds"]).withColumns(
-        {
-            "start": F.when(out_of_rhythm, expected).otherwise(time),
-            "length": F.when(out_of_rhythm, F.ceil(F.abs(time - expected) / 60)).otherwise(1),
-            "load_text": F.when(out_of_rhythm, MISSING_LOAD).otherwise(F.col("load_text")),
-        }
-    )
-    key = _key_at(F.col("start") + F.col("step") * 60)
-    return explode_range(runs, "step", F.lit(0), F.col("length") - 1).select(
-        "file_name",
-        "line_no",
-        F.col("step").cast("int"),
-        codec.payload_of(key, F.col("load_text")).alias("payload"),
+    load_text = F.when(F.col("replaced"), MISSING_LOAD).otherwise(F.col("load_text"))
+    payload = codec.payload_of(_key_at(F.expr("start + step * 60")), load_text)
+    messages = explode_range(_message_runs(lines), "step", F.lit(0), F.expr("length - 1"))
+    step = F.col("step").cast("int")
+    return messages.select("file_name", "line_no", step, payload.alias("payload"))
+
+
+def publishing_losses(lines: DataFrame) -> DataFrame:
+    """Per household, the readings that `messages_of_lines` gives up and the zeros it sends."""
+    return (
+        _message_runs(lines)
+        .groupBy(*HOUSEHOLD)
+        .agg(
+            F.expr("count(*) AS n_lines"),
+            F.expr("count_if(replaced) AS n_replaced"),
+            F.expr("sum(if(replaced, length, 0)) AS n_zeros"),
+            F.expr("avg(double(load_text)) AS avg_read"),
+            F.expr("sum(if(replaced, 0, double(load_text))) / sum(length) AS avg_published"),
+        )
     )
 
 
@@ -97,44 +95,35 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     Adds ``status``, which is ``'ok'`` or names the first fault, and for good messages the
     household-hour, the load and the key as it was sent (``dt_hr_hh``).
     """
-    sent, key = F.col("_sent"), F.col("_key")
-    status = (
-        F.when(sent.isNull(), "bad_json")
-        .when(key.isNull(), "bad_key")
-        .when(~codec.matches(sent["load_text"], codec.DECIMAL), "bad_value")
-        .otherwise("ok")
-    )
-    parsed = messages.withColumn("_sent", codec.parse_payload(F.col("payload")))
-    parsed = with_costly_column(parsed, "_key", codec.parse_hour_key(sent["key"]))
-    ok = F.col("status") == "ok"
-    return with_costly_column(parsed, "status", status).select(
+    parsed = with_costly_column(messages, "sent", codec.parse_payload(F.col("payload")))
+    good = parsed.selectExpr(
         *messages.columns,
-        "status",
-        *(F.when(ok, key[name]).alias(name) for name in HOUSEHOLD_HOUR),
-        F.when(ok, sent["load_text"]).cast("double").alias("load_value"),
-        F.when(ok, sent["key"]).alias("dt_hr_hh"),
+        "sent.status",
+        "if(sent.status = 'ok', double(sent.load_text), NULL) AS load_value",
+        "if(sent.status = 'ok', sent.key, NULL) AS dt_hr_hh",
     )
+    parts = codec.hour_key_parts(F.col("dt_hr_hh"))
+    return good.select(*messages.columns, "status", *parts, "load_value", "dt_hr_hh")
 
 
-def parse_partials(partials: DataFrame) -> DataFrame:
-    """Add to ``key,sum,count`` rows their parsed ``key`` and whether they are ``valid``."""
+def is_valid_partial() -> Column:
+    """The ``key,sum,count`` row has a good key, a decimal sum and a count above zero."""
     count = F.col("load_count")
-    valid = (
-        F.col("key").isNotNull()
+    return (
+        codec.is_hour_key(F.col("dt_hr_hh"))
         & codec.matches(F.col("load_sum"), codec.DECIMAL)
         & codec.matches(count, codec.COUNT)
         & (count.try_cast("bigint") > 0)
     )
-    keyed = with_costly_column(partials, "key", codec.parse_hour_key(F.col("dt_hr_hh")))
-    return keyed.withColumn("valid", valid)
 
 
-def merge_partials(parsed: DataFrame) -> DataFrame:
+def merge_partials(partials: DataFrame) -> DataFrame:
     """The mean load ``avg_load`` per household-hour from its valid partial sums."""
-    total = F.sum(F.col("load_sum").cast("double"))
-    count = F.sum(F.col("load_count").cast("bigint"))
-    valid = parsed.where("valid").select("key.*", "load_sum", "load_count")
-    return valid.groupBy(*HOUSEHOLD_HOUR).agg((total / count).alias("avg_load"))
+    return (
+        partials.where(is_valid_partial())
+        .groupBy(*codec.hour_key_parts(F.col("dt_hr_hh")))
+        .agg(F.expr("sum(double(load_sum)) / sum(bigint(load_count)) AS avg_load"))
+    )
 
 
 def as_hourly_file(hours: DataFrame) -> DataFrame:

@@ -16,8 +16,14 @@ from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tercet.functions.moments import merge_all_moments, merge_moments, moments_of
-from tercet.operators.execution import cached, parallelism
+from tercet.execution import cached, parallelism
+from tercet.functions.moments import (
+    merge_all_moments,
+    merge_moments,
+    moments_of,
+    moments_over,
+    pinned_to,
+)
 
 MIN_BLOCK_ROWS_SETTING = "spark.tercet.minBlockRows"
 MIN_BLOCK_ROWS = 16_384
@@ -36,6 +42,26 @@ def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
+@dataclass(frozen=True, eq=False)
+class _Cuts:
+    """The ``count`` sorted ``places`` at which the blocks of ``oversized`` groups begin."""
+
+    columns: tuple[str, ...]
+    oversized: Column
+    places: Column
+    count: int
+
+    def number_blocks(self, rows: DataFrame) -> DataFrame:
+        """Add `BLOCK` by a binary search, one projection per step so that it is all compiled."""
+        place = F.when(self.oversized, F.struct(*self.columns))
+        rows = rows.withColumns({"_place": place, "_cuts": self.places, BLOCK: F.lit(0)})
+        for bit in reversed(range(self.count.bit_length())):
+            further = f"{BLOCK} + {1 << bit}"
+            step = f"if(_place >= get(_cuts, {further} - 1), {further}, {BLOCK})"
+            rows = rows.withColumn(BLOCK, F.expr(step))
+        return rows.drop("_place", "_cuts")
+
+
 @dataclass(frozen=True, eq=False)
 class OrderedGroups:
     """Rows grouped by ``keys`` and ordered by ``order``, with the cuts of oversized groups.
@@ -45,8 +71,7 @@ class OrderedGroups:
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    oversized: Column | None = None
-    block: Column | None = None
+    cuts: _Cuts | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
@@ -56,20 +81,19 @@ class OrderedGroups:
         are costly to compute.
         """
         keys, order = tuple(keys), tuple(order)
-        place = F.struct(*keys, *order)
-        places = rows.dropna(subset=[*keys, *order]).select(
-            F.xxhash64(*keys).alias("group"), place.alias("place")
+        columns, group = (*keys, *order), F.xxhash64(*keys)
+        places = rows.dropna(subset=columns).select(
+            group.alias("group"), F.struct(*columns).alias("place")
         )
-        cuts = _choose_cuts(places)
-        if not cuts:
+        chosen = _choose_cuts(places)
+        if not chosen:
             return cls(keys, order)
         cut_places = F.from_json(
-            F.lit(json.dumps([cut.place.asDict() for cut in cuts], default=str)),
+            F.lit(json.dumps([cut.place.asDict() for cut in chosen], default=str)),
             ArrayType(places.schema["place"].dataType),
         )
-        oversized = F.xxhash64(*keys).isin(sorted({cut.group for cut in cuts}))
-        block = F.when(oversized, _count_up_to(cut_places, len(cuts), place)).otherwise(0)
-        return cls(keys, order, oversized, block)
+        oversized = group.isin(sorted({cut.group for cut in chosen}))
+        return cls(keys, order, _Cuts(columns, oversized, cut_places, len(chosen)))
 
     def subdivided(self, key: str) -> "OrderedGroups":
         """The same cuts for groups that are split further into consecutive runs by ``key``."""
@@ -77,12 +101,18 @@ class OrderedGroups:
 
     def in_blocks(self, rows: DataFrame) -> tuple[DataFrame, list[str]]:
         """The rows, and the columns that partition them into bounded runs of one group."""
-        if self.block is None:
+        if self.cuts is None:
             return rows, list(self.keys)
         if BLOCK not in rows.columns:
-            rows = rows.withColumn(BLOCK, self.block)
+            rows = self.cuts.number_blocks(rows)
         return rows, [*self.keys, BLOCK]
 
+    def arranged(self, rows: DataFrame) -> DataFrame:
+        """Shuffle and sort now, so that columns derived before the window need not travel."""
+        rows, partition = self.in_blocks(rows)
+        shuffled = rows.repartition(parallelism(rows.sparkSession), *partition)
+        return shuffled.sortWithinPartitions(*partition, *self.order)
+
     def with_position(self, rows: DataFrame, name: str) -> DataFrame:
         """Add each row's position in its group, from 0."""
         return self._scan(
@@ -157,17 +187,34 @@ class OrderedGroups:
             merge=F.greatest,
         )
 
-    def with_running_moments(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
-        """Add the moments of the group's non-null values up to and including each row."""
+    def with_running_moments(
+        self, rows: DataFrame, name: str, value: Column, seed: Column | None = None
+    ) -> DataFrame:
+        """Add the moments of the group's non-null values up to and including each row.
+
+        ``seed`` holds moments of still earlier values on a group's first row, and is null on
+        all other rows.
+        """
+
+        def finish(own: Column) -> Column:
+            moments = pinned_to(own["moments"], value)
+            return moments if seed is None else merge_moments(own["seed"], moments)
+
+        def within(window: WindowSpec) -> Column:
+            seeds = [] if seed is None else [F.first(seed).over(_so_far(window)).alias("seed")]
+            return F.struct(moments_over(value, _so_far(window)).alias("moments"), *seeds)
+
+        summary = moments_of(value)
         return self._scan(
             rows,
             name,
-            within=lambda window: moments_of(value, _so_far(window)),
-            summary=moments_of(value),
+            within,
+            summary=summary if seed is None else merge_moments(F.max(seed), summary),
             across=lambda blocks, window: merge_all_moments(
                 F.collect_list(blocks).over(_earlier(window))
             ),
             merge=merge_moments,
+            finish=finish,
         )
 
     def _scan(
@@ -178,22 +225,25 @@ class OrderedGroups:
         summary: Column,
         across: Callable[[Column, WindowSpec], Column],
         merge: Callable[[Column, Column], Column],
+        finish: Callable[[Column], Column] | None = None,
     ) -> DataFrame:
-        """Run ``within`` per block and ``merge`` in what ``across`` draws from block summaries."""
+        """Run ``within`` per block and ``merge`` in what ``across`` draws from block summaries.
+
+        Spark computes a window function once for every mention of it, so anything that needs
+        one twice belongs in ``finish``, which is applied to the result of ``within``.
+        """
         rows, partition = self.in_blocks(rows)
-        own = within(Window.partitionBy(*partition).orderBy(*self.order))
-        if self.block is None:
-            return rows.withColumn(name, own)
-        blocks = rows.where(self.oversized).groupBy(*partition).agg(summary.alias("_summary"))
+        scanned = rows.withColumn(name, within(Window.partitionBy(*partition).orderBy(*self.order)))
+        if finish is not None:
+            scanned = scanned.withColumn(name, finish(F.col(name)))
+        if self.cuts is None:
+            return scanned
+        blocks = rows.where(self.cuts.oversized).groupBy(*partition).agg(summary.alias("_summary"))
         carry = across(F.col("_summary"), Window.partitionBy(*self.keys).orderBy(BLOCK))
-        # One row per block, and the cuts number at most MAX_DRAWS / DRAWS_PER_BLOCK.
+        # One row per block, and the size of the sample bounds the number of blocks.
         carries = F.broadcast(blocks.select(*partition, carry.alias("_carry")))
-        return (
-            rows.withColumn(name, own)
-            .join(carries, partition, "left")
-            .withColumn(name, merge(F.col("_carry"), F.col(name)))
-            .drop("_carry")
-        )
+        merged = merge(F.col("_carry"), F.col(name))
+        return scanned.join(carries, partition, "left").withColumn(name, merged).drop("_carry")
 
 
 def _choose_cuts(places: DataFrame) -> list[Row]:
@@ -206,23 +256,10 @@ def _choose_cuts(places: DataFrame) -> list[Row]:
 
 
 def _draw(places: DataFrame) -> list[Row]:
-    """A uniform sample of at most MAX_DRAWS rows that is dense enough to outline the blocks."""
+    """A uniform sample that is dense enough to outline the blocks, thinned to about MAX_DRAWS."""
     block_rows = int(places.sparkSession.conf.get(MIN_BLOCK_ROWS_SETTING, str(MIN_BLOCK_ROWS)))
-    sample = places.sample(min(1.0, DRAWS_PER_BLOCK / block_rows), seed=1)
-    draws = sample.take(MAX_DRAWS)
-    if len(draws) < MAX_DRAWS:
-        return draws
-    with cached(sample):
-        return sample.sample(0.9 * MAX_DRAWS / sample.count(), seed=2).take(MAX_DRAWS)
-
-
-def _count_up_to(ascending: Column, size: int, value: Column) -> Column:
-    """How many entries of a sorted array are at most ``value``, by binary search."""
-    strides = [1 << bit for bit in reversed(range(size.bit_length()))]
-    return F.aggregate(
-        F.lit(strides),
-        F.lit(0),
-        lambda found, stride: F.when(
-            F.try_element_at(ascending, found + stride) <= value, found + stride
-        ).otherwise(found),
-    )
+    with cached(places.sample(min(1.0, DRAWS_PER_BLOCK / block_rows), seed=1)) as sample:
+        size = sample.count()
+        if size < 2 * DRAWS_PER_BLOCK:
+            return []
+        return sample.sample(min(1.0, MAX_DRAWS / size), seed=1 << 32).collect()

@@ -37,10 +37,6 @@ def _terms() -> Column:
     return without_stop_words(tokens_of(F.col("text")))
 
 
-def _term_counts(texts: DataFrame) -> DataFrame:
-    return texts.select("webpage_id", F.inline(bag_of(_terms())))
-
-
 def examples(pages: DataFrame, labels: DataFrame) -> DataFrame:
     """The examples with their pages' columns; ``n_label_rows`` counts repeated labels."""
     distinct = labels.dropna(subset=["webpage_id", "tag"]).groupBy("webpage_id", "tag")
@@ -75,9 +71,14 @@ def vocabulary(
     order = [F.desc("n_occurrences"), F.asc("term")]
     index = F.row_number().over(Window.orderBy(*order)) - 1
     return (
-        _term_counts(texts)
+        texts.select(_terms().alias("terms"))
+        .selectExpr("stack(2, terms, false, array_distinct(terms), true) AS (terms, once_a_page)")
+        .selectExpr("explode(terms) AS term", "once_a_page")
         .groupBy("term")
-        .agg(F.sum("n").alias("n_occurrences"), F.count("*").alias("n_pages"))
+        .agg(
+            F.expr("count_if(NOT once_a_page) AS n_occurrences"),
+            F.expr("count_if(once_a_page) AS n_pages"),
+        )
         .where(F.col("n_pages") >= min_pages)
         .orderBy(*order)
         .limit(size)
@@ -86,14 +87,15 @@ def vocabulary(
 
 
 def _training_terms(pages: DataFrame, labels: DataFrame) -> DataFrame:
-    """The vocabulary of the labelled pages, to be broadcast: it has VOCABULARY_SIZE rows at most."""
+    """The labelled pages' vocabulary, to be broadcast: it has VOCABULARY_SIZE rows at most."""
     chosen = vocabulary(page_texts(labelled_pages(pages, labels)))
     return F.broadcast(chosen.select("term", "term_index"))
 
 
 def bags_of_words(pages: DataFrame, labels: DataFrame) -> DataFrame:
     """How often each term of the training vocabulary occurs in each page."""
-    known = _term_counts(page_texts(pages)).join(_training_terms(pages, labels), "term")
+    counts = page_texts(pages).select("webpage_id", F.inline(bag_of(_terms())))
+    known = counts.join(_training_terms(pages, labels), "term")
     return known.select("webpage_id", "term", "term_index", "n")
 
 

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tercet.functions.entity_tags import KNOWN_DRUGS, NOT_YEARS, OUTSIDE, PUBLICATION_YEAR
 from tercet.functions.sampling import random_part
-from tercet.operators.labels import rank_by_count, with_unseen_pairs
+from tercet.operators.joins import fits_broadcast
+from tercet.operators.labels import rank_by_count, with_measures, with_unseen_pairs
 from tercet.operators.ordered import OrderedGroups
 
 TRAIN_SHARE = 0.8
@@ -71,6 +72,40 @@ def entity_spans(tokens: DataFrame) -> DataFrame:
     )
 
 
+def entity_scores(tokens: DataFrame, sentences: OrderedGroups) -> DataFrame:
+    """Precision, recall and F1 per tag over whole entities of ``tag`` and ``predicted``.
+
+    An entity is a run of one tag, and is found only if both its ends are. Each run on which the
+    two columns agree remembers whether both began there, and counts if both also end together.
+    """
+
+    def bounded(column: str, side: str) -> str:
+        return f"({column} != '{OUTSIDE}' AND NOT {column} <=> around.{side}.{column})"
+
+    opens, opens_guess = bounded("tag", "before"), bounded("predicted", "before")
+    both_close = f"{bounded('tag', 'after')} AND {bounded('predicted', 'after')}"
+    start = f"named_struct('position', around.position, 'shared', {opens} AND {opens_guess})"
+    inside = sentences.with_neighbours(tokens, "around", ["tag", "predicted"]).where(
+        f"tag != '{OUTSIDE}' OR predicted != '{OUTSIDE}'"
+    )
+    last_start = F.expr(f"CASE WHEN {opens} OR {opens_guess} THEN {start} END")
+    totals = (
+        sentences.with_running_max(inside, "start", last_start, include_own=True)
+        .selectExpr(
+            f"""stack(2, tag, {opens}, false, tag = predicted AND start.shared AND {both_close},
+                         predicted, false, {opens_guess}, false) AS (tag, real, guessed, hit)"""
+        )
+        .where(F.col("tag") != OUTSIDE)
+        .groupBy("tag")
+        .agg(
+            F.expr("count_if(real) AS support"),
+            F.expr("count_if(guessed) AS n_predicted"),
+            F.expr("count_if(hit) AS n_correct"),
+        )
+    )
+    return with_measures(totals)
+
+
 def tag_inventory(tokens: DataFrame) -> DataFrame:
     """The tags numbered from 0 by frequency, with their tokens, sentences and share."""
     counts = tokens.groupBy("tag").agg(
@@ -118,11 +153,18 @@ def rank_words(counts: DataFrame) -> DataFrame:
 
 
 def suspect_years(tokens: DataFrame) -> DataFrame:
-    """Stray digits and colons that are tagged as a publication year, with their neighbours."""
+    """Stray digits and colons that are tagged as a publication year, with their neighbours.
+
+    As long as the suspects are few, only their own sentences are shuffled.
+    """
+    is_suspect = (F.col("tag") == PUBLICATION_YEAR) & F.col("word").isin(*NOT_YEARS)
+    affected = tokens.where(is_suspect).select("sentence_id")
+    sentences = sentences_of(tokens)
+    if fits_broadcast(affected):
+        tokens = tokens.join(F.broadcast(affected), "sentence_id", "left_semi")
     return (
-        sentences_of(tokens)
-        .with_neighbours(tokens, "around", ["word"])
-        .where((F.col("tag") == PUBLICATION_YEAR) & F.col("word").isin(*NOT_YEARS))
+        sentences.with_neighbours(tokens, "around", ["word"])
+        .where(is_suspect)
         .selectExpr(
             "token_id",
             "sentence_id",

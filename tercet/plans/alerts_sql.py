@@ -20,8 +20,10 @@ SELECT *, count(*) OVER w AS n, avg(load_value) OVER w AS mean, stddev_pop(load_
 FROM ({loads}) WINDOW w AS ({window}))"""
 
 
-ALERTS_OF_READINGS = f"""
-WITH hours AS (SELECT {HOUSEHOLD_HOUR}, avg_load AS load_value FROM ({HOURLY_MEANS})), own AS (
+def both_running_alerts(hourly_means: str) -> str:
+    """The statement that judges a table of ``avg_load`` by own history and by running peers."""
+    return f"""
+WITH hours AS (SELECT {HOUSEHOLD_HOUR}, avg_load AS load_value FROM ({hourly_means})), own AS (
     SELECT {HOUSEHOLD_HOUR}, load_value, {STRAYS} AS own_alert
     FROM {with_statistics("FROM hours", BY_DATE)}
 )
@@ -29,6 +31,9 @@ SELECT {ALERT_ID} AS id, load_value AS avg_load, own_alert, {STRAYS} AS peer_ale
 FROM {with_statistics("FROM own", BY_HOUSEHOLD)}
 """
 
+
+ALERTS_OF_READINGS = both_running_alerts(HOURLY_MEANS)
+
 OWN_HISTORY_ALERTS = f"""
 SELECT {HOUSEHOLD_HOUR}, load_value, n, mean, sd, {STRAYS} AS alert
 FROM {with_statistics(CURRENT_HOURS, BY_DATE)}

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tercet.execution import spread
 from tercet.jobs import meters as jobs
-from tercet.operators import meter_hours, meter_series
+from tercet.operators import meter_hours, meter_records, meter_series
 from tercet.operators.meter_hours import HISTORY, PEERS, current_hours
 from tercet.operators.meter_series import HOUSEHOLD, HOUSEHOLD_HOUR
 from tercet.sources.readers import read_table, table_path
-from tercet.sources.scratch import scratch_folder
+from tercet.sources.scratch import materialize, scratch_folder
 from tercet.sources.sinks import write_table
-from tercet.streaming.replay import value_ranges
+from tercet.streaming.backfill import value_ranges
 
 
 def meter_lines_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +27,13 @@ def meter_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.publish_lines(spark, table_path(data_dir, "meter_lines"), output)
 
 
+def meter_publish_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per household, the readings that publishing gives up for zeros, and the mean's change."""
+    lines = meter_records.parse_lines(spread(read_table(spark, data_dir, "meter_lines")))
+    good = materialize(lines.where("status = 'ok'").drop("line_text"), "lines")
+    return meter_records.publishing_losses(good)
+
+
 def meter_message_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages published for the stored readings."""
     output = scratch_folder(spark, "encode")

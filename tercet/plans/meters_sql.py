@@ -63,10 +63,11 @@ SELECT file_name, line_no, status, good[1]::BIGINT AS house_id, good[2]::BIGINT
 FROM (SELECT *, CASE WHEN status = 'ok' THEN f END AS good FROM ({LINE_FIELDS}))
 """
 
-PUBLISHED_MESSAGES = f"""
+PUBLISHED_LOADS = f"""
 WITH good AS (
-    SELECT file_name, line_no, try_cast(f[3] AS BIGINT) AS t, f[4] AS load_text,
-           try_cast(f[1] AS BIGINT) || '_' || try_cast(f[2] AS BIGINT) AS household
+    SELECT file_name, line_no, try_cast(f[3] AS BIGINT) AS t, f[4] AS read_load,
+           try_cast(f[1] AS BIGINT) AS house_id, try_cast(f[2] AS BIGINT) AS household_id,
+           house_id || '_' || household_id AS household
     FROM ({LINE_FIELDS}) WHERE status = 'ok'
 ), paced AS (
     SELECT *, lag(t) OVER w + 60 AS expected,
@@ -75,12 +76,31 @@ WITH good AS (
 ), sent AS (
     SELECT *, unnest(range(if(broken, ceil(abs(t - expected) / 60)::BIGINT, 1))) AS step FROM paced
 )
-SELECT file_name, line_no, step::INTEGER AS step,
-       '{{"DT_HR_HH":"' || strftime({_utc("if(broken, expected + 60 * step, t)")}, '%Y-%m-%d_%H_')
-       || household || '","VAL":"' || if(broken, '0.0', load_text) || '"}}' AS payload
+SELECT *, {_utc("if(broken, expected + 60 * step, t)")} AS sent_for,
+       if(broken, '0.0', read_load) AS sent_load
 FROM sent
 """
 
+PUBLISHED_MESSAGES = f"""
+SELECT file_name, line_no, step::INTEGER AS step,
+       '{{"DT_HR_HH":"' || strftime(sent_for, '%Y-%m-%d_%H_') || household
+       || '","VAL":"' || sent_load || '"}}' AS payload
+FROM ({PUBLISHED_LOADS})
+"""
+
+PUBLISHING_LOSSES = f"""
+SELECT house_id, household_id, count(*) FILTER (step = 0) AS n_lines,
+       count(*) FILTER (broken AND step = 0) AS n_replaced, count(*) FILTER (broken) AS n_zeros,
+       avg(read_load::DOUBLE) FILTER (step = 0) AS avg_read, avg(sent_load::DOUBLE) AS avg_published
+FROM ({PUBLISHED_LOADS}) GROUP BY ALL
+"""
+
+PUBLISHED_MEANS = f"""
+SELECT house_id, household_id, sent_for::DATE AS dt, hour(sent_for) AS hr,
+       avg(sent_load::DOUBLE) AS avg_load
+FROM ({PUBLISHED_LOADS}) GROUP BY ALL
+"""
+
 MESSAGE_FIELDS = f"""
 WITH objects AS (
     SELECT *, CASE WHEN json_valid(payload) THEN

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tercet.functions.sampling import TEST, random_fold
+from tercet.functions.sampling import TEST
 from tercet.jobs import pages as jobs
-from tercet.models.page_classifier import PageClassifier, TrainingSet
+from tercet.models.page_classifier import TrainingSet
 from tercet.operators import labels, pages
 from tercet.sources.readers import (
     read_page_requests,
@@ -16,9 +16,9 @@ from tercet.sources.readers import (
 )
 from tercet.sources.scratch import scratch_folder
 from tercet.sources.sinks import write_table
+from tercet.streaming.backfill import in_place
 from tercet.streaming.documents import answer_page_requests
 from tercet.streaming.feeds import request_feed
-from tercet.streaming.replay import DROPS, replay
 
 TOP_TERMS = 10
 
@@ -136,6 +136,13 @@ def page_classifier_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return tags.join(measures.withColumnRenamed("label", "tag"), "tag", "left").fillna(0)
 
 
+def page_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """True against predicted tags on the held-out examples: which kinds of page get mixed up."""
+    training = _training_set(spark, data_dir)
+    held_out = training.fit().classify_examples(training.examples.where(F.col("part") == TEST))
+    return labels.confusion_matrix(labels.confusion_counts(held_out))
+
+
 def page_classifier_converged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every tag's probability for each requested page, under the fully converged classifier."""
     classifier = _training_set(spark, data_dir).fit_to_convergence()
@@ -154,10 +161,9 @@ def page_model_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole crawl tagged by the trained classifier, and again by its copy from storage."""
     output = scratch_folder(spark, "reload")
     trained = jobs.train_classifier(spark, *_paths(data_dir), output)
-    loaded = PageClassifier.load(f"{output}/model")
-    before = trained.classify(_pages(spark, data_dir).withColumn("raw", F.col("html")))
-    after = loaded.classify(before.selectExpr("webpage_id", "predicted tag_before", "raw html"))
-    return after.selectExpr("webpage_id", "tag_before", "predicted AS tag_after")
+    after = jobs.classify_crawl(spark, table_path(data_dir, "web_pages"), output, output)
+    both = trained.classify(_pages(spark, data_dir)).join(after, "webpage_id")
+    return both.selectExpr("webpage_id", "predicted AS tag_before", "tag AS tag_after")
 
 
 def page_model_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,6 +179,5 @@ def stream_page_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers of the saved classifier to the stream of page requests."""
     (crawl, tags), output = _paths(data_dir), scratch_folder(spark, "scoring")
     jobs.train_classifier(spark, crawl, tags, output)
-    requests = read_table(spark, data_dir, "page_requests")
-    feed = replay(requests, random_fold(requests.columns, DROPS), request_feed)
+    feed = in_place(spark, table_path(data_dir, "page_requests"), request_feed)
     return answer_page_requests(feed, crawl, output, output)

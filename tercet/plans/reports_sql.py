@@ -104,8 +104,9 @@ WHERE word IS NOT NULL AND white_space IS NOT TRUE
 
 PARSED_FILES = """
 WITH objects AS (
-    SELECT file_name, CASE WHEN json_valid(json_text) THEN
-                           CASE WHEN json_type(json_text) = 'OBJECT' THEN json_text END END AS object
+    SELECT file_name,
+           CASE WHEN json_valid(json_text) THEN
+                CASE WHEN json_type(json_text) = 'OBJECT' THEN json_text END END AS object
     FROM report_files
 ), judged AS (
     SELECT file_name,

@@ -3,34 +3,31 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tercet.execution import concurrently
 from tercet.functions.clock import epoch_seconds_of
 from tercet.functions.moments import describe
+from tercet.jobs.meters import merge_partial_sums, publish_lines
 from tercet.operators.alerts import row_id
 from tercet.operators.meter_hours import HISTORY
 from tercet.operators.meter_series import HOUSEHOLD_HOUR
 from tercet.sources.readers import read_table, table_path
 from tercet.sources.scratch import scratch_folder
 from tercet.streaming import hourly_alerts, messages, readings
+from tercet.streaming.backfill import in_order, in_place
+from tercet.streaming.closed_hours import close_hours
 from tercet.streaming.feeds import Feed, hourly_feed, message_feed, reading_feed
 from tercet.streaming.hourly_alerts import OWN_HISTORY
-from tercet.streaming.replay import in_order_of, replay
 
 WEEK_OF_DELIVERIES = 7
 
 
 def _messages(spark: SparkSession, data_dir: str) -> Feed:
-    rows = read_table(spark, data_dir, "meter_messages")
-    return replay(rows, in_order_of(rows, epoch_seconds_of(F.col("arrived_at"))), message_feed)
-
+    return in_place(spark, table_path(data_dir, "meter_messages"), message_feed)
 
-def _readings(spark: SparkSession, data_dir: str) -> Feed:
-    rows = read_table(spark, data_dir, "meter_readings")
-    return replay(rows, in_order_of(rows, F.col("reading_no")), reading_feed)
 
-
-def _deliveries(spark: SparkSession, data_dir: str) -> Feed:
+def _deliveries(spark: SparkSession, data_dir: str, as_csv: bool = False) -> Feed:
     rows = read_table(spark, data_dir, "meter_hours")
-    return replay(rows, in_order_of(rows, F.col("delivery")), hourly_feed, "csv")
+    return in_order(rows, F.col("delivery"), hourly_feed, as_csv)
 
 
 def meter_partial_sums_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,8 +43,9 @@ def stream_hourly_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hourly_late_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly means of the messages that came within an hour of the hour's end."""
-    output = scratch_folder(spark, "closed")
-    hours = messages.closed_hours(_messages(spark, data_dir), output, final=True)
+    rows = read_table(spark, data_dir, "meter_messages")
+    feed = in_order(rows, epoch_seconds_of(F.col("arrived_at")), message_feed)
+    hours = close_hours(feed, scratch_folder(spark, "closed"))
     return hours.select(*HOUSEHOLD_HOUR, "n", "avg_load")
 
 
@@ -66,26 +64,28 @@ def stream_alerts_against_profile(spark: SparkSession, data_dir: str) -> DataFra
 
 def stream_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minute series as a stream fills it, where a late reading never replaces a zero."""
-    return readings.fill_gaps(_readings(spark, data_dir), scratch_folder(spark, "fill"))
+    rows = read_table(spark, data_dir, "meter_readings")
+    feed = in_order(rows, F.col("reading_no"), reading_feed)
+    return readings.fill_gaps(feed, scratch_folder(spark, "fill"))
 
 
 def reporting_households_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings and estimated reporting households per hour, to see when peer groups thin out."""
-    output = scratch_folder(spark, "reporting")
-    return readings.count_reporting_households(_readings(spark, data_dir), output)
+    feed = in_place(spark, table_path(data_dir, "meter_readings"), reading_feed)
+    return readings.count_reporting_households(feed, scratch_folder(spark, "reporting"))
 
 
 def own_history_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered hour judged on arrival against its household's history for that hour."""
     output = scratch_folder(spark, "own")
-    flagged = hourly_alerts.own_history_alerts(_deliveries(spark, data_dir), output)
+    flagged = hourly_alerts.own_history_alerts(_deliveries(spark, data_dir, as_csv=True), output)
     return flagged.select("row_no", row_id(), "alert")
 
 
 def peer_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered hour judged on arrival against the households seen so far in that hour."""
     output = scratch_folder(spark, "peer")
-    flagged = hourly_alerts.peer_alerts(_deliveries(spark, data_dir), output)
+    flagged = hourly_alerts.peer_alerts(_deliveries(spark, data_dir, as_csv=True), output)
     return flagged.select("row_no", row_id(), "alert")
 
 
@@ -106,3 +106,25 @@ def stream_history_state(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("dt").alias("last_dt"),
         F.col("load_value").alias("last_load"),
     )
+
+
+def meter_files_to_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both alerts for the uploaded files, by five jobs that each read the files of the one before.
+
+    Lines are published as messages, summed, merged into the hourly folder and judged twice.
+    """
+    output = scratch_folder(spark, "chain")
+    publish_lines(spark, table_path(data_dir, "meter_lines"), output)
+    messages.partial_sums(message_feed(spark, f"{output}/messages", raw=True), f"{output}/sums")
+    merge_partial_sums(spark, f"{output}/sums/partials", output, raw=True)
+    feed = hourly_feed(spark, f"{output}/hourly", raw=True)
+    own, peer = concurrently(
+        spark,
+        lambda: hourly_alerts.own_history_alerts(feed, f"{output}/own"),
+        lambda: hourly_alerts.peer_alerts(feed, f"{output}/peer"),
+    )
+    return (
+        own.selectExpr(*HOUSEHOLD_HOUR, "load_value AS avg_load", "alert AS own_alert")
+        .join(peer.selectExpr(*HOUSEHOLD_HOUR, "alert AS peer_alert"), list(HOUSEHOLD_HOUR))
+        .select(row_id(), "avg_load", "own_alert", "peer_alert")
+    )

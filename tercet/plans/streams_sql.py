@@ -8,11 +8,13 @@ from tercet.plans.alerts_sql import (
     HOUSEHOLD_HOUR,
     IS_HIGH,
     STRAYS,
+    both_running_alerts,
     with_statistics,
 )
 from tercet.plans.meters_sql import (
     HOUR_PROFILES,
     MESSAGE_FIELDS,
+    PUBLISHED_MEANS,
     USABLE_HOURS,
     USABLE_READINGS,
     filled_series,
@@ -85,3 +87,5 @@ SELECT house_id, household_id, hr, n, mean, sd, dt AS last_dt, load_value AS las
 FROM {with_statistics(USABLE_HOURS, BY_ARRIVAL)}
 QUALIFY n = max(n) OVER (PARTITION BY house_id, household_id, hr)
 """
+
+ALERTS_OF_FILES = both_running_alerts(PUBLISHED_MEANS)

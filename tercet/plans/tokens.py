@@ -21,6 +21,10 @@ def _words(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokens.tagged_words(read_table(spark, data_dir, "token_corpus"))
 
 
+def _cleaned_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _words(spark, data_dir).withColumn("tag", clean_tag(F.col("word"), F.col("tag")))
+
+
 def token_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five rows of the token table."""
     first = read_table(spark, data_dir, "token_corpus").orderBy("token_id").limit(PREVIEW_ROWS)
@@ -114,6 +118,12 @@ def tag_classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.classification_report(word_baseline.confusion(_words(spark, data_dir)))
 
 
+def tag_entity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many whole entities the word baseline finds, which its token scores overstate."""
+    words = _words(spark, data_dir)
+    return tokens.entity_scores(word_baseline.predict(words), sentences_of(words))
+
+
 def sentence_inspection(spark: SparkSession, data_dir: str) -> DataFrame:
     """One held-out sentence with the baseline's tag next to each word, for a check by eye."""
     return word_baseline.inspect_sentence(_words(spark, data_dir))
@@ -139,14 +149,21 @@ def token_classifier_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequence_tagger_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned corpus as tagged by a sequence tagger trained on 80% of its sentences."""
-    words = _words(spark, data_dir).withColumn("tag", clean_tag(F.col("word"), F.col("tag")))
+    words = _cleaned_words(spark, data_dir)
     tagged = evaluate_tagger(words, sentences_of(words), scratch_folder(spark, "tagger"))
     return tagged.select("token_id", "sentence_id", "tag", "part", "predicted")
 
 
+def sequence_tagger_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision, recall, F1 and support of the sequence tagger on its held-out sentences."""
+    words, output = _cleaned_words(spark, data_dir), scratch_folder(spark, "tagger")
+    evaluate_tagger(words, sentences_of(words), output)
+    return spark.read.parquet(f"{output}/report")
+
+
 def sequence_tagger_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights of a sequence tagger trained on all sentences for the full 200 iterations."""
     words = _words(spark, data_dir)
     sentences = sentences_of(words)
     tagger = SequenceTagger.fit(featurize(words, sentences), Training(tolerance=0))
-    return tagger.explain(features.feature_occurrences(words, sentences))
+    return tagger.explain(features.feature_tag_counts(words, sentences))

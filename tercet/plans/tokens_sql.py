@@ -155,7 +155,8 @@ FROM grid LEFT JOIN judged USING (tag, predicted) GROUP BY ALL
 
 BASELINE_REPORT = f"""
 WITH margins AS (
-    SELECT *, sum(n) OVER (PARTITION BY tag) AS support, sum(n) OVER (PARTITION BY predicted) AS made
+    SELECT *, sum(n) OVER (PARTITION BY tag) AS support,
+           sum(n) OVER (PARTITION BY predicted) AS made
     FROM ({BASELINE_CONFUSION}) QUALIFY tag = predicted
 ), tags AS (
     SELECT tag, n, support, if(made = 0, 0, n / made) AS p, if(support = 0, 0, n / support) AS r,
@@ -176,3 +177,28 @@ INSPECTED_SENTENCE = f"""
 SELECT sentence_id, (row_number() OVER {IN_SENTENCE} - 1)::INTEGER AS token_no, word, predicted
 FROM ({BASELINE_PREDICTIONS}) WHERE fold = 0 QUALIFY dense_rank() OVER (ORDER BY sentence_id) = 13
 """
+
+BASELINE_ENTITY_SCORES = f"""
+WITH sides AS (
+    SELECT sentence_id, token_id, unnest([true, false]) AS annotated,
+           unnest([baseline.tag, predicted]) AS tag
+    FROM ({BASELINE_TAGS}) baseline JOIN token_corpus USING (token_id)
+), runs AS (
+    SELECT *, row_number() OVER (PARTITION BY annotated, sentence_id ORDER BY token_id)
+              - row_number() OVER (PARTITION BY annotated, sentence_id, tag ORDER BY token_id) run
+    FROM sides
+), entities AS (
+    SELECT annotated, tag, min(token_id) AS first_id, max(token_id) AS last_id
+    FROM runs WHERE tag <> 'O' GROUP BY annotated, sentence_id, tag, run
+), matched AS (
+    SELECT tag, bool_or(annotated) AS is_real, bool_or(NOT annotated) AS is_guessed
+    FROM entities GROUP BY tag, first_id, last_id
+), totals AS (
+    SELECT tag, count(*) FILTER (is_real) AS support, count(*) FILTER (is_guessed) AS n_predicted,
+           count(*) FILTER (is_real AND is_guessed) AS n_correct
+    FROM matched GROUP BY tag
+)
+SELECT *, n_correct / greatest(n_predicted, 1) AS precision,
+       n_correct / greatest(support, 1) AS recall, 2 * n_correct / (support + n_predicted) AS f1
+FROM totals
+"""

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tercet.execution import spread
 from tercet.functions.markup import unify_line_breaks
-from tercet.operators.execution import spread
 from tercet.operators.ordered import OrderedGroups
 from tercet.sources import schemas
 from tercet.sources.folders import Folder

@@ -68,6 +68,12 @@ class Topic:
         if not self.brokers or not self.name:
             raise ValueError("a topic needs both a broker list and a name")
 
+    @classmethod
+    def parse(cls, address: str) -> "Topic":
+        """The topic at ``host:port,host:port/name``."""
+        brokers, _, name = address.rpartition("/")
+        return cls(brokers, name)
+
     def producer_options(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.brokers, "topic": self.name, **PRODUCER_OPTIONS}
 

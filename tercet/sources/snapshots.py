@@ -1,30 +1,28 @@
 """What a job remembers from one batch to the next, kept as a table in shared storage."""
 
-import json
 import math
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tercet.sources.folders import Folder
 from tercet.sources.readers import no_rows
 
-MANIFEST = "_SNAPSHOT.json"
+STEP_FILE = "_STEP"
 
 
 @dataclass(frozen=True)
 class Snapshot:
-    """The rows that were saved at ``step``, which is None before the first save, and its notes."""
+    """The rows that were saved at ``step``, which is None before the first save."""
 
     rows: DataFrame
-    step: float | None = None
-    notes: dict = field(default_factory=dict)
+    step: int | None = None
 
 
 class Snapshots:
     """Two folders that take turns holding the state after each numbered step.
 
-    A step reads the snapshot before it and writes to the other folder, the manifest last. So a
+    A step reads the snapshot before it and writes to the other folder, its number last. So a
     step that is stopped or repeated starts from the same state, and storage does not grow.
     """
 
@@ -34,22 +32,21 @@ class Snapshots:
         self._slots = [Folder(spark, f"{path}/{name}") for name in ("a", "b")]
 
     def before(self, step: float) -> Snapshot:
-        slot, manifest = self._newest_before(step)
+        saved_at, slot = self._newest_before(step)
         if slot is None:
             return Snapshot(no_rows(self._spark, self._schema))
-        return Snapshot(self._spark.read.schema(self._schema).parquet(slot.path), **manifest)
+        return Snapshot(self._spark.read.schema(self._schema).parquet(slot.path), saved_at)
 
     def latest(self) -> Snapshot:
         return self.before(math.inf)
 
-    def save(self, step: float, rows: DataFrame, **notes) -> None:
-        in_use, _ = self._newest_before(step)
+    def save(self, step: int, rows: DataFrame) -> None:
+        _, in_use = self._newest_before(step)
         free = next(slot for slot in self._slots if slot is not in_use)
         rows.write.mode("overwrite").parquet(free.path)
-        free.write_text(MANIFEST, json.dumps({"step": step, "notes": notes}))
+        free.write_text(STEP_FILE, str(step))
 
-    def _newest_before(self, step: float) -> tuple[Folder | None, dict]:
-        texts = [(slot, slot.read_text(MANIFEST)) for slot in self._slots]
-        saved = [(slot, json.loads(text)) for slot, text in texts if text]
-        earlier = [(slot, manifest) for slot, manifest in saved if manifest["step"] < step]
-        return max(earlier, key=lambda entry: entry[1]["step"], default=(None, {}))
+    def _newest_before(self, step: float) -> tuple[int | None, Folder | None]:
+        texts = [(slot.read_text(STEP_FILE), slot) for slot in self._slots]
+        earlier = [(int(text), slot) for text, slot in texts if text and int(text) < step]
+        return max(earlier, key=lambda entry: entry[0], default=(None, None))

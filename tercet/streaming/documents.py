@@ -1,16 +1,15 @@
 """Jobs on streams of page requests and of annotated reports."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from tercet.execution import cached, concurrently, spread
 from tercet.models.page_classifier import PageClassifier
 from tercet.operators import reports
-from tercet.operators.execution import cached, concurrently, spread
-from tercet.operators.joins import fits_broadcast
+from tercet.operators.joins import small_or_shuffled
 from tercet.sources.readers import read_pages, read_stored
 from tercet.sources.sinks import write_table
 from tercet.sources.snapshots import Snapshots
-from tercet.streaming.feeds import Feed, append_batch, batch_folder
+from tercet.streaming.feeds import Feed, append_batch, batch_folder, per_batch
 
 ANSWERS = "webpage_id bigint, found boolean, tag string"
 TAG_TOTALS = "tag string, n_tokens bigint, n_sequences bigint, n_files bigint"
@@ -26,14 +25,14 @@ def answer_page_requests(feed: Feed, pages: str, models: str, output: str) -> Da
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            wanted = F.broadcast(batch) if fits_broadcast(batch) else batch
+            wanted = small_or_shuffled(batch)
             found = read_pages(batch.sparkSession, pages).join(wanted, "webpage_id", "left_semi")
             answers = batch.join(classifier.classify(found), "webpage_id", "left").selectExpr(
                 "webpage_id", "predicted IS NOT NULL AS found", "predicted AS tag"
             )
             append_batch(answers, f"{output}/answers", batch_id)
 
-    feed.run(feed.rows.dropna().dropDuplicates(["webpage_id"]), on_batch, output)
+    feed.run(per_batch(feed.rows.dropna().dropDuplicates(["webpage_id"]), on_batch, output))
     return read_stored(feed.spark, f"{output}/answers", ANSWERS)
 
 
@@ -59,5 +58,5 @@ def label_arriving_reports(feed: Feed, output: str) -> DataFrame:
                 lambda: append_batch(reports.unreadable(parsed), f"{output}/unreadable", batch_id),
             )
 
-    feed.run(feed.rows, on_batch, output)
+    feed.run(per_batch(feed.rows, on_batch, output))
     return Snapshots(feed.spark, f"{output}/totals", TAG_TOTALS).latest().rows

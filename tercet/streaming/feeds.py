@@ -1,11 +1,15 @@
-"""Stream sources, and the one way in which all streaming jobs are run."""
+"""Stream sources and sinks, and the one way in which all streaming jobs are run.
+
+The ``options`` of a source go to Spark's stream reader, for instance to limit a batch's size.
+"""
 
 from collections.abc import Callable, Iterable
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from tercet.functions.clock import epoch_seconds_of
 from tercet.sources import schemas
@@ -13,6 +17,8 @@ from tercet.sources.readers import QUOTED_CSV, as_report_files
 from tercet.sources.sinks import Topic
 
 BATCH_SECONDS = 3
+LIVE = {"processingTime": f"{BATCH_SECONDS} seconds"}
+UNTIL_DRAINED = {"availableNow": True}
 
 
 @dataclass(frozen=True)
@@ -31,85 +37,101 @@ class Feed:
     def spark(self) -> SparkSession:
         return self.rows.sparkSession
 
-    def run(
-        self,
-        rows: DataFrame,
-        on_batch: Callable[[DataFrame, int], None],
-        output: str,
-        mode: str = "append",
-    ) -> None:
-        """Pass ``rows``, which derive from this feed, to ``on_batch`` batch by batch.
-
-        Progress is kept in ``output/checkpoint``. After a failure the last batch comes again
-        with the same number and rows, so ``on_batch`` must be safe to repeat.
-        """
-        writer = rows.writeStream.outputMode(mode).foreachBatch(on_batch)
-        writer = writer.option("checkpointLocation", f"{output}/checkpoint")
-        if self.live:
-            writer = writer.trigger(processingTime=f"{BATCH_SECONDS} seconds")
-        else:
-            writer = writer.trigger(availableNow=True)
+    def run(self, *sinks: DataStreamWriter) -> None:
+        """Run streaming queries over this feed side by side; if one fails, all are stopped."""
+        pace = LIVE if self.live else UNTIL_DRAINED
         for _ in self.arrivals:
-            query = writer.start()
-            try:
-                query.awaitTermination()
-            finally:
-                query.stop()
+            with ExitStack() as running:
+                queries = []
+                for sink in sinks:
+                    queries.append(sink.trigger(**pace).start())
+                    running.callback(queries[-1].stop)
+                while queries:
+                    queries = [query for query in queries if not query.awaitTermination(1)]
+
+
+def per_batch(
+    rows: DataFrame, on_batch: Callable[[DataFrame, int], None], output: str, mode: str = "append"
+) -> DataStreamWriter:
+    """A sink that passes rows to ``on_batch`` and keeps its progress in ``output/checkpoint``.
+
+    After a failure the last batch comes again with the same number and rows, so ``on_batch``
+    must be safe to repeat.
+    """
+    writer = rows.writeStream.outputMode(mode).foreachBatch(on_batch)
+    return writer.option("checkpointLocation", f"{output}/checkpoint")
+
+
+def to_table(rows: DataFrame, table: str, checkpoint: str) -> DataStreamWriter:
+    """A sink that appends each row to a Parquet table exactly once."""
+    return rows.writeStream.format("parquet").options(path=table, checkpointLocation=checkpoint)
 
 
-def batch_folder(table: str, batch_id: float) -> str:
+def batch_folder(table: str, batch_id: int) -> str:
     return f"{table}/batch={batch_id}"
 
 
-def append_batch(rows: DataFrame, table: str, batch_id: float) -> None:
+def append_batch(rows: DataFrame, table: str, batch_id: int) -> None:
     """Append to a Parquet table exactly once: a repeated batch replaces its own partition."""
     rows.write.mode("overwrite").parquet(batch_folder(table, batch_id))
 
 
-def _files(spark: SparkSession, folder: str) -> DataStreamReader:
+def _files(spark: SparkSession, folder: str, options: dict) -> DataStreamReader:
     if not folder:
         raise ValueError("a feed needs a topic or a folder to read")
-    return spark.readStream.option("recursiveFileLookup", "true")
+    return spark.readStream.options(recursiveFileLookup=True, **options)
 
 
-def message_feed(spark: SparkSession, source: Topic | str, raw: bool = False) -> Feed:
+def as_messages(records: DataFrame) -> DataFrame:
+    """The records of a topic as the rows of a message feed."""
+    return records.selectExpr(
+        "partition", "offset", "string(value) AS payload", "unix_seconds(timestamp) AS arrival"
+    )
+
+
+def message_feed(spark: SparkSession, source: Topic | str, raw: bool = False, **options) -> Feed:
     """Meter messages as ``payload`` and ``arrival`` in epoch seconds.
 
     ``source`` is a topic or a folder. The folder holds archived messages or, if ``raw``, text
     files with one payload per line, which arrive when their file was written.
     """
     if isinstance(source, Topic):
-        records = spark.readStream.format("kafka").options(**source.consumer_options()).load()
-        columns = ["partition", "offset", "string(value) payload", "unix_seconds(timestamp) arrival"]
-        return Feed(records.selectExpr(*columns))
+        reader = spark.readStream.format("kafka").options(**source.consumer_options() | options)
+        return Feed(as_messages(reader.load()))
+    reader = _files(spark, source, options)
     if raw:
         written = "unix_seconds(_metadata.file_modification_time) AS arrival"
-        return Feed(_files(spark, source).text(source).selectExpr("value AS payload", written))
-    archived = _files(spark, source).schema(schemas.METER_MESSAGES).parquet(source)
+        return Feed(reader.text(source).selectExpr("value AS payload", written))
+    archived = reader.schema(schemas.METER_MESSAGES).parquet(source)
     arrival = epoch_seconds_of(F.col("arrived_at")).alias("arrival")
     return Feed(archived.select("message_id", "payload", arrival))
 
 
-def reading_feed(spark: SparkSession, source: str) -> Feed:
-    """Parquet files of minute readings."""
-    return Feed(_files(spark, source).schema(schemas.METER_READINGS).parquet(source))
+def reading_feed(spark: SparkSession, source: str, raw: bool = False, **options) -> Feed:
+    """Minute readings, from Parquet files or, if ``raw``, headerless CSV files."""
+    reader = _files(spark, source, options).schema(schemas.METER_READINGS)
+    return Feed(reader.csv(source) if raw else reader.parquet(source))
 
 
-def hourly_feed(spark: SparkSession, source: str) -> Feed:
-    """Headerless CSV files of hourly loads. The files of a delivery must appear together."""
-    return Feed(_files(spark, source).schema(schemas.METER_HOURS).csv(source))
+def hourly_feed(spark: SparkSession, source: str, raw: bool = False, **options) -> Feed:
+    """Hourly loads, from Parquet files or, if ``raw``, headerless CSV files.
+
+    The files of a delivery must appear together.
+    """
+    reader = _files(spark, source, options).schema(schemas.METER_HOURS)
+    return Feed(reader.csv(source) if raw else reader.parquet(source))
 
 
-def request_feed(spark: SparkSession, source: str, raw: bool = False) -> Feed:
+def request_feed(spark: SparkSession, source: str, raw: bool = False, **options) -> Feed:
     """Ids of pages to classify, from Parquet files or, if ``raw``, CSV files with header."""
-    reader = _files(spark, source).schema(schemas.PAGE_REQUESTS)
+    reader = _files(spark, source, options).schema(schemas.PAGE_REQUESTS)
     rows = reader.options(**QUOTED_CSV).csv(source, header=True) if raw else reader.parquet(source)
     return Feed(rows.select("webpage_id"))
 
 
-def report_feed(spark: SparkSession, source: str, raw: bool = False) -> Feed:
+def report_feed(spark: SparkSession, source: str, raw: bool = False, **options) -> Feed:
     """Annotation exports, from Parquet files or, if ``raw``, one per ``*.json`` file."""
-    reader = _files(spark, source)
+    reader = _files(spark, source, options)
     if raw:
         return Feed(as_report_files(reader.text(source, wholetext=True, pathGlobFilter="*.json")))
     return Feed(reader.schema(schemas.REPORT_FILES).parquet(source))

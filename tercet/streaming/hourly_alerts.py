@@ -10,9 +10,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tercet.functions.moments import MOMENTS_TYPE, merge_moments
+from tercet.execution import cached, concurrently
+from tercet.functions.moments import MOMENTS_TYPE
 from tercet.operators import alerts
-from tercet.operators.execution import cached, concurrently
 from tercet.operators.meter_hours import HISTORY, PEERS, usable_hours
 from tercet.operators.meter_series import HOUSEHOLD, HOUSEHOLD_HOUR
 from tercet.operators.ordered import OrderedGroups
@@ -20,7 +20,7 @@ from tercet.sources import schemas
 from tercet.sources.readers import read_stored
 from tercet.sources.sinks import write_csv
 from tercet.sources.snapshots import Snapshots
-from tercet.streaming.feeds import Feed, append_batch
+from tercet.streaming.feeds import Feed, append_batch, per_batch
 
 ROW = (*HOUSEHOLD_HOUR, "load_value", "row_no", "delivery")
 STATE = f"{schemas.METER_HOURS}, moments {MOMENTS_TYPE}"
@@ -71,7 +71,8 @@ def judge_on_arrival(
         spark = batch.sparkSession
         state = Snapshots(spark, f"{output}/state", STATE)
         arrived = batch.fillna({"delivery": batch_id, "row_no": 0})
-        with cached(_continue(state.before(batch_id).rows, arrived, scope, forget_after)) as rows:
+        remembered = state.before(batch_id).rows
+        with cached(arrived), cached(_continue(remembered, arrived, scope, forget_after)) as rows:
             flagged = rows.where("is_new").select(
                 *ROW, "moments.n", alerts.strays("moments").alias("alert")
             )
@@ -81,7 +82,7 @@ def judge_on_arrival(
                 lambda: state.save(batch_id, _last_rows(rows, scope, forget_after)),
             )
 
-    feed.run(usable_hours(feed.rows), on_batch, output)
+    feed.run(per_batch(usable_hours(feed.rows), on_batch, output))
     return read_stored(feed.spark, f"{output}/alerts", ALERTS)
 
 
@@ -109,10 +110,8 @@ def _continue(
         rows = rows.withColumn("era", F.concat_ws("", "restarted"))
         groups = groups.subdivided("era")
     new_load = F.when(F.col("is_new"), F.col("load_value"))
-    rows = groups.with_running_max(rows, "remembered", F.col("moments"), include_own=True)
-    rows = groups.with_running_moments(rows, "added", new_load)
-    moments = merge_moments(F.col("remembered"), F.col("added"))
-    return rows.select(*ROW, "is_new", moments.alias("moments"))
+    rows = groups.with_running_moments(rows, "so_far", new_load, seed=F.col("moments"))
+    return rows.selectExpr(*ROW, "is_new", "so_far AS moments")
 
 
 def _last_rows(rows: DataFrame, scope: Scope, forget_after: int | None) -> DataFrame:

@@ -3,24 +3,23 @@
 Every job appends the messages that it cannot decode, with the reason, to ``output/invalid``.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tercet.execution import cached, concurrently, spread
 from tercet.functions.clock import hour_number_at
 from tercet.functions.meter_codec import plain_decimal
 from tercet.functions.moments import exceeds_deviation, merge_moments
 from tercet.operators import alerts
-from tercet.operators.execution import cached, concurrently
 from tercet.operators.meter_hours import HISTORY, current_hours, summarise
 from tercet.operators.meter_records import decode_messages
 from tercet.operators.meter_series import HOUSEHOLD_HOUR
 from tercet.sources.partitioned_table import PartitionedTable
 from tercet.sources.readers import read_meter_hours, read_stored
 from tercet.sources.sinks import write_csv, write_table
-from tercet.sources.snapshots import Snapshots
-from tercet.streaming.feeds import BATCH_SECONDS, Feed, append_batch, batch_folder
+from tercet.streaming.feeds import BATCH_SECONDS, Feed, append_batch, batch_folder, per_batch
 
 PARTIAL_SUMS = "batch_start bigint, dt_hr_hh string, load_sum double, load_count bigint"
 HOURS = (
@@ -30,24 +29,26 @@ HOURS = (
 ALERTS = f"{HOURS}, own_alert int, peer_alert int"
 PROFILE_ALERTS = f"{HOURS}, mean double, sd double, alert int"
 
-GRACE_SECONDS = 3600
 
-
-def _consume(feed: Feed, output: str, on_loads: Callable[[DataFrame, int], None]) -> None:
-    """Run the feed, handing the decoded loads of each batch to ``on_loads``."""
+def _consume(
+    feed: Feed, output: str, needed: Sequence[str], on_loads: Callable[[DataFrame, int], None]
+) -> None:
+    """Run the feed, handing the ``needed`` columns of each batch's loads to ``on_loads``."""
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            invalid = batch.where("status != 'ok'").select(*feed.rows.columns, "status")
+        kept = decode_messages(spread(batch)).selectExpr(
+            *needed, f"if(status = 'ok', NULL, struct({', '.join(batch.columns)}, status)) AS fault"
+        )
+        with cached(kept):
+            loads = kept.where("fault IS NULL").select(*needed)
+            invalid = kept.where("fault IS NOT NULL").select("fault.*")
             concurrently(
                 batch.sparkSession,
-                lambda: on_loads(batch.where("status = 'ok'"), batch_id),
+                lambda: on_loads(loads, batch_id),
                 lambda: append_batch(invalid, f"{output}/invalid", batch_id),
             )
 
-    decoded = decode_messages(feed.rows)
-    kept_payload = F.when(F.col("status") != "ok", F.col("payload"))
-    feed.run(decoded.withColumn("payload", kept_payload), on_batch, output)
+    feed.run(per_batch(feed.rows, on_batch, output))
 
 
 def partial_sums(feed: Feed, output: str) -> DataFrame:
@@ -67,7 +68,7 @@ def partial_sums(feed: Feed, output: str) -> DataFrame:
         lines = stored.select("dt_hr_hh", plain_decimal(F.col("load_sum")), "load_count")
         write_csv(lines, batch_folder(f"{output}/partials", batch_id), header=False)
 
-    _consume(feed, output, on_loads)
+    _consume(feed, output, ["arrival", "dt_hr_hh", "load_value"], on_loads)
     return (
         read_stored(feed.spark, f"{output}/intervals", PARTIAL_SUMS)
         .groupBy("batch_start", "dt_hr_hh")
@@ -112,7 +113,7 @@ def _keep_current(
     def on_loads(loads: DataFrame, batch_id: int) -> None:
         table(loads.sparkSession).revise(lambda stored: new_partitions(stored, loads), batch_id)
 
-    _consume(feed, output, on_loads)
+    _consume(feed, output, [*HOUSEHOLD_HOUR, "load_value"], on_loads)
     return table(feed.spark).read()
 
 
@@ -172,47 +173,3 @@ def _revise_alerts(stored: DataFrame, loads: DataFrame) -> DataFrame:
     return alerts.with_all_peers(with_history, revised).withColumns(
         {"own_alert": alerts.is_high("history"), "peer_alert": alerts.is_high("peers")}
     )
-
-
-def _closing_time() -> Column:
-    return (_hour() + 1) * 3600 + GRACE_SECONDS
-
-
-def closed_hours(feed: Feed, output: str, final: bool = False) -> DataFrame:
-    """Append each household-hour's mean once to ``output/hours``, an hour after the hour ends.
-
-    The clock is the latest arrival so far, and the state holds only hours that are still open.
-    Messages for a closed hour go to ``output/late``. ``final`` says that the input ends with
-    this run, and closes the remaining hours.
-    """
-
-    def on_loads(loads: DataFrame, batch_id: int) -> None:
-        state = Snapshots(loads.sparkSession, f"{output}/state", HOURS)
-        before = state.before(batch_id)
-        seen_at = F.greatest("arrival", F.lit(before.notes.get("clock")))
-        clock = loads.agg(F.max(seen_at)).first()[0] or before.notes.get("clock")
-        is_late = seen_at >= _closing_time()
-        is_closed = F.coalesce(_closing_time() <= F.lit(clock), F.lit(False))
-        with cached(_add_loads(before.rows, loads.where(~is_late))) as hours:
-            late = loads.where(is_late).drop("payload", "status")
-            concurrently(
-                loads.sparkSession,
-                lambda: append_batch(hours.where(is_closed), f"{output}/hours", batch_id),
-                lambda: append_batch(late, f"{output}/late", batch_id),
-                lambda: state.save(batch_id, hours.where(~is_closed), clock=clock),
-            )
-
-    _consume(feed, output, on_loads)
-    if final:
-        _close_remaining(feed.spark, output)
-    return read_stored(feed.spark, f"{output}/hours", HOURS)
-
-
-def _close_remaining(spark: SparkSession, output: str) -> None:
-    """Move the clock past all open hours, as a step between the last batch and any later one."""
-    state = Snapshots(spark, f"{output}/state", HOURS)
-    last = state.latest()
-    clock = last.rows.agg(F.max(_closing_time())).first()[0]
-    if clock is not None:
-        append_batch(last.rows, f"{output}/hours", last.step + 0.5)
-        state.save(last.step + 0.5, last.rows.limit(0), clock=clock)

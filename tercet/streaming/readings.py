@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tercet.execution import concurrently
 from tercet.functions.clock import date_and_hour, hour_number
 from tercet.functions.sketches import estimate_distinct
-from tercet.operators.execution import concurrently
 from tercet.operators.meter_series import HOUSEHOLD, as_series, usable_readings
 from tercet.operators.ordered import OrderedGroups
 from tercet.operators.ranges import explode_range
 from tercet.sources.readers import read_stored
 from tercet.sources.snapshots import Snapshots
-from tercet.streaming.feeds import Feed, append_batch
+from tercet.streaming.feeds import Feed, append_batch, per_batch
 
 LAST_MINUTES = "house_id bigint, household_id bigint, minute bigint"
 SERIES = (
@@ -49,7 +49,7 @@ def fill_gaps(feed: Feed, output: str) -> DataFrame:
             lambda: state.save(batch_id, last_minutes),
         )
 
-    feed.run(usable_readings(feed.rows), on_batch, output)
+    feed.run(per_batch(usable_readings(feed.rows), on_batch, output))
     return read_stored(feed.spark, f"{output}/minutes", SERIES)
 
 
@@ -67,5 +67,5 @@ def count_reporting_households(feed: Feed, output: str) -> DataFrame:
         )
     )
     counts = Snapshots(feed.spark, f"{output}/reporting", REPORTING)
-    feed.run(per_hour, lambda rows, batch_id: counts.save(batch_id, rows), output, "complete")
+    feed.run(per_batch(per_hour, lambda rows, step: counts.save(step, rows), output, "complete"))
     return counts.latest().rows
