@@ -17,7 +17,9 @@ DEFAULT_SETTINGS = {
 def build_session(
     name: str = "tercet", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start or reuse a session. No result of the library depends on these defaults."""
+    """The running session, or else a new one. No result depends on the default settings."""
+    if running := SparkSession.getActiveSession():
+        return running
     builder = SparkSession.builder.appName(name)
     if master:
         builder = builder.master(master)
