@@ -162,12 +162,12 @@ class OrderedGroups:
                 F.max_by(value, place).alias("last"),
             ),
             across=lambda block, window: around(
-                F.coalesce(F.sum(block["size"]).over(_earlier(window)), F.lit(0)),
+                F.sum(block["size"]).over(_earlier(window)),
                 F.lag(block["last"]).over(window),
                 F.lead(block["first"]).over(window),
             ),
             merge=lambda carried, own: around(
-                carried["position"] + own["position"],
+                F.coalesce(carried["position"], F.lit(0)) + own["position"],
                 F.coalesce(own["before"], carried["before"]),
                 F.coalesce(own["after"], carried["after"]),
             ),

@@ -161,7 +161,9 @@ def frequent_terms(texts: DataFrame, share: float = 0.002) -> DataFrame:
         .select(merger, "term")
         .groupBy("merger")
         .agg(F.expr(f"approx_top_k_accumulate(term, {counters}) sketch"), F.expr("count(*) n"))
-        .selectExpr(f"approx_top_k_estimate({merged}, {candidates}) AS top", "sum(n) AS total")
+        # Without a key, a task that gets no sketch would emit an empty one, which cannot be merged.
+        .groupBy(F.lit("all mergers"))
+        .agg(F.expr(f"approx_top_k_estimate({merged}, {candidates}) top"), F.expr("sum(n) total"))
         .selectExpr("inline(top) AS (term, n_estimate)", "total")
         .where(F.col("n_estimate") >= F.col("total") * (0.75 * share))
         .drop("total")

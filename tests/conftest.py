@@ -5,6 +5,7 @@ import pytest
 from tercet.operators.joins import BROADCAST_BYTES_SETTING
 from tercet.operators.ordered import MIN_BLOCK_ROWS_SETTING
 from tercet.session import build_session
+from tercet.streaming.backfill import DROPS_SETTING
 from tests.support import settings
 
 
@@ -16,6 +17,7 @@ def spark():
         "local[4]",
         {
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.ui.showConsoleProgress": "false",
@@ -37,8 +39,9 @@ def data_dir():
 
 @pytest.fixture
 def as_if_huge(spark):
-    """Take the paths for large data on small data: cut groups into blocks, broadcast nothing."""
+    """Treat small data as large: cut groups into blocks, broadcast nothing, use more batches."""
     limits = {
+        DROPS_SETTING: "3",
         MIN_BLOCK_ROWS_SETTING: "16",
         BROADCAST_BYTES_SETTING: "-1",
         "spark.sql.autoBroadcastJoinThreshold": "-1",

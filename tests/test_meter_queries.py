@@ -15,6 +15,7 @@ from tests.support import assert_matches_sql, name_of, run_sql, tuples, write_ta
 STATED = [
     (meters.meter_lines_ingest, meters_sql.PARSED_LINES),
     (meters.meter_publish_job, meters_sql.PUBLISHED_MESSAGES),
+    (meters.meter_publish_losses, meters_sql.PUBLISHING_LOSSES),
     (meters.meter_message_decode, meters_sql.DECODED_MESSAGES),
     (meters.meter_hourly_merge_job, meters_sql.MERGED_PARTIAL_SUMS),
     (meters.meter_feed_audit, meters_sql.FEED_AUDIT),
@@ -46,6 +47,7 @@ STATED = [
     (streams.peer_alert_job, streams_sql.PEER_ALERTS_ON_ARRIVAL),
     (streams.stream_alerts_expiring_history, streams_sql.ALERTS_WITH_EXPIRY),
     (streams.stream_history_state, streams_sql.HISTORY_STATE),
+    (streams.meter_files_to_alerts, streams_sql.ALERTS_OF_FILES),
 ]
 
 # The tables below are made up for the test: deliberately corrupted, and dominated by one key.

@@ -33,6 +33,7 @@ STATED = [
     (tokens.tag_transitions, tokens_sql.TAG_TRANSITIONS),
     (tokens.baseline_tagger, tokens_sql.BASELINE_TAGS),
     (tokens.tag_confusion_matrix, tokens_sql.BASELINE_CONFUSION),
+    (tokens.tag_entity_scores, tokens_sql.BASELINE_ENTITY_SCORES),
     (tokens.sentence_inspection, tokens_sql.INSPECTED_SENTENCE),
 ]
 WITH_AVERAGES = [*STATED, (tokens.tag_classification_report, tokens_sql.BASELINE_REPORT)]
