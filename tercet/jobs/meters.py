@@ -28,10 +28,11 @@ def publish_lines(
     """Publish meter files as messages, with zero loads wherever the minute rhythm breaks.
 
     Messages go to the topic, or without one to ``output/messages``. Bad lines are set aside as
-    in `ingest_lines`.
+    in `ingest_lines`, and ``output/runs`` records what became of each good one.
     """
     accepted = ingest_lines(spark, lines, output, raw).where("verdict = 'accepted'")
-    messages = meter_records.messages_of_lines(accepted)
+    runs = write_table(meter_records.message_runs(accepted), f"{output}/runs")
+    messages = meter_records.messages_of_runs(runs)
     publish(messages, topic or f"{output}/messages")
     return messages
 

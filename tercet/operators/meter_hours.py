@@ -2,13 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tercet.functions.clock import date_and_hour, hour_number_at
 from tercet.functions.moments import moments_of
-from tercet.operators.meter_series import HOUSEHOLD, HOUSEHOLD_HOUR, is_finite
-from tercet.operators.ranges import explode_range
+from tercet.operators.meter_series import HOUSEHOLD, HOUSEHOLD_HOUR, is_finite, missing_steps
 
 # A load is judged against its household's loads at that hour of day, or against its peers.
 HISTORY = (*HOUSEHOLD, "hr")
@@ -43,19 +42,9 @@ def summarise(hours: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame
     return hours.groupBy(*keys).agg(moments_of(F.col("load_value")).alias("moments"), *more)
 
 
-def fill_missing_hours(hours: DataFrame) -> DataFrame:
-    """Every hour from each household's first to its last, missing ones as zero.
-
-    ``hours`` has one row per household-hour, so the calendar bounds a household's window.
-    """
-    seen = F.col("seen")
-    following = F.lead(seen).over(Window.partitionBy(*HOUSEHOLD).orderBy(seen))
-    numbered = hours.withColumn("seen", hour_number_at(F.col("dt"), F.col("hr")))
-    spans = numbered.withColumn("last", F.coalesce(following - 1, seen))
-    imputed = F.col("hour") != seen
-    return explode_range(spans, "hour", seen, F.col("last")).select(
-        *HOUSEHOLD,
-        *date_and_hour(F.col("hour")),
-        F.when(imputed, 0.0).otherwise(F.col("load_value")).alias("load_value"),
-        imputed.alias("imputed"),
-    )
+def fill_missing_hours(deliveries: DataFrame) -> DataFrame:
+    """The `current_hours`, and zeros for those missing between a household's first and last."""
+    numbered = usable_hours(deliveries).withColumn("hour", hour_number_at(F.col("dt"), F.col("hr")))
+    missing = missing_steps(numbered, "hour").select(*HOUSEHOLD, *date_and_hour(F.col("hour")))
+    real = current_hours(deliveries).selectExpr(*HOUSEHOLD_HOUR, "load_value", "false AS imputed")
+    return real.unionByName(missing.selectExpr("*", "0D AS load_value", "true AS imputed"))

@@ -38,8 +38,13 @@ def _key_at(epoch_seconds: Column) -> Column:
     return codec.hour_key(*map(F.col, HOUSEHOLD), date_of(hour), hour_of_day(hour))
 
 
-def _message_runs(lines: DataFrame) -> DataFrame:
-    """Add to good lines whether they are ``replaced`` and ``start`` and ``length`` of their run."""
+def message_runs(lines: DataFrame) -> DataFrame:
+    """For each good parsed line, the ``start`` and ``length`` of the run of messages it gives.
+
+    A line is expected one minute after the file's previous line if that is of the same household.
+    A line that comes at any other time is ``replaced``: it gives up its reading and yields one
+    zero load per started minute of the difference, from the expected time on.
+    """
     lines = lines.select("file_name", "line_no", *HOUSEHOLD, "epoch_seconds", "load_text")
     files = OrderedGroups.of(lines, ["file_name"], ["line_no"])
     same_household = "previous.house_id = house_id AND previous.household_id = household_id"
@@ -51,32 +56,23 @@ def _message_runs(lines: DataFrame) -> DataFrame:
     )
 
 
-def messages_of_lines(lines: DataFrame) -> DataFrame:
-    """Turn good parsed lines into messages, replacing each break in the minute rhythm by zeros.
-
-    A line is expected one minute after the file's previous line if that is of the same household.
-    A line that comes at any other time gives up its reading and yields one zero load per started
-    minute of the difference, from the expected time on. ``step`` numbers a line's messages.
-    """
-    load_text = F.when(F.col("replaced"), MISSING_LOAD).otherwise(F.col("load_text"))
-    payload = codec.payload_of(_key_at(F.expr("start + step * 60")), load_text)
-    messages = explode_range(_message_runs(lines), "step", F.lit(0), F.expr("length - 1"))
-    step = F.col("step").cast("int")
-    return messages.select("file_name", "line_no", step, payload.alias("payload"))
+def messages_of_runs(runs: DataFrame) -> DataFrame:
+    """The payloads of stored `message_runs`; ``step`` numbers those of one line."""
+    kept = runs.where("NOT replaced").withColumn("step", F.lit(0))
+    replaced = runs.where("replaced").withColumn("load_text", F.lit(MISSING_LOAD))
+    zeros = explode_range(replaced, "step", F.lit(0), F.expr("int(length - 1)"), scatter=True)
+    payload = codec.payload_of(_key_at(F.expr("start + step * 60L")), F.col("load_text"))
+    return kept.unionByName(zeros).select("file_name", "line_no", "step", payload.alias("payload"))
 
 
-def publishing_losses(lines: DataFrame) -> DataFrame:
-    """Per household, the readings that `messages_of_lines` gives up and the zeros it sends."""
-    return (
-        _message_runs(lines)
-        .groupBy(*HOUSEHOLD)
-        .agg(
-            F.expr("count(*) AS n_lines"),
-            F.expr("count_if(replaced) AS n_replaced"),
-            F.expr("sum(if(replaced, length, 0)) AS n_zeros"),
-            F.expr("avg(double(load_text)) AS avg_read"),
-            F.expr("sum(if(replaced, 0, double(load_text))) / sum(length) AS avg_published"),
-        )
+def publishing_losses(runs: DataFrame) -> DataFrame:
+    """Per household, the readings that its `message_runs` give up and the zeros that they send."""
+    return runs.groupBy(*HOUSEHOLD).agg(
+        F.expr("count(*) AS n_lines"),
+        F.expr("count_if(replaced) AS n_replaced"),
+        F.expr("sum(if(replaced, length, 0)) AS n_zeros"),
+        F.expr("avg(double(load_text)) AS avg_read"),
+        F.expr("sum(if(replaced, 0, double(load_text))) / sum(length) AS avg_published"),
     )
 
 

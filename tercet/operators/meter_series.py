@@ -7,6 +7,7 @@ many readings a household sends, that is at most 8,784 rows for each year of its
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tercet.execution import parallelism
 from tercet.functions.clock import date_and_hour, date_of, hour_number, hour_of_day, minute_number
 from tercet.operators.ordered import OrderedGroups
 from tercet.operators.ranges import explode_range
@@ -15,6 +16,7 @@ HOUSEHOLD = ("house_id", "household_id")
 HOUSEHOLD_HOUR = (*HOUSEHOLD, "dt", "hr")
 
 HOUR, DAY = 60, 24 * 60
+BITMAP_STEPS = 60
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
@@ -41,29 +43,30 @@ def minute_loads(readings: DataFrame) -> DataFrame:
     return usable_readings(readings).groupBy(*HOUSEHOLD, "minute").agg(first_load)
 
 
-def as_series(minutes: DataFrame, load: Column) -> DataFrame:
-    """Rows of a filled series, in which a minute without ``load`` is an imputed zero."""
-    return minutes.select(
-        *HOUSEHOLD,
-        (F.col("minute") * 60).alias("epoch_seconds"),
-        F.coalesce(load, F.lit(0.0)).alias("load_value"),
-        load.isNull().alias("imputed"),
-    )
+def real_minutes(loads: DataFrame) -> DataFrame:
+    """Rows of a filled series for minutes that have a load."""
+    return loads.selectExpr(*HOUSEHOLD, "minute * 60 epoch_seconds", "load_value", "false imputed")
+
 
+def imputed_minutes(missing: DataFrame) -> DataFrame:
+    """Rows of a filled series for minutes that have none."""
+    zeros = real_minutes(missing.withColumn("load_value", F.lit(0.0)))
+    return zeros.withColumn("imputed", F.lit(True))
 
-def _periods(minutes: DataFrame, length: int, totals: dict[str, Column]) -> DataFrame:
-    """Aggregate to periods of ``length`` minutes, from each household's first to its last.
 
-    ``totals`` are 0 in periods without a reading. ``first`` and ``last`` bound the minutes of
-    the ``period`` that belong to the household's series.
+def _periods(rows: DataFrame, step: str, length: int, totals: dict[str, Column]) -> DataFrame:
+    """Aggregate to periods of ``length`` values of ``step``, from a household's first to its last.
+
+    ``totals`` are 0 in periods without a row. ``first`` and ``last`` bound the steps of the
+    ``period`` that belong to the household's series.
     """
     seen = F.col("seen")
     in_time = Window.partitionBy(*HOUSEHOLD).orderBy(seen)
     occupied = (
-        minutes.groupBy(*HOUSEHOLD, F.floor(F.col("minute") / length).alias("seen"))
+        rows.groupBy(*HOUSEHOLD, F.floor(F.col(step) / length).alias("seen"))
         .agg(
-            F.min("minute").alias("first"),
-            F.max("minute").alias("last"),
+            F.min(step).alias("first"),
+            F.max(step).alias("last"),
             *(total.alias(name) for name, total in totals.items()),
         )
         .withColumns({"previous": F.lag(seen).over(in_time), "next": F.lead(seen).over(in_time)})
@@ -82,29 +85,34 @@ def _periods(minutes: DataFrame, length: int, totals: dict[str, Column]) -> Data
 def _period_loads(readings: DataFrame, length: int) -> DataFrame:
     """Load sum, real minutes and all minutes per period. The zeros are counted, not generated."""
     totals = {"n_real": F.count("*"), "load_sum": F.sum("load_value")}
-    periods = _periods(minute_loads(readings), length, totals)
+    periods = _periods(minute_loads(readings), "minute", length, totals)
     return periods.withColumn("n_minutes", F.expr("last - first + 1"))
 
 
-def _minutes_seen() -> Column:
-    """An aggregate over one hour's readings with one bit set per minute that has any."""
-    return F.expr(f"bit_or(shiftleft(1L, int(pmod(minute, {HOUR}))))")
+def _bitmap(step: str) -> Column:
+    """An aggregate over a period of sixty steps, with one bit set for each step that has a row."""
+    return F.expr(f"bit_or(shiftleft(1L, int(pmod({step}, {BITMAP_STEPS}))))")
 
 
-def fill_gaps(readings: DataFrame) -> DataFrame:
-    """Every minute from each household's first reading to its last, missing ones as zero.
+def missing_steps(rows: DataFrame, step: str) -> DataFrame:
+    """The values of the integer column ``step`` that a household skips between its first and last.
 
-    Missing minutes are read off one bitmap per household-hour, so the readings themselves are
-    shuffled only once, to drop repeats, and never sorted.
+    They are read off bitmaps, so the rows themselves are neither shuffled nor sorted.
     """
-    hours = _periods(usable_readings(readings), HOUR, {"bitmap": _minutes_seen()})
-    missing = (
-        hours.where("bit_count(bitmap) <= last - first")
-        .withColumn("minute", F.explode(F.sequence("first", "last")))
-        .where(f"bit_get(bitmap, int(pmod(minute, {HOUR}))) = 0")
+    return (
+        _periods(rows, step, BITMAP_STEPS, {"bitmap": _bitmap(step)})
+        .where("bit_count(bitmap) <= last - first")
+        .repartition(parallelism(rows.sparkSession), *HOUSEHOLD, "period")
+        .withColumn(step, F.explode(F.sequence("first", "last")))
+        .where(f"bit_get(bitmap, int(pmod({step}, {BITMAP_STEPS}))) = 0")
+        .select(*HOUSEHOLD, step)
     )
-    real = as_series(minute_loads(readings), F.col("load_value"))
-    return real.unionByName(as_series(missing, F.lit(None)))
+
+
+def fill_gaps(readings: DataFrame) -> DataFrame:
+    """Every minute from each household's first reading to its last, missing ones as zero."""
+    missing = missing_steps(usable_readings(readings), "minute")
+    return real_minutes(minute_loads(readings)).unionByName(imputed_minutes(missing))
 
 
 def outages(readings: DataFrame) -> DataFrame:
@@ -155,21 +163,21 @@ def feed_audit(readings: DataFrame) -> DataFrame:
     """Per household, the readings that are unusable, off the minute, repeated or late."""
     usable = usable_readings(readings)
     arrivals = OrderedGroups.of(usable, HOUSEHOLD, ["reading_no"])
-    per_hour = (
+    per_period = (
         arrivals.with_running_max(usable, "latest", F.col("minute"), include_own=False)
-        .groupBy(*HOUSEHOLD, hour_number(F.col("epoch_seconds")).alias("hour"))
+        .groupBy(*HOUSEHOLD, F.floor(F.col("minute") / BITMAP_STEPS).alias("period"))
         .agg(
             F.count("*").alias("n_rows"),
             F.count("*").alias("n_usable"),
             F.expr("count_if(epoch_seconds % 60 != 0) AS n_off_minute"),
-            (F.count("*") - F.bit_count(_minutes_seen())).alias("n_repeats"),
+            (F.count("*") - F.bit_count(_bitmap("minute"))).alias("n_repeats"),
             F.expr("count_if(minute < latest) AS n_late"),
         )
     )
     unusable = readings.where(~is_usable_reading()).select(*HOUSEHOLD, F.lit(1).alias("n_rows"))
     counts = ["n_rows", "n_usable", "n_off_minute", "n_repeats", "n_late"]
     return (
-        per_hour.unionByName(unusable, allowMissingColumns=True)
+        per_period.unionByName(unusable, allowMissingColumns=True)
         .groupBy(*HOUSEHOLD)
         .agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counts))
     )

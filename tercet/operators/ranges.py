@@ -3,17 +3,22 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tercet.execution import parallelism
+
 CHUNK = 4096
 
 
-def explode_range(rows: DataFrame, name: str, first: Column, last: Column) -> DataFrame:
+def explode_range(
+    rows: DataFrame, name: str, first: Column, last: Column, scatter: bool = False
+) -> DataFrame:
     """Repeat each row for every integer from ``first`` to ``last``, which must not be lower.
 
     The range is unrolled chunk by chunk, so no row ever holds an array as long as the range.
+    ``scatter`` deals the chunks out over all tasks, so that they share even a single long range.
     """
     chunk = F.col("_chunk")
-    return (
-        rows.withColumn("_chunk", F.explode(F.sequence(first, last, F.lit(CHUNK))))
-        .withColumn(name, F.explode(F.sequence(chunk, F.least(chunk + (CHUNK - 1), last))))
-        .drop("_chunk")
-    )
+    chunks = rows.withColumn("_chunk", F.explode(F.sequence(first, last, F.lit(CHUNK))))
+    if scatter:
+        chunks = chunks.repartition(parallelism(rows.sparkSession))
+    members = F.sequence(chunk, F.least(chunk + (CHUNK - 1), last))
+    return chunks.withColumn(name, F.explode(members)).drop("_chunk")

@@ -31,7 +31,7 @@ def meter_publish_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per household, the readings that publishing gives up for zeros, and the mean's change."""
     lines = meter_records.parse_lines(spread(read_table(spark, data_dir, "meter_lines")))
     good = materialize(lines.where("status = 'ok'").drop("line_text"), "lines")
-    return meter_records.publishing_losses(good)
+    return meter_records.publishing_losses(meter_records.message_runs(good))
 
 
 def meter_message_encode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,8 +95,7 @@ def meter_hours_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def meter_gap_fill_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each household's complete hourly series, with missing hours as zero."""
-    hours = current_hours(read_table(spark, data_dir, "meter_hours"))
-    return meter_hours.fill_missing_hours(hours)
+    return meter_hours.fill_missing_hours(read_table(spark, data_dir, "meter_hours"))
 
 
 def household_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,12 +13,14 @@ from tercet.streaming.feeds import Feed
 
 DROPS_SETTING = "spark.tercet.backfillDrops"
 DROPS = 2
-BATCH_BYTES_PER_TASK = 256 << 20
+TASK_BYTES_SETTING = "spark.tercet.backfillBytesPerTask"
+TASK_BYTES = 256 << 20
 
 
 def in_place(spark: SparkSession, table: str, open_feed: Callable[..., Feed]) -> Feed:
     """A feed of the table's own files in batches of bounded size, for jobs that need no order."""
-    return open_feed(spark, table, maxBytesPerTrigger=BATCH_BYTES_PER_TASK * parallelism(spark))
+    task_bytes = int(spark.conf.get(TASK_BYTES_SETTING, str(TASK_BYTES)))
+    return open_feed(spark, table, maxBytesPerTrigger=task_bytes * parallelism(spark))
 
 
 def value_ranges(rows: DataFrame, value: Column) -> list[tuple[int, int]]:

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tercet.execution import concurrently
+from tercet.execution import cached, concurrently
 from tercet.functions.clock import date_and_hour, hour_number
 from tercet.functions.sketches import estimate_distinct
-from tercet.operators.meter_series import HOUSEHOLD, as_series, usable_readings
+from tercet.operators.meter_series import HOUSEHOLD, imputed_minutes, real_minutes, usable_readings
 from tercet.operators.ordered import OrderedGroups
 from tercet.operators.ranges import explode_range
 from tercet.sources.readers import read_stored
@@ -36,23 +36,28 @@ def fill_gaps(feed: Feed, output: str) -> DataFrame:
         accepted = (
             arrivals.with_running_max(rows, "reached", F.col("minute"), include_own=False)
             .where("reading_no IS NOT NULL AND (reached IS NULL OR minute > reached)")
-            .withColumnRenamed("minute", "read_at")
+            .select(*HOUSEHOLD, "minute", "load_value", "reached")
         )
-        read_at = F.col("read_at")
-        first_open = F.coalesce(F.col("reached") + 1, read_at)
-        minutes = explode_range(accepted, "minute", first_open, read_at)
-        series = as_series(minutes, F.when(F.col("minute") == read_at, F.col("load_value")))
         last_minutes = rows.groupBy(*HOUSEHOLD).agg(F.max("minute").alias("minute"))
-        concurrently(
-            batch.sparkSession,
-            lambda: append_batch(series, f"{output}/minutes", batch_id),
-            lambda: state.save(batch_id, last_minutes),
-        )
+        with cached(accepted):
+            concurrently(
+                batch.sparkSession,
+                lambda: append_batch(_with_zeros(accepted), f"{output}/minutes", batch_id),
+                lambda: state.save(batch_id, last_minutes),
+            )
 
     feed.run(per_batch(usable_readings(feed.rows), on_batch, output))
     return read_stored(feed.spark, f"{output}/minutes", SERIES)
 
 
+def _with_zeros(accepted: DataFrame) -> DataFrame:
+    """The accepted minutes, and those that each has skipped since the minute ``reached`` before."""
+    gaps = accepted.where("minute > reached + 1").withColumnRenamed("minute", "resumed")
+    skipped = F.expr("reached + 1"), F.expr("resumed - 1")
+    missing = explode_range(gaps, "minute", *skipped, scatter=True)
+    return real_minutes(accepted).unionByName(imputed_minutes(missing))
+
+
 def count_reporting_households(feed: Feed, output: str) -> DataFrame:
     """Keep, per hour, the number of readings and an estimate of the households that sent them.
 

@@ -5,7 +5,7 @@ import pytest
 from tercet.operators.joins import BROADCAST_BYTES_SETTING
 from tercet.operators.ordered import MIN_BLOCK_ROWS_SETTING
 from tercet.session import build_session
-from tercet.streaming.backfill import DROPS_SETTING
+from tercet.streaming.backfill import DROPS_SETTING, TASK_BYTES_SETTING
 from tests.support import settings
 
 
@@ -42,6 +42,7 @@ def as_if_huge(spark):
     """Treat small data as large: cut groups into blocks, broadcast nothing, use more batches."""
     limits = {
         DROPS_SETTING: "3",
+        TASK_BYTES_SETTING: "1",
         MIN_BLOCK_ROWS_SETTING: "16",
         BROADCAST_BYTES_SETTING: "-1",
         "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -39,9 +39,12 @@ def frame(spark, rows, schema):
 
 
 def write_tables(folder, **tables):
-    """Write lists of tuples as the named input tables and return the folder."""
+    """Write lists of tuples as the named input tables, three files each; return the folder."""
     for name, rows in tables.items():
-        pq.write_table(arrow_table(rows, TABLES[name]), f"{folder}/{name}.parquet")
+        table = Path(folder, f"{name}.parquet")
+        table.mkdir()
+        for part in range(3):
+            pq.write_table(arrow_table(rows[part::3], TABLES[name]), table / f"{part}.parquet")
     return str(folder)
 
 
@@ -50,7 +53,8 @@ def run_sql(statement, data_dir):
     for name in TABLES:
         path = Path(data_dir, f"{name}.parquet")
         if path.exists():
-            database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{path}')")
+            files = path / "*.parquet" if path.is_dir() else path
+            database.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
     return database.sql(statement)
 
 

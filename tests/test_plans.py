@@ -37,7 +37,8 @@ def test_queries_stay_in_the_jvm_and_shuffle_little(spark, tiny_dir, query):
 def test_documents_are_processed_where_they_are_read(spark, tiny_dir):
     parsed = report_operators.parse_reports(read_table(spark, tiny_dir, "report_files"))
     plan = plan_of(report_operators.token_table(parsed))
-    assert "Exchange" not in plan and plan.count("from_json") == 1
+    assert "Exchange" not in plan
+    assert len([step for step in plan.splitlines() if "from_json" in step]) == 1
     texts = page_operators.page_texts(read_table(spark, tiny_dir, "web_pages"))
     assert "Exchange" not in plan_of(page_operators.page_terms(texts))
 

@@ -134,3 +134,17 @@ def test_averages_of_no_tokens_are_zero(spark, empty_dir):
     assert sorted(tuples(tokens.tag_classification_report(spark, empty_dir))) == [
         ("average", label, 0.0, 0.0, 0.0, 0) for label in ("macro", "micro", "weighted")
     ]
+
+
+def test_stray_entries_do_not_spoil_a_file(spark, tmp_path):
+    token = {"begin": 0, "end": 4, "id": "s0-t0", "text": "pain", "whiteSpace": False}
+    listed = [7, token, {**token, "end": {"nested": [1]}}, {**token, "end": 9}]
+    report = {
+        "sentences": ["stray", {"tokens": "none"}, {"tokens": listed}],
+        "mentions": [[], {"begin": 0, "end": 4, "type": "ReportedIndication"}],
+    }
+    folder = write_tables(tmp_path, report_files=[("r-1.json", json.dumps(report))])
+    assert tuples(reports.report_files_ingest(spark, folder)) == [("r-1.json", "1", "ok", 3, 4, 2)]
+    assert tuples(reports.report_token_table_job(spark, folder)) == [
+        ("r-1.json", 1, "1s0", "pain", "I-ReportedIndication")
+    ]
