@@ -9,7 +9,15 @@ from dataclasses import replace
 from tercet.jobs import meters, pages, reports
 from tercet.session import build_session
 from tercet.sources.sinks import Topic
-from tercet.streaming import closed_hours, documents, feeds, hourly_alerts, messages, readings
+from tercet.streaming import (
+    backfill,
+    closed_hours,
+    documents,
+    feeds,
+    hourly_alerts,
+    messages,
+    readings,
+)
 
 BATCH_JOBS = {
     "ingest-lines": meters.ingest_lines,
@@ -57,6 +65,7 @@ def location(text: str) -> str:
 
 OPTIONS = {
     "source": {"type": location, "help": "folder in which the stream's files arrive"},
+    "archive": {"type": location, "help": "archived table to backfill from, into a new output"},
     "lines": {"type": location, "help": "uploaded meter files"},
     "messages": {"type": location, "help": "archived topic messages"},
     "readings": {"type": location, "help": "minute readings"},
@@ -106,6 +115,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = _add_command(commands, name, job)
         origin = command.add_mutually_exclusive_group(required=True)
         _add_option(origin, "source")
+        _add_option(origin, "archive")
         if open_feed is feeds.message_feed:
             _add_option(origin, "topic")
         _add_option(command, "raw")
@@ -114,13 +124,20 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+    parser = build_parser()
+    options = vars(parser.parse_args(arguments))
+    if options.get("archive") and (options["raw"] or options["live"]):
+        parser.error("--archive reads a finite Parquet table, so it takes neither --raw nor --live")
     name = options.pop("job")
     spark = build_session(f"tercet {name}")
     if name in BATCH_JOBS:
         BATCH_JOBS[name](spark, **options)
         return
     job, open_feed = STREAMING_JOBS[name]
-    topic, folder = options.pop("topic", None), options.pop("source")
-    feed = replace(open_feed(spark, topic or folder, options.pop("raw")), live=options.pop("live"))
-    job(feed, **options)
+    topic, folder, archive, raw, live = (
+        options.pop(name, None) for name in ("topic", "source", "archive", "raw", "live")
+    )
+    if archive:
+        job(backfill.in_order(spark, archive, open_feed), **options)
+    else:
+        job(replace(open_feed(spark, topic or folder, raw), live=live), **options)

@@ -8,11 +8,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tercet.functions.clock import date_of, hour_number_at, hour_of_day
+from tercet.functions.clock import date_of, hour_of_day
 from tercet.functions.meter_codec import alert_id
 from tercet.functions.moments import MOMENTS_TYPE, alert_flag, merge_moments
 from tercet.operators.joins import lookup
-from tercet.operators.meter_hours import HISTORY, PEERS, summarise, usable_hours
+from tercet.operators.meter_hours import HISTORY, PEERS, row_hour, summarise, usable_hours
 from tercet.operators.meter_series import HOUSEHOLD, HOUSEHOLD_HOUR
 from tercet.operators.ordered import OrderedGroups
 
@@ -109,7 +109,7 @@ def top_households(hours: DataFrame, places: int = 20) -> DataFrame:
 def episodes(hours: DataFrame) -> DataFrame:
     """Each run of consecutive clock hours in which a household has own alerts."""
     alerting = own_alerts(hours).where("own_alert = 1")
-    numbered = alerting.withColumn("hour", hour_number_at(F.col("dt"), F.col("hr")))
+    numbered = alerting.withColumn("hour", row_hour())
     episode = F.col("hour") - F.row_number().over(Window.partitionBy(*HOUSEHOLD).orderBy("hour"))
     return (
         numbered.withColumn("episode", episode)

@@ -9,6 +9,7 @@ from tercet.execution import cached, parallelism
 
 BROADCAST_BYTES_SETTING = "spark.tercet.broadcastBytes"
 BROADCAST_BYTES = 64 << 20
+MAX_LISTED_KEYS = 1000
 MAX_SALTS = 1024
 HOT_KEY_SAMPLE = 0.01
 
@@ -24,9 +25,15 @@ def fits_broadcast(table: DataFrame, size_bound: int | None = None) -> bool:
     return size_bound <= limit
 
 
-def small_or_shuffled(table: DataFrame) -> DataFrame:
-    """A stored or cached side of a join, marked for broadcast if it `fits_broadcast`."""
-    return F.broadcast(table) if fits_broadcast(table) else table
+def matching(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` occurs in ``wanted``, which should be stored or cached.
+
+    A short list of keys goes to the scan as a filter, so that Parquet can skip the other rows.
+    """
+    listed = wanted.take(MAX_LISTED_KEYS + 1)
+    if len(listed) <= MAX_LISTED_KEYS:
+        return rows.where(F.col(key).isin([row[key] for row in listed]))
+    return rows.join(F.broadcast(wanted) if fits_broadcast(wanted) else wanted, key, "left_semi")
 
 
 def lookup(

@@ -14,6 +14,11 @@ HISTORY = (*HOUSEHOLD, "hr")
 PEERS = ("dt", "hr")
 
 
+def row_hour() -> Column:
+    """The hour number of a row's ``dt`` and ``hr``."""
+    return hour_number_at(F.col("dt"), F.col("hr"))
+
+
 def is_usable_hour() -> Column:
     """The row names a household and a real hour, and its load is finite."""
     filled = " AND ".join(f"{name} IS NOT NULL" for name in HOUSEHOLD_HOUR)
@@ -44,7 +49,7 @@ def summarise(hours: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame
 
 def fill_missing_hours(deliveries: DataFrame) -> DataFrame:
     """The `current_hours`, and zeros for those missing between a household's first and last."""
-    numbered = usable_hours(deliveries).withColumn("hour", hour_number_at(F.col("dt"), F.col("hr")))
+    numbered = usable_hours(deliveries).withColumn("hour", row_hour())
     missing = missing_steps(numbered, "hour").select(*HOUSEHOLD, *date_and_hour(F.col("hour")))
     real = current_hours(deliveries).selectExpr(*HOUSEHOLD_HOUR, "load_value", "false AS imputed")
     return real.unionByName(missing.selectExpr("*", "0D AS load_value", "true AS imputed"))

@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tercet.execution import concurrently
-from tercet.functions.clock import epoch_seconds_of
 from tercet.functions.moments import describe
 from tercet.jobs.meters import merge_partial_sums, publish_lines
 from tercet.operators.alerts import row_id
 from tercet.operators.meter_hours import HISTORY
 from tercet.operators.meter_series import HOUSEHOLD_HOUR
-from tercet.sources.readers import read_table, table_path
+from tercet.sources.readers import table_path
 from tercet.sources.scratch import scratch_folder
 from tercet.streaming import hourly_alerts, messages, readings
 from tercet.streaming.backfill import in_order, in_place
@@ -26,8 +25,7 @@ def _messages(spark: SparkSession, data_dir: str) -> Feed:
 
 
 def _deliveries(spark: SparkSession, data_dir: str, as_csv: bool = False) -> Feed:
-    rows = read_table(spark, data_dir, "meter_hours")
-    return in_order(rows, F.col("delivery"), hourly_feed, as_csv)
+    return in_order(spark, table_path(data_dir, "meter_hours"), hourly_feed, as_csv)
 
 
 def meter_partial_sums_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,8 +41,7 @@ def stream_hourly_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hourly_late_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly means of the messages that came within an hour of the hour's end."""
-    rows = read_table(spark, data_dir, "meter_messages")
-    feed = in_order(rows, epoch_seconds_of(F.col("arrived_at")), message_feed)
+    feed = in_order(spark, table_path(data_dir, "meter_messages"), message_feed)
     hours = close_hours(feed, scratch_folder(spark, "closed"))
     return hours.select(*HOUSEHOLD_HOUR, "n", "avg_load")
 
@@ -64,8 +61,7 @@ def stream_alerts_against_profile(spark: SparkSession, data_dir: str) -> DataFra
 
 def stream_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minute series as a stream fills it, where a late reading never replaces a zero."""
-    rows = read_table(spark, data_dir, "meter_readings")
-    feed = in_order(rows, F.col("reading_no"), reading_feed)
+    feed = in_order(spark, table_path(data_dir, "meter_readings"), reading_feed)
     return readings.fill_gaps(feed, scratch_folder(spark, "fill"))
 
 

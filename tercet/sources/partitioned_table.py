@@ -36,16 +36,17 @@ class PartitionedTable:
 
         A change that must not happen twice, such as adding to sums, passes its ``batch_id``.
         """
-        self._finish()
+        self.finish()
         if batch_id is not None and self._staged.names(f"{APPLIED}{batch_id}"):
             return
         table = self.read()
         rows = new_partitions(table).select(*table.columns)
         rows.write.mode("overwrite").parquet(self._staged.path)
         self._staged.write_text(f"{PENDING}{batch_id}", "")
-        self._finish()
+        self.finish()
 
-    def _finish(self) -> None:
+    def finish(self) -> None:
+        """Complete a change that has been staged but not yet fully copied."""
         for marker in self._staged.names(f"{PENDING}*"):
             staged = self._spark.read.schema(self._schema).parquet(self._staged.path)
             staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(

@@ -8,14 +8,22 @@ from pyspark.sql import functions as F
 
 from tercet.execution import parallelism
 from tercet.sources.folders import Folder
+from tercet.sources.readers import read_meter_hours, read_meter_messages, read_meter_readings
 from tercet.sources.scratch import scratch_folder
-from tercet.streaming.feeds import Feed
+from tercet.streaming.feeds import Feed, hourly_feed, message_feed, reading_feed
 
 DROPS_SETTING = "spark.tercet.backfillDrops"
 DROPS = 2
 TASK_BYTES_SETTING = "spark.tercet.backfillBytesPerTask"
 TASK_BYTES = 256 << 20
 
+# For each kind of feed, the reader of its archive and the integer that orders its rows' arrival.
+ARCHIVES = {
+    message_feed: (read_meter_messages, "timestampdiff(SECOND, TIMESTAMP_NTZ '1970', arrived_at)"),
+    reading_feed: (read_meter_readings, "reading_no"),
+    hourly_feed: (read_meter_hours, "delivery"),
+}
+
 
 def in_place(spark: SparkSession, table: str, open_feed: Callable[..., Feed]) -> Feed:
     """A feed of the table's own files in batches of bounded size, for jobs that need no order."""
@@ -33,14 +41,17 @@ def value_ranges(rows: DataFrame, value: Column) -> list[tuple[int, int]]:
 
 
 def in_order(
-    rows: DataFrame, value: Column, open_feed: Callable[..., Feed], as_csv: bool = False
+    spark: SparkSession, table: str, open_feed: Callable[..., Feed], as_csv: bool = False
 ) -> Feed:
-    """A feed on which the rows arrive as file drops by ascending integer ``value``.
+    """A feed on which the table's rows arrive as file drops, in the order in which they once did.
 
-    Equal values arrive together. The job is stopped after each drop and resumed from its
-    checkpoint for the next.
+    The job is stopped after each drop and resumed from its checkpoint for the next. A table that
+    records no order is read `in_place`.
     """
-    spark = rows.sparkSession
+    if open_feed not in ARCHIVES:
+        return in_place(spark, table, open_feed)
+    read, arrival = ARCHIVES[open_feed]
+    rows, value = read(spark, table), F.expr(arrival)
     root = Folder(spark, scratch_folder(spark, "backfill"))
     waiting, inbox = Folder(spark, f"{root.path}/waiting"), Folder(spark, f"{root.path}/inbox")
     drop = sum(((value >= first).cast("int") for first, _ in value_ranges(rows, value)), F.lit(0))

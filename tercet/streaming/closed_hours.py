@@ -9,7 +9,8 @@ from its state store when the watermark reaches that time.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tercet.functions.clock import hour_number, hour_number_at
+from tercet.functions.clock import hour_number
+from tercet.operators.meter_hours import row_hour
 from tercet.operators.meter_records import decode_messages
 from tercet.operators.meter_series import HOUSEHOLD_HOUR
 from tercet.sources.folders import Folder
@@ -46,7 +47,7 @@ def close_hours(feed: Feed, output: str) -> DataFrame:
 
 
 def _closing_hour() -> Column:
-    return hour_number_at(F.col("dt"), F.col("hr")) + (1 + GRACE_HOURS)
+    return row_hour() + (1 + GRACE_HOURS)
 
 
 def _with_mean(sums: DataFrame) -> DataFrame:

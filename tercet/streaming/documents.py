@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from tercet.execution import cached, concurrently, spread
 from tercet.models.page_classifier import PageClassifier
 from tercet.operators import reports
-from tercet.operators.joins import small_or_shuffled
+from tercet.operators.joins import matching
 from tercet.sources.readers import read_pages, read_stored
 from tercet.sources.sinks import write_table
 from tercet.sources.snapshots import Snapshots
@@ -19,14 +19,13 @@ def answer_page_requests(feed: Feed, pages: str, models: str, output: str) -> Da
     """Append one answer per requested page to ``output/answers``, however often it is asked for.
 
     ``models`` is the output folder of the training job. Spark's state store remembers the ids
-    that have been answered.
+    that have been answered. Small batches read least if ``pages`` is stored in order of id.
     """
     classifier = PageClassifier.load(f"{models}/model")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            wanted = small_or_shuffled(batch)
-            found = read_pages(batch.sparkSession, pages).join(wanted, "webpage_id", "left_semi")
+            found = matching(read_pages(batch.sparkSession, pages), batch, "webpage_id")
             answers = batch.join(classifier.classify(found), "webpage_id", "left").selectExpr(
                 "webpage_id", "predicted IS NOT NULL AS found", "predicted AS tag"
             )

@@ -5,21 +5,21 @@ Every job appends the messages that it cannot decode, with the reason, to ``outp
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tercet.execution import cached, concurrently, spread
-from tercet.functions.clock import hour_number_at
 from tercet.functions.meter_codec import plain_decimal
 from tercet.functions.moments import exceeds_deviation, merge_moments
 from tercet.operators import alerts
-from tercet.operators.meter_hours import HISTORY, current_hours, summarise
+from tercet.operators.meter_hours import HISTORY, current_hours, row_hour, summarise
 from tercet.operators.meter_records import decode_messages
 from tercet.operators.meter_series import HOUSEHOLD_HOUR
 from tercet.sources.partitioned_table import PartitionedTable
 from tercet.sources.readers import read_meter_hours, read_stored
 from tercet.sources.sinks import write_csv, write_table
 from tercet.streaming.feeds import BATCH_SECONDS, Feed, append_batch, batch_folder, per_batch
+from tercet.streaming.settled import by_hour_of_day, histories_before
 
 PARTIAL_SUMS = "batch_start bigint, dt_hr_hh string, load_sum double, load_count bigint"
 HOURS = (
@@ -87,38 +87,36 @@ def _add_loads(hours: DataFrame, loads: DataFrame) -> DataFrame:
     )
 
 
-def _hour() -> Column:
-    return hour_number_at(F.col("dt"), F.col("hr"))
-
-
 def _touched_hours(loads: DataFrame) -> list[int]:
     """The hour numbers that a batch names; the calendar bounds how many there are."""
-    return [row[0] for row in loads.select(_hour()).distinct().collect()]
+    return [row[0] for row in loads.select(row_hour()).distinct().collect()]
 
 
 def _keep_current(
     feed: Feed,
     output: str,
     schema: str,
-    new_partitions: Callable[[DataFrame, DataFrame], DataFrame],
+    new_partitions: Callable[[DataFrame, DataFrame, list[int]], DataFrame],
 ) -> DataFrame:
-    """Revise the table ``output/hours/table`` with ``new_partitions(table, loads)`` per batch.
+    """Per batch, revise ``output/hours/table`` with ``new_partitions(table, loads, their hours)``.
 
-    The table is the only state, so no message is too late and nothing accumulates in memory.
+    The table is the state, so no message is too late and nothing accumulates in memory.
     """
 
     def table(spark: SparkSession) -> PartitionedTable:
         return PartitionedTable(spark, f"{output}/hours", schema, ["dt", "hr"])
 
     def on_loads(loads: DataFrame, batch_id: int) -> None:
-        table(loads.sparkSession).revise(lambda stored: new_partitions(stored, loads), batch_id)
+        table(loads.sparkSession).revise(
+            lambda stored: new_partitions(stored, loads, _touched_hours(loads)), batch_id
+        )
 
     _consume(feed, output, [*HOUSEHOLD_HOUR, "load_value"], on_loads)
     return table(feed.spark).read()
 
 
-def _merge_touched(stored: DataFrame, loads: DataFrame) -> DataFrame:
-    return _add_loads(stored.where(_hour().isin(_touched_hours(loads))), loads)
+def _merge_touched(stored: DataFrame, loads: DataFrame, touched: list[int]) -> DataFrame:
+    return _add_loads(stored.where(row_hour().isin(touched)), loads)
 
 
 def hourly_means(feed: Feed, output: str) -> DataFrame:
@@ -132,8 +130,8 @@ def alerts_against_profile(feed: Feed, history: str, output: str) -> DataFrame:
     The usual loads come from the hourly deliveries at ``history`` and are stored in
     ``output/profile`` when the job starts.
     """
-    hours = current_hours(read_meter_hours(feed.spark, history))
-    profile = write_table(summarise(hours, HISTORY), f"{output}/profile")
+    usual_loads = summarise(current_hours(read_meter_hours(feed.spark, history)), HISTORY)
+    profile = write_table(usual_loads.sortWithinPartitions("hr"), f"{output}/profile")
     usual = F.col("moments")
     is_high = exceeds_deviation(F.col("avg_load") - usual["mean"], usual)
     verdict = {
@@ -142,34 +140,34 @@ def alerts_against_profile(feed: Feed, history: str, output: str) -> DataFrame:
         "alert": F.when(is_high, 1).otherwise(0),
     }
 
-    def judged(stored: DataFrame, loads: DataFrame) -> DataFrame:
-        means = _merge_touched(stored, loads)
-        return means.join(profile, list(HISTORY), "left").withColumns(verdict)
+    def judged(stored: DataFrame, loads: DataFrame, touched: list[int]) -> DataFrame:
+        relevant = profile.where(F.col("hr").isin({hour % 24 for hour in touched}))
+        means = _merge_touched(stored, loads, touched)
+        return means.join(relevant, list(HISTORY), "left").withColumns(verdict)
 
     return _keep_current(feed, output, PROFILE_ALERTS, judged)
 
 
 def live_alerts(feed: Feed, output: str) -> DataFrame:
-    """Keep hourly means current with both kinds of high-load alert, revised for late messages."""
-    return _keep_current(feed, output, ALERTS, _revise_alerts)
-
-
-def _revise_alerts(stored: DataFrame, loads: DataFrame) -> DataFrame:
-    """The partitions of the alert table that new loads can affect.
+    """Keep hourly means current with both kinds of high-load alert, revised for late messages.
 
     A load moves the peers of its own hour, and its household's history at that hour of day on all
-    later dates. Earlier dates are only summarised, and other hours of the day are not read.
+    later dates. Only those hours are rewritten; earlier ones are summarised in ``output/settled``.
     """
-    earliest = {hour % 24: hour for hour in sorted(_touched_hours(loads), reverse=True)}
-    revised_from = F.lit([earliest.get(hr) for hr in range(24)]).cast("array<bigint>")[F.col("hr")]
     mean_as_load = {"load_value": F.col("avg_load")}
-    settled = summarise(stored.where(_hour() < revised_from).withColumns(mean_as_load), HISTORY)
-    revised = _add_loads(stored.where(_hour() >= revised_from), loads).withColumns(mean_as_load)
-    with_history = (
-        alerts.with_own_history(revised)
-        .join(settled, list(HISTORY), "left")
-        .withColumn("history", merge_moments(F.col("moments"), F.col("history")))
-    )
-    return alerts.with_all_peers(with_history, revised).withColumns(
-        {"own_alert": alerts.is_high("history"), "peer_alert": alerts.is_high("peers")}
-    )
+
+    def revised(stored: DataFrame, loads: DataFrame, touched: list[int]) -> DataFrame:
+        earliest = {hour % 24: hour for hour in sorted(touched, reverse=True)}
+        earlier = histories_before(stored.withColumns(mean_as_load), earliest, f"{output}/settled")
+        affected = stored.where(row_hour() >= by_hour_of_day(earliest))
+        hours = _add_loads(affected, loads).withColumns(mean_as_load)
+        with_history = (
+            alerts.with_own_history(hours)
+            .join(earlier, list(HISTORY), "left")
+            .withColumn("history", merge_moments(F.col("moments"), F.col("history")))
+        )
+        return alerts.with_all_peers(with_history, hours).withColumns(
+            {"own_alert": alerts.is_high("history"), "peer_alert": alerts.is_high("peers")}
+        )
+
+    return _keep_current(feed, output, ALERTS, revised)

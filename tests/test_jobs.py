@@ -9,7 +9,7 @@ import pytest
 
 from tercet import cli
 from tercet.jobs.meters import judge_day, upsert_hours
-from tercet.plans import alerts_sql, meters_sql
+from tercet.plans import alerts_sql, meters_sql, streams_sql
 from tercet.sources.partitioned_table import PartitionedTable
 from tercet.sources.readers import read_meter_lines, table_path
 from tercet.sources.scratch import CHECKPOINT_SETTING, scratch_root
@@ -40,6 +40,7 @@ def run(spark):
         ["stream-partial-sums", "--output=out"],
         ["stream-partial-sums", "--output=out", "--topic=no-brokers"],
         ["stream-partial-sums", "--output=out", "--topic=host:9092/loads", "--source=in"],
+        ["stream-gap-fill", "--output=out", "--archive=in", "--live"],
         ["publish-lines", "--lines=in", "--output="],
     ],
 )
@@ -86,6 +87,17 @@ def test_meter_files_become_an_alert_file(spark, run, tmp_path):
     ]
 
 
+def test_an_archive_is_backfilled_into_an_ordered_alert_file(run, tiny_dir, tmp_path):
+    run("stream-peer-alerts", archive=table_path(tiny_dir, "meter_hours"), output=tmp_path)
+    expected = run_sql(
+        f"""SELECT id || ',' || alert
+            FROM ({streams_sql.PEER_ALERTS_ON_ARRIVAL}) JOIN meter_hours USING (row_no)
+            ORDER BY dt, hr, house_id, household_id, row_no""",
+        tiny_dir,
+    ).fetchall()
+    assert lines_in(tmp_path / "alert_file", header="id,alert") == [line for (line,) in expected]
+
+
 def test_lines_of_a_split_file_keep_their_numbers(spark, tmp_path, as_if_huge):
     (tmp_path / "big.csv").write_text("".join(f"{number}\n" for number in range(1, 1001)))
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
@@ -121,7 +133,7 @@ def test_a_stopped_change_is_finished_and_not_repeated(spark, tmp_path, monkeypa
         return stored.where("part = 2").selectExpr("total + 10 AS total", "part")
 
     with monkeypatch.context() as stopped:
-        stopped.setattr(table, "_finish", lambda: None)
+        stopped.setattr(table, "finish", lambda: None)
         table.revise(add_ten, batch_id=1)
     assert sorted(tuples(table.read())) == [(1, 1), (1, 2)]
     table.revise(add_ten, batch_id=1)

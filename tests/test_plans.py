@@ -11,7 +11,7 @@ from tercet.sources.readers import read_table
 from tests.support import name_of, plan_of
 
 MOST_SHUFFLES = {
-    meters.meter_gap_fill: 3,
+    meters.meter_gap_fill: 4,
     meters.meter_gap_report: 2,
     meters.meter_feed_audit: 2,
     meters.load_quantiles_approx: 1,
@@ -34,6 +34,13 @@ def test_queries_stay_in_the_jvm_and_shuffle_little(spark, tiny_dir, query):
     assert len(re.findall(r"\bExchange ", plan)) <= MOST_SHUFFLES[query]
 
 
+def test_gap_filling_shuffles_minutes_once_and_otherwise_only_bitmaps(spark, tiny_dir):
+    plan = plan_of(meters.meter_gap_fill(spark, tiny_dir))
+    above_bitmaps, below_bitmaps = plan.split("partial_bit_or")
+    assert len(re.findall(r"Exchange .*minute#", above_bitmaps)) == 1
+    assert "Exchange" not in below_bitmaps
+
+
 def test_documents_are_processed_where_they_are_read(spark, tiny_dir):
     parsed = report_operators.parse_reports(read_table(spark, tiny_dir, "report_files"))
     plan = plan_of(report_operators.token_table(parsed))

@@ -1,15 +1,18 @@
 """Hot keys are spread over tasks, and that changes no result."""
 
 import random
+import re
 import statistics
 from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
-from tercet.operators.joins import lookup
+from tercet.operators.joins import lookup, matching
+from tercet.operators.meter_series import fill_gaps
 from tercet.operators.ordered import OrderedGroups
 from tercet.operators.ranges import explode_range
+from tercet.sources.schemas import METER_READINGS
 from tests.support import frame, plan_of, settings, tuples
 
 
@@ -80,6 +83,18 @@ def test_a_small_lookup_is_broadcast(spark):
     assert "BroadcastHashJoin" in plan_of(lookup(mostly_one_key(spark), table, ["key"], ["place"]))
 
 
+@pytest.mark.parametrize("keys, strategy", [(0, "Range|Scan"), (50, "INSET"), (5000, "Broadcast")])
+def test_wanted_keys_are_listed_or_joined_by_their_number(spark, keys, strategy):
+    found = matching(spark.range(0, 20_000, 2), spark.range(keys), "id")
+    assert re.search(strategy, plan_of(found)) and found.count() == keys // 2
+
+
+def test_one_long_gap_is_filled_by_all_tasks(spark):
+    ends = frame(spark, [(1, 7, 1, 0, 1.0), (2, 7, 1, 60 * 500_000, 2.0)], METER_READINGS)
+    assert largest_share(fill_gaps(ends)) < 0.4
+    assert tuples(fill_gaps(ends).selectExpr("count(*)", "sum(load_value)")) == [(500_001, 3.0)]
+
+
 def test_long_ranges_are_unrolled_whole(spark):
     unrolled = explode_range(spark.range(1), "n", F.lit(-5), F.lit(100_000))
     summary = unrolled.selectExpr("min(n)", "max(n)", "count(*)", "count(DISTINCT n)")

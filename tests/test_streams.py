@@ -14,6 +14,7 @@ from tercet.sources import schemas
 from tercet.sources.readers import table_path
 from tercet.streaming import documents, feeds, hourly_alerts, messages, readings
 from tercet.streaming.closed_hours import close_hours
+from tercet.streaming.settled import histories_before
 from tests.support import arrow_table, assert_matches_sql, frame, lines_in, run_sql, tuples
 
 DAY = datetime.date(2024, 3, 11)
@@ -78,6 +79,22 @@ def test_a_late_message_revises_later_alerts(crashing, output):
     ]
 
 
+def test_settled_histories_follow_the_stream_and_its_latecomers(spark, output):
+    def history_before(number, loads):
+        hours = frame(spark, [(7, 1, day(n), 5, x, 0, 0) for n, x in loads], schemas.METER_HOURS)
+        bound = (day(number) - datetime.date(1970, 1, 1)).days * 24 + 5
+        histories = histories_before(hours, {5: bound}, output)
+        return tuples(histories.selectExpr("moments.n", "round(moments.mean, 9)"))
+
+    loads = [(number, float(number)) for number in range(12)]
+    assert history_before(9, loads) == [(9, 4.0)]
+    # Dates that have settled are not read again, so the result does not miss them.
+    assert history_before(11, loads[6:]) == [(11, 5.0)]
+    assert history_before(9, loads[8:]) == [(9, 4.0)]
+    assert history_before(0, loads) == []
+    assert history_before(11, [(0, 11.0), *loads[1:]]) == [(11, 6.0)]
+
+
 def test_hours_close_once_and_leave_the_state(spark, crashing, output):
     wrong_clock = message("30_18_9_9", 1)
     first = [message("11_18_7_1", 2), wrong_clock]
