@@ -17,11 +17,14 @@ def parallelism(spark: SparkSession) -> int:
 
 
 def spread(rows: DataFrame, *unique_key: str) -> DataFrame:
-    """Put every core to work on a scan with too few splits. Large scans stay as they are."""
+    """Put every core to work on a scan with too few splits. Large scans stay as they are.
+
+    Rows are dealt out by ``unique_key``, or without one by all their columns.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if 2 * rows.rdd.getNumPartitions() > cores:
         return rows
-    return rows.repartition(cores, *unique_key)
+    return rows.repartition(cores, *(unique_key or rows.columns))
 
 
 def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:

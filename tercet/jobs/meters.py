@@ -146,11 +146,11 @@ def judge_day(
     day = day or hours.agg(F.max("dt")).first()[0]
     if day is None:
         return summaries.latest().rows
-    covered = summaries.latest().step
-    if covered is None:
-        covered = day.toordinal() - 1
-        summaries.save(covered, alerts.history_summaries(hours.where(F.col("dt") < day)))
-    for step in range(covered + 1, day.toordinal() + 1):
-        new_hours = hours.where(F.col("dt") == datetime.date.fromordinal(step))
-        summaries.save(step, alerts.add_day(summaries.before(step).rows, new_hours))
+    for through in (day - datetime.timedelta(days=1), day):
+        stored, new_hours = summaries.latest(), hours.where(F.col("dt") <= through)
+        if stored.step is not None:
+            if stored.step >= through.toordinal():
+                continue
+            new_hours = new_hours.where(F.col("dt") > datetime.date.fromordinal(stored.step))
+        summaries.save(through.toordinal(), alerts.extend_histories(stored.rows, new_hours))
     return summaries.latest().rows

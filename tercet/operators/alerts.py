@@ -144,22 +144,16 @@ def revisions(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def history_summaries(hours: DataFrame) -> DataFrame:
-    """All that `add_day` needs to know of these hours, as `HISTORY_SUMMARIES` rows."""
-    summaries = summarise(hours, HISTORY, F.max("dt").alias("last_dt"))
-    return summaries.withColumn("alert", F.lit(None).cast("int"))
-
-
-def add_day(summaries: DataFrame, day: DataFrame) -> DataFrame:
-    """Merge one day's hours into history summaries; ``alert`` judges that day's load, if any."""
-    reported = F.col("load_value").isNotNull()
-    load = F.expr("named_struct('n', 1L, 'mean', load_value, 'variance', 0D)")
-    merged = summaries.join(day, list(HISTORY), "full").withColumn(
-        "moments", merge_moments(F.col("moments"), F.when(reported, load))
+def extend_histories(summaries: DataFrame, hours: DataFrame) -> DataFrame:
+    """Merge newer hours into `HISTORY_SUMMARIES`; ``alert`` judges the latest of them, if any."""
+    latest = F.max("dt").alias("dt"), F.max_by("load_value", "dt").alias("load_value")
+    added = summarise(hours, HISTORY, *latest).withColumnRenamed("moments", "added")
+    merged = summaries.join(added, list(HISTORY), "full").withColumn(
+        "moments", merge_moments(F.col("moments"), F.col("added"))
     )
     return merged.select(
         *HISTORY,
         "moments",
         F.greatest("last_dt", "dt").alias("last_dt"),
-        F.when(reported, strays("moments")).alias("alert"),
+        F.when(F.col("load_value").isNotNull(), strays("moments")).alias("alert"),
     )

@@ -94,4 +94,5 @@ def publish(messages: DataFrame, destination: Topic | str) -> None:
     if isinstance(destination, Topic):
         writer.format("kafka").options(**destination.producer_options()).save()
     else:
-        writer.mode("overwrite").text(destination, compression="gzip")
+        writer = writer.mode("overwrite").option("zlib.compress.level", "BEST_SPEED")
+        writer.text(destination, compression="gzip")

@@ -6,7 +6,7 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tercet.execution import parallelism
+from tercet.execution import parallelism, spread
 from tercet.sources.folders import Folder
 from tercet.sources.readers import read_meter_hours, read_meter_messages, read_meter_readings
 from tercet.sources.scratch import scratch_folder
@@ -55,7 +55,7 @@ def in_order(
     root = Folder(spark, scratch_folder(spark, "backfill"))
     waiting, inbox = Folder(spark, f"{root.path}/waiting"), Folder(spark, f"{root.path}/inbox")
     drop = sum(((value >= first).cast("int") for first, _ in value_ranges(rows, value)), F.lit(0))
-    writer = rows.withColumn("drop", drop).write.partitionBy("drop")
+    writer = spread(rows).withColumn("drop", drop).write.partitionBy("drop")
     writer.format("csv" if as_csv else "parquet").save(waiting.path)
     inbox.create()
 

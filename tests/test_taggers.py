@@ -8,9 +8,10 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from tercet.models import pieces, sequence_tagger
+from tercet.models import pieces, sequence_tagger, tagger_training
 from tercet.models.pos_tagger import PosTagger
-from tercet.models.sequence_tagger import SequenceTagger, Training, featurize
+from tercet.models.sequence_tagger import SequenceTagger, featurize
+from tercet.models.tagger_training import Training
 from tercet.operators.token_features import feature_tag_counts, with_features
 from tercet.operators.tokens import sentences_of
 from tercet.plans import reports, reports_sql, tokens, tokens_sql
@@ -137,6 +138,20 @@ def test_features_beyond_the_model_limit_share_weights(spark, tmp_path, monkeypa
     assert entity_f1(tuples(tagger.tag(featured, ["sentence_id"]).select("tag", "predicted"))) > 0.8
 
 
+def test_training_survives_the_loss_of_its_cached_blocks(spark, monkeypatch):
+    corpus = frame(spark, list(small_corpus()), TOKEN_CORPUS)
+    featured, short = featurize(corpus, sentences_of(corpus)), Training(max_iterations=4)
+    undisturbed, one_pass = SequenceTagger.fit(featured, short), tagger_training._sum_over
+
+    def pass_after_loss(blocks, *arguments):
+        return one_pass(blocks.unpersist(blocking=True).cache(), *arguments)
+
+    monkeypatch.setattr(tagger_training, "_sum_over", pass_after_loss)
+    monkeypatch.setattr(tagger_training, "MAX_TASK_TOKENS", 50)
+    monkeypatch.setattr(tagger_training, "TREE_FAN_IN", 3)
+    assert SequenceTagger.fit(featured, short).weights == pytest.approx(undisturbed.weights)
+
+
 def test_parts_of_speech_follow_context_and_shape(spark, as_if_huge):
     def table(*sentences):
         pairs = [(n, item.split("/")) for n, text in enumerate(sentences) for item in text.split()]
