@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from tercet.execution import concurrently, spread
 from tercet.operators import alerts, meter_records, meter_series
-from tercet.operators.meter_hours import current_hours, is_usable_hour, usable_hours
+from tercet.operators.meter_hours import (
+    HISTORY,
+    current_hours,
+    current_hours_by,
+    is_usable_hour,
+    usable_hours,
+)
 from tercet.sources import readers, schemas
 from tercet.sources.partitioned_table import PartitionedTable, on_dates_of
 from tercet.sources.sinks import Topic, publish, write_csv, write_screened, write_table
@@ -83,7 +89,7 @@ def alerts_from_readings(spark: SparkSession, readings: str, output: str) -> Dat
         lambda: write_table(rows.where(~meter_series.is_usable_reading()), f"{output}/unusable"),
     )
     hours = hourly.select(*meter_series.HOUSEHOLD_HOUR, F.col("avg_load").alias("load_value"))
-    judged = alerts.with_running_peers(alerts.own_alerts(hours), like=hours).select(
+    judged = alerts.with_running_peers(alerts.own_alerts(hours), alerts.peer_groups(hours)).select(
         *meter_series.HOUSEHOLD_HOUR,
         F.col("load_value").alias("avg_load"),
         "own_alert",
@@ -141,16 +147,17 @@ def judge_day(
     read only the dates that the summaries under ``output/summaries`` do not cover yet. Running
     a day again changes nothing.
     """
-    hours = current_hours(readers.read_meter_hours(spark, deliveries))
+    rows = usable_hours(readers.read_meter_hours(spark, deliveries))
     summaries = Snapshots(spark, f"{output}/summaries", alerts.HISTORY_SUMMARIES)
-    day = day or hours.agg(F.max("dt")).first()[0]
+    day = day or rows.agg(F.max("dt")).first()[0]
     if day is None:
         return summaries.latest().rows
     for through in (day - datetime.timedelta(days=1), day):
-        stored, new_hours = summaries.latest(), hours.where(F.col("dt") <= through)
+        stored, new_rows = summaries.latest(), rows.where(F.col("dt") <= through)
         if stored.step is not None:
             if stored.step >= through.toordinal():
                 continue
-            new_hours = new_hours.where(F.col("dt") > datetime.date.fromordinal(stored.step))
-        summaries.save(through.toordinal(), alerts.extend_histories(stored.rows, new_hours))
+            new_rows = new_rows.where(F.col("dt") > datetime.date.fromordinal(stored.step))
+        extended = alerts.extend_histories(stored.rows, current_hours_by(new_rows, HISTORY))
+        summaries.save(through.toordinal(), extended)
     return summaries.latest().rows

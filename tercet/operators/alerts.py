@@ -1,6 +1,6 @@
 """Alerts on hourly loads that stray from a household's own history or from its peers.
 
-Unless stated otherwise, ``hours`` has one row per household-hour with its ``load_value``.
+``hours`` has one row per household-hour with its ``load_value``; ``deliveries`` has all versions.
 """
 
 from collections.abc import Sequence
@@ -12,7 +12,14 @@ from tercet.functions.clock import date_of, hour_of_day
 from tercet.functions.meter_codec import alert_id
 from tercet.functions.moments import MOMENTS_TYPE, alert_flag, merge_moments
 from tercet.operators.joins import lookup
-from tercet.operators.meter_hours import HISTORY, PEERS, row_hour, summarise, usable_hours
+from tercet.operators.meter_hours import (
+    HISTORY,
+    PEERS,
+    current_hours_by,
+    row_hour,
+    summarise,
+    usable_hours,
+)
 from tercet.operators.meter_series import HOUSEHOLD, HOUSEHOLD_HOUR
 from tercet.operators.ordered import OrderedGroups
 
@@ -51,25 +58,25 @@ def with_own_history(hours: DataFrame) -> DataFrame:
     return histories.with_running_moments(hours, "history", F.col("load_value"))
 
 
-def with_running_peers(hours: DataFrame, like: DataFrame | None = None) -> DataFrame:
-    """Add ``peers``: the moments of that hour's loads over the households up to this one.
+def peer_groups(hours: DataFrame) -> OrderedGroups:
+    """The households of each hour in order of their ids. Large hours are cut into blocks."""
+    return OrderedGroups.of(hours, PEERS, HOUSEHOLD)
 
-    An hour holds all households, so large hours are cut into blocks. ``like`` is a table of
-    similar shape that is cheaper to sample than ``hours``.
-    """
-    groups = OrderedGroups.of(hours if like is None else like, PEERS, HOUSEHOLD)
+
+def with_running_peers(hours: DataFrame, groups: OrderedGroups) -> DataFrame:
+    """Add ``peers``: the moments of the loads in the row's `peer_groups` up to its own."""
     return groups.with_running_moments(hours, "peers", F.col("load_value"))
 
 
-def with_all_peers(hours: DataFrame, peers_from: DataFrame | None = None) -> DataFrame:
-    """Add ``peers``: the moments of all households' loads in that hour.
+def with_all_peers(rows: DataFrame, hours: DataFrame, like: DataFrame) -> DataFrame:
+    """Add ``peers`` to rows: the moments of all households' loads in that hour of ``hours``.
 
-    ``peers_from`` holds the same loads as ``hours`` and is cheaper to compute.
+    ``like`` has at least the same dates and is cheap to scan. Their span bounds the statistics'
+    size, which decides whether they are broadcast.
     """
-    source = hours if peers_from is None else peers_from
-    days = source.selectExpr("datediff(max(dt), min(dt)) + 1").first()[0] or 0
-    peers = summarise(source, PEERS).withColumnRenamed("moments", "peers")
-    return lookup(hours, peers, PEERS, HOUSEHOLD, size_bound=days * 24 * PEER_SUMMARY_BYTES)
+    days = like.selectExpr("datediff(max(dt), min(dt)) + 1").first()[0] or 0
+    peers = summarise(hours, PEERS).withColumnRenamed("moments", "peers")
+    return lookup(rows, peers, PEERS, HOUSEHOLD, days * 24 * PEER_SUMMARY_BYTES, like)
 
 
 def own_alerts(hours: DataFrame) -> DataFrame:
@@ -77,9 +84,11 @@ def own_alerts(hours: DataFrame) -> DataFrame:
     return with_own_history(hours).withColumn("own_alert", strays("history")).drop("history")
 
 
-def house_daily_summary(hours: DataFrame) -> DataFrame:
+def house_daily_summary(deliveries: DataFrame) -> DataFrame:
     """Per house and day, the own alerts, the high loads among peers, and their coincidences."""
-    flagged = with_all_peers(own_alerts(hours), hours).withColumn("peer_alert", is_high("peers"))
+    hours = current_hours_by(deliveries, HISTORY)
+    compared = with_all_peers(own_alerts(hours), hours, like=deliveries)
+    flagged = compared.withColumn("peer_alert", is_high("peers"))
     return flagged.groupBy("house_id", "dt").agg(
         F.expr("count(DISTINCT household_id) AS n_households"),
         F.expr("count(*) AS n_hours"),

@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tercet.execution import cached, parallelism
+from tercet.execution import parallelism
+from tercet.operators.skew import find_hot_keys
 
 BROADCAST_BYTES_SETTING = "spark.tercet.broadcastBytes"
 BROADCAST_BYTES = 64 << 20
 MAX_LISTED_KEYS = 1000
 MAX_SALTS = 1024
-HOT_KEY_SAMPLE = 0.01
 
 
 def fits_broadcast(table: DataFrame, size_bound: int | None = None) -> bool:
@@ -52,17 +52,10 @@ def lookup(
     """
     if fits_broadcast(table, size_bound):
         return rows.join(F.broadcast(table), list(on), "left")
-    salts = min(parallelism(rows.sparkSession), MAX_SALTS)
-    hot = _hot_key_hashes(rows if like is None else like, on, share=1 / (2 * salts))
-    copies = F.when(F.xxhash64(*on).isin(hot), salts).otherwise(1)
+    hot = find_hot_keys(rows if like is None else like, on)
+    if hot is None:
+        return rows.join(table, list(on), "left")
+    copies = F.when(hot.is_hot, min(parallelism(rows.sparkSession), MAX_SALTS)).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*scatter_by), copies))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), copies - 1)))
     return salted.join(copied, [*on, "_salt"], "left").drop("_salt")
-
-
-def _hot_key_hashes(rows: DataFrame, on: Sequence[str], share: float) -> list[int]:
-    """Hashes of the keys that hold at least ``share`` of a sample: at most ``1 / share`` keys."""
-    sample = rows.select(F.xxhash64(*on).alias("key")).sample(HOT_KEY_SAMPLE, seed=1)
-    with cached(sample.groupBy("key").count()) as counts:
-        total = counts.agg(F.sum("count")).scalar()
-        return [row.key for row in counts.where(F.col("count") >= total * share).collect()]

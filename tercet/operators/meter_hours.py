@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tercet.functions.clock import date_and_hour, hour_number_at
 from tercet.functions.moments import moments_of
 from tercet.operators.meter_series import HOUSEHOLD, HOUSEHOLD_HOUR, is_finite, missing_steps
+from tercet.operators.skew import together
 
 # A load is judged against its household's loads at that hour of day, or against its peers.
 HISTORY = (*HOUSEHOLD, "hr")
@@ -42,6 +43,11 @@ def current_hours(deliveries: DataFrame) -> DataFrame:
     )
 
 
+def current_hours_by(deliveries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `current_hours`, placed so that further work within ``keys`` needs no other shuffle."""
+    return current_hours(together(usable_hours(deliveries), keys))
+
+
 def summarise(hours: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
     """The ``moments`` of the loads per key, next to any further aggregates."""
     return hours.groupBy(*keys).agg(moments_of(F.col("load_value")).alias("moments"), *more)

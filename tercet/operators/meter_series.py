@@ -1,7 +1,7 @@
 """Minute readings as series: repeats, gaps, hourly means and feed quality.
 
-Windows over a whole household see only rows that were first aggregated to hours or days. However
-many readings a household sends, that is at most 8,784 rows for each year of its history.
+A window over a household's readings is cut into blocks if there are many. Any other window sees
+only hours or days, of which a household has at most 8,784 a year, however much it sends.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,6 +11,7 @@ from tercet.execution import parallelism
 from tercet.functions.clock import date_and_hour, date_of, hour_number, hour_of_day, minute_number
 from tercet.operators.ordered import OrderedGroups
 from tercet.operators.ranges import explode_range
+from tercet.operators.skew import together
 
 HOUSEHOLD = ("house_id", "household_id")
 HOUSEHOLD_HOUR = (*HOUSEHOLD, "dt", "hr")
@@ -37,10 +38,10 @@ def usable_readings(readings: DataFrame) -> DataFrame:
     return readings.where(is_usable_reading()).withColumn("minute", minute)
 
 
-def minute_loads(readings: DataFrame) -> DataFrame:
+def _minute_loads(usable: DataFrame, *kept: str) -> DataFrame:
     """One load per household and minute: that of the usable reading which arrived first."""
     first_load = F.min_by("load_value", "reading_no").alias("load_value")
-    return usable_readings(readings).groupBy(*HOUSEHOLD, "minute").agg(first_load)
+    return usable.groupBy(*HOUSEHOLD, *kept, "minute").agg(first_load)
 
 
 def real_minutes(loads: DataFrame) -> DataFrame:
@@ -54,8 +55,13 @@ def imputed_minutes(missing: DataFrame) -> DataFrame:
     return zeros.withColumn("imputed", F.lit(True))
 
 
+def _in_periods(rows: DataFrame, step: str, length: int) -> DataFrame:
+    """Add the number of the period of ``length`` steps in which each row was ``seen``."""
+    return rows.withColumn("seen", F.floor(F.col(step) / length))
+
+
 def _periods(rows: DataFrame, step: str, length: int, totals: dict[str, Column]) -> DataFrame:
-    """Aggregate to periods of ``length`` values of ``step``, from a household's first to its last.
+    """Aggregate rows `_in_periods` to every period from a household's first to its last.
 
     ``totals`` are 0 in periods without a row. ``first`` and ``last`` bound the steps of the
     ``period`` that belong to the household's series.
@@ -63,7 +69,7 @@ def _periods(rows: DataFrame, step: str, length: int, totals: dict[str, Column])
     seen = F.col("seen")
     in_time = Window.partitionBy(*HOUSEHOLD).orderBy(seen)
     occupied = (
-        rows.groupBy(*HOUSEHOLD, F.floor(F.col(step) / length).alias("seen"))
+        rows.groupBy(*HOUSEHOLD, seen)
         .agg(
             F.min(step).alias("first"),
             F.max(step).alias("last"),
@@ -85,7 +91,9 @@ def _periods(rows: DataFrame, step: str, length: int, totals: dict[str, Column])
 def _period_loads(readings: DataFrame, length: int) -> DataFrame:
     """Load sum, real minutes and all minutes per period. The zeros are counted, not generated."""
     totals = {"n_real": F.count("*"), "load_sum": F.sum("load_value")}
-    periods = _periods(minute_loads(readings), "minute", length, totals)
+    usable = _in_periods(usable_readings(readings), "minute", length)
+    minutes = _minute_loads(together(usable, [*HOUSEHOLD, "seen"]), "seen")
+    periods = _periods(minutes, "minute", length, totals)
     return periods.withColumn("n_minutes", F.expr("last - first + 1"))
 
 
@@ -99,8 +107,9 @@ def missing_steps(rows: DataFrame, step: str) -> DataFrame:
 
     They are read off bitmaps, so the rows themselves are neither shuffled nor sorted.
     """
+    numbered = _in_periods(rows, step, BITMAP_STEPS)
     return (
-        _periods(rows, step, BITMAP_STEPS, {"bitmap": _bitmap(step)})
+        _periods(numbered, step, BITMAP_STEPS, {"bitmap": _bitmap(step)})
         .where("bit_count(bitmap) <= last - first")
         .repartition(parallelism(rows.sparkSession), *HOUSEHOLD, "period")
         .withColumn(step, F.explode(F.sequence("first", "last")))
@@ -111,15 +120,19 @@ def missing_steps(rows: DataFrame, step: str) -> DataFrame:
 
 def fill_gaps(readings: DataFrame) -> DataFrame:
     """Every minute from each household's first reading to its last, missing ones as zero."""
-    missing = missing_steps(usable_readings(readings), "minute")
-    return real_minutes(minute_loads(readings)).unionByName(imputed_minutes(missing))
+    usable = usable_readings(readings)
+    missing = missing_steps(usable, "minute")
+    return real_minutes(_minute_loads(usable)).unionByName(imputed_minutes(missing))
 
 
 def outages(readings: DataFrame) -> DataFrame:
     """Every run of missing minutes, with its bounds, its length and the loads on both sides."""
-    series = OrderedGroups.of(usable_readings(readings), HOUSEHOLD, ["minute"])
+    usable = usable_readings(readings)
+    series = OrderedGroups.of(usable, HOUSEHOLD, ["minute", "reading_no"])
+    # The greatest of these is the first reading of the latest minute, so repeats need no dropping.
+    counted = F.expr("struct(minute, ~reading_no AS earliness, load_value)")
     return (
-        series.with_previous(minute_loads(readings), "previous", ["minute", "load_value"])
+        series.with_running_max(usable, "previous", counted, include_own=False)
         .where("minute > previous.minute + 1")
         .selectExpr(
             *HOUSEHOLD,

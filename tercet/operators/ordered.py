@@ -10,13 +10,12 @@ cuts fall, never the result. Without oversized groups the plan is the plain wind
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tercet.execution import cached, parallelism
+from tercet.execution import parallelism
 from tercet.functions.moments import (
     merge_all_moments,
     merge_moments,
@@ -24,12 +23,7 @@ from tercet.functions.moments import (
     moments_over,
     pinned_to,
 )
-
-MIN_BLOCK_ROWS_SETTING = "spark.tercet.minBlockRows"
-MIN_BLOCK_ROWS = 16_384
-BLOCKS_PER_TASK = 4
-DRAWS_PER_BLOCK = 16
-MAX_DRAWS = 131_072
+from tercet.operators.skew import DRAWS_PER_BLOCK, find_hot_keys
 
 BLOCK = "_block"
 
@@ -81,19 +75,15 @@ class OrderedGroups:
         are costly to compute.
         """
         keys, order = tuple(keys), tuple(order)
-        columns, group = (*keys, *order), F.xxhash64(*keys)
-        places = rows.dropna(subset=columns).select(
-            group.alias("group"), F.struct(*columns).alias("place")
-        )
-        chosen = _choose_cuts(places)
-        if not chosen:
+        hot = find_hot_keys(rows.dropna(subset=keys), keys)
+        if hot is None:
             return cls(keys, order)
-        cut_places = F.from_json(
-            F.lit(json.dumps([cut.place.asDict() for cut in chosen], default=str)),
-            ArrayType(places.schema["place"].dataType),
-        )
-        oversized = group.isin(sorted({cut.group for cut in chosen}))
-        return cls(keys, order, _Cuts(columns, oversized, cut_places, len(chosen)))
+        places = rows.where(hot.is_hot).select(*keys, *order).dropna()
+        # The hot keys fill at most MAX_BLOCKS blocks, which bounds the size of this sample.
+        draws = sorted(places.sample(min(1.0, DRAWS_PER_BLOCK / hot.block_rows), seed=2).collect())
+        chosen = [draw.asDict() for draw in draws[::DRAWS_PER_BLOCK]]
+        listed = F.from_json(F.lit(json.dumps(chosen, default=str)), ArrayType(places.schema))
+        return cls(keys, order, _Cuts((*keys, *order), hot.is_hot, listed, len(chosen)))
 
     def subdivided(self, key: str) -> "OrderedGroups":
         """The same cuts for groups that are split further into consecutive runs by ``key``."""
@@ -107,6 +97,10 @@ class OrderedGroups:
             rows = self.cuts.number_blocks(rows)
         return rows, [*self.keys, BLOCK]
 
+    def together(self, rows: DataFrame) -> DataFrame:
+        """Like `skew.together` for these groups, whose sizes are already known."""
+        return rows if self.cuts else rows.repartition(*self.keys)
+
     def arranged(self, rows: DataFrame) -> DataFrame:
         """Shuffle and sort now, so that columns derived before the window need not travel."""
         rows, partition = self.in_blocks(rows)
@@ -244,22 +238,3 @@ class OrderedGroups:
         carries = F.broadcast(blocks.select(*partition, carry.alias("_carry")))
         merged = merge(F.col("_carry"), F.col(name))
         return scanned.join(carries, partition, "left").withColumn(name, merged).drop("_carry")
-
-
-def _choose_cuts(places: DataFrame) -> list[Row]:
-    """Evenly spaced sampled rows, in order, of every group that would fill two blocks or more."""
-    draws = sorted(_draw(places), key=lambda draw: draw.place)
-    wanted_blocks = BLOCKS_PER_TASK * parallelism(places.sparkSession)
-    step = max(DRAWS_PER_BLOCK, len(draws) // wanted_blocks)
-    groups = (list(members) for _, members in groupby(draws, key=lambda draw: draw.group))
-    return [cut for members in groups if len(members) >= 2 * step for cut in members[step::step]]
-
-
-def _draw(places: DataFrame) -> list[Row]:
-    """A uniform sample that is dense enough to outline the blocks, thinned to about MAX_DRAWS."""
-    block_rows = int(places.sparkSession.conf.get(MIN_BLOCK_ROWS_SETTING, str(MIN_BLOCK_ROWS)))
-    with cached(places.sample(min(1.0, DRAWS_PER_BLOCK / block_rows), seed=1)) as sample:
-        size = sample.count()
-        if size < 2 * DRAWS_PER_BLOCK:
-            return []
-        return sample.sample(min(1.0, MAX_DRAWS / size), seed=1 << 32).collect()

@@ -1,21 +1,23 @@
 """Queries that raise and summarise alerts over stored meter data."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tercet.functions.moments import describe
 from tercet.jobs import meters as jobs
 from tercet.operators import alerts
-from tercet.operators.meter_hours import HISTORY, current_hours
-from tercet.operators.meter_series import HOUSEHOLD_HOUR
+from tercet.operators.meter_hours import HISTORY, current_hours, current_hours_by
+from tercet.operators.meter_series import HOUSEHOLD, HOUSEHOLD_HOUR
 from tercet.sources.readers import read_table, table_path
 from tercet.sources.scratch import scratch_folder
 
 LOAD = (*HOUSEHOLD_HOUR, "load_value")
 
 
-def _hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_hours(read_table(spark, data_dir, "meter_hours"))
+def _hours(spark: SparkSession, data_dir: str, by: Sequence[str] = HISTORY) -> DataFrame:
+    return current_hours_by(read_table(spark, data_dir, "meter_hours"), by)
 
 
 def meter_alerts_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,14 +44,17 @@ def alert_own_history_above(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_peer_running(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every corrected hour judged against the households up to its own, with the statistics."""
     deliveries = read_table(spark, data_dir, "meter_hours")
-    return alerts.with_running_peers(current_hours(deliveries), like=deliveries).select(
+    groups = alerts.peer_groups(deliveries)
+    return alerts.with_running_peers(current_hours(groups.together(deliveries)), groups).select(
         *LOAD, *describe(F.col("peers")), alerts.strays("peers").alias("alert")
     )
 
 
 def alert_peer_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every corrected hour judged against all households of that hour, with the statistics."""
-    return alerts.with_all_peers(_hours(spark, data_dir)).select(
+    deliveries = read_table(spark, data_dir, "meter_hours")
+    hours = current_hours(deliveries)
+    return alerts.with_all_peers(hours, hours, like=deliveries).select(
         *LOAD,
         *describe(F.col("peers")),
         alerts.is_high("peers").alias("alert"),
@@ -66,17 +71,17 @@ def alert_new_days_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_house_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Own-history and peer alerts per house and day, and how often they coincide."""
-    return alerts.house_daily_summary(_hours(spark, data_dir))
+    return alerts.house_daily_summary(read_table(spark, data_dir, "meter_hours"))
 
 
 def alert_top_households(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's twenty households with the most own-history alerts."""
-    return alerts.top_households(_hours(spark, data_dir))
+    return alerts.top_households(_hours(spark, data_dir, by=HOUSEHOLD))
 
 
 def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consecutive alerting hours of a household as one episode, so one incident is one notice."""
-    return alerts.episodes(_hours(spark, data_dir))
+    return alerts.episodes(_hours(spark, data_dir, by=HOUSEHOLD))
 
 
 def alert_revisions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tercet.execution import spread
 from tercet.jobs import meters as jobs
 from tercet.operators import meter_hours, meter_records, meter_series
-from tercet.operators.meter_hours import HISTORY, PEERS, current_hours
+from tercet.operators.meter_hours import HISTORY, PEERS, current_hours, current_hours_by
 from tercet.operators.meter_series import HOUSEHOLD, HOUSEHOLD_HOUR
 from tercet.sources.readers import read_table, table_path
 from tercet.sources.scratch import materialize, scratch_folder
@@ -100,7 +100,7 @@ def meter_gap_fill_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def household_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each household's usual load and its spread for every hour of the day."""
-    hours = current_hours(read_table(spark, data_dir, "meter_hours"))
+    hours = current_hours_by(read_table(spark, data_dir, "meter_hours"), HISTORY)
     profile = meter_hours.summarise(hours, HISTORY)
     return profile.selectExpr(*HISTORY, "moments.*", "sqrt(moments.variance) AS sd")
 

@@ -12,7 +12,7 @@ from tercet.execution import cached, concurrently, spread
 from tercet.functions.meter_codec import plain_decimal
 from tercet.functions.moments import exceeds_deviation, merge_moments
 from tercet.operators import alerts
-from tercet.operators.meter_hours import HISTORY, current_hours, row_hour, summarise
+from tercet.operators.meter_hours import HISTORY, current_hours_by, row_hour, summarise
 from tercet.operators.meter_records import decode_messages
 from tercet.operators.meter_series import HOUSEHOLD_HOUR
 from tercet.sources.partitioned_table import PartitionedTable
@@ -130,8 +130,8 @@ def alerts_against_profile(feed: Feed, history: str, output: str) -> DataFrame:
     The usual loads come from the hourly deliveries at ``history`` and are stored in
     ``output/profile`` when the job starts.
     """
-    usual_loads = summarise(current_hours(read_meter_hours(feed.spark, history)), HISTORY)
-    profile = write_table(usual_loads.sortWithinPartitions("hr"), f"{output}/profile")
+    hours = current_hours_by(read_meter_hours(feed.spark, history), HISTORY)
+    profile = write_table(summarise(hours, HISTORY).sortWithinPartitions("hr"), f"{output}/profile")
     usual = F.col("moments")
     is_high = exceeds_deviation(F.col("avg_load") - usual["mean"], usual)
     verdict = {
@@ -166,7 +166,7 @@ def live_alerts(feed: Feed, output: str) -> DataFrame:
             .join(earlier, list(HISTORY), "left")
             .withColumn("history", merge_moments(F.col("moments"), F.col("history")))
         )
-        return alerts.with_all_peers(with_history, hours).withColumns(
+        return alerts.with_all_peers(with_history, hours, like=hours).withColumns(
             {"own_alert": alerts.is_high("history"), "peer_alert": alerts.is_high("peers")}
         )
 

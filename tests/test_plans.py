@@ -12,11 +12,13 @@ from tests.support import name_of, plan_of
 
 MOST_SHUFFLES = {
     meters.meter_gap_fill: 4,
-    meters.meter_gap_report: 2,
+    meters.meter_gap_report: 1,
     meters.meter_feed_audit: 2,
     meters.load_quantiles_approx: 1,
-    alerts.alert_own_history: 2,
-    alerts.alert_peer_running: 2,
+    alerts.alert_own_history: 1,
+    alerts.alert_peer_running: 1,
+    alerts.alert_episodes: 1,
+    alerts.alert_top_households: 2,
     alerts.alert_revisions: 1,
     pages.page_terms: 1,
     pages.page_frequent_terms_approx: 3,

@@ -12,6 +12,7 @@ from tercet.operators.joins import lookup, matching
 from tercet.operators.meter_series import fill_gaps
 from tercet.operators.ordered import OrderedGroups
 from tercet.operators.ranges import explode_range
+from tercet.operators.skew import together
 from tercet.sources.schemas import METER_READINGS
 from tests.support import frame, plan_of, settings, tuples
 
@@ -40,6 +41,12 @@ def test_ordinary_groups_get_a_plain_window(spark):
     assert plan.count("Exchange") == 1 and "Join" not in plan
 
 
+def test_a_hot_key_is_aggregated_before_it_is_shuffled(spark):
+    rows = mostly_one_key(spark)
+    assert "Exchange" not in plan_of(together(rows, ["key"]))
+    assert "Exchange hashpartitioning(key" in plan_of(together(rows.where("key >= 0"), ["key"]))
+
+
 def test_block_windows_equal_a_walk_through_each_group(spark, as_if_huge):
     rng = random.Random(3)
     values = [None, *map(float, range(-50, 50))]
