@@ -3,6 +3,7 @@
 import argparse
 import datetime
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
@@ -128,6 +129,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(parser.parse_args(arguments))
     if options.get("archive") and (options["raw"] or options["live"]):
         parser.error("--archive reads a finite Parquet table, so it takes neither --raw nor --live")
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tercet").setLevel(logging.INFO)
     name = options.pop("job")
     spark = build_session(f"tercet {name}")
     if name in BATCH_JOBS:

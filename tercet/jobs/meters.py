@@ -144,8 +144,8 @@ def judge_day(
     """Nightly run: judge a day against the stored history summaries, then merge it into them.
 
     ``day`` defaults to the newest date. The first run summarises all earlier dates; later runs
-    read only the dates that the summaries under ``output/summaries`` do not cover yet. Running
-    a day again changes nothing.
+    read only the dates that the summaries under ``output/summaries`` do not cover yet. The day's
+    ``id,alert`` file goes to ``output/alerts/dt=DAY``. Running a day again changes nothing.
     """
     rows = usable_hours(readers.read_meter_hours(spark, deliveries))
     summaries = Snapshots(spark, f"{output}/summaries", alerts.HISTORY_SUMMARIES)
@@ -160,4 +160,8 @@ def judge_day(
             new_rows = new_rows.where(F.col("dt") > datetime.date.fromordinal(stored.step))
         extended = alerts.extend_histories(stored.rows, current_hours_by(new_rows, HISTORY))
         summaries.save(through.toordinal(), extended)
-    return summaries.latest().rows
+    stored = summaries.latest()
+    if stored.step == day.toordinal():
+        judged = stored.rows.where("alert IS NOT NULL").withColumnRenamed("last_dt", "dt")
+        write_csv(alerts.as_alert_file(judged, "alert"), f"{output}/alerts/dt={day}", header=True)
+    return stored.rows

@@ -15,6 +15,7 @@ from tercet.operators.joins import lookup
 from tercet.operators.meter_hours import (
     HISTORY,
     PEERS,
+    current_hours,
     current_hours_by,
     row_hour,
     summarise,
@@ -115,13 +116,13 @@ def top_households(hours: DataFrame, places: int = 20) -> DataFrame:
     return ranked.where(F.col("place") <= places)
 
 
-def episodes(hours: DataFrame) -> DataFrame:
+def episodes(deliveries: DataFrame) -> DataFrame:
     """Each run of consecutive clock hours in which a household has own alerts."""
-    alerting = own_alerts(hours).where("own_alert = 1")
-    numbered = alerting.withColumn("hour", row_hour())
-    episode = F.col("hour") - F.row_number().over(Window.partitionBy(*HOUSEHOLD).orderBy("hour"))
+    households = OrderedGroups.of(deliveries, HOUSEHOLD, ["dt", "hr"])
+    alerting = own_alerts(current_hours(households.together(deliveries))).where("own_alert = 1")
     return (
-        numbered.withColumn("episode", episode)
+        households.with_position(alerting, "position")
+        .withColumns({"hour": row_hour(), "episode": row_hour() - F.col("position")})
         .groupBy(*HOUSEHOLD, "episode")
         .agg(
             date_of(F.min("hour")).alias("start_dt"),

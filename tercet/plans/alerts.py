@@ -81,7 +81,7 @@ def alert_top_households(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consecutive alerting hours of a household as one episode, so one incident is one notice."""
-    return alerts.episodes(_hours(spark, data_dir, by=HOUSEHOLD))
+    return alerts.episodes(read_table(spark, data_dir, "meter_hours"))
 
 
 def alert_revisions(spark: SparkSession, data_dir: str) -> DataFrame:

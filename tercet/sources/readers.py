@@ -1,7 +1,10 @@
 """Batch readers. Each input comes as a Parquet table or as the raw files it was uploaded in."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tercet.execution import spread
 from tercet.functions.markup import unify_line_breaks
@@ -76,27 +79,34 @@ def read_meter_hours(spark: SparkSession, path: str, raw: bool = False) -> DataF
     return reader.csv(path, recursiveFileLookup=True) if raw else reader.parquet(path)
 
 
-def _read_page_input(spark: SparkSession, path: str, schema: str, raw: bool) -> DataFrame:
-    reader = spark.read.schema(schema)
+def _read_columns(
+    spark: SparkSession, path: str, schema: str, names: Sequence[str], raw: bool
+) -> DataFrame:
+    """Some columns of a Parquet table or, if ``raw``, of CSV files whose header names them."""
     if not raw:
-        return reader.parquet(path)
-    return reader.options(**QUOTED_CSV).csv(path, header=True, multiLine=True)
+        return spark.read.schema(schema).parquet(path).select(*names)
+    texts = spark.read.options(**QUOTED_CSV).csv(path, header=True, multiLine=True)
+    fields = StructType.fromDDL(schema)
+    return texts.select(*(F.col(n).try_cast(fields[n].dataType).alias(n) for n in names))
 
 
 def read_pages(spark: SparkSession, path: str, raw: bool = False) -> DataFrame:
     """Fetched pages. ``raw`` reads ``Webpage_id,Html`` CSV whose fields may span lines."""
-    pages = spread(_read_page_input(spark, path, schemas.WEB_PAGES, raw), "webpage_id")
-    return pages.withColumn("html", unify_line_breaks(F.col("html"))) if raw else pages
+    reader = spark.read.schema(schemas.WEB_PAGES)
+    if not raw:
+        return spread(reader.parquet(path), "webpage_id")
+    pages = reader.options(**QUOTED_CSV).csv(path, header=True, multiLine=True)
+    return spread(pages, "webpage_id").withColumn("html", unify_line_breaks(F.col("html")))
 
 
 def read_page_tags(spark: SparkSession, path: str, raw: bool = False) -> DataFrame:
-    """Id and tag of the training labels. ``raw`` reads id, site, URL, tag as CSV with header."""
-    return _read_page_input(spark, path, schemas.PAGE_TAGS, raw).select("webpage_id", "tag")
+    """Id and tag of the training labels. ``raw`` reads CSV with ``Webpage_id`` and ``Tag``."""
+    return _read_columns(spark, path, schemas.PAGE_TAGS, ["webpage_id", "tag"], raw)
 
 
 def read_page_requests(spark: SparkSession, path: str, raw: bool = False) -> DataFrame:
-    """Ids of the pages to classify. ``raw`` reads id, site, URL as CSV with header."""
-    return _read_page_input(spark, path, schemas.PAGE_REQUESTS, raw).select("webpage_id")
+    """Ids of the pages to classify. ``raw`` reads CSV with a column ``Webpage_id``."""
+    return _read_columns(spark, path, schemas.PAGE_REQUESTS, ["webpage_id"], raw)
 
 
 def as_report_files(texts: DataFrame) -> DataFrame:

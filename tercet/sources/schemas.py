@@ -1,4 +1,4 @@
-"""Schemas of all inputs, as DDL. Nothing is ever inferred from the data."""
+"""Schemas of all inputs, as DDL. No type is ever inferred from the data."""
 
 METER_READINGS = (
     "reading_no bigint, house_id bigint, household_id bigint, epoch_seconds bigint, "

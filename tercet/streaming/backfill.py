@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tercet.execution import parallelism, spread
+from tercet.functions.clock import epoch_seconds_of
 from tercet.sources.folders import Folder
 from tercet.sources.readers import read_meter_hours, read_meter_messages, read_meter_readings
 from tercet.sources.scratch import scratch_folder
@@ -19,9 +20,9 @@ TASK_BYTES = 256 << 20
 
 # For each kind of feed, the reader of its archive and the integer that orders its rows' arrival.
 ARCHIVES = {
-    message_feed: (read_meter_messages, "timestampdiff(SECOND, TIMESTAMP_NTZ '1970', arrived_at)"),
-    reading_feed: (read_meter_readings, "reading_no"),
-    hourly_feed: (read_meter_hours, "delivery"),
+    message_feed: (read_meter_messages, lambda rows: epoch_seconds_of(rows.arrived_at)),
+    reading_feed: (read_meter_readings, lambda rows: rows.reading_no),
+    hourly_feed: (read_meter_hours, lambda rows: rows.delivery),
 }
 
 
@@ -51,7 +52,8 @@ def in_order(
     if open_feed not in ARCHIVES:
         return in_place(spark, table, open_feed)
     read, arrival = ARCHIVES[open_feed]
-    rows, value = read(spark, table), F.expr(arrival)
+    rows = read(spark, table)
+    value = arrival(rows)
     root = Folder(spark, scratch_folder(spark, "backfill"))
     waiting, inbox = Folder(spark, f"{root.path}/waiting"), Folder(spark, f"{root.path}/inbox")
     drop = sum(((value >= first).cast("int") for first, _ in value_ranges(rows, value)), F.lit(0))

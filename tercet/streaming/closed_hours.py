@@ -21,7 +21,8 @@ from tercet.streaming.feeds import Feed, to_table
 SUMS = "house_id bigint, household_id bigint, dt date, hr int, n bigint, load_sum double"
 
 GRACE_HOURS = 1
-# How far the arrival times of a topic's partitions may run apart.
+# How far the feed may stray from the order of arrival, as a topic's partitions do. Spark drops a
+# message that was on time but is read only after its hour has closed.
 DISORDER_SECONDS = 300
 
 

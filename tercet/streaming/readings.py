@@ -10,6 +10,7 @@ from tercet.operators.meter_series import HOUSEHOLD, imputed_minutes, real_minut
 from tercet.operators.ordered import OrderedGroups
 from tercet.operators.ranges import explode_range
 from tercet.sources.readers import read_stored
+from tercet.sources.sinks import write_table
 from tercet.sources.snapshots import Snapshots
 from tercet.streaming.feeds import Feed, append_batch, per_batch
 
@@ -61,7 +62,8 @@ def _with_zeros(accepted: DataFrame) -> DataFrame:
 def count_reporting_households(feed: Feed, output: str) -> DataFrame:
     """Keep, per hour, the number of readings and an estimate of the households that sent them.
 
-    Spark's state store holds one sketch of fixed size per hour, however many households report.
+    The counts are in ``output/reporting``. Spark's state store holds one sketch of fixed size
+    per hour, however many households report.
     """
     per_hour = (
         usable_readings(feed.rows)
@@ -71,6 +73,6 @@ def count_reporting_households(feed: Feed, output: str) -> DataFrame:
             estimate_distinct(F.xxhash64(*HOUSEHOLD)).alias("n_households"),
         )
     )
-    counts = Snapshots(feed.spark, f"{output}/reporting", REPORTING)
-    feed.run(per_batch(per_hour, lambda rows, step: counts.save(step, rows), output, "complete"))
-    return counts.latest().rows
+    table = f"{output}/reporting"
+    feed.run(per_batch(per_hour, lambda rows, _: write_table(rows, table), output, "complete"))
+    return read_stored(feed.spark, table, REPORTING)

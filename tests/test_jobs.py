@@ -148,6 +148,9 @@ def test_nightly_runs_catch_up_and_may_be_repeated(spark, tiny_dir, tmp_path):
         stored = judge_day(spark, deliveries, str(tmp_path), day)
     columns = "house_id household_id hr last_dt moments.n moments.mean sqrt(moments.variance) alert"
     assert_same_rows(tuples(stored.selectExpr(*columns.split())), expected)
+    judged = [row for row in expected if row[-1] is not None]
+    lines = [f"{row[0]}_{row[1]}_{newest:%d-%m-%Y}_{row[2]},{row[-1]}" for row in judged]
+    assert sorted(lines_in(tmp_path / f"alerts/dt={newest}", header="id,alert")) == sorted(lines)
 
 
 def test_page_files_become_a_file_of_tags(run, tmp_path):
@@ -158,12 +161,12 @@ def test_page_files_become_a_file_of_tags(run, tmp_path):
 
     bodies = {"staff-page": '<p class="a,b">\nprofessor\n</p>', "news": "<h1>today</h1>"}
     tags = [list(bodies)[page % 2] for page in range(40)]
-    labelled = [(page, "site", "url", tag) for page, tag in enumerate(tags)][2:]
+    labelled = [(tag, "site", page) for page, tag in enumerate(tags)][2:]
     run(
         "classify-requests",
         "--raw",
         pages=write("pages.csv", ("Webpage_id", "Html"), *enumerate(map(bodies.get, tags))),
-        labels=write("labels.csv", ("Webpage_id", "Site", "Url", "Tag"), *labelled),
+        labels=write("labels.csv", ("Tag", "Site", "Webpage_id"), *labelled),
         requests=write("asked.csv", ("Webpage_id", "Site", "Url"), (0, "s", "u"), (1, "s", "u")),
         output=tmp_path,
     )
