@@ -7,9 +7,13 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
+from pyspark.sql import SparkSession
+
 from tercet.jobs import meters, pages, reports
+from tercet.plans.catalog import named_queries
 from tercet.session import build_session
-from tercet.sources.sinks import Topic
+from tercet.sources.folders import Folder
+from tercet.sources.sinks import Topic, write_table
 from tercet.streaming import (
     backfill,
     closed_hours,
@@ -67,6 +71,7 @@ def location(text: str) -> str:
 OPTIONS = {
     "source": {"type": location, "help": "folder in which the stream's files arrive"},
     "archive": {"type": location, "help": "archived table to backfill from, into a new output"},
+    "data_dir": {"type": location, "help": "folder of NAME.parquet tables"},
     "lines": {"type": location, "help": "uploaded meter files"},
     "messages": {"type": location, "help": "archived topic messages"},
     "readings": {"type": location, "help": "minute readings"},
@@ -121,9 +126,25 @@ def build_parser() -> argparse.ArgumentParser:
             _add_option(origin, "topic")
         _add_option(command, "raw")
         _add_option(command, "live")
+    query = commands.add_parser("query", help="Write the result of a named query as a table.")
+    names = query.add_subparsers(dest="query", metavar="NAME", required=True)
+    for name, function in named_queries().items():
+        _add_option(_add_command(names, name, function), "output", required=True)
     return parser
 
 
+def _run_stream(spark: SparkSession, job: Callable, open_feed: Callable, options: dict) -> None:
+    topic, folder, archive, raw, live = (
+        options.pop(name, None) for name in ("topic", "source", "archive", "raw", "live")
+    )
+    if not archive:
+        job(replace(open_feed(spark, topic or folder, raw), live=live), **options)
+    elif Folder(spark, options["output"]).names("checkpoint"):
+        raise SystemExit("a stream has already run in this output; a backfill needs a new one")
+    else:
+        job(backfill.in_order(spark, archive, open_feed), **options)
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = build_parser()
     options = vars(parser.parse_args(arguments))
@@ -135,12 +156,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = build_session(f"tercet {name}")
     if name in BATCH_JOBS:
         BATCH_JOBS[name](spark, **options)
-        return
-    job, open_feed = STREAMING_JOBS[name]
-    topic, folder, archive, raw, live = (
-        options.pop(name, None) for name in ("topic", "source", "archive", "raw", "live")
-    )
-    if archive:
-        job(backfill.in_order(spark, archive, open_feed), **options)
+    elif name in STREAMING_JOBS:
+        _run_stream(spark, *STREAMING_JOBS[name], options)
     else:
-        job(replace(open_feed(spark, topic or folder, raw), live=live), **options)
+        result = named_queries()[options["query"]](spark, options["data_dir"])
+        write_table(result, f"{options['output']}/{options['query']}")

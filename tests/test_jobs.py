@@ -96,6 +96,14 @@ def test_an_archive_is_backfilled_into_an_ordered_alert_file(run, tiny_dir, tmp_
         tiny_dir,
     ).fetchall()
     assert lines_in(tmp_path / "alert_file", header="id,alert") == [line for (line,) in expected]
+    with pytest.raises(SystemExit, match="needs a new one"):
+        run("stream-peer-alerts", archive=table_path(tiny_dir, "meter_hours"), output=tmp_path)
+
+
+def test_a_named_query_is_written_as_a_table(spark, run, tiny_dir, tmp_path):
+    run("query", "alert_episodes", f"--data-dir={tiny_dir}", output=tmp_path)
+    stored = spark.read.parquet(f"{tmp_path}/alert_episodes")
+    assert_matches_sql(stored, alerts_sql.EPISODES, tiny_dir)
 
 
 def test_lines_of_a_split_file_keep_their_numbers(spark, tmp_path, as_if_huge):
