@@ -25,6 +25,11 @@ def fits_broadcast(table: DataFrame, size_bound: int | None = None) -> bool:
     return size_bound <= limit
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """A stored or cached table, marked for broadcast if it `fits_broadcast`."""
+    return F.broadcast(table) if fits_broadcast(table) else table
+
+
 def matching(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` occurs in ``wanted``, which should be stored or cached.
 
@@ -33,7 +38,7 @@ def matching(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     listed = wanted.take(MAX_LISTED_KEYS + 1)
     if len(listed) <= MAX_LISTED_KEYS:
         return rows.where(F.col(key).isin([row[key] for row in listed]))
-    return rows.join(F.broadcast(wanted) if fits_broadcast(wanted) else wanted, key, "left_semi")
+    return rows.join(broadcast_if_small(wanted), key, "left_semi")
 
 
 def lookup(

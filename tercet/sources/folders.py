@@ -1,5 +1,8 @@
 """The few file-system operations that DataFrame readers and writers do not offer."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -30,6 +33,16 @@ class Folder:
         self._files.deleteOnExit(child)
         return f"{self.path}/{name}"
 
+    @contextmanager
+    def temporary(self, name: str) -> Iterator[str]:
+        """Make a new subfolder that is removed when the block ends; yield its path."""
+        path = self.create_temporary(name)
+        try:
+            yield path
+        finally:
+            self._files.delete(self._child(name), True)
+            self._files.cancelDeleteOnExit(self._child(name))
+
     def names(self, pattern: str) -> list[str]:
         """Sorted names of the entries that match a glob pattern."""
         found = self._files.globStatus(self._child(pattern)) or []

@@ -1,7 +1,10 @@
 """Scratch space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
+import itertools
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +13,8 @@ from tercet.sources.sinks import write_table
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def scratch_root(spark: SparkSession) -> str:
     """The session's shared folder. Only a local session may do without the setting."""
@@ -17,7 +22,7 @@ def scratch_root(spark: SparkSession) -> str:
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if shared:
         return shared
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tercet-"))
     return context.getCheckpointDir()
@@ -31,3 +36,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows once into a scratch table, which cuts lineage and outlives any executor."""
     return write_table(rows, f"{scratch_folder(rows.sparkSession, label)}/rows")
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession, label: str) -> Iterator[Store]:
+    """Yield a function like `materialize` whose tables are deleted when the block ends."""
+    numbers = itertools.count()
+    with Folder(spark, scratch_root(spark)).temporary(f"{label}-{uuid.uuid4().hex}") as folder:
+        yield lambda rows: write_table(rows, f"{folder}/{next(numbers)}")
