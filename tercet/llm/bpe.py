@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tercet.llm.batches import PerWorker, batch_udf, bounds_of, flatten, unflatten, whole_text
-from tercet.llm.tokenizing import TOKEN_ID, WordwiseEncoder
+from tercet.llm.tokenizing import TOKEN_ID, WordwiseEncoder, split_words
 
 # The stretches of text within which byte-level vocabularies merge.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -34,6 +34,7 @@ def _byte_of_letter() -> dict[str, int]:
 def _check_supported(definition: dict) -> None:
     model, splitter = definition["model"], definition["pre_tokenizer"] or {}
     options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+    padded = [f"a{token['content']}a" for token in definition["added_tokens"]]
     plain = (
         model["type"] == "BPE"
         and not any(model.get(option) for option in options)
@@ -45,7 +46,7 @@ def _check_supported(definition: dict) -> None:
             token["lstrip"] or token["rstrip"] or token["single_word"]
             for token in definition["added_tokens"]
         )
-        and not any(regex.search(r"\s", token["content"]) for token in definition["added_tokens"])
+        and len(split_words(pa.array(padded, pa.string()))[0]) == len(padded)
     )
     if not plain:
         raise ValueError("only plain byte-level BPE tokenizers are supported")

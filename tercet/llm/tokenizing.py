@@ -1,6 +1,7 @@
 """Encoding whole texts at the cost of their distinct words."""
 
 import os
+import string
 from collections.abc import Callable, Iterable
 from pathlib import Path
 
@@ -12,17 +13,19 @@ from tokenizers import Tokenizer
 from tercet.llm.batches import PerWorker, flatten, unflatten
 
 TOKEN_ID = np.dtype("<u4")
-REMEMBERED_WORDS = 1 << 20
-WORDS_PER_CALL = 1024
+REMEMBERED_WORDS = 1 << 19
+WORDS_PER_CALL = 128
 
 # The code points with Unicode's White_Space property.
 ASCII_SPACES = "\t\n\v\f\r "
 OTHER_SPACES = (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
 _IS_SPACE = np.isin(np.arange(256), list(ASCII_SPACES.encode()))
 _MAY_END_SPACE = _IS_SPACE | np.isin(np.arange(256), [chr(c).encode()[-1] for c in OTHER_SPACES])
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_IS_MARK = np.isin(np.arange(256), list(b'!"#$%&()*+,-.'))
 
-# Every way in which white space can meet a word, to try a tokenizer on.
-PROBE = " One two.\nThree,  4 's \t five!\r\n\r\n(six) \n \N{COMBINING TILDE}é\xa0 七\tEIGHT\n9 "
+# Every way in which white space or a mark can meet a word, to try a tokenizer on.
+PROBE = " One two.\nThree,  4 's \t five!\r\n\r\n(six) \n \N{COMBINING TILDE}é\xa0 七\tEIGHT-\n9 "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -31,11 +34,19 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def split_words(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
-    """Cut texts where a run of white space begins. Returns the words and each text's bounds."""
+    """Cut texts into words, losing no byte. Returns the words and each text's bounds in them.
+
+    Cuts fall before a run of white space, between a letter and a mark, and between a lone line
+    break and a letter.
+    """
     data, bounds = flatten(texts, np.uint8)
-    spaces = np.flatnonzero(data <= ord(" "))
+    places = np.flatnonzero(data <= ord("."))
+    here, before = data[places], data[places - 1]
+    opens_space = _IS_SPACE[here] & ~_MAY_END_SPACE[before]
+    line_starts = places[opens_space & (here == ord("\n"))] + 1
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[_IS_SPACE[data[spaces]] & ~_MAY_END_SPACE[data[spaces - 1]]]] = True
+    is_cut[places[opens_space | _IS_MARK[here] & _IS_LETTER[before]]] = True
+    is_cut[line_starts[_IS_LETTER[data.take(line_starts, mode="clip")]]] = True
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     return unflatten(data, cuts), np.searchsorted(cuts, bounds)
@@ -44,7 +55,7 @@ def split_words(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
 class WordwiseEncoder:
     """Encodes texts word by word and remembers a bounded number of words.
 
-    That is exact for tokenizers that never merge a word with the white space after it.
+    That is exact for tokenizers that never merge across the cuts of `split_words`.
     ``encode_words`` maps UTF-8 words to their packed ids.
     """
 
@@ -82,20 +93,35 @@ def library_encoder(definition: str) -> Callable[[pa.Array], pa.BinaryArray]:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-
-    def encode_each(strings: list[bytes]) -> Iterable[bytes]:
-        for at in range(0, len(strings), WORDS_PER_CALL):
-            some = [string.decode() for string in strings[at : at + WORDS_PER_CALL]]
-            for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield np.array(encoding.ids, TOKEN_ID).tobytes()
+    added = tokenizer.get_added_tokens_decoder()
+
+    def ids_of(text: bytes) -> np.ndarray:
+        (encoding,) = tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
+        return np.array(encoding.ids, TOKEN_ID)
+
+    def encode_together(words: list[bytes]) -> list[bytes]:
+        """One call for many words, with a special token after each, unless they contain it."""
+        if added:
+            divider = added[max(added)].content.encode()
+            ids = ids_of(divider.join(words) + divider)
+            ends = np.flatnonzero(ids == max(added))
+            if len(ends) == len(words):
+                bounds = np.append(0, ends - np.arange(len(ends)))
+                return unflatten(np.delete(ids, ends), bounds).to_numpy(False).tolist()
+        return [ids_of(word).tobytes() for word in words]
+
+    def encode_words(words: list[bytes]) -> Iterable[bytes]:
+        for at in range(0, len(words), WORDS_PER_CALL):
+            yield from encode_together(words[at : at + WORDS_PER_CALL])
 
     def encode_whole(texts: pa.Array) -> pa.BinaryArray:
-        return pa.array(encode_each(texts.cast(pa.binary()).to_pylist()), pa.binary())
+        packed = [ids_of(text).tobytes() for text in texts.cast(pa.binary()).to_pylist()]
+        return pa.array(packed, pa.binary())
 
-    by_words = WordwiseEncoder(encode_each)
-    added = tokenizer.get_added_tokens_decoder().values()
-    probes = pa.array([PROBE, *(f"a {token.content} b" for token in added)])
-    return by_words if by_words(probes).equals(encode_whole(probes)) else encode_whole
+    by_words = WordwiseEncoder(encode_words)
+    probes = [pa.array([PROBE]), *(pa.array([f"a {token.content} b"]) for token in added.values())]
+    agrees = all(by_words(probe).equals(encode_whole(probe)) for probe in probes)
+    return by_words if agrees else encode_whole
 
 
 def shared_library_encoder(spark: SparkSession, path: str) -> PerWorker:

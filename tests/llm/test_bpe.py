@@ -24,7 +24,7 @@ from tests.llm.support import (
 )
 from tests.support import frame, plan_of, tuples
 
-FRAGMENTS = [" ", " ", "\n", "\t", "\xa0", " ", "'", "s", "ll", "the", "1", "!", "<|endoftext|>"]
+FRAGMENTS = [*"  \n\n\t\xa0\N{LINE SEPARATOR}'s1!.-", "ll", "the", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join))
 
 
