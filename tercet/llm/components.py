@@ -49,7 +49,8 @@ def connected_components(links: DataFrame, store: Store) -> DataFrame:
     tasks = max(1, -(-links.count() // limit))
     links = store(map_batches(links.repartition(tasks), _contract, LINKS))
     while tasks > 1:
-        nodes = links.groupBy("node").agg(F.min("parent").alias("above"), F.count("*").alias("ups"))
+        ways_up = [F.min("parent").alias("above"), F.count("*").alias("ups")]
+        nodes = store(links.groupBy("node").agg(*ways_up))
         joined = store(links.join(nodes.withColumnRenamed("node", "parent"), "parent", "left"))
         if joined.where("above IS NOT NULL").isEmpty() and nodes.where("ups > 1").isEmpty():
             break

@@ -148,10 +148,10 @@ def embedding_duplicates(
     with scratch_tables(vectors.sparkSession, "embedding-duplicates") as store:
         points = store(_points(vectors.where("embedding IS NOT NULL")))
         members = store(_cell_members(points, threshold, block_width, cell_points))
-        tiled = assign_tiles(members, "point", F.lit(0.5 / cell_points)).join(points, "point")
+        tiled = assign_tiles(members, "point", F.lit(0.5 / cell_points), store)
         compare = partial(_links_in_tile, threshold, block_width)
         schema = "point bigint, n_links bigint, node bigint, parent bigint"
-        found = store(compare_in_tiles(tiled, compare, schema))
+        found = store(compare_in_tiles(tiled.join(points, "point"), compare, schema))
 
         counts = found.groupBy("point").agg(F.sum("n_links").alias("n_links"))
         n_links = F.zeroifnull("n_links") + F.zeroifnull(F.col("copies") - 1)

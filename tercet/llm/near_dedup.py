@@ -9,6 +9,9 @@ lose no candidate:
 2. A bucket is settled once its members are all connected. The members of the other buckets are
    grouped by their rarest shingles, one of which any two similar sets must share, and compared
    across components only, in tiles of bounded size.
+
+Totals per bucket or shingle are stored before they are joined back, because adaptive execution
+splits the rows of a hot key over many tasks only in a join that shares its stage with no aggregate.
 """
 
 from collections.abc import Iterator
@@ -58,11 +61,11 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return map_batches(texts, sketch, schema)
 
 
-def _shared_buckets(sets: DataFrame) -> DataFrame:
+def _shared_buckets(sets: DataFrame, store: Store) -> DataFrame:
     """``doc_id``, ``bucket`` and its smallest member, ``pivot``, where a bucket has several."""
     bands = sets.select("doc_id", F.explode("buckets").alias("bucket"))
     ends = bands.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("top"))
-    return bands.join(ends.where("pivot < top").drop("top"), "bucket")
+    return bands.join(store(ends.where("pivot < top").drop("top")), "bucket")
 
 
 def _pivot_links(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -89,14 +92,14 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("component_id", F.coalesce("parent", "doc_id")).drop("parent")
 
 
-def _unsettled(members: DataFrame) -> DataFrame:
+def _unsettled(members: DataFrame, store: Store) -> DataFrame:
     """The documents that share a bucket with another component."""
     is_mixed = (F.min("component_id") < F.max("component_id")).alias("is_mixed")
-    mixed = members.groupBy("bucket").agg(is_mixed).where("is_mixed")
+    mixed = store(members.groupBy("bucket").agg(is_mixed).where("is_mixed"))
     return members.join(mixed, "bucket", "left_semi").select("doc_id", "component_id").distinct()
 
 
-def _rare_shingles(shingles: DataFrame, similarity: Similarity) -> DataFrame:
+def _rare_shingles(shingles: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
     """The shingles through which a document can meet a similar one of another component.
 
     Similar sets have at least ``percent`` of either in common. So in any one order of all
@@ -106,12 +109,13 @@ def _rare_shingles(shingles: DataFrame, similarity: Similarity) -> DataFrame:
     is_mixed = (F.min("component_id") < F.max("component_id")).alias("is_mixed")
     shared = shingles.groupBy("shingle").agg(F.count("*").alias("uses"), is_mixed).where("is_mixed")
     by_frequency = Window.partitionBy("doc_id", "size").orderBy(F.desc("uses"), "shingle")
-    ranked = shingles.join(shared, "shingle").withColumn("rank", F.row_number().over(by_frequency))
-    far_down = 100 * F.col("rank").cast("bigint") >= similarity.percent * F.col("size")
+    rank = F.row_number().over(by_frequency).cast("bigint")
+    ranked = shingles.join(store(shared), "shingle").withColumn("rank", rank)
+    far_down = 100 * F.col("rank") >= similarity.percent * F.col("size")
     return ranked.where(far_down).select(*shingles.columns)
 
 
-def _neighbourhoods(rare: DataFrame) -> DataFrame:
+def _neighbourhoods(rare: DataFrame, store: Store) -> DataFrame:
     """Gather the documents of each rare shingle around the component that most of them are in.
 
     That component's own documents are the guests of the group: they are connected already.
@@ -120,7 +124,7 @@ def _neighbourhoods(rare: DataFrame) -> DataFrame:
     largest = F.max_by("component_id", F.struct("count", "component_id")).alias("group")
     homes = counts.groupBy("shingle").agg(largest, F.count("*").alias("components"))
     is_guest = (F.col("component_id") == F.col("group")).alias("is_guest")
-    members = rare.join(homes.where("components > 1"), "shingle")
+    members = rare.join(store(homes.where("components > 1")), "shingle")
     return members.select("group", is_guest, "doc_id", "size").distinct()
 
 
@@ -165,9 +169,9 @@ def _remaining_links(
     size = F.size("set").cast("bigint").alias("size")
     shingles = sets.select("doc_id", "component_id", size, "set")
     shingles = shingles.withColumn("shingle", F.explode("set")).drop("set")
-    members = store(_neighbourhoods(store(_rare_shingles(shingles, similarity))))
+    members = store(_neighbourhoods(store(_rare_shingles(shingles, similarity, store)), store))
     load = F.greatest(F.col("size") / SHINGLES_PER_DOCUMENT, F.lit(1)) / block_documents
-    tiled = assign_tiles(members, "doc_id", F.least(load, F.lit(1))).join(texts, "doc_id")
+    tiled = assign_tiles(members, "doc_id", F.least(load, F.lit(1)), store).join(texts, "doc_id")
     return compare_in_tiles(tiled, partial(_links_in_tile, similarity), LINKS)
 
 
@@ -191,11 +195,11 @@ def near_duplicates(
         copies = linkable.select(F.col("doc_id").alias("node"), "digest")
         copies = copies.join(sets.select(F.col("doc_id").alias("parent"), "digest"), "digest")
 
-        members = store(_shared_buckets(sets))
+        members = store(_shared_buckets(sets, store))
         candidates = broadcast_if_small(store(members.select("doc_id").distinct()))
         texts = store(texts.join(candidates, "doc_id", "left_semi").distinct())
         families = connected_components(_pivot_links(members, texts, similarity), store)
-        unsettled = _unsettled(store(_with_component(members, families)))
+        unsettled = _unsettled(store(_with_component(members, families)), store)
         open_texts = store(texts.join(unsettled, "doc_id"))
         links = _remaining_links(open_texts, similarity, block_documents, store)
 

@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tercet.execution import parallelism
+from tercet.sources.scratch import Store
 
 
-def assign_tiles(members: DataFrame, member: str, load: Column) -> DataFrame:
+def assign_tiles(members: DataFrame, member: str, load: Column, store: Store) -> DataFrame:
     """Repeat each row of ``group``, ``is_guest`` and ``member`` for each tile that needs it.
 
     Every two members of a group meet in exactly one tile, unless both are guests. Guests and the
@@ -28,7 +29,7 @@ def assign_tiles(members: DataFrame, member: str, load: Column) -> DataFrame:
     drawn = F.when(is_guest & (more > 0), own + F.pmod(lot, more)).otherwise(F.pmod(lot, own))
     partners = F.sequence(F.lit(0), F.when(block < own, own + more).otherwise(own) - 1)
     return (
-        members.join(sizes.where(own > 0), "group")
+        members.join(store(sizes.where(own > 0)), "group")
         .withColumn("block", drawn)
         .withColumn("partner", F.explode(partners))
         .withColumns({"low": F.least(block, partner), "high": F.greatest(block, partner)})

@@ -37,8 +37,10 @@ def test_members_meet_exactly_once_in_tiles_of_bounded_size(spark):
         pairs = itertools.combinations(ones, 2) if left is right else itertools.product(ones, others)
         return pa.table({"pair": pa.array(map(sorted, pairs), pa.list_(pa.int64()))})
 
-    met = compare_in_tiles(assign_tiles(members, "member", F.lit(0.1)), meetings, "pair array<bigint>")
-    counts = Counter(tuple(row.pair) for row in met.collect())
+    with scratch_tables(spark, "test") as store:
+        tiled = assign_tiles(members, "member", F.lit(0.1), store)
+        met = compare_in_tiles(tiled, meetings, "pair array<bigint>").collect()
+    counts = Counter(tuple(row.pair) for row in met)
     for (group, is_guest, one), (other_group, other_is_guest, other) in itertools.combinations(rows, 2):
         if group != "small" or not (is_guest and other_is_guest):
             assert counts[one, other] == (group == other_group and not (is_guest and other_is_guest))
