@@ -5,7 +5,7 @@ overfull cells split into tiles, and its candidates are verified where they are
 returns counts and a spanning forest, never its pairs.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tercet.execution import spread
-from tercet.llm.batches import map_batches
+from tercet.llm.batches import flatten, map_batches, unflatten
 from tercet.llm.components import connected_components, spanning_stars
 from tercet.llm.subspaces import (
     Subspaces,
@@ -34,29 +34,50 @@ SAMPLED_POINTS = 2048
 POINTS_PER_STEP = 1024
 
 
-def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
+def _matrix(rows: pa.RecordBatch | pa.Table, column: str, kind: str) -> np.ndarray:
+    """A binary column of equally long vectors, whose numbers are of the NumPy ``kind``."""
+    blobs = rows[column].combine_chunks() if isinstance(rows, pa.Table) else rows[column]
+    width = len(blobs[0].as_py()) // rows["dimensions"][0].as_py()
+    return flatten(blobs, np.dtype(f"{kind}{width}"))[0].reshape(len(rows), -1)
 
 
-def _by_dimensions(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+def _packed(matrix: np.ndarray) -> pa.BinaryArray:
+    return unflatten(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+
+
+def _by_dimensions(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        lengths = pc.list_value_length(batch[column])
-        for length in pc.unique(lengths):
-            yield batch.filter(pc.equal(lengths, length))
+        for dimensions in pc.unique(batch["dimensions"]):
+            yield batch.filter(pc.equal(batch["dimensions"], dimensions))
+
+
+def _as_bytes(vectors: DataFrame) -> DataFrame:
+    """Each ``vector`` as bytes, which shuffle and compare faster; empty if it cannot link."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _by_dimensions(batches):
+            values = pc.list_flatten(batch["embedding"]).to_numpy().reshape(len(batch), -1)
+            yield batch.drop_columns("embedding").append_column("vector", _packed(values))
+
+    is_finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
+    is_linkable = F.col("vec_id").isNotNull() & is_finite & F.exists("embedding", lambda x: x != 0)
+    embedding = F.when(is_linkable, F.col("embedding")).otherwise(F.array()).alias("embedding")
+    rows = vectors.select(F.col("vec_id").cast("bigint"), embedding)
+    rows = rows.withColumn("dimensions", F.size("embedding"))
+    return map_batches(rows, pack, "vec_id bigint, dimensions int, vector binary")
 
 
 def _points(vectors: DataFrame) -> DataFrame:
     """Each distinct vector with its smallest id, number of copies, coordinates and a number."""
 
     def rotate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _by_dimensions(batches, "embedding"):
-            rotated = rotated_coordinates(_matrix(batch["embedding"]))
-            bounds = np.arange(0, rotated.size + 1, rotated.shape[1], dtype=np.int32)
-            yield batch.append_column("rotated", pa.ListArray.from_arrays(bounds, rotated.ravel()))
+        for batch in _by_dimensions(batches):
+            rotated = rotated_coordinates(_matrix(batch, "vector", "f"))
+            yield batch.append_column("rotated", _packed(rotated))
 
     totals = [F.min("vec_id").alias("first_id"), F.count("*").alias("copies")]
-    distinct = vectors.groupBy("embedding").agg(*totals)
-    points = map_batches(distinct, rotate, f"{distinct.schema.toDDL()}, rotated array<smallint>")
+    distinct = vectors.where("dimensions > 0").groupBy("dimensions", "vector").agg(*totals)
+    points = map_batches(distinct, rotate, f"{distinct.schema.toDDL()}, rotated binary")
     return points.withColumn("point", F.monotonically_increasing_id())
 
 
@@ -65,8 +86,8 @@ def _cell_members(
 ) -> DataFrame:
     """Each point in each cell that it lives in or visits. The sample only places the grid."""
     rate = min(1.0, SAMPLED_POINTS / max(points.count(), 1))
-    drawn = points.select("rotated").sample(rate, seed=1).toArrow().combine_chunks()
-    samples = [_matrix(batch["rotated"]) for batch in _by_dimensions(drawn.to_batches(), "rotated")]
+    drawn = points.select("dimensions", "rotated").sample(rate, seed=1).toArrow().combine_chunks()
+    samples = [_matrix(batch, "rotated", "i") for batch in _by_dimensions(drawn.to_batches())]
     grids = {}
     for sample in samples:
         subspaces = Subspaces(sample.shape[1], block_width, threshold)
@@ -75,8 +96,8 @@ def _cell_members(
             grids[subspaces.dimensions, block] = cuts
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _by_dimensions(batches, "rotated"):
-            rotated = _matrix(batch["rotated"])
+        for batch in _by_dimensions(batches):
+            rotated = _matrix(batch, "rotated", "i")
             subspaces = Subspaces(rotated.shape[1], block_width, threshold)
             for block in range(len(subspaces)):
                 cuts = grids.get((subspaces.dimensions, block), [])
@@ -94,7 +115,8 @@ def _cell_members(
                     )
 
     schema = "point bigint, dimensions bigint, subspace bigint, cell bigint, is_guest boolean"
-    members = map_batches(spread(points.select("point", "rotated"), "point"), place, schema)
+    coordinates = spread(points.select("point", "dimensions", "rotated"), "point")
+    members = map_batches(coordinates, place, schema)
     group = F.concat_ws("/", "dimensions", "subspace", "cell").alias("group")
     return members.select(group, "subspace", "is_guest", "point")
 
@@ -107,7 +129,7 @@ def _links_in_tile(threshold: float, block_width: int, left: pa.Table, right: pa
     else:
         tile = pa.concat_tables([left, right])
         lefts, rights = slice(len(left)), slice(len(left), None)
-    rotated, units = _matrix(tile["rotated"]), unit_vectors(_matrix(tile["embedding"]))
+    rotated, units = _matrix(tile, "rotated", "i"), unit_vectors(_matrix(tile, "vector", "f"))
     subspaces = Subspaces(rotated.shape[1], block_width, threshold)
     sides = [(rotated[side], units[side]) for side in (lefts, rights)]
 
@@ -141,12 +163,9 @@ def embedding_duplicates(
     are ignored, and an empty table gives an empty result. ``block_width`` and ``cell_points``
     trade shuffled copies against comparisons and do not change the result.
     """
-    is_finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
-    is_linkable = F.col("vec_id").isNotNull() & is_finite & F.exists("embedding", lambda x: x != 0)
-    embedding = F.when(is_linkable, F.col("embedding")).alias("embedding")
-    vectors = vectors.select(F.col("vec_id").cast("bigint"), embedding)
     with scratch_tables(vectors.sparkSession, "embedding-duplicates") as store:
-        points = store(_points(vectors.where("embedding IS NOT NULL")))
+        vectors = store(_as_bytes(vectors))
+        points = store(_points(vectors))
         members = store(_cell_members(points, threshold, block_width, cell_points))
         tiled = assign_tiles(members, "point", F.lit(0.5 / cell_points), store)
         compare = partial(_links_in_tile, threshold, block_width)
@@ -155,7 +174,7 @@ def embedding_duplicates(
 
         counts = found.groupBy("point").agg(F.sum("n_links").alias("n_links"))
         n_links = F.zeroifnull("n_links") + F.zeroifnull(F.col("copies") - 1)
-        rows = vectors.join(points.join(counts, "point", "left"), "embedding", "left")
+        rows = vectors.join(points.join(counts, "point", "left"), ["vector", "dimensions"], "left")
         rows = store(rows.select("vec_id", n_links.alias("n_links"), "first_id"))
         copies = rows.where("vec_id > first_id").select("vec_id", "first_id")
         components = connected_components(found.select("node", "parent").union(copies), store)

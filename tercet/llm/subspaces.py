@@ -16,7 +16,9 @@ import numpy as np
 from tercet.llm.batches import concatenated_ranges
 
 UNIT = 1024
-ROWS_PER_PANEL = 128
+ROWS_PER_PANEL = 32
+# Candidates that come this close in single precision are verified in double precision.
+ROUGH_MARGIN = 1e-2
 # Beyond this share of candidates, verifying them one by one is slower than a matrix product.
 CROWDED = 0.02
 
@@ -112,16 +114,17 @@ class Subspaces:
             return _lifted(left_points[rows, axes], right_points[columns, axes])
 
         lifted_left, lifted_right = lifted(block, slice(None), slice(None))
+        left_rough, right_rough = left_units.astype(np.float32), right_units.astype(np.float32)
         for start in range(0, len(left_points), ROWS_PER_PANEL):
             close = lifted_left[start : start + ROWS_PER_PANEL] @ lifted_right <= self.budget(block)
             rows, columns = np.arange(len(close)) + start, np.arange(len(right_points))
             if np.count_nonzero(close) < CROWDED * close.size:
                 ones, others = np.divmod(np.flatnonzero(close), len(columns))
-                cosines = np.einsum("ij,ij->i", left_units[rows[ones]], right_units[others])
-                near = cosines >= self.threshold - 1e-9
+                pairs = left_rough.take(ones + start, axis=0), right_rough.take(others, axis=0)
+                near = np.einsum("ij,ij->i", *pairs) >= self.threshold - ROUGH_MARGIN
+                if not near.any():
+                    continue
                 rows, columns = rows[np.unique(ones[near])], np.unique(others[near])
-            if not len(rows):
-                continue
             linked = close[np.ix_(rows - start, columns)]
             linked &= left_units[rows] @ right_units[columns].T >= self.threshold
             for earlier in range(block):
