@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tercet.execution import parallelism
 from tercet.llm.batches import (
     batch_udf,
     bounds_of,
@@ -25,7 +26,7 @@ from tercet.llm.tokenizing import shared_library_encoder, with_end_id
 from tercet.sources.scratch import materialize
 
 SEQUENCE_TOKENS = 2048
-STRIPES = 256
+MIN_STRIPES = 256
 
 
 def split_documents(
@@ -81,15 +82,16 @@ def _places(runs: np.ndarray, lengths: np.ndarray, ranks: np.ndarray) -> pa.Stru
     return pa.StructArray.from_arrays(columns, ["sequence_id", "offset"])
 
 
-def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, stripes: int = STRIPES) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with ``doc_id``, ``piece`` and ``length``.
 
     Sequences are numbered from 0 and filled from offset 0 without gaps. Existing columns of those
     two names are replaced, repeated rows each get a place, and no rows give no sequences. A length
-    outside 1 to ``capacity`` is an error. The pieces of one length are ranked in ``stripes``
-    parts, so a common length is shared by as many tasks.
+    outside 1 to ``capacity`` is an error. The pieces of one length are ranked in stripes, so a
+    common length is shared by all tasks.
     """
     carried = pieces.drop("sequence_id", "offset").columns
+    stripes = max(MIN_STRIPES, 2 * parallelism(pieces.sparkSession))
     stripe = F.pmod(F.xxhash64("doc_id", "piece"), stripes).alias("stripe")
     rows = materialize(pieces.select(F.struct(*carried).alias("row"), "length", stripe), "pieces")
 

@@ -81,7 +81,7 @@ def test_odd_rows_are_cut_packed_and_assembled_without_loss(spark):
     rows += [(1000 + n, "one very common text") for n in range(300)]
     pieces = split_documents(documents(spark, rows), tokenizer_file(WORD_TOKENIZER), 64)
     pieces = pieces.selectExpr("*", "1 AS row", "2 AS stripe", "3 AS offset", "4 AS rank")
-    placed = pack(pieces, 64, stripes=8)
+    placed = pack(pieces, 64)
     found = placed.collect()
     assert Counter((r.doc_id, r.piece, r.start, *unpacked(r.token_ids)) for r in found) == Counter(
         (*place, *ids) for *place, ids in expected_pieces(rows, 64)
