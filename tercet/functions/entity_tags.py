@@ -1,6 +1,7 @@
 """Entity tags of tokens and the rules that clean them."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,14 +32,18 @@ def entity_tag(mention_type: Column) -> Column:
     return F.coalesce(F.concat(F.lit("I-"), mention_type), F.lit(OUTSIDE))
 
 
-def clean_tag(
-    word: Column,
-    tag: Column,
-    rare_types: Sequence[str] = RARE_TYPES,
-    drugs: Sequence[str] = KNOWN_DRUGS,
-    fillers: Sequence[str] = INDICATION_FILLERS,
-) -> Column:
+@dataclass(frozen=True)
+class Cleanup:
+    """The mention types to drop, the drug names to force, and the fillers to free."""
+
+    rare_types: Sequence[str] = RARE_TYPES
+    drugs: Sequence[str] = KNOWN_DRUGS
+    fillers: Sequence[str] = INDICATION_FILLERS
+
+
+def clean_tag(word: Column, tag: Column, cleanup: Cleanup = Cleanup()) -> Column:
     """Force known drug names, whatever their tag; drop rare types and fillers in indications."""
-    is_rare = tag.isin([f"I-{name}" for name in rare_types])
-    is_filler = (tag == INDICATION) & word.isin(list(fillers))
-    return F.when(word.isin(list(drugs)), PRODUCT).when(is_rare | is_filler, OUTSIDE).otherwise(tag)
+    is_drug = word.isin(list(cleanup.drugs))
+    is_rare = tag.isin([f"I-{name}" for name in cleanup.rare_types])
+    is_filler = (tag == INDICATION) & word.isin(list(cleanup.fillers))
+    return F.when(is_drug, PRODUCT).when(is_rare | is_filler, OUTSIDE).otherwise(tag)

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tercet.models.pieces import best_paths, gather_pieces
 from tercet.operators.joins import lookup
-from tercet.operators.labels import MAX_LABELS, TOO_MANY_LABELS
 from tercet.operators.tokens import neighbouring_tags, sentences_of
 from tercet.sources.readers import no_rows
 from tercet.sources.scratch import materialize
@@ -52,7 +51,7 @@ def best_labellings(tokens: DataFrame) -> DataFrame:
     pieces = gather_pieces(counted, sentences.keys, ["token_id"], F.col("seen")).drop("tokens")
     path = F.expr("flatten(sort_array(collect_list(struct(piece, path))).path)")
     return (
-        best_paths(pieces, sentences.keys, score, transitions)
+        best_paths(materialize(pieces, "pieces"), sentences.keys, score, transitions)
         .groupBy("sentence_id")
         .agg(
             F.sum("n_tokens").cast("int").alias("n_tokens"),
@@ -64,10 +63,8 @@ def best_labellings(tokens: DataFrame) -> DataFrame:
 
 def _tag_pair_counts(neighbours: DataFrame) -> tuple[list[str], np.ndarray]:
     """The tags, and how often each follows each; a last row counts the sentence openings."""
-    pairs = neighbours.take((MAX_LABELS + 1) ** 2)
+    pairs = neighbours.collect()
     tags = sorted({pair.to_tag for pair in pairs})
-    if len(tags) > MAX_LABELS:
-        raise ValueError(TOO_MANY_LABELS)
     number = {tag: index for index, tag in enumerate([*tags, None])}
     follows = np.zeros((len(tags) + 1, len(tags)))
     for from_tag, to_tag, n in pairs:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tercet.functions.entity_tags import OUTSIDE
-from tercet.operators.joins import lookup
+from tercet.operators.joins import broadcast_if_small, lookup
 from tercet.operators.tokens import sentences_of
 from tercet.sources.scratch import materialize
 
@@ -67,6 +67,7 @@ def inspect_sentence(tokens: DataFrame, fold: int = 0, skip: int = 12) -> DataFr
     chosen = [row.sentence_id for row in ids.orderBy("sentence_id").offset(skip).take(1)]
     sentence = tokens.where(F.col("sentence_id").isin(chosen))
     numbered = sentences_of(sentence).with_position(sentence, "position")
-    return predict(numbered, tokens).selectExpr(
+    own_words = broadcast_if_small(_keyed(sentence).select("word").distinct())
+    return predict(numbered, _keyed(tokens).join(own_words, "word", "left_semi")).selectExpr(
         "sentence_id", "int(position) AS token_no", "word", "predicted"
     )

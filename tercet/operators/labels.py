@@ -7,16 +7,18 @@ label set however many rows were counted.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_LABELS = 1024
-TOO_MANY_LABELS = f"more than {MAX_LABELS} distinct tags: this column is not a label set"
+from tercet.execution import parallelism
+
+LABELS_PER_ROW = 64
+NOTHING_LABELLED = "nothing labelled to learn from"
 MEASURES = ("precision", "recall", "f1")
 
 
 def label_counts(rows: DataFrame) -> dict[str, int]:
     """The number of rows with each ``tag``: the label set that a model is to learn."""
-    counts = dict(rows.groupBy("tag").count().orderBy("tag").take(MAX_LABELS + 1))
-    if not 0 < len(counts) <= MAX_LABELS:
-        raise ValueError(TOO_MANY_LABELS if counts else "nothing labelled to learn from")
+    counts = dict(rows.groupBy("tag").count().collect())
+    if not counts:
+        raise ValueError(NOTHING_LABELLED)
     return counts
 
 
@@ -26,13 +28,17 @@ def rank_by_count(count: str) -> Column:
 
 
 def with_unseen_pairs(counts: DataFrame, first: str, second: str) -> DataFrame:
-    """Complete counts ``n`` to the square matrix over all labels in either column, null aside."""
+    """Complete counts ``n`` to the square matrix over all labels in either column, null aside.
+
+    Bands of the matrix are dealt out before they are expanded, so all tasks share a large one.
+    """
     named = counts.where("n > 0").select(F.explode(F.array(first, second)).alias("label"))
-    labels = F.collect_set("label")
-    checked = F.when(F.size(labels) > MAX_LABELS, F.raise_error(TOO_MANY_LABELS)).otherwise(labels)
+    band = F.expr(f"explode(sequence(1, greatest(size(labels), 1), {LABELS_PER_ROW}))")
     cells = (
-        named.agg(checked.alias("labels"))
-        .select(F.explode("labels").alias("row"), "labels")
+        named.agg(F.sort_array(F.collect_set("label")).alias("labels"))
+        .withColumn("band", band)
+        .repartition(parallelism(counts.sparkSession), "band")
+        .select(F.explode(F.slice("labels", F.col("band"), LABELS_PER_ROW)).alias("row"), "labels")
         .select("row", F.explode("labels").alias("column"))
     )
     # Null-safe equality puts no filter under ``counts``, so both its uses share one computation.

@@ -31,19 +31,23 @@ def split_sentences(tokens: DataFrame) -> DataFrame:
     return sizes.select("*", sentence_part("sentence_id"))
 
 
-def sentence_lists(tokens: DataFrame) -> DataFrame:
-    """One row per sentence with its words, parts of speech and tags in order.
+def gather_sentences(tokens: DataFrame, *columns: str) -> DataFrame:
+    """One row per sentence with the list of its ``tokens``, which have these columns, in order.
 
     An oversized sentence is gathered and sorted block by block; its row only joins the blocks.
     """
     blocked, partition = sentences_of(tokens).in_blocks(tokens)
-    gathered = blocked.groupBy(*partition).agg(
-        F.expr("sort_array(collect_list(struct(token_id, word, pos_tag, tag))) AS tokens")
-    )
-    if len(partition) > 1:
-        in_order = F.expr("flatten(sort_array(collect_list(tokens))) AS tokens")
-        gathered = gathered.groupBy("sentence_id").agg(in_order)
-    return gathered.selectExpr(
+    listed = F.sort_array(F.collect_list(F.struct("token_id", *columns)))
+    gathered = blocked.groupBy(*partition).agg(listed.alias("tokens"))
+    if len(partition) == 1:
+        return gathered
+    in_order = F.expr("flatten(sort_array(collect_list(tokens))) AS tokens")
+    return gathered.groupBy("sentence_id").agg(in_order)
+
+
+def sentence_lists(tokens: DataFrame) -> DataFrame:
+    """One row per sentence with its words, parts of speech and tags in order."""
+    return gather_sentences(tokens, "word", "pos_tag", "tag").selectExpr(
         "sentence_id",
         "size(tokens) AS n_tokens",
         "tokens.word AS words",
@@ -52,23 +56,42 @@ def sentence_lists(tokens: DataFrame) -> DataFrame:
     )
 
 
-def entity_spans(tokens: DataFrame) -> DataFrame:
-    """Each run of neighbouring tokens with one entity tag, as a phrase."""
-    sentences = sentences_of(tokens)
+def side_by_side(tagged: DataFrame) -> DataFrame:
+    """Sentences numbered from 1, with their words, true and predicted tags, and their errors."""
+    ids = tagged.selectExpr("0 AS corpus", "sentence_id").distinct()
+    places = OrderedGroups.of(ids, ["corpus"], ["sentence_id"]).with_position(ids, "position")
+    sentences = gather_sentences(tagged, "word", "tag", "predicted")
+    return sentences.join(places, "sentence_id").selectExpr(
+        "sentence_id",
+        "position + 1 AS place",
+        "transform(tokens.word, word -> lower(word)) AS words",
+        "tokens.tag AS tags",
+        "tokens.predicted AS predicted",
+        "size(filter(tokens, token -> token.tag != token.predicted)) AS n_wrong",
+    )
+
+
+def entity_runs(tokens: DataFrame, sentences: OrderedGroups, *columns: str) -> DataFrame:
+    """Each ``run`` of neighbouring tokens with one entity ``tag``, and its ``first`` place."""
+    (place,) = sentences.order
     inside = sentences.with_previous(tokens, "previous", ["tag"]).where(F.col("tag") != OUTSIDE)
-    opening = F.expr("CASE WHEN NOT tag <=> previous.tag THEN token_id END")
+    opening = F.expr(f"CASE WHEN NOT tag <=> previous.tag THEN {place} END")
     return (
-        sentences.with_running_max(inside, "first_token_id", opening, include_own=True)
-        .groupBy("sentence_id", "first_token_id", "tag")
-        .agg(F.expr("sort_array(collect_list(struct(token_id, word))) AS run"))
-        .selectExpr(
-            "first_token_id",
-            "array_max(run.token_id) AS last_token_id",
-            "sentence_id",
-            "tag",
-            "size(run) AS n_tokens",
-            "concat_ws(' ', run.word) AS phrase",
-        )
+        sentences.with_running_max(inside, "first", opening, include_own=True)
+        .groupBy(*sentences.keys, "first", "tag")
+        .agg(F.sort_array(F.collect_list(F.struct(place, *columns))).alias("run"))
+    )
+
+
+def entity_spans(tokens: DataFrame) -> DataFrame:
+    """Each run of neighbouring tokens with one entity tag, as a phrase."""
+    return entity_runs(tokens, sentences_of(tokens), "word").selectExpr(
+        "first AS first_token_id",
+        "array_max(run.token_id) AS last_token_id",
+        "sentence_id",
+        "tag",
+        "size(run) AS n_tokens",
+        "concat_ws(' ', run.word) AS phrase",
     )
 
 

@@ -1,5 +1,6 @@
 """Results of `tercet.plans.reports`, stated in DuckDB's SQL."""
 
+from tercet.functions.entity_tags import KNOWN_DRUGS, NOT_YEARS
 from tercet.plans.tokens_sql import cleaned
 
 DOC_ID = "split_part(string_split(file_name, '-')[-1], '.', 1)"
@@ -135,13 +136,29 @@ SELECT file_name, {DOC_ID} AS doc_id, status, len(sentences)::INTEGER AS n_sente
 FROM ({PARSED_FILES})
 """
 
-TOKEN_TABLE = f"""
+KEPT_TOKENS = f"""
 WITH parsed AS ({PARSED_FILES})
-SELECT file_name, token_no, sequence_id, word, tag
+SELECT file_name, token_no, sequence_id, word, tag, common
 FROM {cleaned(_labels("parsed"))} JOIN ({_cuts("parsed")}) USING (file_name)
 WHERE sequence_id IS NOT NULL AND end_pos < cut_pos
 """
 
+TOKEN_TABLE = f"SELECT * EXCLUDE (common) FROM ({KEPT_TOKENS})"
+
+LABEL_FINDINGS = f"""
+WITH tokens AS ({KEPT_TOKENS}), found(finding, tag, word, file_name, token_no, new_tag) AS (
+    SELECT 'drug', common, NULL, NULL, NULL, tag FROM tokens WHERE word IN {KNOWN_DRUGS}
+    UNION ALL
+    SELECT 'indication', common, lower(word), NULL, NULL, tag
+    FROM tokens WHERE common = 'I-ReportedIndication'
+    UNION ALL
+    SELECT 'year', common, word, file_name, token_no, tag
+    FROM tokens WHERE common = 'I-YearOfPublication' AND word IN {NOT_YEARS}
+)
+SELECT * EXCLUDE (new_tag), count(*) AS n, count(*) FILTER (new_tag <> tag) AS n_changed
+FROM found GROUP BY ALL
+"""
+
 TAG_TOTALS = f"""
 SELECT tag, count(*) AS n_tokens, count(DISTINCT (file_name, sequence_id)) AS n_sequences,
        count(DISTINCT file_name) AS n_files

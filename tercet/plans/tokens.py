@@ -5,14 +5,13 @@ from pyspark.sql import functions as F
 
 from tercet.functions.entity_tags import clean_tag
 from tercet.functions.sampling import TRAIN
-from tercet.jobs.reports import evaluate_tagger, learn_parts_of_speech
+from tercet.jobs import taggers as jobs
 from tercet.models import count_tagger, word_baseline
-from tercet.models.sequence_tagger import SequenceTagger, featurize
-from tercet.models.tagger_training import Training
+from tercet.models.token_classifier import TokenClassifier
 from tercet.operators import labels, tokens
 from tercet.operators import token_features as features
 from tercet.operators.tokens import sentence_part, sentences_of
-from tercet.sources.readers import read_table
+from tercet.sources.readers import read_table, table_path
 from tercet.sources.scratch import materialize, scratch_folder
 
 PREVIEW_ROWS = 5
@@ -22,8 +21,8 @@ def _words(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokens.tagged_words(read_table(spark, data_dir, "token_corpus"))
 
 
-def _cleaned_words(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _words(spark, data_dir).withColumn("tag", clean_tag(F.col("word"), F.col("tag")))
+def _corpus(data_dir: str) -> str:
+    return table_path(data_dir, "token_corpus")
 
 
 def token_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +133,7 @@ def pos_tagger_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every token's part of speech as predicted by a tagger learned on 80% of the sentences."""
     words = _words(spark, data_dir).select("*", sentence_part("sentence_id"))
     sentences, output = sentences_of(words), scratch_folder(spark, "pos")
-    tagger = learn_parts_of_speech(words.where(F.col("part") == TRAIN), sentences, output)
+    tagger = jobs.learn_parts_of_speech(words.where(F.col("part") == TRAIN), sentences, output)
     tagged = tagger.tag(words, sentences, "predicted")
     return tagged.select("token_id", "sentence_id", "pos_tag", "part", "predicted")
 
@@ -142,29 +141,38 @@ def pos_tagger_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_classifier_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each token tagged from its features alone: what a tagger achieves without transitions."""
     words, part = _words(spark, data_dir), sentence_part("sentence_id")
-    pieces = featurize(words, sentences_of(words))
-    classifier = SequenceTagger.fit(pieces.where(part == TRAIN), Training(transitions=False))
-    tagged = classifier.tag_independently(pieces, ["sentence_id"])
+    featured = features.with_features(words, sentences_of(words))
+    tagged = TokenClassifier.fit(featured.where(part == TRAIN)).tag(featured)
     return tagged.select("token_id", "sentence_id", "tag", part, "predicted", "probability")
 
 
 def sequence_tagger_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned corpus as tagged by a sequence tagger trained on 80% of its sentences."""
-    words = _cleaned_words(spark, data_dir)
-    tagged = evaluate_tagger(words, sentences_of(words), scratch_folder(spark, "tagger"))
+    words = jobs.cleaned_corpus(spark, _corpus(data_dir))
+    tagged = jobs.evaluate_tagger(words, sentences_of(words), scratch_folder(spark, "tagger"))
     return tagged.select("token_id", "sentence_id", "tag", "part", "predicted")
 
 
 def sequence_tagger_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall, F1 and support of the sequence tagger on its held-out sentences."""
-    words, output = _cleaned_words(spark, data_dir), scratch_folder(spark, "tagger")
-    evaluate_tagger(words, sentences_of(words), output)
+    words, output = jobs.cleaned_corpus(spark, _corpus(data_dir)), scratch_folder(spark, "tagger")
+    jobs.evaluate_tagger(words, sentences_of(words), output)
     return spark.read.parquet(f"{output}/report")
 
 
 def sequence_tagger_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weights of a sequence tagger trained on all sentences for the full 200 iterations."""
+    """The feature and transition weights of a sequence tagger trained on all sentences."""
     words = _words(spark, data_dir)
     sentences = sentences_of(words)
-    tagger = SequenceTagger.fit(featurize(words, sentences), Training(tolerance=0))
+    tagger = jobs.fit_and_save(words, sentences, scratch_folder(spark, "tagger"))
     return tagger.explain(features.feature_tag_counts(words, sentences))
+
+
+def sequence_tagger_inspection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out sentences with the trained tagger's tags beside the annotators', to check by eye."""
+    return jobs.inspect_tagger(spark, _corpus(data_dir), scratch_folder(spark, "inspection"))
+
+
+def sequence_tagger_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sequence tagger's default penalties and iterations against three edited settings."""
+    return jobs.tune_tagger(spark, _corpus(data_dir), scratch_folder(spark, "tuning"))

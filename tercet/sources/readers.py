@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -35,6 +36,12 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.sql(f"SELECT inline(CAST(array() AS array<struct<{schema}>>))").limit(0)
 
 
+def few_rows(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A table of some tuples, which needs no Python worker to be read."""
+    fields = StructType.fromDDL(schema)
+    return spark.createDataFrame(pa.table(list(zip(*rows)), fields.fieldNames()), fields)
+
+
 def read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A Parquet table that a job keeps; empty as long as nothing has been written."""
     empty = no_rows(spark, schema)
@@ -116,10 +123,25 @@ def as_report_files(texts: DataFrame) -> DataFrame:
     )
 
 
+def empty_report_files(spark: SparkSession, path: str, **options) -> DataFrame:
+    """A folder's ``*.json`` files of no bytes, which Spark lists but gives no task to read."""
+    files = spark.read.load(path, "binaryFile", pathGlobFilter="*.json", **options)
+    # One call fetches Spark's whole listing; `inputFiles` would make one per file.
+    paths = spark._jvm.org.apache.hadoop.util.StringUtils.join(" ", files._jdf.inputFiles())
+    listed = spark.createDataFrame(pa.table({"value": pa.array(paths.split(), pa.string())}))
+    listed, read = (
+        rows.select(F.regexp_replace(column, r"^\w+:/+", "").alias("path"))
+        for rows, column in ((listed, "value"), (files, "_metadata.file_path"))
+    )
+    name = F.substring_index("path", "/", -1).alias("file_name")
+    return listed.join(read, "path", "left_anti").select(name, F.lit("").alias("json_text"))
+
+
 def read_report_files(spark: SparkSession, path: str, raw: bool = False) -> DataFrame:
-    """Annotation exports, one per row. ``raw`` reads a folder's non-empty ``*.json`` files."""
+    """Annotation exports, one per row. ``raw`` reads a folder's ``*.json`` files."""
     if raw:
-        return as_report_files(spark.read.text(path, wholetext=True, pathGlobFilter="*.json"))
+        texts = spark.read.text(path, wholetext=True, pathGlobFilter="*.json")
+        return as_report_files(texts).union(empty_report_files(spark, path))
     return spread(spark.read.schema(schemas.REPORT_FILES).parquet(path), "file_name")
 
 

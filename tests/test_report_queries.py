@@ -17,6 +17,7 @@ STATED = [
     (reports.report_mention_overlaps, reports_sql.MENTION_OVERLAPS),
     (reports.report_pos_tagging, reports_sql.LEXICON_PARTS_OF_SPEECH),
     (reports.report_token_table_job, reports_sql.TOKEN_TABLE),
+    (reports.report_label_audit_job, reports_sql.LABEL_FINDINGS),
     (reports.product_indication_pairs, reports_sql.PRODUCT_INDICATION_PAIRS),
     (reports.stream_report_tag_counts, reports_sql.TAG_TOTALS),
     (tokens.token_preview, tokens_sql.FIRST_TOKENS),

@@ -8,15 +8,25 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from tercet.models import pieces, sequence_tagger, tagger_training
+from tercet.models import pieces, tagger_training
 from tercet.models.pos_tagger import PosTagger
 from tercet.models.sequence_tagger import SequenceTagger, featurize
-from tercet.models.tagger_training import Training
+from tercet.models.tagger_training import Training, training_sample
+from tercet.models.token_classifier import TokenClassifier
 from tercet.operators.token_features import feature_tag_counts, with_features
 from tercet.operators.tokens import sentences_of
 from tercet.plans import reports, reports_sql, tokens, tokens_sql
 from tercet.sources.schemas import TOKEN_CORPUS
-from tests.support import assert_same_rows, frame, run_sql, tuples, write_tables
+from tercet.sources.scratch import materialize
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    frame,
+    plan_of,
+    run_sql,
+    tuples,
+    write_tables,
+)
 
 
 def entity_f1(pairs):
@@ -45,6 +55,10 @@ def small_corpus():
             yield 3 * next(ids), sentence_id, rng.choice(words[tag]), rng.choice(["NN", None]), tag
 
 
+def stored_pieces(corpus):
+    return materialize(featurize(corpus, sentences_of(corpus)), "pieces")
+
+
 def best_score(tags, scores, transition):
     """The highest total of ``scores``, one mapping per token, and of ``transition(a, b)``."""
     best = scores[0]
@@ -105,7 +119,7 @@ def test_a_stored_tagger_finds_the_best_paths_under_its_exported_weights(
 ):
     corpus = frame(spark, list(small_corpus()), TOKEN_CORPUS)
     sentences = sentences_of(corpus)
-    featured = featurize(corpus, sentences)
+    featured = stored_pieces(corpus)
     fitted = SequenceTagger.fit(featured, Training(max_iterations=10))
     fitted.save(spark, str(tmp_path))
     tagged = SequenceTagger.load(spark, str(tmp_path)).tag(featured, sentences.keys)
@@ -128,19 +142,68 @@ def test_a_stored_tagger_finds_the_best_paths_under_its_exported_weights(
         assert reached == pytest.approx(best_score(fitted.tags, scores, transition))
 
 
-def test_features_beyond_the_model_limit_share_weights(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(sequence_tagger, "MAX_WEIGHTS", 120)
+def test_loss_and_gradient_do_not_depend_on_how_sentences_are_cut(spark, monkeypatch):
+    corpus, probes = frame(spark, list(small_corpus()), TOKEN_CORPUS), []
+
+    def probe(loss_and_gradient, l1, scale, *limits):
+        weights = np.random.default_rng(0).normal(size=len(scale))
+        probes.append(np.append(*loss_and_gradient(weights)))
+        return weights, 0
+
+    monkeypatch.setattr(tagger_training, "minimise", probe)
+    monkeypatch.setattr(tagger_training, "MAX_TASK_TOKENS", 150)
+    for piece_tokens in (2048, 8):
+        monkeypatch.setattr(pieces, "PIECE_TOKENS", piece_tokens)
+        SequenceTagger.fit(stored_pieces(corpus))
+    assert probes[1] == pytest.approx(probes[0], rel=1e-9, abs=1e-9)
+
+
+def test_a_large_corpus_is_learned_from_whole_sentences_and_tagged_in_full(spark):
     corpus = frame(spark, list(small_corpus()), TOKEN_CORPUS)
-    featured = featurize(corpus, sentences_of(corpus))
-    SequenceTagger.fit(featured, Training(max_iterations=15)).save(spark, str(tmp_path))
-    tagger = SequenceTagger.load(spark, str(tmp_path))
-    assert tagger.layout.shared > 0 and len(tagger.layout.keys) <= 120
-    assert entity_f1(tuples(tagger.tag(featured, ["sentence_id"]).select("tag", "predicted"))) > 0.8
+    featured, sentences = stored_pieces(corpus), sentences_of(corpus)
+    sample = dict(tuples(training_sample(featured, 150).select("sentence_id", "n_tokens")))
+    assert 140 < sum(sample.values()) <= 150
+    tagger = SequenceTagger.fit(featured, Training(max_iterations=15, max_tokens=150))
+    learned = feature_tag_counts(corpus.where(corpus.sentence_id.isin(*sample)), sentences)
+    exported = tagger.explain(feature_tag_counts(corpus, sentences)).where("kind = 'feature'")
+    assert {row[1:3] for row in tuples(exported)} <= {row[:2] for row in tuples(learned)}
+    tagged = tuples(tagger.tag(featured, ["sentence_id"]).select("tag", "predicted"))
+    assert len(tagged) == corpus.count() and entity_f1(tagged) > 0.8
+
+
+def test_token_probabilities_are_those_of_the_optimum(spark):
+    corpus = frame(spark, list(small_corpus())[300:], TOKEN_CORPUS)
+    featured = with_features(corpus, sentences_of(corpus))
+    rows = TokenClassifier.fit(featured, Training(l1=0.5, l2=0.25)).tag(featured).collect()
+    names, tags = sorted({n for row in rows for n in row.features}), sorted({r.tag for r in rows})
+    x = np.array([[name in row.features for name in names] for row in rows], float)
+    truth = np.array([[tag == row.tag for tag in tags] for row in rows], float)
+    weights, rate = np.zeros((len(names), len(tags))), 1 / np.linalg.norm(x, 2) ** 2
+    for _ in range(30_000):
+        odds = np.exp(x @ weights)
+        probabilities = odds / odds.sum(axis=1, keepdims=True)
+        weights -= rate * (x.T @ (probabilities - truth) + 2 * 0.25 * weights)
+        weights -= np.clip(weights, -rate * 0.5, rate * 0.5)
+    assert [row.probability for row in rows] == pytest.approx(probabilities.max(axis=1), abs=5e-3)
+
+
+def test_a_thousand_tags_are_no_obstacle(spark, tmp_path):
+    rows = [(n, n // 4, f"word{n}", None, f"I-{n:04}") for n in range(1100)]
+    folder = write_tables(tmp_path, token_corpus=rows)
+    for query, statement in [
+        (tokens.tag_transitions, tokens_sql.TAG_TRANSITIONS),
+        (tokens.tag_confusion_matrix, tokens_sql.BASELINE_CONFUSION),
+    ]:
+        matrix = query(spark, folder)
+        assert matrix.count() == len(run_sql(statement, folder)) >= 1100**2
+        assert_matches_sql(matrix.where("n > 0"), f"FROM ({statement}) WHERE n > 0", folder)
+    paths = tokens.tag_best_paths(spark, folder).select("sentence_id", "tags")
+    assert [tag for _, tags in sorted(tuples(paths)) for tag in tags] == [row[4] for row in rows]
 
 
 def test_training_survives_the_loss_of_its_cached_blocks(spark, monkeypatch):
     corpus = frame(spark, list(small_corpus()), TOKEN_CORPUS)
-    featured, short = featurize(corpus, sentences_of(corpus)), Training(max_iterations=4)
+    featured, short = stored_pieces(corpus), Training(max_iterations=4)
     undisturbed, one_pass = SequenceTagger.fit(featured, short), tagger_training._sum_over
 
     def pass_after_loss(blocks, *arguments):
@@ -160,6 +223,7 @@ def test_parts_of_speech_follow_context_and_shape(spark, as_if_huge):
     known = table(*["to/TO report/VB", "the/DT report/NN", "drug/NN dose/NN slowly/RB"] * 2)
     new = table("the/DT report/NN", "to/TO report/VB quickly/RB", "試/NN")
     tagged = PosTagger.fit(known, sentences_of(known)).tag(new, sentences_of(new), "predicted")
+    assert plan_of(tagged).count("Join") == 1
     assert [row.predicted == row.pos_tag for row in tagged.collect()] == [True] * 6
 
 
@@ -217,3 +281,49 @@ def test_exported_weights_cover_all_transitions_and_only_seen_features(spark, ti
     assert transitions == list(itertools.product(tags, tags))
     features = {row[1:3] for row in rows if row[0] == "feature"}
     assert features <= seen and 0 < len(features) < len(seen) / 2
+
+
+def test_held_out_sentences_side_by_side(spark, tiny_dir):
+    rows = sorted(tokens.sequence_tagger_inspection(spark, tiny_dir).collect())
+    expected = run_sql(
+        f"""SELECT sentence_id, row_number() OVER (ORDER BY sentence_id),
+                   list(lower(c.word) ORDER BY token_id), list(c.tag ORDER BY token_id)
+            FROM ({tokens_sql.CLEANED_LABELS}) c JOIN token_corpus USING (token_id)
+            WHERE sentence_id % 5 = 0 GROUP BY sentence_id ORDER BY sentence_id""",
+        tiny_dir,
+    )
+    assert [row[:4] for row in rows] == expected.fetchall()
+    pairs = [list(zip(row.tags, row.predicted, strict=True)) for row in rows]
+    assert [row.n_wrong for row in rows] == [sum(a != b for a, b in own) for own in pairs]
+    assert entity_f1(list(itertools.chain(*pairs))) >= 0.7
+
+
+def test_tuning_chooses_the_first_best_setting(spark, tiny_dir):
+    found = {row.setting: row for row in tokens.sequence_tagger_tuning(spark, tiny_dir).collect()}
+    rows = [found[name] for name in ("default", "more_l1", "more_l2", "short")]
+    assert [row.chosen for row in rows] == [row is max(rows, key=lambda r: r.f1) for row in rows]
+    assert rows[0].n_weights > rows[1].n_weights and len({row.support for row in rows}) == 1
+    for row in rows:
+        assert 0 < row.n_iterations <= row.max_iterations
+        assert row.n_tokens == len(run_sql(tokens_sql.WORDS, tiny_dir))
+        assert row.f1 == pytest.approx(2 * row.n_correct / (row.support + row.n_predicted))
+
+
+def test_proposed_mentions_resemble_the_annotators(spark, data_dir):
+    found = {row.file_name: row for row in reports.report_preannotation_job(spark, data_dir).collect()}
+    assert len(found) == len(run_sql("FROM case_reports", data_dir))
+    labelled = f"SELECT file_name, token_no, word, tag AS old_tag FROM ({reports_sql.SPAN_LABELS})"
+    kept = run_sql(
+        f"""SELECT file_name, end_pos, tag FROM {tokens_sql.cleaned(labelled)}
+            JOIN ({reports_sql.FLAT_TOKENS}) USING (file_name, token_no)
+            JOIN ({reports_sql.BIBLIOGRAPHY_CUTS}) USING (file_name)
+            WHERE end_pos < cut_pos AND sequence_id IS NOT NULL AND begin_pos IS NOT NULL""",
+        data_dir,
+    ).fetchall()
+    assert Counter({name: row.n_tokens for name, row in found.items()}) == Counter(r[0] for r in kept)
+
+    def proposed(name, end):
+        covering = [m for m in found[name].mentions if m.begin_pos < end <= m.end_pos]
+        return f"I-{covering[0].mention_type}" if covering else "O"
+
+    assert entity_f1([(tag, proposed(name, end)) for name, end, tag in kept]) >= 0.6
