@@ -1,13 +1,27 @@
 """Batch jobs for web pages: cleaning, training and classifying."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tercet.execution import concurrently
-from tercet.models.page_classifier import PageClassifier, TrainingSet
-from tercet.operators.pages import page_texts, requested_pages
-from tercet.sources.readers import read_page_requests, read_page_tags, read_pages
+from tercet.functions.sampling import TEST
+from tercet.models.page_classifier import PageClassifier, PageSettings, TrainingSet
+from tercet.operators.pages import (
+    example_part,
+    examples,
+    labelled_pages,
+    page_texts,
+    requested_pages,
+)
+from tercet.sources.folders import Folder
+from tercet.sources.readers import few_rows, read_page_requests, read_page_tags, read_pages
 from tercet.sources.sinks import write_csv, write_pages_csv, write_table
 
+COMPARISON = (
+    "model string, vocabulary array<string>, tags array<string>, n_examples bigint, n_test bigint, "
+    "n_correct bigint, kept boolean"
+)
+
 
 def export_pages(spark: SparkSession, pages: str, output: str) -> DataFrame:
     """Export raw pages to quoted multi-line CSV in ``output/pages`` and read them back."""
@@ -21,20 +35,38 @@ def clean_pages(spark: SparkSession, pages: str, output: str, raw: bool = False)
 
 
 def train_classifier(
-    spark: SparkSession, pages: str, labels: str, output: str, raw: bool = False
+    spark: SparkSession,
+    pages: str,
+    labels: str,
+    output: str,
+    raw: bool = False,
+    settings: PageSettings = PageSettings(),
 ) -> PageClassifier:
     """Train the page classifier and save it to ``output/model``.
 
-    The saved model holds the stop words, the vocabulary, the weights and the tag numbering.
+    The saved model holds its settings, the vocabulary, the weights and the tag numbering.
     """
-    examples = TrainingSet.of(read_pages(spark, pages, raw), read_page_tags(spark, labels, raw))
-    classifier = examples.fit()
+    tags = read_page_tags(spark, labels, raw)
+    classifier = TrainingSet.of(read_pages(spark, pages, raw), tags, settings).fit()
     classifier.save(f"{output}/model")
     return classifier
 
 
+def _answer(classifier: PageClassifier, crawl: DataFrame, ids: DataFrame, output: str) -> DataFrame:
+    scored = classifier.classify(requested_pages(crawl, ids))
+    tags = write_table(scored.selectExpr("webpage_id", "predicted AS tag"), f"{output}/predictions")
+    write_csv(tags.toDF("Webpage_id", "Tag"), f"{output}/tags", header=True)
+    return tags
+
+
 def classify_requests(
-    spark: SparkSession, pages: str, labels: str, requests: str, output: str, raw: bool = False
+    spark: SparkSession,
+    pages: str,
+    labels: str,
+    requests: str,
+    output: str,
+    raw: bool = False,
+    settings: PageSettings = PageSettings(),
 ) -> DataFrame:
     """Train and save the classifier, then predict a tag for each requested page.
 
@@ -42,18 +74,56 @@ def classify_requests(
     ``output/tags``.
     """
     crawl = read_pages(spark, pages, raw)
-    classifier = TrainingSet.of(crawl, read_page_tags(spark, labels, raw)).fit()
-    scored = classifier.classify(requested_pages(crawl, read_page_requests(spark, requests, raw)))
-    predictions = scored.selectExpr("webpage_id", "predicted AS tag")
+    classifier = TrainingSet.of(crawl, read_page_tags(spark, labels, raw), settings).fit()
     tags, _ = concurrently(
         spark,
-        lambda: write_table(predictions, f"{output}/predictions"),
+        lambda: _answer(classifier, crawl, read_page_requests(spark, requests, raw), output),
         lambda: classifier.save(f"{output}/model"),
     )
-    write_csv(tags.toDF("Webpage_id", "Tag"), f"{output}/tags", header=True)
     return tags
 
 
+def retrain_classifier(
+    spark: SparkSession,
+    pages: str,
+    labels: str,
+    requests: str,
+    output: str,
+    raw: bool = False,
+    settings: PageSettings = PageSettings(),
+) -> DataFrame:
+    """Train a candidate with edited settings, and put it to use if it beats the current model.
+
+    The model in use is ``output/model``; without one, it is first trained with the default
+    settings. The candidate is saved to ``output/candidate`` and replaces it only if it gets more
+    held-out examples right. ``output/comparison`` describes both, and the winner tags the
+    requested pages as in `classify_requests`.
+    """
+    crawl, tags = read_pages(spark, pages, raw), read_page_tags(spark, labels, raw)
+    in_use = f"{output}/model"
+    if not Folder(spark, in_use).exists():
+        TrainingSet.of(crawl, tags).fit().save(in_use)
+    training = TrainingSet.of(crawl, tags, settings)
+    training.fit().save(f"{output}/candidate")
+    current, candidate = map(PageClassifier.load, (in_use, f"{output}/candidate"))
+    held_out = tags.where(example_part() == TEST)
+    held_out = examples(labelled_pages(crawl, held_out), held_out)
+
+    def describe(classifier: PageClassifier) -> tuple:
+        hits = F.count_if(F.col("predicted") == F.col("tag"))
+        counts = classifier.classify(held_out).agg(F.count("*"), hits).first()
+        return classifier.vocabulary, classifier.tags, training.examples.count(), *counts
+
+    before, after = concurrently(spark, lambda: describe(current), lambda: describe(candidate))
+    is_better = after[-1] > before[-1]
+    if is_better:
+        candidate.save(in_use)
+    ids = read_page_requests(spark, requests, raw)
+    _answer(candidate if is_better else current, crawl, ids, output)
+    rows = [("current", *before, not is_better), ("candidate", *after, is_better)]
+    return write_table(few_rows(spark, rows, COMPARISON), f"{output}/comparison")
+
+
 def classify_crawl(
     spark: SparkSession, pages: str, models: str, output: str, raw: bool = False
 ) -> DataFrame:

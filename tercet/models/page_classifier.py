@@ -1,7 +1,9 @@
 """The page classifier: multinomial logistic regression on bags of words."""
 
+import json
 from collections import Counter
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, replace
 from fractions import Fraction
 from functools import partial
 
@@ -9,7 +11,7 @@ import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import (
-    CountVectorizer,
+    CountVectorizerModel,
     IndexToString,
     RegexTokenizer,
     StopWordsRemover,
@@ -17,15 +19,16 @@ from pyspark.ml.feature import (
 )
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tercet.execution import cached, concurrently
 from tercet.functions.sampling import TRAIN, random_fold
 from tercet.functions.terms import SEPARATORS, STOP_WORDS
 from tercet.operators import pages as page_operators
 from tercet.operators.labels import label_counts
+from tercet.sources.folders import Folder
+from tercet.sources.readers import few_rows
 from tercet.sources.scratch import materialize
 
 PENALTY = 0.3
@@ -34,26 +37,47 @@ PENALTIES_TO_COMPARE = (0.03, PENALTY, 3.0)
 FOLDS = 3
 # Each task sends a whole gradient per iteration, which fewer examples than this are not worth.
 MIN_TASK_EXAMPLES = 4096
-# Spark ML needs at least one feature, so every vocabulary has this term, which never occurs.
+# Spark ML needs at least one feature, so an empty vocabulary gets this term, which never occurs.
 NO_TERM = ""
+SETTINGS_FILE = "settings.json"
 
 TRIALS = (
     "penalty double, fold int, n_examples bigint, n_test bigint, accuracy double, chosen boolean"
 )
 
 
+@dataclass(frozen=True)
+class PageSettings:
+    """How the vocabulary is chosen, and the L2 penalty and iteration limit of the regression."""
+
+    vocabulary_size: int = page_operators.VOCABULARY_SIZE
+    min_pages: int = page_operators.MIN_PAGES
+    stop_words: Sequence[str] = STOP_WORDS
+    penalty: float = PENALTY
+    max_iterations: int = MAX_ITERATIONS
+
+
 @dataclass(frozen=True)
 class PageClassifier:
     """A fitted Spark ML model: tokenizer, stop words, vocabulary, regression and tag numbering."""
 
     model: PipelineModel
+    settings: PageSettings
 
     @classmethod
     def load(cls, path: str) -> "PageClassifier":
-        return cls(PipelineModel.load(path))
+        settings = json.loads(Folder(SparkSession.active(), path).read_text(SETTINGS_FILE))
+        settings["stop_words"] = tuple(settings["stop_words"])
+        return cls(PipelineModel.load(path), PageSettings(**settings))
 
     def save(self, path: str) -> None:
         self.model.write().overwrite().save(path)
+        settings = json.dumps(asdict(self.settings))
+        Folder(SparkSession.active(), path).write_text(SETTINGS_FILE, settings)
+
+    @property
+    def vocabulary(self) -> list[str]:
+        return [term for term in self.model.stages[-3].vocabulary if term != NO_TERM]
 
     @property
     def tags(self) -> list[str]:
@@ -80,36 +104,42 @@ class TrainingSet:
 
     examples: DataFrame
     featurizer: PipelineModel
+    settings: PageSettings
 
     @classmethod
-    def of(cls, pages: DataFrame, labels: DataFrame) -> "TrainingSet":
+    def of(
+        cls, pages: DataFrame, labels: DataFrame, settings: PageSettings = PageSettings()
+    ) -> "TrainingSet":
         """Clean the labelled pages, once, choose their vocabulary and count their words."""
         texts = page_operators.page_texts(page_operators.labelled_pages(pages, labels))
         with cached(texts):
-            featurizer = _featurizer(page_operators.vocabulary(texts))
+            featurizer = _featurizer(texts, settings)
             featured = featurizer.transform(texts).select("webpage_id", "features")
             examples = page_operators.examples(featured, labels).select(
                 "webpage_id", "tag", page_operators.example_part(), "features"
             )
-            return cls(materialize(examples, "examples"), featurizer)
+            return cls(materialize(examples, "examples"), featurizer, settings)
 
     def fit(self) -> PageClassifier:
-        """The standard classifier: twenty iterations on the training part."""
-        return self._fit(self.examples.where(F.col("part") == TRAIN))
+        """The standard classifier, learned from the training part."""
+        return self._fit(self.examples.where(F.col("part") == TRAIN), self.settings)
 
     def fit_to_convergence(self) -> PageClassifier:
         """The classifier at the optimum of its objective over all examples."""
-        return self._fit(self.examples, maxIter=1000, tol=1e-8)
+        return self._fit(self.examples, replace(self.settings, max_iterations=1000), tol=1e-8)
 
-    def _fit(self, examples: DataFrame, **overrides: float) -> PageClassifier:
-        counts = label_counts(examples)
+    def _fit(self, examples: DataFrame, settings: PageSettings, **more: float) -> PageClassifier:
+        """Tags are numbered by their counts among all examples, as in `pages.tag_index`."""
+        counts = label_counts(self.examples)
         tags = sorted(counts, key=lambda tag: (-counts[tag], tag))
         packed = examples.coalesce(max(1, sum(counts.values()) // MIN_TASK_EXAMPLES))
         numbered = StringIndexerModel.from_labels(tags, "tag", "label").transform(packed)
-        settings = {"regParam": PENALTY, "maxIter": MAX_ITERATIONS, **overrides}
-        regression = LogisticRegression(family="multinomial", **settings).fit(numbered)
+        regression = LogisticRegression(
+            family="multinomial", regParam=settings.penalty, maxIter=settings.max_iterations, **more
+        ).fit(numbered)
         to_tag = IndexToString(inputCol="prediction", outputCol="predicted", labels=tags)
-        return PageClassifier(PipelineModel([*self.featurizer.stages, regression, to_tag]))
+        stages = [*self.featurizer.stages, regression, to_tag]
+        return PageClassifier(PipelineModel(stages), settings)
 
     def term_strengths(self, classifier: PageClassifier) -> DataFrame:
         """Per tag and term, the weight times the standard deviation of the term's count."""
@@ -133,7 +163,8 @@ class TrainingSet:
         def accuracy(penalty: float, fold: int) -> Fraction:
             if sizes[fold] in (0, sizes.total()):
                 return Fraction(0)
-            classifier = self._fit(folded.where(F.col("fold") != fold), regParam=penalty)
+            settings = replace(self.settings, penalty=penalty)
+            classifier = self._fit(folded.where(F.col("fold") != fold), settings)
             held_out = classifier.classify_examples(folded.where(F.col("fold") == fold))
             return Fraction(held_out.where("predicted = tag").count(), sizes[fold])
 
@@ -144,22 +175,21 @@ class TrainingSet:
             (penalty, fold, sizes.total(), sizes[fold], float(score), penalty == best)
             for (penalty, fold), score in scores.items()
         ]
-        schema = StructType.fromDDL(TRIALS)
-        return spark.createDataFrame(pa.table(list(zip(*rows)), schema.fieldNames()), schema)
-
+        return few_rows(spark, rows, TRIALS)
 
-def _featurizer(vocabulary: DataFrame) -> PipelineModel:
-    """Stages from text to term counts.
 
-    The vectorizer sees only the chosen terms, because its own choice breaks ties arbitrarily.
-    """
-    terms = F.array_append(F.sort_array(F.collect_list("term")), NO_TERM).alias("terms")
+def _featurizer(texts: DataFrame, settings: PageSettings) -> PipelineModel:
+    """Stages from text to term counts, with the terms numbered as in `pages.vocabulary`."""
+    stop_words = list(settings.stop_words)
+    limits = settings.vocabulary_size, settings.min_pages
+    chosen = page_operators.vocabulary(texts, *limits, stop_words).select("term_index", "term")
+    terms = [term for _, term in sorted(chosen.collect())]
     return PipelineModel(
         [
             RegexTokenizer(inputCol="text", outputCol="tokens", pattern=SEPARATORS),
             StopWordsRemover(
-                inputCol="tokens", outputCol="terms", stopWords=list(STOP_WORDS), caseSensitive=True
+                inputCol="tokens", outputCol="terms", stopWords=stop_words, caseSensitive=True
             ),
-            CountVectorizer(inputCol="terms", outputCol="features").fit(vocabulary.agg(terms)),
+            CountVectorizerModel.from_vocabulary(terms or [NO_TERM], "terms", "features"),
         ]
     )

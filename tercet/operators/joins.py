@@ -26,7 +26,7 @@ def fits_broadcast(table: DataFrame, size_bound: int | None = None) -> bool:
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """A stored or cached table, marked for broadcast if it `fits_broadcast`."""
+    """A table that is cheap to measure, marked for broadcast if it `fits_broadcast`."""
     return F.broadcast(table) if fits_broadcast(table) else table
 
 

@@ -3,13 +3,16 @@
 An *example* is a distinct pair of a page and a tag that the labels give it.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tercet.functions.markup import html_to_text
 from tercet.functions.sampling import random_part
 from tercet.functions.sketches import estimate_distinct
-from tercet.functions.terms import bag_of, tokens_of, without_stop_words
+from tercet.functions.terms import STOP_WORDS, bag_of, tokens_of, without_stop_words
+from tercet.operators.joins import broadcast_if_small
 from tercet.operators.labels import rank_by_count
 
 VOCABULARY_SIZE = 10_000
@@ -33,8 +36,8 @@ def page_terms(texts: DataFrame) -> DataFrame:
     )
 
 
-def _terms() -> Column:
-    return without_stop_words(tokens_of(F.col("text")))
+def _terms(stop_words: Sequence[str] = STOP_WORDS) -> Column:
+    return without_stop_words(tokens_of(F.col("text")), stop_words)
 
 
 def examples(pages: DataFrame, labels: DataFrame) -> DataFrame:
@@ -44,13 +47,15 @@ def examples(pages: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def labelled_pages(pages: DataFrame, labels: DataFrame) -> DataFrame:
-    return pages.join(labels.where("tag IS NOT NULL").distinct(), "webpage_id", "left_semi")
+    """The pages that have a tag. While their ids can be broadcast, no markup is shuffled."""
+    ids = labels.where("tag IS NOT NULL").select("webpage_id").distinct()
+    return pages.join(broadcast_if_small(ids), "webpage_id", "left_semi")
 
 
 def requested_pages(pages: DataFrame, requests: DataFrame) -> DataFrame:
     """Each requested page once; ``n_requests`` says how often it was asked for."""
     wanted = requests.groupBy("webpage_id").agg(F.count("*").alias("n_requests"))
-    return pages.join(wanted, "webpage_id")
+    return pages.join(broadcast_if_small(wanted), "webpage_id")
 
 
 def example_part() -> Column:
@@ -65,13 +70,16 @@ def tag_index(tagged: DataFrame) -> DataFrame:
 
 
 def vocabulary(
-    texts: DataFrame, size: int = VOCABULARY_SIZE, min_pages: int = MIN_PAGES
+    texts: DataFrame,
+    size: int = VOCABULARY_SIZE,
+    min_pages: int = MIN_PAGES,
+    stop_words: Sequence[str] = STOP_WORDS,
 ) -> DataFrame:
     """The ``size`` most frequent terms among those in ``min_pages`` pages, numbered from 0."""
     order = [F.desc("n_occurrences"), F.asc("term")]
     index = F.row_number().over(Window.orderBy(*order)) - 1
     return (
-        texts.select(_terms().alias("terms"))
+        texts.select(_terms(stop_words).alias("terms"))
         .selectExpr("stack(2, terms, false, array_distinct(terms), true) AS (terms, once_a_page)")
         .selectExpr("explode(terms) AS term", "once_a_page")
         .groupBy("term")

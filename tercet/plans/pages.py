@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tercet.functions.sampling import TEST
+from tercet.functions.terms import STOP_WORDS
 from tercet.jobs import pages as jobs
-from tercet.models.page_classifier import TrainingSet
+from tercet.models.page_classifier import PageSettings, TrainingSet
 from tercet.operators import labels, pages
 from tercet.sources.readers import (
     read_page_requests,
@@ -16,11 +17,17 @@ from tercet.sources.readers import (
 )
 from tercet.sources.scratch import scratch_folder
 from tercet.sources.sinks import write_table
-from tercet.streaming.backfill import in_place
 from tercet.streaming.documents import answer_page_requests
 from tercet.streaming.feeds import request_feed
 
 TOP_TERMS = 10
+CANDIDATE = PageSettings(
+    vocabulary_size=2000,
+    min_pages=3,
+    stop_words=(*STOP_WORDS, "home", "about", "contact", "help"),
+    penalty=0.1,
+    max_iterations=50,
+)
 
 
 def _paths(data_dir: str) -> tuple[str, str]:
@@ -120,6 +127,12 @@ def page_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.classify_requests(spark, *_paths(data_dir), requests, output)
 
 
+def page_retrain_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The standard classifier against a smaller, less penalised one, and which of them is kept."""
+    requests, output = table_path(data_dir, "page_requests"), scratch_folder(spark, "retrain")
+    return jobs.retrain_classifier(spark, *_paths(data_dir), requests, output, settings=CANDIDATE)
+
+
 def page_classifier_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prediction for every example; the held-out ones show the classifier's real quality."""
     training = _training_set(spark, data_dir)
@@ -179,5 +192,5 @@ def stream_page_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers of the saved classifier to the stream of page requests."""
     (crawl, tags), output = _paths(data_dir), scratch_folder(spark, "scoring")
     jobs.train_classifier(spark, crawl, tags, output)
-    feed = in_place(spark, table_path(data_dir, "page_requests"), request_feed)
+    feed = request_feed(spark, table_path(data_dir, "page_requests"))
     return answer_page_requests(feed, crawl, output, output)

@@ -146,3 +146,15 @@ def test_training_without_labels_is_refused(spark, tmp_path):
     folder = write_tables(tmp_path, web_pages=[(1, "text")], page_tags=[(2, None, None, "news")])
     with pytest.raises(ValueError, match="nothing labelled"):
         pages.page_classifier_holdout(spark, folder)
+
+
+def test_both_models_are_numbered_like_the_lookups_and_the_better_is_kept(spark, data_dir, holdout):
+    candidate, current = sorted(pages.page_retrain_job(spark, data_dir).collect())
+    terms = pages.page_vocabulary(spark, data_dir).orderBy("term_index")
+    tags = pages.page_tag_index(spark, data_dir).orderBy("tag_index")
+    assert current.vocabulary == [row.term for row in terms.collect()]
+    assert current.tags == candidate.tags == [row.tag for row in tags.collect()]
+    assert candidate.vocabulary != current.vocabulary and "home" not in candidate.vocabulary
+    hits = [row.predicted == row.tag for row in holdout if row.part == "test"]
+    assert current[3:6] == (len(holdout), len(hits), sum(hits)) and candidate[3:5] == current[3:5]
+    assert candidate.kept == (candidate.n_correct > current.n_correct) != current.kept
