@@ -11,7 +11,7 @@ from tercet.operators.meter_series import HOUSEHOLD, HOUSEHOLD_HOUR
 from tercet.sources.readers import read_table, table_path
 from tercet.sources.scratch import materialize, scratch_folder
 from tercet.sources.sinks import write_table
-from tercet.streaming.backfill import value_ranges
+from tercet.streaming.backfill import drop_ranges
 
 
 def meter_lines_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +87,7 @@ def load_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def meter_hours_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored hourly table: created from the early deliveries, the later ones merged in."""
     deliveries, output = table_path(data_dir, "meter_hours"), scratch_folder(spark, "upsert")
-    ranges = value_ranges(read_table(spark, data_dir, "meter_hours"), F.col("delivery"))
+    ranges = drop_ranges(read_table(spark, data_dir, "meter_hours"), F.col("delivery"), deliveries)
     for first, last in ranges or [(None, None)]:
         stored = jobs.upsert_hours(spark, deliveries, output, first, last)
     return stored

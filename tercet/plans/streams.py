@@ -12,7 +12,7 @@ from tercet.operators.meter_series import HOUSEHOLD_HOUR
 from tercet.sources.readers import table_path
 from tercet.sources.scratch import scratch_folder
 from tercet.streaming import hourly_alerts, messages, readings
-from tercet.streaming.backfill import in_order, in_place
+from tercet.streaming.backfill import in_order
 from tercet.streaming.closed_hours import close_hours
 from tercet.streaming.feeds import Feed, hourly_feed, message_feed, reading_feed
 from tercet.streaming.hourly_alerts import OWN_HISTORY
@@ -21,7 +21,7 @@ WEEK_OF_DELIVERIES = 7
 
 
 def _messages(spark: SparkSession, data_dir: str) -> Feed:
-    return in_place(spark, table_path(data_dir, "meter_messages"), message_feed)
+    return message_feed(spark, table_path(data_dir, "meter_messages"))
 
 
 def _deliveries(spark: SparkSession, data_dir: str, as_csv: bool = False) -> Feed:
@@ -67,7 +67,7 @@ def stream_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reporting_households_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings and estimated reporting households per hour, to see when peer groups thin out."""
-    feed = in_place(spark, table_path(data_dir, "meter_readings"), reading_feed)
+    feed = reading_feed(spark, table_path(data_dir, "meter_readings"))
     return readings.count_reporting_households(feed, scratch_folder(spark, "reporting"))
 
 

@@ -21,6 +21,10 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._root)
 
+    def size(self) -> int:
+        """The bytes in all files under the folder."""
+        return self._files.getContentSummary(self._root).getLength()
+
     def create(self) -> None:
         self._files.mkdirs(self._root)
 

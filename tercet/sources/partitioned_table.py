@@ -49,7 +49,8 @@ class PartitionedTable:
         """Complete a change that has been staged but not yet fully copied."""
         for marker in self._staged.names(f"{PENDING}*"):
             staged = self._spark.read.schema(self._schema).parquet(self._staged.path)
-            staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(
+            clustered = staged.hint("rebalance", *self._partition_by)
+            clustered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(
                 self._path, partitionBy=self._partition_by
             )
             self._staged.rename(marker, marker.replace(PENDING, APPLIED))

@@ -11,12 +11,18 @@ from tercet.functions.clock import epoch_seconds_of
 from tercet.sources.folders import Folder
 from tercet.sources.readers import read_meter_hours, read_meter_messages, read_meter_readings
 from tercet.sources.scratch import scratch_folder
-from tercet.streaming.feeds import Feed, hourly_feed, message_feed, reading_feed
+from tercet.streaming.feeds import (
+    ALL_FILES,
+    TASK_BYTES,
+    Feed,
+    hourly_feed,
+    message_feed,
+    reading_feed,
+)
 
 DROPS_SETTING = "spark.tercet.backfillDrops"
-DROPS = 2
-TASK_BYTES_SETTING = "spark.tercet.backfillBytesPerTask"
-TASK_BYTES = 256 << 20
+MIN_DROPS = 2
+DROP_BYTES_SETTING = "spark.tercet.backfillBytesPerTask"
 
 # For each kind of feed, the reader of its archive and the integer that orders its rows' arrival.
 ARCHIVES = {
@@ -26,19 +32,23 @@ ARCHIVES = {
 }
 
 
-def in_place(spark: SparkSession, table: str, open_feed: Callable[..., Feed]) -> Feed:
-    """A feed of the table's own files in batches of bounded size, for jobs that need no order."""
-    task_bytes = int(spark.conf.get(TASK_BYTES_SETTING, str(TASK_BYTES)))
-    return open_feed(spark, table, maxBytesPerTrigger=task_bytes * parallelism(spark))
+def _drops(spark: SparkSession, table: str) -> int:
+    """In how many drops an archive arrives, so that each task gets a bounded share of one."""
+    drop_bytes = int(spark.conf.get(DROP_BYTES_SETTING, str(TASK_BYTES))) * parallelism(spark)
+    at_least = int(spark.conf.get(DROPS_SETTING, str(MIN_DROPS)))
+    return max(at_least, -(-Folder(spark, table).size() // drop_bytes))
 
 
-def value_ranges(rows: DataFrame, value: Column) -> list[tuple[int, int]]:
-    """Equally wide, inclusive ranges that cover an integer column, ascending; one for each drop."""
-    low, high = rows.agg(F.min(value), F.max(value)).first()
-    if low is None:
-        return []
-    width = (high - low) // int(rows.sparkSession.conf.get(DROPS_SETTING, str(DROPS))) + 1
-    return [(first, min(first + width - 1, high)) for first in range(low, high + 1, width)]
+def drop_ranges(rows: DataFrame, value: Column, table: str) -> list[tuple[int, int]]:
+    """Ascending, inclusive ranges of an integer column of ``table``, with about equally many rows.
+
+    Rows of one value, such as a delivery, always stay in one range.
+    """
+    drops = _drops(rows.sparkSession, table)
+    shares = [number / drops for number in range(drops)]
+    firsts, highest = rows.agg(F.percentile_approx(value, shares), F.max(value)).first()
+    firsts = sorted(set(firsts or []))
+    return list(zip(firsts, [*(first - 1 for first in firsts[1:]), highest]))
 
 
 def in_order(
@@ -47,16 +57,17 @@ def in_order(
     """A feed on which the table's rows arrive as file drops, in the order in which they once did.
 
     The job is stopped after each drop and resumed from its checkpoint for the next. A table that
-    records no order is read `in_place`.
+    records no order is read in place.
     """
     if open_feed not in ARCHIVES:
-        return in_place(spark, table, open_feed)
+        return open_feed(spark, table)
     read, arrival = ARCHIVES[open_feed]
     rows = read(spark, table)
     value = arrival(rows)
     root = Folder(spark, scratch_folder(spark, "backfill"))
     waiting, inbox = Folder(spark, f"{root.path}/waiting"), Folder(spark, f"{root.path}/inbox")
-    drop = sum(((value >= first).cast("int") for first, _ in value_ranges(rows, value)), F.lit(0))
+    firsts = F.lit([first for first, _ in drop_ranges(rows, value, table)]).cast("array<bigint>")
+    drop = F.size(F.filter(firsts, lambda first: first <= value))
     writer = spread(rows).withColumn("drop", drop).write.partitionBy("drop")
     writer.format("csv" if as_csv else "parquet").save(waiting.path)
     inbox.create()
@@ -66,4 +77,4 @@ def in_order(
             root.rename(f"waiting/drop={number}", f"inbox/{number}")
             yield number
 
-    return replace(open_feed(spark, inbox.path, raw=as_csv), arrivals=deliver())
+    return replace(open_feed(spark, inbox.path, raw=as_csv, **ALL_FILES), arrivals=deliver())

@@ -4,11 +4,17 @@ The watermark follows the arrival time, not the hour that a message names, so a
 clock cannot close other meters' hours. Each message opens a session that lasts until its hour
 closes. The sessions of a household-hour therefore merge into one, which Spark emits and drops
 from its state store when the watermark reaches that time.
+
+Spark discards, without a trace, a message that is read after its session has closed. So every
+message also passes by the aggregate, and is diverted if the same watermark says it was discarded.
 """
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tercet.execution import cached
 from tercet.functions.clock import hour_number
 from tercet.operators.meter_hours import row_hour
 from tercet.operators.meter_records import decode_messages
@@ -16,35 +22,48 @@ from tercet.operators.meter_series import HOUSEHOLD_HOUR
 from tercet.sources.folders import Folder
 from tercet.sources.readers import no_rows, read_stored
 from tercet.sources.sinks import write_table
-from tercet.streaming.feeds import Feed, to_table
+from tercet.streaming.feeds import Feed, append_batch, per_batch
 
 SUMS = "house_id bigint, household_id bigint, dt date, hr int, n bigint, load_sum double"
 
 GRACE_HOURS = 1
-# How far the feed may stray from the order of arrival, as a topic's partitions do. Spark drops a
-# message that was on time but is read only after its hour has closed.
 DISORDER_SECONDS = 300
 
 
-def close_hours(feed: Feed, output: str) -> DataFrame:
+def close_hours(feed: Feed, output: str, disorder_seconds: int = DISORDER_SECONDS) -> DataFrame:
     """Append each household-hour's mean once to ``output/hours``, an hour after the hour ends.
 
-    Messages that come later or cannot be decoded go to ``output/diverted`` with the reason. When
-    the feed is drained, the hours that are still open are written to ``output/open_hours``,
+    Closing waits ``disorder_seconds`` longer for a feed that strays from the order of arrival, as
+    a topic's partitions do. Every message is either counted or goes to ``output/diverted`` with
+    the reason: it is undecodable, ``late``, or was on time but ``overtaken`` by more than that.
+    When the feed is drained, the hours that are still open are written to ``output/open_hours``,
     which the next run replaces. Returns both kinds of hours.
     """
+    status, checkpoint = F.col("status"), f"{output}/checkpoint"
     is_late = hour_number(F.col("arrival")) >= _closing_hour()
-    status = F.when(is_late, "late").otherwise(F.col("status"))
-    messages = decode_messages(feed.rows).withColumn("status", status)
-    means = _with_mean(_sums_until_closed(messages.where("status = 'ok'")))
-    diverted = messages.where("status != 'ok'").select(*feed.rows.columns, "status")
-    checkpoint = f"{output}/checkpoint/hours"
-    feed.run(
-        to_table(means, f"{output}/hours", checkpoint),
-        to_table(diverted, f"{output}/diverted", f"{output}/checkpoint/diverted"),
-    )
+    messages = decode_messages(feed.rows)
+    messages = messages.withColumn("status", F.when(is_late, "late").otherwise(status))
+    means = _with_mean(_sums_until_closed(messages.where(status == "ok"), disorder_seconds))
+    passing = messages.select(*feed.rows.columns, status, (_closing_hour() * 3600).alias("closes"))
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        is_closed = F.col("closes") <= _discarded_until(batch.sparkSession, checkpoint, batch_id)
+        reason = F.when((status == "ok") & is_closed, "overtaken").otherwise(status)
+        with cached(batch.withColumn("status", reason).where(~status.eqNullSafe("ok"))) as rows:
+            diverted = rows.where(status.isNotNull()).select(*feed.rows.columns, status)
+            append_batch(rows.where(status.isNull()).select(*means.columns), hours, batch_id)
+            append_batch(diverted, f"{output}/diverted", batch_id)
+
+    hours = f"{output}/hours"
+    feed.run(per_batch(means.unionByName(passing, allowMissingColumns=True), on_batch, output))
     still_open = write_table(_with_mean(_open_sums(feed.spark, checkpoint)), f"{output}/open_hours")
-    return _with_mean(read_stored(feed.spark, f"{output}/hours", SUMS)).unionByName(still_open)
+    return _with_mean(read_stored(feed.spark, hours, SUMS)).unionByName(still_open)
+
+
+def _discarded_until(spark: SparkSession, checkpoint: str, batch_id: int) -> int:
+    """The watermark, in seconds, by which a batch discards input: that of the batch before it."""
+    entry = Folder(spark, f"{checkpoint}/offsets").read_text(str(batch_id - 1))
+    return json.loads(entry.splitlines()[1])["batchWatermarkMs"] // 1000 if entry else 0
 
 
 def _closing_hour() -> Column:
@@ -55,9 +74,9 @@ def _with_mean(sums: DataFrame) -> DataFrame:
     return sums.withColumn("avg_load", F.expr("load_sum / n"))
 
 
-def _sums_until_closed(loads: DataFrame) -> DataFrame:
+def _sums_until_closed(loads: DataFrame, disorder_seconds: int) -> DataFrame:
     # Sessions start on the hour, so that a household's messages combine before the shuffle.
-    heard = hour_number(F.col("arrival") - DISORDER_SECONDS)
+    heard = hour_number(F.col("arrival") - disorder_seconds)
     until_closed = F.make_interval(hours=(_closing_hour() - heard).cast("int"))
     return (
         loads.withColumn("heard", F.timestamp_seconds(heard * 3600))

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame
 from tercet.execution import cached, concurrently, spread
 from tercet.models.page_classifier import PageClassifier
 from tercet.operators import reports
-from tercet.operators.joins import matching
-from tercet.sources.readers import read_pages, read_stored
+from tercet.sources.page_store import PageStore
+from tercet.sources.readers import read_stored
 from tercet.sources.sinks import write_table
 from tercet.sources.snapshots import Snapshots
 from tercet.streaming.feeds import Feed, append_batch, batch_folder, per_batch
@@ -19,13 +19,15 @@ def answer_page_requests(feed: Feed, pages: str, models: str, output: str) -> Da
     """Append one answer per requested page to ``output/answers``, however often it is asked for.
 
     ``models`` is the output folder of the training job. Spark's state store remembers the ids
-    that have been answered. Small batches read least if ``pages`` is stored in order of id.
+    that have been answered. When the job starts, it brings a `PageStore` in ``output/pages`` up
+    to date.
     """
     classifier = PageClassifier.load(f"{models}/model")
+    store = PageStore(feed.spark, pages, f"{output}/pages")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            found = matching(read_pages(batch.sparkSession, pages), batch, "webpage_id")
+            found = store.fetch(batch)
             answers = batch.join(classifier.classify(found), "webpage_id", "left").selectExpr(
                 "webpage_id", "predicted IS NOT NULL AS found", "predicted AS tag"
             )
@@ -38,9 +40,15 @@ def answer_page_requests(feed: Feed, pages: str, models: str, output: str) -> Da
 def label_arriving_reports(feed: Feed, output: str) -> DataFrame:
     """Extend the token table ``output/tokens`` file by file, and keep running totals per tag.
 
-    Files that cannot be read go to ``output/unreadable`` and do not stop the stream.
+    Files that cannot be read go to ``output/unreadable`` and do not stop the stream. Files of no
+    bytes are in no batch; they are listed there under the batch number -1.
     """
 
+    def list_skipped() -> None:
+        if feed.skipped:
+            skipped = reports.unreadable(reports.parse_reports(feed.skipped()))
+            append_batch(skipped, f"{output}/unreadable", -1)
+
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         totals = Snapshots(batch.sparkSession, f"{output}/totals", TAG_TOTALS)
 
@@ -55,7 +63,9 @@ def label_arriving_reports(feed: Feed, output: str) -> DataFrame:
                 batch.sparkSession,
                 lambda: extend(parsed),
                 lambda: append_batch(reports.unreadable(parsed), f"{output}/unreadable", batch_id),
+                *([list_skipped] if feed.live else []),
             )
 
     feed.run(per_batch(feed.rows, on_batch, output))
+    list_skipped()
     return Snapshots(feed.spark, f"{output}/totals", TAG_TOTALS).latest().rows

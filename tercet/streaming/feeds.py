@@ -1,25 +1,34 @@
 """Stream sources and sinks, and the one way in which all streaming jobs are run.
 
-The ``options`` of a source go to Spark's stream reader, for instance to limit a batch's size.
+A batch takes at most `batch_bytes` of a backlog and leaves the rest for the next. The ``options`` of
+a source go to Spark's stream reader.
 """
 
 from collections.abc import Callable, Iterable
 from contextlib import ExitStack
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
+from tercet.execution import parallelism
 from tercet.functions.clock import epoch_seconds_of
 from tercet.sources import schemas
-from tercet.sources.readers import QUOTED_CSV, as_report_files
+from tercet.sources.readers import QUOTED_CSV, as_report_files, empty_report_files
 from tercet.sources.sinks import Topic
 
 BATCH_SECONDS = 3
 LIVE = {"processingTime": f"{BATCH_SECONDS} seconds"}
 UNTIL_DRAINED = {"availableNow": True}
 
+TASK_BYTES_SETTING = "spark.tercet.batchBytesPerTask"
+TASK_BYTES = 256 << 20
+MESSAGE_BYTES = 128
+# The option that lifts the limit on a batch, for files that must be taken together.
+ALL_FILES = {"maxBytesPerTrigger": 2**63 - 1}
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -27,11 +36,13 @@ class Feed:
 
     A job on a ``live`` feed starts a batch every three seconds until it is stopped. Otherwise
     it takes what has arrived and stops, and does so again for each element of ``arrivals``.
+    ``skipped`` lists, as rows of the same form, the input that Spark never puts into a batch.
     """
 
     rows: DataFrame
     live: bool = False
     arrivals: Iterable[object] = (None,)
+    skipped: Callable[[], DataFrame] | None = None
 
     @property
     def spark(self) -> SparkSession:
@@ -62,11 +73,6 @@ def per_batch(
     return writer.option("checkpointLocation", f"{output}/checkpoint")
 
 
-def to_table(rows: DataFrame, table: str, checkpoint: str) -> DataStreamWriter:
-    """A sink that appends each row to a Parquet table exactly once."""
-    return rows.writeStream.format("parquet").options(path=table, checkpointLocation=checkpoint)
-
-
 def batch_folder(table: str, batch_id: int) -> str:
     return f"{table}/batch={batch_id}"
 
@@ -76,10 +82,15 @@ def append_batch(rows: DataFrame, table: str, batch_id: int) -> None:
     rows.write.mode("overwrite").parquet(batch_folder(table, batch_id))
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(TASK_BYTES_SETTING, str(TASK_BYTES))) * parallelism(spark)
+
+
 def _files(spark: SparkSession, folder: str, options: dict) -> DataStreamReader:
     if not folder:
         raise ValueError("a feed needs a topic or a folder to read")
-    return spark.readStream.options(recursiveFileLookup=True, **options)
+    bounded = {"recursiveFileLookup": True, "maxBytesPerTrigger": batch_bytes(spark)}
+    return spark.readStream.options(**bounded | options)
 
 
 def as_messages(records: DataFrame) -> DataFrame:
@@ -96,8 +107,9 @@ def message_feed(spark: SparkSession, source: Topic | str, raw: bool = False, **
     files with one payload per line, which arrive when their file was written.
     """
     if isinstance(source, Topic):
-        reader = spark.readStream.format("kafka").options(**source.consumer_options() | options)
-        return Feed(as_messages(reader.load()))
+        bounded = {"maxOffsetsPerTrigger": max(1, batch_bytes(spark) // MESSAGE_BYTES)}
+        reader = spark.readStream.options(**source.consumer_options() | bounded | options)
+        return Feed(as_messages(reader.format("kafka").load()))
     reader = _files(spark, source, options)
     if raw:
         written = "unix_seconds(_metadata.file_modification_time) AS arrival"
@@ -108,7 +120,10 @@ def message_feed(spark: SparkSession, source: Topic | str, raw: bool = False, **
 
 
 def reading_feed(spark: SparkSession, source: str, raw: bool = False, **options) -> Feed:
-    """Minute readings, from Parquet files or, if ``raw``, headerless CSV files."""
+    """Minute readings, from Parquet files or, if ``raw``, headerless CSV files.
+
+    Files arrive in the order in which they were written.
+    """
     reader = _files(spark, source, options).schema(schemas.METER_READINGS)
     return Feed(reader.csv(source) if raw else reader.parquet(source))
 
@@ -116,9 +131,10 @@ def reading_feed(spark: SparkSession, source: str, raw: bool = False, **options)
 def hourly_feed(spark: SparkSession, source: str, raw: bool = False, **options) -> Feed:
     """Hourly loads, from Parquet files or, if ``raw``, headerless CSV files.
 
-    The files of a delivery must appear together.
+    The files of a delivery must appear together. A batch takes all that are there, since a limit
+    could cut through a delivery and change alerts; the jobs keep no batch in memory.
     """
-    reader = _files(spark, source, options).schema(schemas.METER_HOURS)
+    reader = _files(spark, source, ALL_FILES | options).schema(schemas.METER_HOURS)
     return Feed(reader.csv(source) if raw else reader.parquet(source))
 
 
@@ -133,5 +149,7 @@ def report_feed(spark: SparkSession, source: str, raw: bool = False, **options)
     """Annotation exports, from Parquet files or, if ``raw``, one per ``*.json`` file."""
     reader = _files(spark, source, options)
     if raw:
-        return Feed(as_report_files(reader.text(source, wholetext=True, pathGlobFilter="*.json")))
+        texts = reader.text(source, wholetext=True, pathGlobFilter="*.json")
+        empty = partial(empty_report_files, spark, source, recursiveFileLookup=True)
+        return Feed(as_report_files(texts), skipped=empty)
     return Feed(reader.schema(schemas.REPORT_FILES).parquet(source))

@@ -10,7 +10,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tercet.execution import cached, concurrently
 from tercet.functions.moments import MOMENTS_TYPE
 from tercet.operators import alerts
 from tercet.operators.meter_hours import HISTORY, PEERS, usable_hours
@@ -18,9 +17,9 @@ from tercet.operators.meter_series import HOUSEHOLD, HOUSEHOLD_HOUR
 from tercet.operators.ordered import OrderedGroups
 from tercet.sources import schemas
 from tercet.sources.readers import read_stored
-from tercet.sources.sinks import write_csv
-from tercet.sources.snapshots import Snapshots
-from tercet.streaming.feeds import Feed, append_batch, per_batch
+from tercet.sources.sinks import write_csv, write_table
+from tercet.streaming.feeds import Feed, batch_folder, per_batch
+from tercet.streaming.keyed_state import TouchedState, latest_state
 
 ROW = (*HOUSEHOLD_HOUR, "load_value", "row_no", "delivery")
 STATE = f"{schemas.METER_HOURS}, moments {MOMENTS_TYPE}"
@@ -29,14 +28,18 @@ ALERTS = f"{schemas.METER_HOURS}, n bigint, alert int"
 
 @dataclass(frozen=True)
 class Scope:
-    """Loads with equal ``keys`` share a history, which takes a delivery's rows by ``order``."""
+    """Loads with equal ``keys`` share a history, which takes a delivery's rows by ``order``.
+
+    Histories that agree in ``stored_by`` lie in the same bucket of the state.
+    """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
+    stored_by: tuple[str, ...]
 
 
-OWN_HISTORY = Scope(HISTORY, ("dt",))
-AMONG_PEERS = Scope(PEERS, HOUSEHOLD)
+OWN_HISTORY = Scope(HISTORY, ("dt",), HOUSEHOLD)
+AMONG_PEERS = Scope(PEERS, HOUSEHOLD, PEERS)
 
 
 def own_history_alerts(feed: Feed, output: str, forget_after: int | None = None) -> DataFrame:
@@ -68,19 +71,17 @@ def judge_on_arrival(
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        state = Snapshots(spark, f"{output}/state", STATE)
         arrived = batch.fillna({"delivery": batch_id, "row_no": 0})
-        remembered = state.before(batch_id).rows
-        with cached(arrived), cached(_continue(remembered, arrived, scope, forget_after)) as rows:
-            flagged = rows.where("is_new").select(
-                *ROW, "moments.n", alerts.strays("moments").alias("alert")
-            )
-            concurrently(
-                spark,
-                lambda: append_batch(flagged, f"{output}/alerts", batch_id),
-                lambda: state.save(batch_id, _last_rows(rows, scope, forget_after)),
-            )
+        clock = None if forget_after is None else arrived.agg(F.max("delivery")).first()[0]
+        state = TouchedState(arrived, batch_id, f"{output}/state", STATE, scope.stored_by, clock)
+        judged = _continue(state.rows, arrived, scope, forget_after)
+        judged = judged.select("*", "moments.n", alerts.strays("moments").alias("alert"))
+        judged = write_table(judged, batch_folder(f"{output}/alerts", batch_id))
+        rows = _in_arrival_order(state.rows, judged.drop("n", "alert"))
+        if state.clock is not None and forget_after is not None:
+            rows = rows.where(F.col("delivery") >= state.clock - forget_after)
+        last = F.max_by(F.struct(*ROW, "moments"), F.struct(*_arrival_order(scope)))
+        state.save(rows.groupBy(*scope.keys).agg(last.alias("last")).select("last.*"))
 
     feed.run(per_batch(usable_hours(feed.rows), on_batch, output))
     return read_stored(feed.spark, f"{output}/alerts", ALERTS)
@@ -88,20 +89,24 @@ def judge_on_arrival(
 
 def read_state(spark: SparkSession, output: str) -> DataFrame:
     """What the stream under ``output`` remembers: each history's last row and ``moments``."""
-    return Snapshots(spark, f"{output}/state", STATE).latest().rows
+    return latest_state(spark, f"{output}/state", STATE)
 
 
 def _arrival_order(scope: Scope) -> list[str]:
     return ["is_new", "delivery", *scope.order, "row_no"]
 
 
+def _in_arrival_order(state: DataFrame, arrived: DataFrame) -> DataFrame:
+    earlier, later = state.selectExpr("*", "false is_new"), arrived.selectExpr("*", "true is_new")
+    return earlier.unionByName(later, allowMissingColumns=True)
+
+
 def _continue(
     state: DataFrame, arrived: DataFrame, scope: Scope, forget_after: int | None
 ) -> DataFrame:
-    """Each history's remembered row and then its new rows, all with the ``moments`` so far."""
-    arrived = arrived.withColumn("is_new", F.lit(True))
-    groups = OrderedGroups.of(arrived, scope.keys, _arrival_order(scope))
-    rows = state.withColumn("is_new", F.lit(False)).unionByName(arrived, allowMissingColumns=True)
+    """The arrived rows, each with the ``moments`` of its history so far."""
+    groups = OrderedGroups.of(arrived.selectExpr("*", "true is_new"), scope.keys, _arrival_order(scope))
+    rows = _in_arrival_order(state, arrived)
     if forget_after is not None:
         delivery = F.col("delivery")
         rows = groups.with_running_max(rows, "heard", delivery, include_own=False)
@@ -111,13 +116,4 @@ def _continue(
         groups = groups.subdivided("era")
     new_load = F.when(F.col("is_new"), F.col("load_value"))
     rows = groups.with_running_moments(rows, "so_far", new_load, seed=F.col("moments"))
-    return rows.selectExpr(*ROW, "is_new", "so_far AS moments")
-
-
-def _last_rows(rows: DataFrame, scope: Scope, forget_after: int | None) -> DataFrame:
-    """The next state: the last row of each history that has not expired."""
-    if forget_after is not None:
-        newest = rows.agg(F.max("delivery").cast("bigint")).scalar()
-        rows = rows.where(F.col("delivery") >= newest - forget_after)
-    last = F.max_by(F.struct(*ROW, "moments"), F.struct(*_arrival_order(scope)))
-    return rows.groupBy(*scope.keys).agg(last.alias("last")).select("last.*")
+    return rows.where("is_new").selectExpr(*ROW, "so_far AS moments")

@@ -54,9 +54,9 @@ def _consume(
 def partial_sums(feed: Feed, output: str) -> DataFrame:
     """Append a load sum and count per key and three seconds of arrival time.
 
-    The ``key,sum,count`` lines go to ``output/partials``, and the same sums with the start of
-    their interval to ``output/intervals``. An interval that straddles two batches has a line in
-    both; the returned table adds them up.
+    The ``key,sum,count`` lines go to ``output/partials``, sorted by key within each batch, and
+    the same sums with the start of their interval to ``output/intervals``. An interval that
+    straddles two batches has a line in both; the returned table adds them up.
     """
 
     def on_loads(loads: DataFrame, batch_id: int) -> None:
@@ -65,7 +65,8 @@ def partial_sums(feed: Feed, output: str) -> DataFrame:
             F.sum("load_value").alias("load_sum"), F.count("*").alias("load_count")
         )
         stored = write_table(sums, batch_folder(f"{output}/intervals", batch_id))
-        lines = stored.select("dt_hr_hh", plain_decimal(F.col("load_sum")), "load_count")
+        by_key = stored.orderBy("dt_hr_hh", "batch_start")
+        lines = by_key.select("dt_hr_hh", plain_decimal(F.col("load_sum")), "load_count")
         write_csv(lines, batch_folder(f"{output}/partials", batch_id), header=False)
 
     _consume(feed, output, ["arrival", "dt_hr_hh", "load_value"], on_loads)

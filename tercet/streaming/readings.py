@@ -11,8 +11,8 @@ from tercet.operators.ordered import OrderedGroups
 from tercet.operators.ranges import explode_range
 from tercet.sources.readers import read_stored
 from tercet.sources.sinks import write_table
-from tercet.sources.snapshots import Snapshots
 from tercet.streaming.feeds import Feed, append_batch, per_batch
+from tercet.streaming.keyed_state import TouchedState
 
 LAST_MINUTES = "house_id bigint, household_id bigint, minute bigint"
 SERIES = (
@@ -30,9 +30,9 @@ def fill_gaps(feed: Feed, output: str) -> DataFrame:
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        state = Snapshots(batch.sparkSession, f"{output}/state", LAST_MINUTES)
+        state = TouchedState(batch, batch_id, f"{output}/state", LAST_MINUTES, HOUSEHOLD)
         # A remembered minute has no reading_no, which puts it before the household's readings.
-        rows = batch.unionByName(state.before(batch_id).rows, allowMissingColumns=True)
+        rows = batch.unionByName(state.rows, allowMissingColumns=True)
         arrivals = OrderedGroups.of(batch, HOUSEHOLD, ["reading_no"])
         accepted = (
             arrivals.with_running_max(rows, "reached", F.col("minute"), include_own=False)
@@ -44,7 +44,7 @@ def fill_gaps(feed: Feed, output: str) -> DataFrame:
             concurrently(
                 batch.sparkSession,
                 lambda: append_batch(_with_zeros(accepted), f"{output}/minutes", batch_id),
-                lambda: state.save(batch_id, last_minutes),
+                lambda: state.save(last_minutes),
             )
 
     feed.run(per_batch(usable_readings(feed.rows), on_batch, output))

@@ -5,7 +5,8 @@ import pytest
 from tercet.operators.joins import BROADCAST_BYTES_SETTING
 from tercet.operators.skew import MIN_BLOCK_ROWS_SETTING
 from tercet.session import build_session
-from tercet.streaming.backfill import DROPS_SETTING, TASK_BYTES_SETTING
+from tercet.streaming.backfill import DROPS_SETTING
+from tercet.streaming.feeds import TASK_BYTES_SETTING
 from tests.support import settings
 
 

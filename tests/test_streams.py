@@ -1,6 +1,7 @@
 """Streaming jobs across batches, restarts and crashes."""
 
 import datetime
+import re
 from dataclasses import replace
 from pathlib import Path
 
@@ -11,11 +12,21 @@ from pyspark.errors import StreamingQueryException
 from tercet.jobs.pages import train_classifier
 from tercet.plans import reports_sql
 from tercet.sources import schemas
+from tercet.sources.page_store import PageStore
 from tercet.sources.readers import table_path
-from tercet.streaming import documents, feeds, hourly_alerts, messages, readings
+from tercet.streaming import backfill, documents, feeds, hourly_alerts, messages, readings
 from tercet.streaming.closed_hours import close_hours
 from tercet.streaming.settled import histories_before
-from tests.support import arrow_table, assert_matches_sql, frame, lines_in, run_sql, tuples
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    frame,
+    lines_in,
+    plan_of,
+    run_sql,
+    settings,
+    tuples,
+)
 
 DAY = datetime.date(2024, 3, 11)
 
@@ -66,6 +77,12 @@ def test_partial_sums_count_each_message_once(spark, crashing, output):
     assert tuples(spark.read.parquet(f"{output}/invalid").select("status")) == [("bad_key",)]
 
 
+def test_partial_sums_are_sorted_within_a_batch(spark, tiny_dir, output):
+    messages.partial_sums(feeds.message_feed(spark, table_path(tiny_dir, "meter_messages")), output)
+    keys = [line.split(",")[0] for line in lines_in(f"{output}/partials")]
+    assert len(set(keys)) > 10 and keys == sorted(keys)
+
+
 def test_a_late_message_revises_later_alerts(crashing, output):
     first = [message(f"{11 + n}_18_7_1", load) for n, load in enumerate([5, 5, 9])]
     first += [message("11_18_7_2", 5), message("11_18_7_3", 5), message("11_19_7_1", 1)]
@@ -114,6 +131,54 @@ def test_hours_close_once_and_leave_the_state(spark, crashing, output):
     assert tuples(spark.read.parquet(f"{output}/diverted").select("status")) == [("late",)]
 
 
+@pytest.mark.parametrize("idle_batches, disorder, counted", [(1, 300, 1), (0, 300, 2), (1, 900, 4)])
+def test_every_message_of_a_disordered_feed_is_counted_or_diverted(
+    spark, crashing, output, idle_batches, disorder, counted
+):
+    first = [message("11_18_7_1", 2), message("11_20_7_1", 8, "11T20:06:00")]
+    stragglers = [[message("11_18_7_1", 4, "11T19:59:00")]] * 3
+    feed = crashing(feeds.message_feed, schemas.METER_MESSAGES, first, *stragglers)
+    with settings(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": bool(idle_batches)}):
+        hours = close_hours(feed, output, disorder)
+    assert sorted(tuples(hours.select("hr", "n"))) == [(18, counted), (20, 1)]
+    diverted = spark.read.parquet(f"{output}/diverted").select("status")
+    assert tuples(diverted) == [("overtaken",)] * (4 - counted)
+
+
+def test_a_batch_of_one_household_rewrites_one_bucket_of_the_state(spark, tmp_path, output):
+    inbox, written = tmp_path / "inbox", []
+    inbox.mkdir()
+    for delivery, houses in enumerate([range(40), [7]]):
+        rows = [(house, 1, day(delivery), hr, 1.0, 0, delivery) for house in houses for hr in (3, 4)]
+        pq.write_table(arrow_table(rows, schemas.METER_HOURS), inbox / f"{delivery}.parquet")
+        hourly_alerts.own_history_alerts(feeds.hourly_feed(spark, str(inbox)), output)
+        written.append(set(Path(output, "state").rglob("*.parquet")))
+    assert len(written[0]) == 4 and len(written[1] - written[0]) == 1 and written[0] < written[1]
+    sizes = hourly_alerts.read_state(spark, output).groupBy("moments.n").count()
+    assert sorted(tuples(sizes)) == [(1, 78), (2, 2)]
+
+
+def test_a_larger_archive_arrives_in_more_drops_of_whole_deliveries(spark, tiny_dir, data_dir):
+    def drops(folder):
+        table = table_path(folder, "meter_hours")
+        rows = spark.read.parquet(table)
+        ranges = backfill.drop_ranges(rows, rows.delivery, table)
+        covered = [number for first, last in ranges for number in range(first, last + 1)]
+        assert covered == list(range(1, rows.agg({"delivery": "max"}).first()[0] + 1))
+        return len(ranges)
+
+    with settings(spark, {backfill.DROP_BYTES_SETTING: "3000"}):
+        assert drops(tiny_dir) == 2 and drops(data_dir) >= 6
+
+
+def test_a_page_is_fetched_from_its_bucket_alone(spark, tiny_dir, output, as_if_huge):
+    page = run_sql("FROM web_pages", tiny_dir).fetchall()[0]
+    store = PageStore(spark, table_path(tiny_dir, "web_pages"), output)
+    fetched = store.fetch(frame(spark, [page[:1]], "webpage_id bigint"))
+    assert re.search(r"PartitionFilters: \[[^\]]*bucket#\d+ = \d", plan_of(fetched))
+    assert tuples(fetched) == [page]
+
+
 def test_gaps_are_filled_across_batches(crashing, output):
     first, second = [(1, 7, 1, 60, 1.0)], [(2, 7, 1, 245, 4.0), (3, 7, 1, 120, 2.0)]
     feed = crashing(feeds.reading_feed, schemas.METER_READINGS, first, second)
