@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tercet.execution import concurrently, spread
 from tercet.operators import alerts, meter_records, meter_series
+from tercet.operators.joins import broadcast_if_small
 from tercet.operators.meter_hours import (
     HISTORY,
     current_hours,
@@ -17,7 +18,7 @@ from tercet.operators.meter_hours import (
 from tercet.sources import readers, schemas
 from tercet.sources.partitioned_table import PartitionedTable, on_dates_of
 from tercet.sources.sinks import Topic, publish, write_csv, write_screened, write_table
-from tercet.sources.snapshots import Snapshots
+from tercet.sources.snapshots import Snapshot, Snapshots
 
 HOURLY_FILE = "hh1 string, hh2 string, dt string, hr string, avg_load double"
 
@@ -117,9 +118,11 @@ def upsert_hours(
 
     Takes the deliveries from ``first`` to ``last``, by default all. Only the dates they touch
     are rewritten, and merging deliveries again or in another order gives the same table. The
-    table is ``output/hours/table``; unusable rows go to ``output/ignored``.
+    table is ``output/hours/table``; unusable rows go to ``output/ignored``. A row without a
+    ``row_no``, as `merge_partial_sums` writes them, gets its file's time in microseconds.
     """
-    rows = readers.read_meter_hours(spark, deliveries, raw)
+    version = F.expr("coalesce(row_no, unix_micros(_metadata.file_modification_time))")
+    rows = readers.read_meter_hours(spark, deliveries, raw).withColumn("row_no", version)
     if first is not None:
         rows = rows.where(F.col("delivery") >= first)
     if last is not None:
@@ -143,25 +146,38 @@ def judge_day(
 ) -> DataFrame:
     """Nightly run: judge a day against the stored history summaries, then merge it into them.
 
-    ``day`` defaults to the newest date. The first run summarises all earlier dates; later runs
-    read only the dates that the summaries under ``output/summaries`` do not cover yet. The day's
-    ``id,alert`` file goes to ``output/alerts/dt=DAY``. Running a day again changes nothing.
+    ``day`` defaults to the newest date. The first run summarises all earlier dates. Later runs
+    add the dates that the summaries under ``output/summaries`` do not cover yet, and rebuild just
+    those histories for which a newer delivery brought a late or corrected hour. The day's
+    ``id,alert`` file goes to ``output/alerts/dt=DAY``. Running a day again changes nothing unless
+    there are new deliveries, and a day before the last one judged is left alone.
     """
     rows = usable_hours(readers.read_meter_hours(spark, deliveries))
     summaries = Snapshots(spark, f"{output}/summaries", alerts.HISTORY_SUMMARIES)
-    day = day or rows.agg(F.max("dt")).first()[0]
-    if day is None:
-        return summaries.latest().rows
-    for through in (day - datetime.timedelta(days=1), day):
-        stored, new_rows = summaries.latest(), rows.where(F.col("dt") <= through)
-        if stored.step is not None:
-            if stored.step >= through.toordinal():
-                continue
-            new_rows = new_rows.where(F.col("dt") > datetime.date.fromordinal(stored.step))
-        extended = alerts.extend_histories(stored.rows, current_hours_by(new_rows, HISTORY))
-        summaries.save(through.toordinal(), extended)
-    stored = summaries.latest()
-    if stored.step == day.toordinal():
-        judged = stored.rows.where("alert IS NOT NULL").withColumnRenamed("last_dt", "dt")
-        write_csv(alerts.as_alert_file(judged, "alert"), f"{output}/alerts/dt={day}", header=True)
+    newest, delivery = rows.agg(F.max("dt"), F.max("delivery")).first()
+    day, stored = day or newest, summaries.latest()
+    if day is None or stored.notes.get("through", "") > day.isoformat():
+        return stored.rows
+    for through in [day] if stored.notes else [day - datetime.timedelta(days=1), day]:
+        extended = _caught_up(stored, rows.where(F.col("dt") <= through), through)
+        summaries.save(stored.step + 1, extended, through=through.isoformat(), delivery=delivery)
+        stored = summaries.latest()
+    judged = stored.rows.where("alert IS NOT NULL").withColumnRenamed("last_dt", "dt")
+    write_csv(alerts.as_alert_file(judged, "alert"), f"{output}/alerts/dt={day}", header=True)
     return stored.rows
+
+
+def _caught_up(stored: Snapshot, rows: DataFrame, day: datetime.date) -> DataFrame:
+    """The summaries of all ``rows``, from as few of them as the stored summaries allow."""
+    valid, unmerged = stored.rows, rows
+    if stored.notes:
+        is_covered = F.col("dt") <= datetime.date.fromisoformat(stored.notes["through"])
+        was_merged = (F.col("delivery") <= F.lit(stored.notes["delivery"])).eqNullSafe(True)
+        stale = rows.where(is_covered & ~was_merged).select(*HISTORY).distinct()
+        unmerged = rows.where(~is_covered)
+        if not stale.isEmpty():
+            stale = broadcast_if_small(stale)
+            valid = valid.join(stale, list(HISTORY), "left_anti")
+            rebuilt = rows.where(is_covered).join(stale, list(HISTORY), "left_semi")
+            unmerged = unmerged.unionByName(rebuilt)
+    return alerts.extend_histories(valid, current_hours_by(unmerged, HISTORY), day)

@@ -3,6 +3,7 @@
 ``hours`` has one row per household-hour with its ``load_value``; ``deliveries`` has all versions.
 """
 
+import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -154,8 +155,8 @@ def revisions(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def extend_histories(summaries: DataFrame, hours: DataFrame) -> DataFrame:
-    """Merge newer hours into `HISTORY_SUMMARIES`; ``alert`` judges the latest of them, if any."""
+def extend_histories(summaries: DataFrame, hours: DataFrame, day: datetime.date) -> DataFrame:
+    """Merge newer hours up to ``day`` into `HISTORY_SUMMARIES`; ``alert`` judges that day's."""
     latest = F.max("dt").alias("dt"), F.max_by("load_value", "dt").alias("load_value")
     added = summarise(hours, HISTORY, *latest).withColumnRenamed("moments", "added")
     merged = summaries.join(added, list(HISTORY), "full").withColumn(
@@ -165,5 +166,7 @@ def extend_histories(summaries: DataFrame, hours: DataFrame) -> DataFrame:
         *HISTORY,
         "moments",
         F.greatest("last_dt", "dt").alias("last_dt"),
-        F.when(F.col("load_value").isNotNull(), strays("moments")).alias("alert"),
+        F.when(F.col("dt") == day, strays("moments"))
+        .when(F.col("last_dt") == day, F.col("alert"))
+        .alias("alert"),
     )

@@ -7,7 +7,6 @@ only hours or days, of which a household has at most 8,784 a year, however much
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tercet.execution import parallelism
 from tercet.functions.clock import date_and_hour, date_of, hour_number, hour_of_day, minute_number
 from tercet.operators.ordered import OrderedGroups
 from tercet.operators.ranges import explode_range
@@ -64,7 +63,7 @@ def _periods(rows: DataFrame, step: str, length: int, totals: dict[str, Column])
     """Aggregate rows `_in_periods` to every period from a household's first to its last.
 
     ``totals`` are 0 in periods without a row. ``first`` and ``last`` bound the steps of the
-    ``period`` that belong to the household's series.
+    ``period`` that belong to the household's series. A long outage is shared between tasks.
     """
     seen = F.col("seen")
     in_time = Window.partitionBy(*HOUSEHOLD).orderBy(seen)
@@ -79,7 +78,8 @@ def _periods(rows: DataFrame, step: str, length: int, totals: dict[str, Column])
     )
     period = F.col("period")
     opens, closes = F.col("previous").isNull() & (period == seen), F.col("next").isNull()
-    return explode_range(occupied, "period", seen, F.coalesce(F.col("next") - 1, seen)).select(
+    until_next = F.coalesce(F.col("next") - 1, seen)
+    return explode_range(occupied, "period", seen, until_next, scatter=True).select(
         *HOUSEHOLD,
         period,
         F.when(opens, F.col("first")).otherwise(period * length).alias("first"),
@@ -111,7 +111,6 @@ def missing_steps(rows: DataFrame, step: str) -> DataFrame:
     return (
         _periods(numbered, step, BITMAP_STEPS, {"bitmap": _bitmap(step)})
         .where("bit_count(bitmap) <= last - first")
-        .repartition(parallelism(rows.sparkSession), *HOUSEHOLD, "period")
         .withColumn(step, F.explode(F.sequence("first", "last")))
         .where(f"bit_get(bitmap, int(pmod({step}, {BITMAP_STEPS}))) = 0")
         .select(*HOUSEHOLD, step)

@@ -1,7 +1,8 @@
 """What a job remembers from one batch to the next, kept as a table in shared storage."""
 
+import json
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,10 +14,11 @@ STEP_FILE = "_STEP"
 
 @dataclass(frozen=True)
 class Snapshot:
-    """The rows that were saved at ``step``, which is None before the first save."""
+    """The rows and notes that were saved at ``step``, which is -1 before the first save."""
 
     rows: DataFrame
-    step: int | None = None
+    step: int = -1
+    notes: dict = field(default_factory=dict)
 
 
 class Snapshots:
@@ -32,21 +34,22 @@ class Snapshots:
         self._slots = [Folder(spark, f"{path}/{name}") for name in ("a", "b")]
 
     def before(self, step: float) -> Snapshot:
-        saved_at, slot = self._newest_before(step)
+        saved_at, notes, slot = self._newest_before(step)
         if slot is None:
             return Snapshot(no_rows(self._spark, self._schema))
-        return Snapshot(self._spark.read.schema(self._schema).parquet(slot.path), saved_at)
+        return Snapshot(self._spark.read.schema(self._schema).parquet(slot.path), saved_at, notes)
 
     def latest(self) -> Snapshot:
         return self.before(math.inf)
 
-    def save(self, step: int, rows: DataFrame) -> None:
-        _, in_use = self._newest_before(step)
+    def save(self, step: int, rows: DataFrame, **notes: object) -> None:
+        *_, in_use = self._newest_before(step)
         free = next(slot for slot in self._slots if slot is not in_use)
         rows.write.mode("overwrite").parquet(free.path)
-        free.write_text(STEP_FILE, str(step))
+        free.write_text(STEP_FILE, json.dumps([step, notes]))
 
-    def _newest_before(self, step: float) -> tuple[int | None, Folder | None]:
+    def _newest_before(self, step: float) -> tuple[int, dict, Folder | None]:
         texts = [(slot.read_text(STEP_FILE), slot) for slot in self._slots]
-        earlier = [(int(text), slot) for text, slot in texts if text and int(text) < step]
-        return max(earlier, key=lambda entry: entry[0], default=(None, None))
+        saved = [(*json.loads(text), slot) for text, slot in texts if text]
+        earlier = [entry for entry in saved if entry[0] < step]
+        return max(earlier, key=lambda entry: entry[0], default=(-1, {}, None))

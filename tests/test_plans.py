@@ -3,12 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from tercet.models import word_baseline
 from tercet.operators import pages as page_operators
 from tercet.operators import reports as report_operators
 from tercet.plans import alerts, meters, pages, reports, tokens
 from tercet.sources.readers import read_table
-from tests.support import name_of, plan_of
+from tests.support import name_of, plan_of, write_tables
 
 MOST_SHUFFLES = {
     meters.meter_gap_fill: 4,
@@ -62,3 +64,17 @@ def test_filters_and_columns_reach_the_scan(spark, tiny_dir):
 def test_daily_leaders_are_chosen_before_the_shuffle(spark, tiny_dir):
     plan = plan_of(alerts.alert_top_households(spark, tiny_dir))
     assert re.search("WindowGroupLimit.*Partial", plan)
+
+
+def test_one_long_outage_is_shared_between_tasks(spark, tmp_path):
+    stray = [(1, 7, 1, 0, 1.0), (2, 7, 1, 100_000 * 3600, 1.0)]
+    hours = meters.meter_hourly_mean(spark, write_tables(tmp_path, meter_readings=stray))
+    sizes = [size for _, size in hours.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 100_001 and max(sizes) < 35_000
+
+
+def test_one_sentence_is_tagged_from_the_counts_of_its_own_words(spark, tiny_dir, monkeypatch):
+    lexicons = []
+    monkeypatch.setattr(word_baseline, "materialize", lambda rows, _: lexicons.append(rows) or rows)
+    words = {row.word for row in tokens.sentence_inspection(spark, tiny_dir).collect()}
+    assert [{row.word for row in lexicon.collect()} for lexicon in lexicons] == [words]
