@@ -5,11 +5,12 @@ import datetime
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import replace
+from dataclasses import fields, is_dataclass, replace
 
 from pyspark.sql import SparkSession
 
-from tercet.jobs import meters, pages, reports
+from tercet.jobs import meters, pages, reports, taggers
+from tercet.models.tagger_training import Training
 from tercet.plans.catalog import named_queries
 from tercet.session import build_session
 from tercet.sources.folders import Folder
@@ -37,11 +38,16 @@ BATCH_JOBS = {
     "clean-pages": pages.clean_pages,
     "train-classifier": pages.train_classifier,
     "classify-requests": pages.classify_requests,
+    "retrain-classifier": pages.retrain_classifier,
     "classify-crawl": pages.classify_crawl,
     "ingest-reports": reports.ingest_reports,
     "build-token-table": reports.build_token_table,
     "evaluate-on-reports": reports.evaluate_on_reports,
-    "train-tagger": reports.train_tagger,
+    "audit-labels": reports.audit_labels,
+    "preannotate-reports": reports.preannotate_reports,
+    "train-tagger": taggers.train_tagger,
+    "inspect-tagger": taggers.inspect_tagger,
+    "tune-tagger": taggers.tune_tagger,
     "tag-reports": reports.tag_reports,
 }
 
@@ -68,6 +74,13 @@ def location(text: str) -> str:
     return text
 
 
+def trial(text: str) -> tuple[str, Training]:
+    """Training settings written as ``NAME=L1,L2,ITERATIONS``."""
+    name, values = text.split("=")
+    l1, l2, iterations = values.split(",")
+    return name, Training(float(l1), float(l2), int(iterations))
+
+
 OPTIONS = {
     "source": {"type": location, "help": "folder in which the stream's files arrive"},
     "archive": {"type": location, "help": "archived table to backfill from, into a new output"},
@@ -93,23 +106,60 @@ OPTIONS = {
     "last": {"type": int, "help": "last delivery to merge"},
     "day": {"type": datetime.date.fromisoformat, "help": "date to judge (default: the newest)"},
     "forget_after": {"type": int, "help": "deliveries of silence after which a history is dropped"},
+    "disorder_seconds": {"type": int, "help": "how far the feed may stray from arrival order"},
+    "vocabulary_size": {"type": int, "help": "most terms in the vocabulary"},
+    "min_pages": {"type": int, "help": "fewest labelled pages that a term must occur in"},
+    "stop_words": {"nargs": "*", "metavar": "WORD", "help": "words that are never terms"},
+    "penalty": {"type": float, "help": "L2 penalty of the regression"},
+    "max_iterations": {"type": int, "help": "most iterations of training"},
+    "l1": {"type": float, "help": "penalty on the sum of absolute weights"},
+    "l2": {"type": float, "help": "penalty on the sum of squared weights"},
+    "tolerance": {"type": float, "help": "relative gain in ten iterations that ends training"},
+    "max_tokens": {"type": int, "help": "most labelled tokens to learn from"},
+    "rare_types": {"nargs": "*", "metavar": "TYPE", "help": "mention types to drop"},
+    "drugs": {"nargs": "*", "metavar": "WORD", "help": "drug names whose tag is forced"},
+    "fillers": {"nargs": "*", "metavar": "WORD", "help": "words that are never an indication"},
+    "place": {"type": int, "help": "which held-out sentence to write, from 1"},
+    "trials": {"type": trial, "nargs": "+", "metavar": "NAME=L1,L2,ITERATIONS", "help": "settings"},
 }
 
 
-def _add_option(parser, name: str, required: bool = False) -> None:
-    parser.add_argument(f"--{name.replace('_', '-')}", required=required, **OPTIONS[name])
+def _add_option(parser, name: str, **more) -> None:
+    parser.add_argument(f"--{name.replace('_', '-')}", **OPTIONS[name], **more)
+
+
+def _parameters(job: Callable) -> list[inspect.Parameter]:
+    return list(inspect.signature(job).parameters.values())[1:]
 
 
 def _add_command(commands, name: str, job: Callable) -> argparse.ArgumentParser:
-    """A subcommand with an option for each parameter after the job's session or feed."""
+    """A subcommand with an option for each parameter after the job's session or feed.
+
+    A parameter that bundles settings gets one option for each of them.
+    """
     description = inspect.getdoc(job).replace("`", "")
     summary = description.splitlines()[0].replace("%", "%%")
     command = commands.add_parser(name, help=summary, description=description)
-    for parameter in list(inspect.signature(job).parameters.values())[1:]:
-        _add_option(command, parameter.name, required=parameter.default is parameter.empty)
+    for parameter in _parameters(job):
+        if parameter.default is parameter.empty:
+            _add_option(command, parameter.name, required=True)
+        elif is_dataclass(parameter.default):
+            for setting, default in vars(parameter.default).items():
+                _add_option(command, setting, default=default)
+        else:
+            _add_option(command, parameter.name, default=parameter.default)
     return command
 
 
+def _arguments(job: Callable, options: dict) -> dict:
+    def value(name: str, default: object) -> object:
+        if not is_dataclass(default):
+            return options[name]
+        return replace(default, **{field.name: options[field.name] for field in fields(default)})
+
+    return {p.name: value(p.name, p.default) for p in _parameters(job)}
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="tercet", description="Smart-meter alerts, page classification and report tagging."
@@ -155,7 +205,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     name = options.pop("job")
     spark = build_session(f"tercet {name}")
     if name in BATCH_JOBS:
-        BATCH_JOBS[name](spark, **options)
+        BATCH_JOBS[name](spark, **_arguments(BATCH_JOBS[name], options))
     elif name in STREAMING_JOBS:
         _run_stream(spark, *STREAMING_JOBS[name], options)
     else:

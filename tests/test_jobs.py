@@ -3,18 +3,25 @@
 import csv
 import datetime
 import json
+from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
 from tercet import cli
 from tercet.jobs.meters import judge_day, upsert_hours
+from tercet.models.page_classifier import PageClassifier
+from tercet.models.sequence_tagger import SequenceTagger
+from tercet.models.tagger_training import Training
 from tercet.plans import alerts_sql, meters_sql, streams_sql
 from tercet.sources.partitioned_table import PartitionedTable
 from tercet.sources.readers import read_meter_lines, table_path
-from tercet.sources.scratch import CHECKPOINT_SETTING, scratch_root
+from tercet.sources.schemas import METER_HOURS
+from tercet.sources.scratch import CHECKPOINT_SETTING, scratch_root, scratch_tables
 from tercet.sources.sinks import Topic
 from tests.support import (
+    arrow_table,
     assert_matches_sql,
     assert_same_rows,
     frame,
@@ -28,7 +35,7 @@ from tests.support import (
 @pytest.fixture
 def run(spark):
     def run_job(job, *flags, **options):
-        cli.main([job, *flags, *(f"--{name}={value}" for name, value in options.items())])
+        cli.main([job, *flags, *(f"--{n.replace('_', '-')}={v}" for n, v in options.items())])
 
     return run_job
 
@@ -81,6 +88,9 @@ def test_meter_files_become_an_alert_file(spark, run, tmp_path):
     assert lines_in(tmp_path / "hourly") == [
         f"123,01,2024-03-{day},18,{load}" for day, load in [(11, 2.0), (12, 2.0), (13, 9.0)]
     ]
+    run("upsert-hours", "--raw", deliveries=tmp_path / "hourly", output=tmp_path / "stored")
+    stored = spark.read.parquet(f"{tmp_path}/stored/hours/table").orderBy("dt")
+    assert tuples(stored.select("load_value")) == [(2.0,), (2.0,), (9.0,)]
     run("stream-own-alerts", "--raw", source=tmp_path / "hourly", output=tmp_path / "own")
     assert lines_in(tmp_path / "own/alert_file", header="id,alert") == [
         f"123_1_{day}-03-2024_18,{alert}" for day, alert in [(11, 0), (12, 0), (13, 1)]
@@ -161,6 +171,67 @@ def test_nightly_runs_catch_up_and_may_be_repeated(spark, tiny_dir, tmp_path):
     assert sorted(lines_in(tmp_path / f"alerts/dt={newest}", header="id,alert")) == sorted(lines)
 
 
+def test_every_night_takes_in_late_and_corrected_hours(spark, tmp_path):
+    # Per delivery, the house, day of March and load of each row.
+    nights = [
+        [(1, 1, 5.0), (2, 1, 5.0), (3, 1, 5.0)],
+        [(1, 2, 5.0), (3, 2, 50.0)],
+        [(1, 3, 9.0), (2, 3, 9.0), (2, 2, 5.0), (3, 3, 9.0), (3, 2, 5.0), (4, 1, 7.0)],
+        [(1, 1, 30.0), (2, 3, 5.0)],
+    ]
+    deliveries, output = tmp_path / "meter_hours.parquet", str(tmp_path / "output")
+    deliveries.mkdir()
+    columns = "house_id household_id hr last_dt moments.n moments.mean sqrt(moments.variance) alert"
+    for night, loads in enumerate(nights, start=1):
+        rows = [(h, 1, datetime.date(2024, 3, day), 5, load, night, night) for h, day, load in loads]
+        pq.write_table(arrow_table(rows, METER_HOURS), deliveries / f"{night}.parquet")
+        stored = judge_day(spark, str(deliveries), output).selectExpr(*columns.split())
+        assert_same_rows(tuples(stored), run_sql(alerts_sql.NIGHTLY_SUMMARIES, tmp_path).fetchall())
+
+
+def test_a_model_in_use_gives_way_only_to_a_better_one(run, tiny_dir, tmp_path):
+    names = {"pages": "web_pages", "labels": "page_tags"}
+    inputs = {option: table_path(tiny_dir, name) for option, name in names.items()}
+    run("train-classifier", "--stop-words", **inputs, output=tmp_path, vocabulary_size=1)
+    assert len(PageClassifier.load(f"{tmp_path}/model").vocabulary) == 1
+    inputs["requests"] = table_path(tiny_dir, "page_requests")
+    for size in (500, 2):
+        run("retrain-classifier", **inputs, output=tmp_path, vocabulary_size=size, min_pages=2)
+        assert PageClassifier.load(f"{tmp_path}/model").settings.vocabulary_size == 500
+    assert lines_in(tmp_path / "tags", header="Webpage_id,Tag")
+
+
+def test_proposals_are_exported_as_files_that_can_be_learned_from(spark, run, tiny_dir, tmp_path):
+    names = {"files": "report_files", "corpus": "token_corpus", "reports": "case_reports"}
+    inputs = {option: table_path(tiny_dir, name) for option, name in names.items()}
+    run("preannotate-reports", "--drugs", "the", **inputs, output=tmp_path, max_iterations=15)
+    assert SequenceTagger.load(spark, f"{tmp_path}/model").n_iterations == 15
+    run("build-token-table", "--drugs", "--fillers", files=tmp_path / "files", output=tmp_path / "b")
+    entities = spark.read.parquet(f"{tmp_path}/b/tokens").where("tag != 'O'")
+    found = sorted(tuples(entities.select("file_name", "token_no", "word", "tag")))
+    tagged = spark.read.parquet(f"{tmp_path}/tagged").where("predicted != 'O'")
+    assert found == sorted(tuples(tagged.select("file_name", "token_no", "word", "predicted")))
+    assert ("the", "I-SuspectedProductName") in {row[2:] for row in found}
+
+
+def test_a_tuned_model_and_an_inspected_sentence_are_written(spark, run, tiny_dir, tmp_path):
+    corpus = table_path(tiny_dir, "token_corpus")
+    run("tune-tagger", "--trials", "idle=1e6,0,3", "busy=0,0.5,12", corpus=corpus, output=tmp_path)
+    assert SequenceTagger.load(spark, f"{tmp_path}/model").training == Training(0, 0.5, 12)
+    run("inspect-tagger", corpus=corpus, output=tmp_path, place=2, max_iterations=3)
+    second = spark.read.parquet(f"{tmp_path}/sentences").where("place = 2").first()
+    expected = [f"{tag} ({word})" for tag, word in zip(second.predicted, second.words)]
+    assert lines_in(tmp_path / "sentence") == expected
+
+
+def test_scratch_tables_go_when_their_job_ends(spark):
+    with pytest.raises(RuntimeError), scratch_tables(spark, "job") as store:
+        file, *_ = (Path(name.removeprefix("file:")) for name in store(spark.range(3)).inputFiles())
+        assert file.exists()
+        raise RuntimeError("the job fails")
+    assert not file.parents[1].exists()
+
+
 def test_page_files_become_a_file_of_tags(run, tmp_path):
     def write(name, *rows):
         with open(tmp_path / name, "w", newline="") as file:
@@ -195,6 +266,7 @@ def test_json_files_become_a_token_table(spark, run, tmp_path):
     files.mkdir()
     (files / "case-12.v2.json").write_text(text)
     (files / "case-13.json").write_text(text[:-9])
+    (files / "case-14.json").touch()
     run("build-token-table", "--raw", files=files, output=tmp_path / "batch")
     run("stream-reports", "--raw", source=files, output=tmp_path / "stream")
     for output in (tmp_path / "batch", tmp_path / "stream"):
@@ -204,7 +276,10 @@ def test_json_files_become_a_token_table(spark, run, tmp_path):
             ("case-12.v2.json", 2, "12s3", "pain", "I-ReportedIndication"),
         ]
         unreadable = spark.read.parquet(f"{output}/unreadable").drop("batch")
-        assert tuples(unreadable) == [("case-13.json", "bad_json", text[:-9])]
+        assert sorted(tuples(unreadable)) == [
+            ("case-13.json", "bad_json", text[:-9]),
+            ("case-14.json", "bad_json", ""),
+        ]
 
 
 def test_a_cluster_must_name_its_shared_folder():
