@@ -6,13 +6,14 @@ all mergeable pairs. Words leave the array when nothing in them can merge.
 """
 
 import json
+import re
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex, pre_tokenizers
 
 from tercet.llm.batches import PerWorker, batch_udf, bounds_of, flatten, unflatten, whole_text
 from tercet.llm.tokenizing import TOKEN_ID, WordwiseEncoder, split_words
@@ -112,9 +113,10 @@ class BytePairCodec:
 
         self._added = {token["content"]: token["id"] for token in parsed["added_tokens"]}
         longest_first = sorted(self._added, key=len, reverse=True)
-        any_added = "|".join(map(regex.escape, longest_first)) or "(?!)"
-        self._around_added = regex.compile(f"({any_added})")
-        self._splitter = regex.compile(SPLIT_PATTERN)
+        any_added = "|".join(map(re.escape, longest_first)) or "(?!)"
+        self._around_added = re.compile(f"({any_added})")
+        # Pattern engines differ in which of the newest code points they take for letters.
+        self._splitter = pre_tokenizers.Split(Regex(SPLIT_PATTERN), "isolated")
 
         spelled = {at: token.encode() for token, at in self._added.items()}
         spelled |= {at: bytes(map(byte_of.get, t)) for t, at in ids.items() if at not in spelled}
@@ -122,13 +124,13 @@ class BytePairCodec:
         self.encode = WordwiseEncoder(self._encode_words)
 
     def _split(self, word: str) -> list[str]:
-        if not self._around_added.search(word):
-            return self._splitter.findall(word)
-        return [
-            stretch
-            for part in self._around_added.split(word)
-            for stretch in ([part] if part in self._added else self._splitter.findall(part))
-        ]
+        stretches = []
+        for part in self._around_added.split(word):
+            if part in self._added or (part.isascii() and part.removeprefix(" ").isalpha()):
+                stretches.append(part)
+            else:
+                stretches += (stretch for stretch, _ in self._splitter.pre_tokenize_str(part))
+        return stretches
 
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
         split = [self._split(word.decode()) for word in words]

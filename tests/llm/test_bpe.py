@@ -51,6 +51,14 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(texts):
         assert [unpacked(ids) for ids in packed] == [library_ids(name, text) for text in texts]
 
 
+def test_code_points_of_any_age_are_split_as_the_library_splits_them():
+    points = [*range(0x3400), *range(0xE000, 0x34000, 23)]
+    texts = [f"a{character}'s 1{character}  {character}x" for character in map(chr, points)]
+    for name, encode in encoders():
+        packed = encode(pa.array(texts)).to_pylist()
+        assert [unpacked(ids) for ids in packed] == [library_ids(name, text) for text in texts]
+
+
 def test_a_tokenizer_that_looks_across_words_gets_whole_texts():
     changed = json.loads(definition(BYTE_TOKENIZER))
     changed["pre_tokenizer"]["add_prefix_space"] = True
@@ -65,13 +73,15 @@ def test_forgotten_words_are_encoded_again():
         return [np.array([len(word)], TOKEN_ID).tobytes() for word in words]
 
     encode, text = WordwiseEncoder(lengths, capacity=4), pa.array(["a bb ccc d ee fff"])
-    assert unpacked(encode(text)[0].as_py()) == unpacked(encode(text)[0].as_py()) == [1, 3, 4, 2, 3, 4]
+    for _ in range(2):
+        assert unpacked(encode(text)[0].as_py()) == [1, 3, 4, 2, 3, 4]
     assert asked[6:] == [b" d", b" ee", b" fff"]
 
 
 def test_odd_rows_make_the_round_trip_without_a_shuffle(spark):
     long_word = prose(4000, 2).replace(" ", "")
-    rows = [*enumerate(ODD_TEXTS), (None, "no id"), (4, "a"), (50, prose(200_000, 1)), (51, long_word)]
+    rows = [*enumerate(ODD_TEXTS), (None, "no id"), (4, "a")]
+    rows += [(50, prose(200_000, 1)), (51, long_word)]
     tokenizer = BytePairTokenizer(spark, tokenizer_file(BYTE_TOKENIZER))
     result = tokenizer.decode(tokenizer.encode(documents(spark, rows)), "decoded")
     assert plan_of(result).count("Exchange") == 1
