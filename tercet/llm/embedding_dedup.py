@@ -17,13 +17,7 @@ from pyspark.sql import functions as F
 from tercet.execution import spread
 from tercet.llm.batches import flatten, map_batches, unflatten
 from tercet.llm.components import connected_components, spanning_stars
-from tercet.llm.subspaces import (
-    Subspaces,
-    cells_within_reach,
-    grid_cuts,
-    rotated_coordinates,
-    unit_vectors,
-)
+from tercet.llm.subspaces import Subspaces, cells_within_reach, grid_cuts, rotated_coordinates
 from tercet.llm.tiles import assign_tiles, compare_in_tiles
 from tercet.sources.scratch import materialize, scratch_tables
 
@@ -59,6 +53,8 @@ def _as_bytes(vectors: DataFrame) -> DataFrame:
             values = pc.list_flatten(batch["embedding"]).to_numpy().reshape(len(batch), -1)
             yield batch.drop_columns("embedding").append_column("vector", _packed(values))
 
+    if dict(vectors.dtypes)["embedding"] != "array<float>":
+        vectors = vectors.withColumn("embedding", F.col("embedding").cast("array<double>"))
     is_finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
     is_linkable = F.col("vec_id").isNotNull() & is_finite & F.exists("embedding", lambda x: x != 0)
     embedding = F.when(is_linkable, F.col("embedding")).otherwise(F.array()).alias("embedding")
@@ -129,9 +125,9 @@ def _links_in_tile(threshold: float, block_width: int, left: pa.Table, right: pa
     else:
         tile = pa.concat_tables([left, right])
         lefts, rights = slice(len(left)), slice(len(left), None)
-    rotated, units = _matrix(tile, "rotated", "i"), unit_vectors(_matrix(tile, "vector", "f"))
+    rotated, vectors = _matrix(tile, "rotated", "i"), _matrix(tile, "vector", "f")
     subspaces = Subspaces(rotated.shape[1], block_width, threshold)
-    sides = [(rotated[side], units[side]) for side in (lefts, rights)]
+    sides = [(rotated[side], vectors[side]) for side in (lefts, rights)]
 
     copies, n_links = tile["copies"].to_numpy(), np.zeros(len(tile), np.int64)
     nodes = parents = np.zeros(0, np.int64)

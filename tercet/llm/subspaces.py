@@ -23,10 +23,21 @@ ROUGH_MARGIN = 1e-2
 CROWDED = 0.02
 
 
+def _rescaled(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows in double precision, each times a power of two that averts overflow, and their norms."""
+    _, exponents = np.frexp(np.abs(vectors).max(axis=1, keepdims=True))
+    scaled = vectors * np.ldexp(1.0, -np.maximum(exponents, -1000))
+    return scaled, np.sqrt(np.einsum("ij,ij->i", scaled, scaled))[:, None]
+
+
 def unit_vectors(vectors: np.ndarray) -> np.ndarray:
-    """Rows in double precision, scaled to length 1 without overflow."""
-    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True).astype(np.float64)
-    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+    return np.divide(*_rescaled(vectors))
+
+
+def cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The cosine of each left row with each right row, in double precision."""
+    (left, left_norms), (right, right_norms) = _rescaled(left), _rescaled(right)
+    return left @ right.T / (left_norms * right_norms.T)
 
 
 def rotated_coordinates(vectors: np.ndarray) -> np.ndarray:
@@ -105,16 +116,16 @@ class Subspaces:
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Row numbers of the pairs that reach the threshold and that this block is first to find.
 
-        Each side is its `rotated_coordinates` and its `unit_vectors`.
+        Each side is its `rotated_coordinates` and its vectors.
         """
-        (left_points, left_units), (right_points, right_units) = left, right
+        (left_points, left_vectors), (right_points, right_vectors) = left, right
 
         def lifted(block: int, rows, columns) -> tuple[np.ndarray, np.ndarray]:
             axes = self.axes(block)
             return _lifted(left_points[rows, axes], right_points[columns, axes])
 
         lifted_left, lifted_right = lifted(block, slice(None), slice(None))
-        left_rough, right_rough = left_units.astype(np.float32), right_units.astype(np.float32)
+        left_rough, right_rough = (unit_vectors(side).astype("f4") for _, side in (left, right))
         for start in range(0, len(left_points), ROWS_PER_PANEL):
             close = lifted_left[start : start + ROWS_PER_PANEL] @ lifted_right <= self.budget(block)
             rows, columns = np.arange(len(close)) + start, np.arange(len(right_points))
@@ -126,7 +137,7 @@ class Subspaces:
                     continue
                 rows, columns = rows[np.unique(ones[near])], np.unique(others[near])
             linked = close[np.ix_(rows - start, columns)]
-            linked &= left_units[rows] @ right_units[columns].T >= self.threshold
+            linked &= cosines(left_vectors[rows], right_vectors[columns]) >= self.threshold
             for earlier in range(block):
                 if linked.any():
                     linked &= np.matmul(*lifted(earlier, rows, columns)) > self.budget(earlier)

@@ -46,7 +46,7 @@ def test_close_points_meet_in_exactly_one_cell_and_most_others_in_none():
 
 @pytest.mark.usefixtures("as_if_huge")
 @pytest.mark.parametrize("dimensions, block_width, cell_points", [(64, 8, 40), (13, 4, 8192)])
-def test_every_link_around_the_threshold_is_counted_once(spark, dimensions, block_width, cell_points):
+def test_every_link_near_the_threshold_counts_once(spark, dimensions, block_width, cell_points):
     random = np.random.default_rng(dimensions)
     centres = random.normal(size=(30, dimensions))
     loose = centres[random.integers(30, size=400)] + random.normal(0, 0.33, (400, dimensions))
@@ -67,6 +67,12 @@ def test_odd_rows(spark):
     assert embedding_duplicates(vectors(spark, [])).collect() == []
 
 
+def test_a_cosine_of_exactly_the_threshold_links(spark):
+    rows = [(1, [1, 0, 0, 0]), (2, [9, 3, 3, 1]), (3, [899_999_999, -3 * 10**8, -3 * 10**8, 10**8])]
+    found = embedding_duplicates(frame(spark, rows, "vec_id bigint, embedding array<int>"))
+    assert sorted(tuples(found)) == [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)]
+
+
 def test_the_corpus_equals_brute_force(spark, tiny_dir):
     expected = sql_rows(queries_sql.NEAR_DUPLICATE_EMBEDDINGS, tiny_dir)
     assert sorted(tuples(queries.near_duplicate_embeddings(spark, tiny_dir))) == sorted(expected)
