@@ -43,7 +43,7 @@ def _stripe(docs: DataFrame) -> Column | None:
     if not common:
         return None
     is_common = F.xxhash64("content").isin([row.checksum for row in common])
-    return F.when(is_common, F.pmod(F.xxhash64("doc_id"), stripes))
+    return F.when(is_common, F.pmod(F.xxhash64("doc_id", F.spark_partition_id()), stripes))
 
 
 def _sorted_runs(rows: DataFrame) -> DataFrame:

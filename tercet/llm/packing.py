@@ -90,10 +90,11 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     outside 1 to ``capacity`` is an error. The pieces of one length are ranked in stripes, so a
     common length is shared by all tasks.
     """
-    carried = pieces.drop("sequence_id", "offset").columns
     stripes = max(MIN_STRIPES, 2 * parallelism(pieces.sparkSession))
-    stripe = F.pmod(F.xxhash64("doc_id", "piece"), stripes).alias("stripe")
-    rows = materialize(pieces.select(F.struct(*carried).alias("row"), "length", stripe), "pieces")
+    rows = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"), "length")
+    rows = rows.withColumn("row_no", F.monotonically_increasing_id())
+    stripe = F.pmod(F.xxhash64(F.coalesce("row.doc_id", "row_no"), "row.piece"), stripes)
+    rows = materialize(rows.withColumn("stripe", stripe), "pieces")
 
     checked = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0)
     demand = np.zeros(capacity + 1, np.int64)
@@ -110,7 +111,7 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
 
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("stripe")) - F.col("count")
     firsts = rows.groupBy("length", "stripe").count().withColumn("first_rank", earlier)
-    within = Window.partitionBy("length", "stripe").orderBy("row")
+    within = Window.partitionBy("length", "stripe").orderBy("row.doc_id", "row.piece", "row_no")
     rank = F.col("first_rank") + F.row_number().over(within) - 1
     ranked = rows.join(firsts, ["length", "stripe"]).withColumn("rank", rank)
     placed = ranked.select("row", place_of("length", "rank").alias("place"))

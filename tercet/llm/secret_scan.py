@@ -72,10 +72,10 @@ def _kind_of_decoded(data: bytes) -> str | None:
 
 
 def _confirmed_secrets(text: str) -> Iterator[Span]:
-    for match in PEM_BLOCK.finditer(text):
-        if _is_pem_key(*match.groups()):
-            yield Span("private_key", *match.span())
-    text = PEM_BLOCK.sub(lambda m: " " * len(m[0]) if _is_pem_key(*m.groups()) else m[0], text)
+    keys = {match.span() for match in PEM_BLOCK.finditer(text) if _is_pem_key(*match.groups())}
+    yield from (Span("private_key", *span) for span in keys)
+    # The body of a confirmed block is no further candidate.
+    text = PEM_BLOCK.sub(lambda pem: " " * len(pem[0]) if pem.span() in keys else pem[0], text)
     for match in DOTTED_TRIPLE.finditer(text):
         if is_signed_token(*match.groups()):
             yield Span("signed_token", match.start(1), match.end(3))

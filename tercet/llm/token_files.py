@@ -174,7 +174,7 @@ def write_token_files(
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Per document: ``doc_id``, ``start`` (ids before it), ``n_tokens`` and ``token_ids``.
 
-    A file that differs from its checksum in the index is an error.
+    A file that is missing or differs from its checksum in the index is an error.
     """
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,8 +183,10 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 raise ValueError(f"{file['file']} does not match the index")
             yield from Shard.parse(file["content"]).documents(file["start"])
 
-    index = broadcast_if_small(spark.read.parquet(f"{path}/index"))
-    files = _stored_files(spark, path).join(index, "file", "left")
+    index, files = spark.read.parquet(f"{path}/index"), _stored_files(spark, path)
+    if files.count() < index.count():
+        raise ValueError(f"some token files of {path} are missing")
+    files = files.join(broadcast_if_small(index), "file", "left")
     intact = (F.crc32("content") == F.col("crc32")).alias("intact")
     schema = "doc_id bigint, start bigint, n_tokens bigint, token_ids binary"
     return map_batches(files.select("file", "content", "start", intact), decode, schema)

@@ -44,8 +44,8 @@ def test_the_smallest_id_of_equal_texts_stays(spark, rows):
 
 def test_a_common_text_is_dealt_into_stripes(spark):
     docs = documents(spark, COMMON_ROWS)
-    stripes = exact_dedup._contents(docs).groupBy(exact_dedup._stripe(docs)).count()
-    sizes = dict(tuples(stripes))
+    striped = exact_dedup._contents(docs).withColumn("stripe", exact_dedup._stripe(docs))
+    sizes = dict(tuples(striped.groupBy("stripe").count()))
     assert sizes.pop(None) == 1000 and max(sizes.values()) < 60
 
 

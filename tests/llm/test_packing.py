@@ -80,13 +80,13 @@ def test_odd_rows_are_cut_packed_and_assembled_without_loss(spark):
     rows += [(None, "no id"), (None, "no id"), (4, "a"), (4, "other"), (50, prose(20_000, 1))]
     rows += [(1000 + n, "one very common text") for n in range(300)]
     pieces = split_documents(documents(spark, rows), tokenizer_file(WORD_TOKENIZER), 64)
-    pieces = pieces.selectExpr("*", "1 AS row", "2 AS stripe", "3 AS offset", "4 AS rank")
+    pieces = pieces.selectExpr("*", "1 AS row", "2 AS stripe", "3 AS offset", "map(1, 2) AS rank")
     placed = pack(pieces, 64)
     found = placed.collect()
     assert Counter((r.doc_id, r.piece, r.start, *unpacked(r.token_ids)) for r in found) == Counter(
         (*place, *ids) for *place, ids in expected_pieces(rows, 64)
     )
-    assert {row.sequence_id: (row.doc_ids, row.token_ids) for row in assemble(placed).collect()} == {
+    assert {r.sequence_id: (r.doc_ids, r.token_ids) for r in assemble(placed).collect()} == {
         number: ([row.doc_id for row in members], b"".join(row.token_ids for row in members))
         for number, members in sequences_of(found, 64).items()
     }

@@ -61,7 +61,7 @@ def test_odd_rows_come_back_in_order_from_many_files(spark, tmp_path):
     assert sum(len(Shard.parse(file.read_bytes()).lengths) for file in files) == len(rows)
 
     found = read_token_files(spark, str(tmp_path)).orderBy("start").collect()
-    assert [row.doc_id for row in found] == [*sorted(n for n, _ in rows if n is not None), None, None]
+    assert [r.doc_id for r in found] == [*sorted(n for n, _ in rows if n is not None), None, None]
     assert [row.start for row in found] == [0, *np.cumsum([row.n_tokens for row in found[:-1]])]
     assert Counter((row.doc_id, *unpacked(row.token_ids)) for row in found) == Counter(
         (doc_id, *library_ids(BYTE_TOKENIZER, text), 70_000) for doc_id, text in rows
@@ -73,7 +73,7 @@ def test_no_documents_give_no_rows(spark, tmp_path):
     assert read_token_files(spark, str(tmp_path)).collect() == []
 
 
-def test_a_damaged_file_is_an_error(spark, tmp_path):
+def test_a_damaged_or_missing_file_is_an_error(spark, tmp_path):
     docs = documents(spark, [(1, prose(100, 1))])
     write_token_files(docs, str(tmp_path), tokenizer_file(BYTE_TOKENIZER))
     (file,) = (file for file in tmp_path.glob("shards/part-*") if file.stat().st_size)
@@ -83,6 +83,9 @@ def test_a_damaged_file_is_an_error(spark, tmp_path):
     file.with_name(f".{file.name}.crc").unlink()
     with pytest.raises(PythonException, match="does not match the index"):
         read_token_files(spark, str(tmp_path)).collect()
+    file.unlink()
+    with pytest.raises(ValueError, match="missing"):
+        read_token_files(spark, str(tmp_path))
 
 
 def test_the_places_and_checksums_of_the_corpus(spark, tiny_dir):
