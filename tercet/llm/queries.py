@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tercet.execution import spread
 from tercet.llm.bpe import BytePairTokenizer
+from tercet.llm.chat_windows import format_conversations
 from tercet.llm.embedding_dedup import embedding_duplicates
 from tercet.llm.exact_dedup import exact_duplicates
 from tercet.llm.near_dedup import near_duplicates
@@ -127,3 +128,9 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 2,048 tokens."""
     pieces = split_documents(_texts(spark, data_dir), tokenizer_file(WORD_TOKENIZER))
     return pack(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"))
+
+
+def chat_training_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All conversations as windows of 2,048 tokens, with the spans that carry loss."""
+    turns = read_corpus_table(spark, data_dir, "conversations")
+    return format_conversations(turns, tokenizer_file(BYTE_TOKENIZER))

@@ -1,13 +1,15 @@
-"""What the text classifiers share: a bounded training sample, an optimiser and scoring."""
+"""What the text classifiers share: a bounded sample, an optimiser, storage and scoring."""
 
+import io
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tercet.llm.batches import PerWorker, batch_udf, whole_text
+from tercet.sources.readers import few_rows
 
 Weights = dict[str, np.ndarray]
 
@@ -58,6 +60,17 @@ class Adam:
             array -= rate * mean / (np.sqrt(square) + 1e-8) + self._rate * self._decay * array
 
 
+def save_weights(spark: SparkSession, weights: Weights, path: str) -> None:
+    """Store a model's ``weights`` at a new path, from which `load_weights` gives them back."""
+    archive = io.BytesIO()
+    np.savez(archive, **weights)
+    few_rows(spark, [(archive.getvalue(),)], "npz binary").write.parquet(path)
+
+
+def load_weights(spark: SparkSession, path: str) -> Weights:
+    return dict(np.load(io.BytesIO(spark.read.parquet(path).first().npz)))
+
+
 def with_score(
     docs: DataFrame,
     name: str,

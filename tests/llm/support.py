@@ -34,7 +34,8 @@ CLASHING = (
 
 def prose(words, seed):
     draw = random.Random(seed)
-    return " ".join("".join(draw.choices("aeioubdklmnrst", k=draw.randint(2, 7))) for _ in range(words))
+    spelled = (draw.choices("aeioubdklmnrst", k=draw.randint(2, 7)) for _ in range(words))
+    return " ".join(map("".join, spelled))
 
 
 def with_clashing_columns(rows):
@@ -42,8 +43,9 @@ def with_clashing_columns(rows):
 
 
 def documents(spark, rows):
-    """Pairs of id and text over several partitions, with extra columns that could get in the way."""
-    return with_clashing_columns(frame(spark, list(rows), "doc_id bigint, text string").repartition(3))
+    """Pairs of id and text in several partitions, with extra columns that get in the way."""
+    table = frame(spark, list(rows), "doc_id bigint, text string")
+    return with_clashing_columns(table.repartition(3))
 
 
 @cache

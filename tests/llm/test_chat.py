@@ -8,11 +8,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tercet.llm.__main__ import main
 from tercet.llm.chat_template import TURN_END, TURN_START, parse_turns, render_turn
 from tercet.llm.chat_windows import Budget, audit_windows, format_conversations
 from tercet.llm.queries import BYTE_TOKENIZER, TABLES
 from tercet.llm.tokenizing import tokenizer_file
-from tests.llm.support import ODD_TEXTS, library_ids, prose, with_clashing_columns
+from tests.llm.support import ODD_TEXTS, library_ids, prose, sql_rows, with_clashing_columns
 from tests.support import frame
 
 HOSTILE = st.lists(st.sampled_from([TURN_START, TURN_END, "<", "|", "\\", "n", "\n", "x"]))
@@ -82,3 +83,10 @@ def test_odd_rows(spark):
     assert {row[:5] for row in audit_windows(windows).collect()} == set(expected_summaries(rows))
     assert [row.first_turn for row in windows.where("over_budget AND conv_id = 3").collect()] == [1]
     assert audit_windows(windows_of(spark, [])).collect() == []
+
+
+def test_the_command_line_writes_windows_that_hold_every_turn(spark, tiny_dir, tmp_path):
+    main(["chat_training_windows", tiny_dir, f"{tmp_path}/windows"])
+    found = audit_windows(spark.read.parquet(f"{tmp_path}/windows")).collect()
+    rows = sql_rows("FROM conversations ORDER BY turn", tiny_dir)
+    assert {row[:5] for row in found} == set(expected_summaries(rows))

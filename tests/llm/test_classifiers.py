@@ -7,7 +7,7 @@ import pytest
 from tercet.llm import queries
 from tercet.llm.quality import PASSAGE_CHARS, AttentionPass, QualityModel, passage_features
 from tercet.llm.toxicity import ToxicityModel
-from tercet.llm.training import labelled_sample
+from tercet.llm.training import labelled_sample, load_weights, save_weights
 from tests.llm.support import ODD_TEXTS, documents, prose, sql_rows
 from tests.support import frame
 
@@ -69,11 +69,12 @@ def test_the_sample_keeps_its_bounds_and_settles_conflicting_labels(spark):
 
 
 @pytest.mark.parametrize("model_type", [ToxicityModel, QualityModel])
-def test_odd_rows_are_learned_from_and_scored(spark, model_type):
+def test_odd_rows_are_learned_from_and_scored_by_the_stored_model(spark, tmp_path, model_type):
     rows = [*enumerate(ODD_TEXTS), (None, "no id"), (4, "a"), (20, prose(200_000, 1))]
     docs, labels = documents(spark, rows), frame(spark, [(n, n % 2) for n in range(12)], LABELS)
     model = model_type.fit(docs, labels)
-    scored = model.score(docs).collect()
+    save_weights(spark, model.weights, f"{tmp_path}/model")
+    scored = model_type(load_weights(spark, f"{tmp_path}/model")).score(docs).collect()
     assert len(scored) == len(rows)
     for row in scored:
         assert 0 <= row.score <= 1 and row.score == pytest.approx(model(row.text or ""))

@@ -1,6 +1,6 @@
-import itertools
 import random
 from collections import Counter
+from itertools import chain, combinations, product
 
 import pyarrow as pa
 import pytest
@@ -22,7 +22,7 @@ def test_paths_hubs_and_cycles_are_found_by_any_number_of_tasks(spark, links_per
     with settings(spark, {LINKS_PER_TASK_SETTING: links_per_task}):
         with scratch_tables(spark, "test") as store:
             found = tuples(connected_components(frame(spark, links, LINKS), store))
-    expected = smallest_reachable(itertools.chain(*links), links)
+    expected = smallest_reachable(chain(*links), links)
     assert sorted(found) == sorted((node, root) for node, root in expected.items() if node != root)
 
 
@@ -34,13 +34,14 @@ def test_members_meet_exactly_once_in_tiles_of_bounded_size(spark):
     def meetings(left, right):
         ones, others = left["member"].to_pylist(), right["member"].to_pylist()
         assert len(ones) <= 25
-        pairs = itertools.combinations(ones, 2) if left is right else itertools.product(ones, others)
+        pairs = combinations(ones, 2) if left is right else product(ones, others)
         return pa.table({"pair": pa.array(map(sorted, pairs), pa.list_(pa.int64()))})
 
     with scratch_tables(spark, "test") as store:
         tiled = assign_tiles(members, "member", F.lit(0.1), store)
         met = compare_in_tiles(tiled, meetings, "pair array<bigint>").collect()
     counts = Counter(tuple(row.pair) for row in met)
-    for (group, is_guest, one), (other_group, other_is_guest, other) in itertools.combinations(rows, 2):
-        if group != "small" or not (is_guest and other_is_guest):
-            assert counts[one, other] == (group == other_group and not (is_guest and other_is_guest))
+    for pair in combinations(rows, 2):
+        groups, are_guests, ids = zip(*pair)
+        if "small" not in groups or not all(are_guests):
+            assert counts[ids] == (groups[0] == groups[1] and not all(are_guests))

@@ -17,7 +17,7 @@ def stage_results(spark, rows, data_dir):
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir):
     corpus = sql_rows("FROM documents", data_dir)
-    good = sql_rows("SELECT text FROM documents JOIN labels USING (doc_id) WHERE quality = 1", data_dir)
+    good = sql_rows("SELECT text FROM documents NATURAL JOIN labels WHERE quality = 1", data_dir)
     text = max((text for (text,) in good if not find_secrets(text)), key=len)
     # Made up: a copy, a near copy, junk, and a part of the text with a credential in it.
     planted = {
@@ -33,12 +33,12 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir):
     assert len({tuple(docs.dtypes) for docs in filtered}) == 1
 
     rated, distinct, unlike, safe = (docs.collect() for docs in filtered)
-    survivors = [{row.doc_id for row in docs} & planted.keys() for docs in (rated, distinct, unlike)]
+    survivors = [{r.doc_id for r in docs} & planted.keys() for docs in (rated, distinct, unlike)]
     assert survivors == [{9001, 9002, 9004, None}, {9002, 9004, None}, {9004, None}]
     assert set(rated) > set(distinct) > set(unlike) and len(set(distinct)) == len(distinct)
     assert {row.score for row in safe} == {"extra"} and len(safe) == len(unlike)
-    assert all(not find_secrets(row.text) and row.n_chars == len(row.text) for row in safe if row.text)
-    assert {row.text for row in unlike if not find_secrets(row.text or "")} <= {r.text for r in safe}
+    assert all(not find_secrets(r.text) and r.n_chars == len(r.text) for r in safe if r.text)
+    assert {r.text for r in unlike if not find_secrets(r.text or "")} <= {r.text for r in safe}
 
     ids = {}
     for piece in packed.orderBy("piece").collect():
