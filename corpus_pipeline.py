@@ -2,8 +2,12 @@
 
 Each stage takes the session, all that the stage before it kept, and the folder of the corpus
 tables. All but the last return the columns that they were given, and an empty table stays empty.
+
+    spark-submit corpus_pipeline.py FOLDER_OF_TABLES NEW_OUTPUT_FOLDER
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,30 +19,32 @@ from tercet.llm.quality import QualityModel
 from tercet.llm.queries import GOOD_FROM, WORD_TOKENIZER, read_corpus_table, training_labels
 from tercet.llm.secret_scan import redact_secrets
 from tercet.llm.tokenizing import tokenizer_file
+from tercet.session import build_session
 from tercet.sources.scratch import materialize, scratch_tables
 
 
-def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Learn quality from the labelled documents and drop the rows that score below one half.
+def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Learn quality from the folder's labelled documents; drop the rows that score below one half.
 
     A null text is judged as an empty one. Without any labelled document, all rows stay.
     """
-    model = QualityModel.fit(docs, training_labels(spark, data_dir, "quality"))
+    labelled = read_corpus_table(spark, sf_dir, "documents")
+    model = QualityModel.fit(labelled, training_labels(spark, sf_dir, "quality"))
     scored = model.score(spread(docs, "doc_id").select(F.struct("*").alias("row"), "text"))
     return scored.where(F.col("score") >= GOOD_FROM).select("row.*")
 
 
-def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts that differ in white space at most, keep one row with the smallest id."""
     return drop_exact_duplicates(docs)
 
 
-def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each family of near copies, and all rows without words or an id."""
     return drop_near_duplicates(spread(docs, "doc_id"))
 
 
-def blank_out_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def blank_out_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials by a marker and count ``n_chars`` anew. Null texts stay as they are."""
     redacted = redact_secrets(spread(docs, "doc_id"))
     if "n_chars" not in docs.columns:
@@ -46,7 +52,7 @@ def blank_out_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     return redacted.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
 
 
-def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ids and its place in a sequence.
 
     A null or empty text is a piece of just the end id.
@@ -71,3 +77,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in filters:
             docs = store(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir), "packed-corpus")
+
+
+if __name__ == "__main__":
+    tables, output = sys.argv[1:]
+    run(build_session("corpus pipeline"), tables).write.parquet(output)
