@@ -23,4 +23,7 @@ def build_session(
     builder = SparkSession.builder.appName(name)
     if master:
         builder = builder.master(master)
+    if master and master.startswith("local"):
+        # Python tasks answer sooner over these. A cluster's work folders can be too deep for them.
+        builder = builder.config("spark.python.unix.domain.socket.enabled", "true")
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()

@@ -34,7 +34,7 @@ class PageStore:
         self._pages = spark.read.schema(f"{schemas.WEB_PAGES}, bucket int").parquet(path)
 
     def fetch(self, ids: DataFrame) -> DataFrame:
-        """The pages with a ``webpage_id`` in ``ids``, from just the buckets that these fall into."""
+        """The pages with a ``webpage_id`` in ``ids``, read from just their buckets."""
         touched = [bucket for (bucket,) in ids.select(self._bucket).distinct().collect()]
         pages = self._pages.where(F.col("bucket").isin(touched)).drop("bucket")
         return matching(pages, ids, "webpage_id")

@@ -1,7 +1,7 @@
 """Stream sources and sinks, and the one way in which all streaming jobs are run.
 
-A batch takes at most `batch_bytes` of a backlog and leaves the rest for the next. The ``options`` of
-a source go to Spark's stream reader.
+A batch takes at most `batch_bytes` of a backlog and leaves the rest for the next. The ``options``
+of a source go to Spark's stream reader.
 """
 
 from collections.abc import Callable, Iterable

@@ -105,7 +105,8 @@ def _continue(
     state: DataFrame, arrived: DataFrame, scope: Scope, forget_after: int | None
 ) -> DataFrame:
     """The arrived rows, each with the ``moments`` of its history so far."""
-    groups = OrderedGroups.of(arrived.selectExpr("*", "true is_new"), scope.keys, _arrival_order(scope))
+    new_rows = arrived.selectExpr("*", "true is_new")
+    groups = OrderedGroups.of(new_rows, scope.keys, _arrival_order(scope))
     rows = _in_arrival_order(state, arrived)
     if forget_after is not None:
         delivery = F.col("delivery")

@@ -24,7 +24,7 @@ def _record(spark: SparkSession, path: str, batch_id: int) -> dict | None:
 def _rows(
     spark: SparkSession, path: str, schema: str, turns: Iterable[tuple[int, int | None]]
 ) -> DataFrame:
-    folders = [f"{path}/rows/slot={2 * bucket + turn}" for bucket, turn in turns if turn is not None]
+    folders = [f"{path}/rows/slot={2 * at + turn}" for at, turn in turns if turn is not None]
     if not folders:
         return no_rows(spark, schema)
     return spark.read.schema(schema).parquet(*folders).dropna("all")
@@ -57,8 +57,8 @@ class TouchedState:
         if record is None:
             if batch_id > 0:
                 raise ValueError(f"{path} lacks the state from before batch {batch_id}")
-            buckets = int(spark.conf.get(BUCKETS_SETTING, str(spark.sparkContext.defaultParallelism)))
-            record = {"turns": [None] * buckets, "clock": None}
+            buckets = spark.conf.get(BUCKETS_SETTING, str(spark.sparkContext.defaultParallelism))
+            record = {"turns": [None] * int(buckets), "clock": None}
             Folder(spark, f"{path}/turns").write_text("-1", json.dumps(record))
         self._path, self._batch_id, self._turns = path, batch_id, record["turns"]
         self._bucket = F.pmod(F.xxhash64(*keys), len(self._turns)).cast("int")
@@ -66,7 +66,7 @@ class TouchedState:
         if self.clock != record["clock"]:
             self._touched = list(range(len(self._turns)))
         else:
-            self._touched = [bucket for (bucket,) in batch.select(self._bucket).distinct().collect()]
+            self._touched = [row[0] for row in batch.select(self._bucket).distinct().collect()]
         self.rows = _rows(spark, path, schema, ((at, self._turns[at]) for at in self._touched))
 
     def save(self, rows: DataFrame) -> None:

@@ -183,7 +183,7 @@ def test_every_night_takes_in_late_and_corrected_hours(spark, tmp_path):
     deliveries.mkdir()
     columns = "house_id household_id hr last_dt moments.n moments.mean sqrt(moments.variance) alert"
     for night, loads in enumerate(nights, start=1):
-        rows = [(h, 1, datetime.date(2024, 3, day), 5, load, night, night) for h, day, load in loads]
+        rows = [(h, 1, datetime.date(2024, 3, d), 5, load, night, night) for h, d, load in loads]
         pq.write_table(arrow_table(rows, METER_HOURS), deliveries / f"{night}.parquet")
         stored = judge_day(spark, str(deliveries), output).selectExpr(*columns.split())
         assert_same_rows(tuples(stored), run_sql(alerts_sql.NIGHTLY_SUMMARIES, tmp_path).fetchall())
@@ -206,7 +206,8 @@ def test_proposals_are_exported_as_files_that_can_be_learned_from(spark, run, ti
     inputs = {option: table_path(tiny_dir, name) for option, name in names.items()}
     run("preannotate-reports", "--drugs", "the", **inputs, output=tmp_path, max_iterations=15)
     assert SequenceTagger.load(spark, f"{tmp_path}/model").n_iterations == 15
-    run("build-token-table", "--drugs", "--fillers", files=tmp_path / "files", output=tmp_path / "b")
+    exported = tmp_path / "files"
+    run("build-token-table", "--drugs", "--fillers", files=exported, output=tmp_path / "b")
     entities = spark.read.parquet(f"{tmp_path}/b/tokens").where("tag != 'O'")
     found = sorted(tuples(entities.select("file_name", "token_no", "word", "tag")))
     tagged = spark.read.parquet(f"{tmp_path}/tagged").where("predicted != 'O'")

@@ -149,7 +149,7 @@ def test_a_batch_of_one_household_rewrites_one_bucket_of_the_state(spark, tmp_pa
     inbox, written = tmp_path / "inbox", []
     inbox.mkdir()
     for delivery, houses in enumerate([range(40), [7]]):
-        rows = [(house, 1, day(delivery), hr, 1.0, 0, delivery) for house in houses for hr in (3, 4)]
+        rows = [(h, 1, day(delivery), hr, 1.0, 0, delivery) for h in houses for hr in (3, 4)]
         pq.write_table(arrow_table(rows, schemas.METER_HOURS), inbox / f"{delivery}.parquet")
         hourly_alerts.own_history_alerts(feeds.hourly_feed(spark, str(inbox)), output)
         written.append(set(Path(output, "state").rglob("*.parquet")))

@@ -310,7 +310,7 @@ def test_tuning_chooses_the_first_best_setting(spark, tiny_dir):
 
 
 def test_proposed_mentions_resemble_the_annotators(spark, data_dir):
-    found = {row.file_name: row for row in reports.report_preannotation_job(spark, data_dir).collect()}
+    found = {r.file_name: r for r in reports.report_preannotation_job(spark, data_dir).collect()}
     assert len(found) == len(run_sql("FROM case_reports", data_dir))
     labelled = f"SELECT file_name, token_no, word, tag AS old_tag FROM ({reports_sql.SPAN_LABELS})"
     kept = run_sql(
@@ -320,7 +320,7 @@ def test_proposed_mentions_resemble_the_annotators(spark, data_dir):
             WHERE end_pos < cut_pos AND sequence_id IS NOT NULL AND begin_pos IS NOT NULL""",
         data_dir,
     ).fetchall()
-    assert Counter({name: row.n_tokens for name, row in found.items()}) == Counter(r[0] for r in kept)
+    assert Counter({name: r.n_tokens for name, r in found.items()}) == Counter(r[0] for r in kept)
 
     def proposed(name, end):
         covering = [m for m in found[name].mentions if m.begin_pos < end <= m.end_pos]
