@@ -201,7 +201,7 @@ def near_duplicates(
         families = connected_components(_pivot_links(members, texts, similarity), store)
         unsettled = _unsettled(store(_with_component(members, families)), store)
         open_texts = store(texts.join(unsettled, "doc_id"))
-        links = _remaining_links(open_texts, similarity, block_documents, store)
+        links = store(_remaining_links(open_texts, similarity, block_documents, store))
 
         links = links.union(families).union(copies.where("node > parent").select("node", "parent"))
         rows = sketches.select("doc_id", "n_shingles")
