@@ -17,6 +17,7 @@ HOUSEHOLD_HOUR = (*HOUSEHOLD, "dt", "hr")
 
 HOUR, DAY = 60, 24 * 60
 BITMAP_STEPS = 60
+PERIODS_PER_CHUNK = 64
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
@@ -79,7 +80,10 @@ def _periods(rows: DataFrame, step: str, length: int, totals: dict[str, Column])
     period = F.col("period")
     opens, closes = F.col("previous").isNull() & (period == seen), F.col("next").isNull()
     until_next = F.coalesce(F.col("next") - 1, seen)
-    return explode_range(occupied, "period", seen, until_next, scatter=True).select(
+    periods = explode_range(
+        occupied, "period", seen, until_next, scatter=True, chunk_size=PERIODS_PER_CHUNK
+    )
+    return periods.select(
         *HOUSEHOLD,
         period,
         F.when(opens, F.col("first")).otherwise(period * length).alias("first"),

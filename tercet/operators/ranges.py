@@ -9,7 +9,12 @@ CHUNK = 4096
 
 
 def explode_range(
-    rows: DataFrame, name: str, first: Column, last: Column, scatter: bool = False
+    rows: DataFrame,
+    name: str,
+    first: Column,
+    last: Column,
+    scatter: bool = False,
+    chunk_size: int = CHUNK,
 ) -> DataFrame:
     """Repeat each row for every integer from ``first`` to ``last``, which must not be lower.
 
@@ -17,8 +22,8 @@ def explode_range(
     ``scatter`` deals the chunks out over all tasks, so that they share even a single long range.
     """
     chunk = F.col("_chunk")
-    chunks = rows.withColumn("_chunk", F.explode(F.sequence(first, last, F.lit(CHUNK))))
+    chunks = rows.withColumn("_chunk", F.explode(F.sequence(first, last, F.lit(chunk_size))))
     if scatter:
         chunks = chunks.repartition(parallelism(rows.sparkSession))
-    members = F.sequence(chunk, F.least(chunk + (CHUNK - 1), last))
+    members = F.sequence(chunk, F.least(chunk + (chunk_size - 1), last))
     return chunks.withColumn(name, F.explode(members)).drop("_chunk")

@@ -149,3 +149,10 @@ def test_stray_entries_do_not_spoil_a_file(spark, tmp_path):
     assert tuples(reports.report_token_table_job(spark, folder)) == [
         ("r-1.json", 1, "1s0", "pain", "I-ReportedIndication")
     ]
+
+
+@pytest.mark.parametrize("extra", ['"text"', '{"a": 1, "a": 2}'])
+def test_extra_fields_of_any_name_do_not_spoil_a_file(spark, tmp_path, extra):
+    text = f'{{"sentences": [], "_seal": {extra}, "_fault": {extra}, "mentions": []}}'
+    folder = write_tables(tmp_path, report_files=[("r-1.json", text)])
+    assert tuples(reports.report_files_ingest(spark, folder)) == [("r-1.json", "1", "ok", 0, 0, 0)]
