@@ -117,6 +117,19 @@ def _cell_members(
     return members.select(group, "subspace", "is_guest", "point")
 
 
+def _joined(
+    root: np.ndarray, rows: np.ndarray, columns: np.ndarray, linked: np.ndarray
+) -> np.ndarray:
+    """Each point's root once every column has joined a row, and rows that share a column too."""
+    reached = np.flatnonzero(linked.any(axis=0))
+    ones, others = np.nonzero(linked @ linked.T)
+    left = root[rows[np.append(linked.argmax(axis=0)[reached], ones)]]
+    right = root[np.append(columns[reached], rows[others])]
+    nodes, parents = spanning_stars(left[left != right], right[left != right])
+    root[nodes] = parents
+    return root[root]
+
+
 def _links_in_tile(threshold: float, block_width: int, left: pa.Table, right: pa.Table) -> pa.Table:
     """Per linked point of a tile: how many vectors it links with, and a link towards its root."""
     if left is right:
@@ -129,16 +142,14 @@ def _links_in_tile(threshold: float, block_width: int, left: pa.Table, right: pa
     subspaces = Subspaces(rotated.shape[1], block_width, threshold)
     sides = [(rotated[side], vectors[side]) for side in (lefts, rights)]
 
-    copies, n_links = tile["copies"].to_numpy(), np.zeros(len(tile), np.int64)
-    nodes = parents = np.zeros(0, np.int64)
-    for ones, others in subspaces.links(tile["subspace"][0].as_py(), *sides):
-        others = others + rights.start
-        ones, others = ones[ones < others], others[ones < others]
-        np.add.at(n_links, ones, copies[others])
-        np.add.at(n_links, others, copies[ones])
-        nodes, parents = spanning_stars(np.append(nodes, others), np.append(parents, ones))
-    root, ids = np.arange(len(tile)), tile["first_id"].to_numpy()
-    root[nodes] = parents
+    copies, ids = tile["copies"].to_numpy().astype(float), tile["first_id"].to_numpy()
+    n_links, root = np.zeros(len(tile), np.int64), np.arange(len(tile))
+    for rows, columns, linked in subspaces.links(tile["subspace"][0].as_py(), *sides):
+        columns = columns + rights.start
+        linked = (linked & (rows[:, None] < columns)).astype(float)
+        n_links[rows] += (linked @ copies[columns]).astype(np.int64)
+        n_links[columns] += (copies[rows] @ linked).astype(np.int64)
+        root = _joined(root, rows, columns, linked)
     found = {"point": tile["point"], "n_links": n_links, "node": ids, "parent": ids[root]}
     return pa.table(found).filter(n_links > 0)
 

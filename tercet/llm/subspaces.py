@@ -10,6 +10,7 @@ distances are then exact in single precision, so all tasks agree on which block
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 
@@ -30,19 +31,9 @@ def _rescaled(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return scaled, np.sqrt(np.einsum("ij,ij->i", scaled, scaled))[:, None]
 
 
-def unit_vectors(vectors: np.ndarray) -> np.ndarray:
-    return np.divide(*_rescaled(vectors))
-
-
-def cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The cosine of each left row with each right row, in double precision."""
-    (left, left_norms), (right, right_norms) = _rescaled(left), _rescaled(right)
-    return left @ right.T / (left_norms * right_norms.T)
-
-
 def rotated_coordinates(vectors: np.ndarray) -> np.ndarray:
     """Rotate by random signs and Hartley transforms, and round to multiples of 1 / `UNIT`."""
-    rotated = unit_vectors(vectors)
+    rotated = np.divide(*_rescaled(vectors))
     for signs in np.random.default_rng(0).choice([-1, 1], (2, vectors.shape[1])):
         spectrum = np.fft.fft(rotated * signs, norm="ortho")
         rotated = spectrum.real - spectrum.imag
@@ -113,19 +104,22 @@ class Subspaces:
         block: int,
         left: tuple[np.ndarray, np.ndarray],
         right: tuple[np.ndarray, np.ndarray],
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Row numbers of the pairs that reach the threshold and that this block is first to find.
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """The pairs that reach the threshold and that this block is the first to find.
 
-        Each side is its `rotated_coordinates` and its vectors.
+        Each side is its `rotated_coordinates` and its vectors. Pairs come as some left rows, some
+        right rows and a matrix of which are linked, so that a family of copies is never listed.
         """
-        (left_points, left_vectors), (right_points, right_vectors) = left, right
+        left_points, (left_vectors, left_norms) = left[0], _rescaled(left[1])
+        right_points, (right_vectors, right_norms) = right[0], _rescaled(right[1])
+        left_rough = np.divide(left_vectors, left_norms, dtype=np.float32)
+        right_rough = np.divide(right_vectors, right_norms, dtype=np.float32)
 
-        def lifted(block: int, rows, columns) -> tuple[np.ndarray, np.ndarray]:
-            axes = self.axes(block)
-            return _lifted(left_points[rows, axes], right_points[columns, axes])
+        @cache
+        def lifted(block: int) -> tuple[np.ndarray, np.ndarray]:
+            return _lifted(left_points[:, self.axes(block)], right_points[:, self.axes(block)])
 
-        lifted_left, lifted_right = lifted(block, slice(None), slice(None))
-        left_rough, right_rough = (unit_vectors(side).astype("f4") for _, side in (left, right))
+        lifted_left, lifted_right = lifted(block)
         for start in range(0, len(left_points), ROWS_PER_PANEL):
             close = lifted_left[start : start + ROWS_PER_PANEL] @ lifted_right <= self.budget(block)
             rows, columns = np.arange(len(close)) + start, np.arange(len(right_points))
@@ -133,13 +127,13 @@ class Subspaces:
                 ones, others = np.divmod(np.flatnonzero(close), len(columns))
                 pairs = left_rough.take(ones + start, axis=0), right_rough.take(others, axis=0)
                 near = np.einsum("ij,ij->i", *pairs) >= self.threshold - ROUGH_MARGIN
-                if not near.any():
-                    continue
                 rows, columns = rows[np.unique(ones[near])], np.unique(others[near])
-            linked = close[np.ix_(rows - start, columns)]
-            linked &= cosines(left_vectors[rows], right_vectors[columns]) >= self.threshold
+                close = close[np.ix_(rows - start, columns)]
             for earlier in range(block):
-                if linked.any():
-                    linked &= np.matmul(*lifted(earlier, rows, columns)) > self.budget(earlier)
-            ones, others = np.nonzero(linked)
-            yield rows[ones], columns[others]
+                if close.any():
+                    own, other = lifted(earlier)
+                    close &= own[rows] @ other.take(columns, axis=1) > self.budget(earlier)
+            if close.any():
+                products = left_vectors[rows] @ right_vectors.take(columns, axis=0).T
+                close &= products / (left_norms[rows] * right_norms[columns].T) >= self.threshold
+                yield rows, columns, close
