@@ -97,7 +97,7 @@ def parse_payload(payload: Column) -> Column:
         return F.substring_index(F.substring_index(payload, '"', nth), '"', -1)
 
     def checked(json: Column) -> Column:
-        key, load_text = json_string(json["DT_HR_HH"]), json_string(json["VAL"])
+        key, load_text = json["DT_HR_HH"], json_string(json["VAL"])
         status = (
             F.when(json.isNull(), "bad_json")
             .when(~is_hour_key(key), "bad_key")
@@ -106,12 +106,19 @@ def parse_payload(payload: Column) -> Column:
         )
         return fields(status, key, load_text)
 
+    # Only a JSON string can read as a key. A variant tells "1" from 1, but refuses an object with
+    # a repeated name, so a payload that fails is parsed again without its load.
+    without_load = parse_json_object(payload, "DT_HR_HH string")
+    parsed = F.coalesce(
+        parse_json_object(payload, "DT_HR_HH string, VAL variant"),
+        let(without_load, lambda json: json.withField("VAL", F.lit(None).cast("variant"))),
+    )
     opening, middle, closing = PAYLOAD_FRAME
     is_usual = matches(payload, rf"\Q{opening}\E{HOUR_KEY}\Q{middle}\E{DECIMAL}\Q{closing}\E")
     return F.when(
         is_usual & _date_at(payload, len(opening) + 1).isNotNull(),
         fields(F.lit("ok"), before_quote(4), before_quote(8)),
-    ).otherwise(let(parse_json_object(payload, "DT_HR_HH variant, VAL variant"), checked))
+    ).otherwise(let(parsed, checked))
 
 
 def alert_id(house: Column, household: Column, dt: Column, hr: Column) -> Column:

@@ -93,6 +93,10 @@ def test_payload_faults_are_named(spark):
         good.replace("}", ",}"): "bad_json",
         good.replace("2024", "2023"): "bad_key",
         good.replace("DT", "dt"): "bad_key",
+        '{"DT_HR_HH":{"a":1,"a":2},"VAL":"1"}': "bad_key",
+        '{"DT_HR_HH":["2024-02-29_23_7_1"],"VAL":"1"}': "bad_key",
+        '{"DT_HR_HH":20240229,"VAL":"1"}': "bad_key",
+        good.replace('"-1.5"', '{"a":1,"a":2}'): "bad_value",
         good.replace('"-1.5"', "-1.5"): "bad_value",
         good.replace("1.5", "1.5\\n"): "bad_value",
     }
