@@ -16,7 +16,7 @@ from tercet.operators.meter_hours import (
     usable_hours,
 )
 from tercet.sources import readers, schemas
-from tercet.sources.partitioned_table import PartitionedTable, on_dates_of
+from tercet.sources.partitioned_table import PartitionedTable, touched_by
 from tercet.sources.sinks import Topic, publish, write_csv, write_screened, write_table
 from tercet.sources.snapshots import Snapshot, Snapshots
 
@@ -131,7 +131,7 @@ def upsert_hours(
     changes = usable_hours(rows)
 
     def merged(stored: DataFrame) -> DataFrame:
-        return current_hours(stored.where(on_dates_of(changes)).unionByName(changes))
+        return current_hours(touched_by(stored, changes, F.col("dt")).unionByName(changes))
 
     def set_aside() -> None:
         writer = rows.where(~is_usable_hour()).write.option("partitionOverwriteMode", "dynamic")

@@ -3,8 +3,8 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from tercet.operators.joins import matching
 from tercet.sources.folders import Folder
 from tercet.sources.readers import read_stored
 
@@ -56,6 +56,11 @@ class PartitionedTable:
             self._staged.rename(marker, marker.replace(PENDING, APPLIED))
 
 
-def on_dates_of(changes: DataFrame) -> Column:
-    """A filter that prunes a table partitioned by ``dt`` to the dates that the changes touch."""
-    return F.col("dt").isin([row.dt for row in changes.select("dt").distinct().collect()])
+def touched_by(stored: DataFrame, changes: DataFrame, partition: Column) -> DataFrame:
+    """The stored rows whose ``partition``, a value of the partition columns, some change has too.
+
+    A few partitions are listed, which prunes the scan; any number beyond that are joined.
+    """
+    named = changes.select(partition.alias("_partition")).distinct()
+    rows = stored.withColumn("_partition", partition)
+    return matching(rows, named, "_partition").select(*stored.columns)

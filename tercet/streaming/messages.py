@@ -15,11 +15,11 @@ from tercet.operators import alerts
 from tercet.operators.meter_hours import HISTORY, current_hours_by, row_hour, summarise
 from tercet.operators.meter_records import decode_messages
 from tercet.operators.meter_series import HOUSEHOLD_HOUR
-from tercet.sources.partitioned_table import PartitionedTable
+from tercet.sources.partitioned_table import PartitionedTable, touched_by
 from tercet.sources.readers import read_meter_hours, read_stored
 from tercet.sources.sinks import write_csv, write_table
 from tercet.streaming.feeds import BATCH_SECONDS, Feed, append_batch, batch_folder, per_batch
-from tercet.streaming.settled import by_hour_of_day, histories_before
+from tercet.streaming.settled import Bounds, by_hour_of_day, histories_before
 
 PARTIAL_SUMS = "batch_start bigint, dt_hr_hh string, load_sum double, load_count bigint"
 HOURS = (
@@ -88,18 +88,18 @@ def _add_loads(hours: DataFrame, loads: DataFrame) -> DataFrame:
     )
 
 
-def _touched_hours(loads: DataFrame) -> list[int]:
-    """The hour numbers that a batch names; the calendar bounds how many there are."""
-    return [row[0] for row in loads.select(row_hour()).distinct().collect()]
+def _earliest_hours(loads: DataFrame) -> Bounds:
+    """For each of the 24 hours of the day that a batch names, its smallest hour number."""
+    return dict(loads.groupBy("hr").agg(F.min(row_hour())).collect())
 
 
 def _keep_current(
     feed: Feed,
     output: str,
     schema: str,
-    new_partitions: Callable[[DataFrame, DataFrame, list[int]], DataFrame],
+    new_partitions: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> DataFrame:
-    """Per batch, revise ``output/hours/table`` with ``new_partitions(table, loads, their hours)``.
+    """Per batch, revise ``output/hours/table`` with ``new_partitions(table, loads)``.
 
     The table is the state, so no message is too late and nothing accumulates in memory.
     """
@@ -108,16 +108,14 @@ def _keep_current(
         return PartitionedTable(spark, f"{output}/hours", schema, ["dt", "hr"])
 
     def on_loads(loads: DataFrame, batch_id: int) -> None:
-        table(loads.sparkSession).revise(
-            lambda stored: new_partitions(stored, loads, _touched_hours(loads)), batch_id
-        )
+        table(loads.sparkSession).revise(lambda stored: new_partitions(stored, loads), batch_id)
 
     _consume(feed, output, [*HOUSEHOLD_HOUR, "load_value"], on_loads)
     return table(feed.spark).read()
 
 
-def _merge_touched(stored: DataFrame, loads: DataFrame, touched: list[int]) -> DataFrame:
-    return _add_loads(stored.where(row_hour().isin(touched)), loads)
+def _merge_touched(stored: DataFrame, loads: DataFrame) -> DataFrame:
+    return _add_loads(touched_by(stored, loads, row_hour()), loads)
 
 
 def hourly_means(feed: Feed, output: str) -> DataFrame:
@@ -141,9 +139,9 @@ def alerts_against_profile(feed: Feed, history: str, output: str) -> DataFrame:
         "alert": F.when(is_high, 1).otherwise(0),
     }
 
-    def judged(stored: DataFrame, loads: DataFrame, touched: list[int]) -> DataFrame:
-        relevant = profile.where(F.col("hr").isin({hour % 24 for hour in touched}))
-        means = _merge_touched(stored, loads, touched)
+    def judged(stored: DataFrame, loads: DataFrame) -> DataFrame:
+        relevant = profile.where(F.col("hr").isin(list(_earliest_hours(loads))))
+        means = _merge_touched(stored, loads)
         return means.join(relevant, list(HISTORY), "left").withColumns(verdict)
 
     return _keep_current(feed, output, PROFILE_ALERTS, judged)
@@ -157,8 +155,8 @@ def live_alerts(feed: Feed, output: str) -> DataFrame:
     """
     mean_as_load = {"load_value": F.col("avg_load")}
 
-    def revised(stored: DataFrame, loads: DataFrame, touched: list[int]) -> DataFrame:
-        earliest = {hour % 24: hour for hour in sorted(touched, reverse=True)}
+    def revised(stored: DataFrame, loads: DataFrame) -> DataFrame:
+        earliest = _earliest_hours(loads)
         earlier = histories_before(stored.withColumns(mean_as_load), earliest, f"{output}/settled")
         affected = stored.where(row_hour() >= by_hour_of_day(earliest))
         hours = _add_loads(affected, loads).withColumns(mean_as_load)

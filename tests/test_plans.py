@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from tercet.models import word_baseline
 from tercet.operators import pages as page_operators
 from tercet.operators import reports as report_operators
+from tercet.operators.joins import MAX_LISTED_KEYS
+from tercet.operators.meter_hours import row_hour
 from tercet.plans import alerts, meters, pages, reports, tokens
+from tercet.sources.partitioned_table import PartitionedTable, touched_by
 from tercet.sources.readers import read_table
 from tests.support import name_of, plan_of, write_tables
 
@@ -78,3 +81,18 @@ def test_one_sentence_is_tagged_from_the_counts_of_its_own_words(spark, tiny_dir
     monkeypatch.setattr(word_baseline, "materialize", lambda rows, _: lexicons.append(rows) or rows)
     words = {row.word for row in tokens.sentence_inspection(spark, tiny_dir).collect()}
     assert [{row.word for row in lexicon.collect()} for lexicon in lexicons] == [words]
+
+
+def test_few_touched_partitions_prune_the_scan_and_many_are_not_listed(spark, tmp_path):
+    def days(*steps):
+        columns = "date_add(DATE '2024-03-01', int(id)) AS dt", "7 AS hr", "id AS day"
+        return spark.range(*steps).selectExpr(*columns)
+
+    table = PartitionedTable(spark, str(tmp_path), "dt date, hr int, day bigint", ["dt", "hr"])
+    table.revise(lambda _: days(5))
+    few = touched_by(table.read(), days(0, 4, 2), row_hour())
+    many = touched_by(table.read(), days(0, 4 * MAX_LISTED_KEYS, 2), row_hour())
+    assert re.search(r"PartitionFilters: \[[^]]*dt#", plan_of(few)) and "Join" not in plan_of(few)
+    assert "LeftSemi" in plan_of(many) and "INSET" not in plan_of(many)
+    assert sorted(row.day for row in few.collect()) == [0, 2]
+    assert sorted(row.day for row in many.collect()) == [0, 2, 4]
