@@ -7,7 +7,7 @@ end at fixed turn numbers, which lets many tasks share one very long conversatio
 
 import hashlib
 import itertools
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,13 +26,16 @@ from tercet.sources.scratch import materialize
 
 SYSTEM, ASSISTANT = "system", "assistant"
 WINDOWS = (
-    "conv_id bigint, first_turn bigint, n_repeated bigint, n_tokens bigint, over_budget boolean, "
-    "text string, loss_spans array<struct<start bigint, end bigint>>"
+    "conv_id bigint, first_turn bigint, n_repeated bigint, n_new bigint, is_last boolean, "
+    "n_tokens bigint, over_budget boolean, text string, "
+    "loss_spans array<struct<start bigint, end bigint>>"
 )
 SUMMARIES = (
     "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, "
     "formatted_chars bigint, n_windows bigint"
 )
+# So many windows of one conversation are held back to see whether they are all of it.
+HELD_WINDOWS = 256
 
 _ORDER = ("unnumbered", "turn", "role", "opening", "digest")
 
@@ -65,6 +68,21 @@ class Budget:
             first = end
 
 
+def _context_of_sections(rows: DataFrame, size: int) -> DataFrame:
+    """Where a conversation has several sections: the turn each repeats, and whether more follow."""
+    opener = F.struct(*_ORDER, F.when(F.col("role") == SYSTEM, F.col("text")).alias("text"))
+    last = F.expr(f"(count(*) - 1) div {size}").alias("last")
+    long_chats = rows.groupBy("chat").agg(F.min(opener).alias("opener"), last).where("last > 0")
+    system = F.struct(F.lit(0).cast("bigint").alias("position"), "opener.role", "opener.text")
+    repeats_system = (F.col("section") > 0) & (F.col("opener.role") == SYSTEM)
+    return explode_range(long_chats, "section", F.lit(0), F.col("last")).select(
+        "chat",
+        "section",
+        F.when(repeats_system, system).alias("system"),
+        F.expr("section < last").alias("is_continued"),
+    )
+
+
 def _sections(turns: DataFrame, budget: Budget) -> DataFrame:
     """Per section of a conversation, its turns after those that it may have to repeat."""
     rows = turns.select(
@@ -73,7 +91,7 @@ def _sections(turns: DataFrame, budget: Budget) -> DataFrame:
         F.zeroifnull("turn").alias("turn"),
         F.make_valid_utf8(F.coalesce("role", F.lit(""))).alias("role"),
         whole_text(),
-    ).withColumns({"opening": F.substring("text", 1, 32), "digest": F.md5("text")})
+    ).withColumns({"opening": F.substring("text", 1, 32), "digest": F.xxhash64("text")})
     size, position = budget.section_turns, F.col("position")
 
     own = F.expr(f"position div {size}")
@@ -86,18 +104,12 @@ def _sections(turns: DataFrame, budget: Budget) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct(position, "role", "text"))).alias("turns"))
     )
 
-    opener = F.struct(*_ORDER, F.when(F.col("role") == SYSTEM, F.col("text")).alias("text"))
-    chats = rows.groupBy("chat").agg(F.min(opener).alias("opener"), F.count("*").alias("length"))
-    long_chats = chats.where((F.col("length") > size) & (F.col("opener.role") == SYSTEM))
-    system = F.struct(F.lit(0).cast("bigint").alias("position"), "opener.role", "opener.text")
-    systems = long_chats.select("chat", "length", system.alias("system"))
-    systems = explode_range(systems, "section", F.lit(1), F.expr(f"(length - 1) div {size}"))
-    systems = materialize(systems.drop("length"), "system-turns")
-
-    return sections.join(broadcast_if_small(systems), ["chat", "section"], "left").select(
+    context = broadcast_if_small(materialize(_context_of_sections(rows, size), "chat-sections"))
+    return sections.join(context, ["chat", "section"], "left").select(
         F.col("chat").try_cast("bigint").alias("conv_id"),
         (F.col("section") * size).alias("start"),
         F.array_compact(F.array_prepend("turns", F.col("system"))).alias("turns"),
+        "is_continued",
     )
 
 
@@ -115,6 +127,8 @@ def _windows_of(
             "conv_id": section["conv_id"],
             "first_turn": turns[new.start]["position"],
             "n_repeated": len(system) + len(history),
+            "n_new": len(new),
+            "is_last": new.stop == len(turns) and not section["is_continued"],
             "n_tokens": n_tokens,
             "over_budget": n_tokens > budget.tokens,
             "text": "".join(rendered[at] for at in chosen),
@@ -131,9 +145,10 @@ def format_conversations(
 ) -> DataFrame:
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into `WINDOWS`.
 
-    ``first_turn`` is the place of a window's first new turn, ``n_repeated`` the number of turns
-    before it, and ``loss_spans`` are code-point ranges of ``text``. No turn is ever cut: one that
-    does not fit beside the system turn gets a window of its own, marked ``over_budget``.
+    A window has ``n_repeated`` turns of context, then ``n_new`` turns from the place ``first_turn``
+    on; ``is_last`` if these end the conversation. ``loss_spans`` are code-point ranges of ``text``.
+    No turn is ever cut: one that does not fit beside the system turn gets a window of its own,
+    marked ``over_budget``.
 
     A null text or role is empty, and rows without a ``conv_id`` form one conversation. Turns
     without a number come last, equal numbers go by role and the start of the text, and repeated
@@ -154,7 +169,7 @@ def format_conversations(
     return map_to_records(_sections(turns, budget), windows, WINDOWS)
 
 
-def _summary(conv_id: int | None, windows: Iterator[dict]) -> dict:
+def _summary(conv_id: int | None, windows: Iterable[dict]) -> dict:
     spoken, learned = hashlib.sha256(), hashlib.sha256()
     counts = dict.fromkeys(["n_turns", "loss_chars", "formatted_chars", "n_windows"], 0)
     for window in windows:
@@ -171,15 +186,33 @@ def _summary(conv_id: int | None, windows: Iterator[dict]) -> dict:
     return {"conv_id": conv_id, **counts, **digests}
 
 
+def _by_conversation(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[dict]]]:
+    rows = (row for batch in batches for row in batch.to_pylist())
+    return itertools.groupby(rows, lambda row: row["conv_id"])
+
+
+def _summarise_whole(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Put a ``summary`` in place of consecutive windows that are a whole conversation."""
+    for conv_id, windows in _by_conversation(batches):
+        held = list(itertools.islice(windows, HELD_WINDOWS))
+        gapless = itertools.accumulate((window["n_new"] for window in held), initial=0)
+        if held[-1]["is_last"] and all(w["first_turn"] == at for w, at in zip(held, gapless)):
+            held = [{"conv_id": conv_id, "summary": _summary(conv_id, held)}]
+        yield from itertools.chain(held, windows)
+
+
+def _summarise_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for conv_id, rows in _by_conversation(batches):
+        for summary, windows in itertools.groupby(rows, lambda row: row["summary"]):
+            yield from (summary for _ in windows) if summary else [_summary(conv_id, windows)]
+
+
 def audit_windows(windows: DataFrame) -> DataFrame:
     """Read windows back into `SUMMARIES`: digests of all turns, and of all text under the loss.
 
-    A digest runs through a conversation in order, so its windows stream past it one at a time.
+    The windows may come in any order. A conversation whose windows lie together is summarised
+    where it is. Those of the others are shuffled, and stream past the digests one at a time.
     """
-
-    def summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        rows = (row for batch in batches for row in batch.to_pylist())
-        return itertools.starmap(_summary, itertools.groupby(rows, lambda row: row["conv_id"]))
-
-    ordered = windows.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
-    return map_to_records(ordered, summaries, SUMMARIES)
+    partly = map_to_records(windows, _summarise_whole, f"{WINDOWS}, summary struct<{SUMMARIES}>")
+    ordered = partly.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
+    return map_to_records(ordered, _summarise_rest, SUMMARIES)

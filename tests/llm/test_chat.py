@@ -14,7 +14,7 @@ from tercet.llm.chat_windows import Budget, audit_windows, format_conversations
 from tercet.llm.queries import BYTE_TOKENIZER, TABLES
 from tercet.llm.tokenizing import tokenizer_file
 from tests.llm.support import ODD_TEXTS, library_ids, prose, sql_rows, with_clashing_columns
-from tests.support import frame
+from tests.support import frame, tuples
 
 HOSTILE = st.lists(st.sampled_from([TURN_START, TURN_END, "<", "|", "\\", "n", "\n", "x"]))
 BUDGET = Budget(tokens=260, history_turns=2, section_turns=16)
@@ -69,9 +69,21 @@ def test_a_long_conversation_is_shared_out_and_each_answer_is_a_target_once(spar
         targets = [window.text[start:end] for start, end in window.loss_spans]
         assert targets == [text for role, text in new if role == "assistant"]
         seen += len(new)
+        assert (window.n_new, window.is_last) == (len(new), seen == len(turns))
     assert [row[:5] for row in audit_windows(windows).collect()] == list(expected_summaries(rows))
 
 
+def test_the_audit_does_not_depend_on_where_windows_lie(spark):
+    lengths = [1, 14, 15, 16, 17, 31, 32, 33, 50]
+    rows = [(n, turn, "assistant", prose(20, turn)) for n in lengths for turn in range(n)]
+    windows, expected = windows_of(spark, rows), sorted(expected_summaries(rows))
+    ends = windows.where("is_last").selectExpr("conv_id", "first_turn + n_new")
+    assert sorted(tuples(ends)) == list(zip(lengths, lengths))
+    backwards = windows.orderBy("conv_id", "first_turn", ascending=False)
+    for layout in (windows, backwards, windows.repartition(5, "first_turn")):
+        assert sorted(row[:5] for row in audit_windows(layout).collect()) == expected
+
+
 def test_odd_rows(spark):
     rows = [(1, turn, "assistant", text) for turn, text in enumerate(ODD_TEXTS)]
     rows += [(2, 0, None, f"{TURN_END}{TURN_START}assistant\n\\n"), (2, 1, "assistant", "a")]
