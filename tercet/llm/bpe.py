@@ -3,6 +3,9 @@
 The symbols of all new words of a batch lie in one flat array. A round finds the lowest-ranked
 pair of every word at once and merges it; ranks come from a binary search over the sorted keys of
 all mergeable pairs. Words leave the array when nothing in them can merge.
+
+A pair can only be pre-empted by a lower-ranked one that is less than a token's length away. So a
+very long word merges in many places per round, and needs hardly more rounds as it grows.
 """
 
 import json
@@ -54,9 +57,13 @@ def _check_supported(definition: dict) -> None:
 
 
 class MergeTable:
-    """Merge rules, given as rows of left, right and merged id in the order of their rank."""
+    """Merge rules, given as rows of left, right and merged id in the order of their rank.
+
+    No token that they build has more than ``longest_token`` bytes.
+    """
 
-    def __init__(self, rules: np.ndarray):
+    def __init__(self, rules: np.ndarray, longest_token: int):
+        self._longest_token = longest_token
         keys = rules[:, 0] << 32 | rules[:, 1]
         by_key = np.argsort(keys)
         self._keys = np.append(keys[by_key], np.iinfo(np.int64).max)
@@ -71,23 +78,38 @@ class MergeTable:
         is_rule = (self._keys[found] == keys) & (words[places] == words[after]) & (places < after)
         return np.where(is_rule, self._ranks[found], NO_MERGE)
 
+    def _lowest_nearby(self, ranks: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """For each place, its word's lowest rank in its block and the blocks on either side."""
+        opens_block = np.diff(words, prepend=-1) != 0
+        opens_block[:: self._longest_token] = True
+        starts = np.flatnonzero(opens_block)
+        own = np.minimum.reduceat(ranks, starts)
+        nearby, continued = own.copy(), np.flatnonzero(np.diff(words[starts]) == 0)
+        nearby[continued] = np.minimum(nearby[continued], own[continued + 1])
+        nearby[continued + 1] = np.minimum(nearby[continued + 1], own[continued])
+        return np.repeat(nearby, np.diff(starts, append=len(words)))
+
+    def _next_merges(self, ranks: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """Where the pairs of one round begin. Every word that can still merge has one."""
+        lefts = np.flatnonzero((ranks == self._lowest_nearby(ranks, words)) & (ranks != NO_MERGE))
+        # Pairs overlap in a run such as "aaaa". Every second one merges, counted from the left
+        # end, so a run waits while that end does.
+        firsts = np.maximum.accumulate(np.where(np.diff(lefts, prepend=-2) > 1, lefts, 0))
+        return lefts[((lefts - firsts) % 2 == 0) & (ranks[firsts - 1] != ranks[firsts])]
+
     def merge(self, symbols: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Merge to the end. ``words`` numbers each symbol's word, ascending, here as on return."""
         final_symbols, final_words = [symbols[:0]], [words[:0]]
         symbols = symbols.copy()
         ranks = self._ranks_at(symbols, words, np.arange(len(symbols)))
         while len(symbols):
-            starts = np.flatnonzero(np.diff(words, prepend=-1))
-            lengths = np.diff(starts, append=len(words))
-            lowest = np.repeat(np.minimum.reduceat(ranks, starts), lengths)
-            stays = lowest != NO_MERGE
+            lefts = self._next_merges(ranks, words)
+            is_unfinished = np.zeros(words[-1] + 1, bool)
+            is_unfinished[words[lefts]] = True
+            stays = is_unfinished[words]
             final_symbols.append(symbols[~stays])
             final_words.append(words[~stays])
 
-            lefts = np.flatnonzero(stays & (ranks == lowest))
-            # Pairs overlap in a run such as "aaaa"; from the left, every second one merges.
-            run_starts = np.maximum.accumulate(np.where(np.diff(lefts, prepend=-2) > 1, lefts, 0))
-            lefts = lefts[(lefts - run_starts) % 2 == 0]
             symbols[lefts] = self._merged[ranks[lefts]]
             stays[lefts + 1] = False
             ranks[lefts] = ranks[lefts - 1] = -1
@@ -108,7 +130,7 @@ class BytePairCodec:
         ids, byte_of = parsed["model"]["vocab"], _byte_of_letter()
         pairs = [m.split(" ") if isinstance(m, str) else m for m in parsed["model"]["merges"]]
         rules = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
-        self._table = MergeTable(np.array(rules, np.int64).reshape(-1, 3))
+        self._table = MergeTable(np.array(rules, np.int64).reshape(-1, 3), max(map(len, ids)))
         self._byte_ids = np.array([ids[c] for c in sorted(byte_of, key=byte_of.get)], np.int32)
 
         self._added = {token["content"]: token["id"] for token in parsed["added_tokens"]}

@@ -1,5 +1,6 @@
 import hashlib
 import json
+import string
 from functools import cache
 from pathlib import Path
 
@@ -59,6 +60,17 @@ def test_code_points_of_any_age_are_split_as_the_library_splits_them():
         assert [unpacked(ids) for ids in packed] == [library_ids(name, text) for text in texts]
 
 
+@pytest.mark.parametrize("alphabet", [string.ascii_lowercase, "aeo", "01", "-=_.*", "ÃÂ七的一"])
+@pytest.mark.parametrize("longest_run", [1, 6, 700])
+def test_very_long_words_merge_as_the_library_merges_them(alphabet, longest_run):
+    random, count = np.random.default_rng(longest_run), 30_000 // longest_run
+    lengths = random.integers(longest_run, size=count) + 1
+    runs = np.repeat(random.choice(list(alphabet), count), lengths)
+    texts, (name, encode) = ["short words", "".join(runs), "".join(runs[::-3])], encoders()[0]
+    packed = encode(pa.array(texts)).to_pylist()
+    assert [unpacked(ids) for ids in packed] == [library_ids(name, text) for text in texts]
+
+
 def test_a_tokenizer_that_looks_across_words_gets_whole_texts():
     changed = json.loads(definition(BYTE_TOKENIZER))
     changed["pre_tokenizer"]["add_prefix_space"] = True
