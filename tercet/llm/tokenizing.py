@@ -14,6 +14,8 @@ from tercet.llm.batches import PerWorker, flatten, unflatten
 
 TOKEN_ID = np.dtype("<u4")
 REMEMBERED_WORDS = 1 << 19
+# In scripts without blanks a word is a whole line, which is large and does not come again.
+LONGEST_REMEMBERED_BYTES = 48
 WORDS_PER_CALL = 128
 
 # The code points with Unicode's White_Space property.
@@ -53,7 +55,7 @@ def split_words(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
 
 
 class WordwiseEncoder:
-    """Encodes texts word by word and remembers a bounded number of words.
+    """Encodes texts word by word and remembers a bounded number of short words.
 
     That is exact for tokenizers that never merge across the cuts of `split_words`.
     ``encode_words`` maps UTF-8 words to their packed ids.
@@ -74,8 +76,11 @@ class WordwiseEncoder:
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         packed = list(map(self._known.get, distinct))
         new = [place for place, ids in enumerate(packed) if ids is None]
-        for place, ids in zip(new, self._encode_words([distinct[place] for place in new])):
-            packed[place] = self._known[distinct[place]] = ids
+        unknown = [distinct[place] for place in new]
+        for place, word, ids in zip(new, unknown, self._encode_words(unknown)):
+            packed[place] = ids
+            if len(word) <= LONGEST_REMEMBERED_BYTES:
+                self._known[word] = ids
         if len(self._known) > self._capacity:
             # Frequent words are met early, so the newest entries are the ones to forget.
             for _ in range(len(self._known) - self._capacity * 3 // 4):

@@ -90,6 +90,14 @@ def test_forgotten_words_are_encoded_again():
     assert asked[6:] == [b" d", b" ee", b" fff"]
 
 
+def test_lines_without_blanks_are_not_remembered():
+    asked, line = [], "七个字" * 100
+    encode = WordwiseEncoder(lambda words: asked.extend(words) or [bytes(4)] * len(words))
+    for _ in range(2):
+        assert unpacked(encode(pa.array([f"{line} end"]))[0].as_py()) == [0, 0]
+    assert asked == [line.encode(), b" end", line.encode()]
+
+
 def test_odd_rows_make_the_round_trip_without_a_shuffle(spark):
     long_word = prose(4000, 2).replace(" ", "")
     rows = [*enumerate(ODD_TEXTS), (None, "no id"), (4, "a")]
