@@ -6,7 +6,7 @@ that was never seen, such as a misspelt insult, shares most of its n-grams with
 """
 
 import string
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -15,6 +15,7 @@ from tercet.llm.training import Adam, Weights, labelled_sample, with_score
 
 SHORTEST_GRAM, LONGEST_GRAM = 3, 8
 BUCKET_BITS = 22
+LETTERS_PER_STEP = 1 << 16
 DIMENSIONS = 8
 # Only buckets whose frequency depends on the label, by a G-test, get an embedding other than zero.
 MIN_EVIDENCE = 20.0
@@ -32,17 +33,24 @@ def words_of(text: str) -> list[str]:
     return [word.strip(string.punctuation) or word for word in text.lower().split()]
 
 
-def subword_buckets(words: Iterable[str]) -> np.ndarray:
-    """The bucket of each n-gram of each word, taken with a blank on either side."""
-    letters = np.frombuffer(f" {' '.join(words)} ".encode("utf-32-le"), "<u4").astype(np.uint64)
-    in_word = letters != ord(" ")
-    hashes = (letters[:-1] * _MULTIPLIER + letters[1:]) * _MULTIPLIER
-    whole, found = np.ones(len(hashes), bool), []
-    for size in range(SHORTEST_GRAM, LONGEST_GRAM + 1):
-        hashes = (hashes[:-1] + letters[size - 1 :]) * _MULTIPLIER
-        whole = whole[:-1] & in_word[size - 2 : -1]
-        found.append(hashes[whole])
-    return (np.concatenate(found) >> 64 - BUCKET_BITS).view(np.int64)
+def subword_buckets(words: Iterable[str], step: int = LETTERS_PER_STEP) -> Iterator[np.ndarray]:
+    """The bucket of each n-gram of each word, taken with a blank on either side.
+
+    Each array has the n-grams that begin within ``step`` letters, however long the text is.
+    """
+    spaced = f" {' '.join(words)} "
+    for start in range(0, len(spaced), step):
+        stretch = spaced[start : start + step + LONGEST_GRAM - 1]
+        letters = np.frombuffer(stretch.encode("utf-32-le"), "<u4").astype(np.uint64)
+        in_word = letters != ord(" ")
+        hashes = (letters[:-1] * _MULTIPLIER + letters[1:]) * _MULTIPLIER
+        whole, found = np.ones(len(hashes), bool), []
+        whole[step:] = False
+        for size in range(SHORTEST_GRAM, LONGEST_GRAM + 1):
+            hashes = (hashes[:-1] + letters[size - 1 :]) * _MULTIPLIER
+            whole = whole[:-1] & in_word[size - 2 : -1]
+            found.append(hashes[whole])
+        yield (np.concatenate(found) >> 64 - BUCKET_BITS).view(np.int64)
 
 
 def _telling_buckets(texts: Sequence[str], labels: np.ndarray) -> np.ndarray:
@@ -53,7 +61,7 @@ def _telling_buckets(texts: Sequence[str], labels: np.ndarray) -> np.ndarray:
     uses = np.zeros((2, 1 << BUCKET_BITS), np.int32)
     users = np.zeros(1 << BUCKET_BITS, np.int32)
     for text, label in zip(texts, labels):
-        buckets = subword_buckets(set(words_of(text)))
+        buckets = np.concatenate([*subword_buckets(set(words_of(text)))])
         np.add.at(uses[label], buckets, np.int32(1))
         users[buckets] += 1
     seen = np.flatnonzero(users > 1)
@@ -130,8 +138,12 @@ class ToxicityModel:
 
     def _bag(self, text: str) -> np.ndarray:
         """The share of a text's n-grams that falls on each embedding."""
-        rows = self._rows[subword_buckets(words_of(text))]
-        return np.bincount(rows[rows < self._size], minlength=self._size) / max(len(rows), 1)
+        counts, total = np.zeros(self._size), 0
+        for buckets in subword_buckets(words_of(text)):
+            rows = self._rows[buckets]
+            counts += np.bincount(rows[rows < self._size], minlength=self._size)
+            total += len(rows)
+        return counts / max(total, 1)
 
     def __call__(self, text: str) -> float:
         average = self._bag(text) @ self.weights["embeddings"]

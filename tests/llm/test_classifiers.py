@@ -6,7 +6,7 @@ import pytest
 
 from tercet.llm import queries
 from tercet.llm.quality import PASSAGE_CHARS, AttentionPass, QualityModel, passage_features
-from tercet.llm.toxicity import ToxicityModel
+from tercet.llm.toxicity import ToxicityModel, subword_buckets
 from tercet.llm.training import labelled_sample, load_weights, save_weights
 from tests.llm.support import ODD_TEXTS, documents, prose, sql_rows
 from tests.support import frame
@@ -30,6 +30,14 @@ def test_unseen_misspellings_score_like_the_words_they_resemble():
     assert max(model(prose(60, seed)) for seed in range(1000, 1020)) < 0.1
 
 
+@pytest.mark.parametrize("step", [1, 7, 64])
+def test_a_text_has_the_same_subwords_in_steps_of_any_size(step):
+    words = ["a", "x" * 150, *prose(40, 1).split()]
+    stepwise, at_once = (np.concatenate([*subword_buckets(words, n)]) for n in (step, 10_000))
+    assert sorted(stepwise) == sorted(at_once)
+    assert len(at_once) == sum(max(len(w) + 3 - size, 0) for w in words for size in range(3, 9))
+
+
 def test_attention_goes_to_the_passage_that_explains_the_label():
     def text(seed, spoilt):
         passages = [prose(120, 8 * seed + n)[:PASSAGE_CHARS] for n in range(8)]
