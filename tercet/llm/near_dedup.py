@@ -140,13 +140,14 @@ def _links_in_tile(similarity: Similarity, left: pa.Table, right: pa.Table) -> p
     sizes = np.array([len(shingles) for shingles in sets])
     owners, shingles = np.repeat(np.arange(len(sets)), sizes), np.concatenate(sets)
     is_repeated = np.bincount(shingles) > 1
-    entries = is_repeated[shingles]
+    entries = np.flatnonzero(is_repeated[shingles])
+    entries = entries[np.argsort(shingles[entries])]
     owners, columns = owners[entries], (np.cumsum(is_repeated) - 1)[shingles[entries]]
 
     lefts, rights = slice(len(left)), slice(len(tile) - len(right), None)
     common = np.zeros((len(left), len(right)))
     for start in range(0, is_repeated.sum(), SHINGLES_PER_PRODUCT):
-        inside = (columns >= start) & (columns < start + SHINGLES_PER_PRODUCT)
+        inside = slice(*np.searchsorted(columns, [start, start + SHINGLES_PER_PRODUCT]))
         matrix = np.zeros((len(tile), columns[inside].max() - start + 1), np.float32)
         matrix[owners[inside], columns[inside] - start] = 1
         common += matrix[lefts] @ matrix[rights].T
