@@ -4,10 +4,11 @@ Everything here starts from counts per label, or per pair of labels, and so stay
 label set however many rows were counted.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tercet.execution import parallelism
+from tercet.operators.ordered import OrderedGroups
 
 LABELS_PER_ROW = 64
 NOTHING_LABELLED = "nothing labelled to learn from"
@@ -22,9 +23,14 @@ def label_counts(rows: DataFrame) -> dict[str, int]:
     return counts
 
 
-def rank_by_count(count: str) -> Column:
-    """Number rows of one ``tag`` each from 0, the most frequent first and ties by name."""
-    return F.row_number().over(Window.orderBy(F.desc(count), "tag")) - 1
+def with_tag_index(counts: DataFrame, count: str) -> DataFrame:
+    """Number rows of one ``tag`` each from 0, the most frequent first and ties by name.
+
+    The rows are sampled, so they should be stored. Very many tags are numbered in blocks.
+    """
+    rows = counts.withColumns({"_all": F.lit(0), "_rarity": -F.col(count)})
+    numbered = OrderedGroups.of(rows, ["_all"], ["_rarity", "tag"]).with_position(rows, "tag_index")
+    return numbered.select("tag", F.col("tag_index").cast("int"), *counts.drop("tag").columns)
 
 
 def with_unseen_pairs(counts: DataFrame, first: str, second: str) -> DataFrame:

@@ -13,7 +13,8 @@ from tercet.functions.sampling import random_part
 from tercet.functions.sketches import estimate_distinct
 from tercet.functions.terms import STOP_WORDS, bag_of, tokens_of, without_stop_words
 from tercet.operators.joins import broadcast_if_small
-from tercet.operators.labels import rank_by_count
+from tercet.operators.labels import with_tag_index
+from tercet.sources.scratch import materialize
 
 VOCABULARY_SIZE = 10_000
 MIN_PAGES = 5
@@ -66,7 +67,7 @@ def example_part() -> Column:
 def tag_index(tagged: DataFrame) -> DataFrame:
     """The tags numbered from 0 by how many examples have them."""
     counts = tagged.groupBy("tag").agg(F.count("*").alias("n_examples"))
-    return counts.select("tag", rank_by_count("n_examples").alias("tag_index"), "n_examples")
+    return with_tag_index(materialize(counts, "tag-counts"), "n_examples")
 
 
 def vocabulary(

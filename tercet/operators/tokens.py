@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tercet.functions.entity_tags import KNOWN_DRUGS, NOT_YEARS, OUTSIDE, PUBLICATION_YEAR
 from tercet.functions.sampling import random_part
 from tercet.operators.joins import fits_broadcast
-from tercet.operators.labels import rank_by_count, with_measures, with_unseen_pairs
+from tercet.operators.labels import with_measures, with_tag_index, with_unseen_pairs
 from tercet.operators.ordered import OrderedGroups
+from tercet.sources.scratch import materialize
 
 TRAIN_SHARE = 0.8
 
@@ -134,9 +135,9 @@ def tag_inventory(tokens: DataFrame) -> DataFrame:
     counts = tokens.groupBy("tag").agg(
         F.count("*").alias("n_tokens"), F.count_distinct("sentence_id").alias("n_sentences")
     )
-    share = F.expr("n_tokens / sum(n_tokens) OVER () AS share")
-    index = rank_by_count("n_tokens").alias("tag_index")
-    return counts.select("tag", index, "n_tokens", "n_sentences", share)
+    counts = materialize(counts, "tag-counts")
+    share = F.col("n_tokens") / counts.agg(F.sum("n_tokens")).scalar()
+    return with_tag_index(counts, "n_tokens").withColumn("share", share)
 
 
 def neighbouring_tags(tokens: DataFrame, sentences: OrderedGroups) -> DataFrame:
@@ -157,8 +158,8 @@ def transition_scores(neighbours: DataFrame) -> DataFrame:
 def drug_tag_counts(tokens: DataFrame) -> DataFrame:
     """The tags that annotators gave the known drug names, most frequent first."""
     drugs = tokens.where(F.col("word").isin(*KNOWN_DRUGS))
-    counts = drugs.groupBy("tag").agg(F.count("*").alias("n"))
-    return counts.withColumn("place", rank_by_count("n") + 1)
+    counts = materialize(drugs.groupBy("tag").agg(F.count("*").alias("n")), "tag-counts")
+    return with_tag_index(counts, "n").selectExpr("tag", "n", "tag_index + 1 AS place")
 
 
 def entity_word_counts(tokens: DataFrame) -> DataFrame:

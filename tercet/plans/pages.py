@@ -145,7 +145,7 @@ def page_classifier_report(spark: SparkSession, data_dir: str) -> DataFrame:
     training = _training_set(spark, data_dir)
     held_out = training.fit().classify_examples(training.examples.where(F.col("part") == TEST))
     measures = labels.measures_per_label(labels.confusion_counts(held_out))
-    tags = pages.tag_index(training.examples).drop("tag_index")
+    tags = training.examples.groupBy("tag").agg(F.count("*").alias("n_examples"))
     return tags.join(measures.withColumnRenamed("label", "tag"), "tag", "left").fillna(0)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tercet.models import word_baseline
 from tercet.operators import pages as page_operators
 from tercet.operators import reports as report_operators
+from tercet.operators import tokens as token_operators
 from tercet.operators.joins import MAX_LISTED_KEYS
 from tercet.operators.meter_hours import row_hour
 from tercet.plans import alerts, meters, pages, reports, tokens
@@ -57,7 +58,8 @@ def test_documents_are_processed_where_they_are_read(spark, tiny_dir):
     assert "Exchange" not in plan_of(page_operators.page_terms(texts))
 
 
-def test_filters_and_columns_reach_the_scan(spark, tiny_dir):
+def test_filters_and_columns_reach_the_scan(spark, tiny_dir, monkeypatch):
+    monkeypatch.setattr(token_operators, "materialize", lambda rows, _: rows)
     plan = plan_of(tokens.drug_word_tag_counts(spark, tiny_dir))
     assert "In(word" in plan and "ReadSchema: struct<word:string,tag:string>" in plan
     assert "html" not in plan_of(pages.page_join_audit(spark, tiny_dir))

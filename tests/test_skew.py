@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tercet.operators.joins import lookup, matching
+from tercet.operators.labels import with_tag_index
 from tercet.operators.meter_series import fill_gaps
 from tercet.operators.ordered import OrderedGroups
 from tercet.operators.ranges import explode_range
@@ -106,3 +107,12 @@ def test_long_ranges_are_unrolled_whole(spark):
     unrolled = explode_range(spark.range(1), "n", F.lit(-5), F.lit(100_000))
     summary = unrolled.selectExpr("min(n)", "max(n)", "count(*)", "count(DISTINCT n)")
     assert tuples(summary) == [(-5, 100_000, 100_006, 100_006)]
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_very_many_tags_are_numbered_by_several_tasks(spark):
+    counts = [(None, 1), *((f"tag {n}", max(1, n % 7 - 3)) for n in range(5000))]
+    numbered = with_tag_index(frame(spark, counts, "tag string, n bigint"), "n")
+    in_order = sorted(counts, key=lambda row: (-row[1], row[0] or ""))
+    assert set(tuples(numbered)) == {(tag, at, n) for at, (tag, n) in enumerate(in_order)}
+    assert largest_share(numbered.where("tag_index >= 0")) < 0.6
