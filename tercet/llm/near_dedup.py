@@ -8,7 +8,9 @@ lose no candidate:
    joins up a family of any size with one comparison per member.
 2. A bucket is settled once its members are all connected. The members of the other buckets are
    grouped by their rarest shingles, one of which any two similar sets must share, and compared
-   across components only, in tiles of bounded size.
+   across components only, in tiles of bounded size. Where many have missed their pivot, each first
+   meets a random few of its group. That joins up a loose family at linear cost, and only those
+   still left out are compared with all of it.
 
 Totals per bucket or shingle are stored before they are joined back, because adaptive execution
 splits the rows of a hot key over many tasks only in a join that shares its stage with no aggregate.
@@ -19,14 +21,14 @@ from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from tercet.llm.batches import PerWorker, batch_udf, map_batches
 from tercet.llm.components import LINKS, connected_components, spanning_stars
 from tercet.llm.minhash import CirculantMinHash, Similarity
-from tercet.llm.tiles import assign_tiles, compare_in_tiles
+from tercet.llm.tiles import assign_tiles, compare_in_tiles, deal_crowded_groups
 from tercet.operators.joins import broadcast_if_small
 from tercet.sources.scratch import Store, materialize, scratch_tables
 
@@ -115,17 +117,32 @@ def _rare_shingles(shingles: DataFrame, similarity: Similarity, store: Store) ->
     return ranked.where(far_down).select(*shingles.columns)
 
 
+def _largest_component() -> Column:
+    """Ties go to the smallest id, as pivots do, so that a family's shingles agree on one group."""
+    return F.min_by("component_id", F.struct(-F.col("count"), "component_id"))
+
+
 def _neighbourhoods(rare: DataFrame, store: Store) -> DataFrame:
     """Gather the documents of each rare shingle around the component that most of them are in.
 
     That component's own documents are the guests of the group: they are connected already.
     """
     counts = rare.groupBy("shingle", "component_id").count()
-    largest = F.max_by("component_id", F.struct("count", "component_id")).alias("group")
+    largest = _largest_component().alias("group")
     homes = counts.groupBy("shingle").agg(largest, F.count("*").alias("components"))
     is_guest = (F.col("component_id") == F.col("group")).alias("is_guest")
     members = rare.join(store(homes.where("components > 1")), "shingle")
-    return members.select("group", is_guest, "doc_id", "size").distinct()
+    return members.select("group", is_guest, "doc_id", "component_id", "size").distinct()
+
+
+def _with_more_guests(members: DataFrame, merged: DataFrame, store: Store) -> DataFrame:
+    """Once components have ``merged``, make the largest that each group now has its guests."""
+    joined = members.join(merged.withColumnRenamed("node", "component_id"), "component_id", "left")
+    joined = store(joined.withColumn("component_id", F.coalesce("parent", "component_id")))
+    counts = joined.groupBy("group", "component_id").count()
+    largest = store(counts.groupBy("group").agg(_largest_component().alias("largest")))
+    is_guest = F.col("component_id") == F.col("largest")
+    return joined.join(largest, "group").withColumn("is_guest", is_guest).select(*members.columns)
 
 
 def _links_in_tile(similarity: Similarity, left: pa.Table, right: pa.Table) -> pa.Table:
@@ -165,15 +182,25 @@ def _remaining_links(
         sets = [similarity.hashed_shingles(text).view(np.int64) for text in texts.to_pylist()]
         return pa.array(sets, pa.list_(pa.int64()))
 
+    def links_in(tiled: DataFrame) -> DataFrame:
+        with_texts = tiled.drop("component_id").join(texts, "doc_id")
+        return compare_in_tiles(with_texts, partial(_links_in_tile, similarity), LINKS)
+
     hashed = batch_udf(texts.sparkSession, hash_sets, "array<bigint>")("text").alias("set")
     sets = store(texts.select("doc_id", "component_id", hashed))
     size = F.size("set").cast("bigint").alias("size")
     shingles = sets.select("doc_id", "component_id", size, "set")
     shingles = shingles.withColumn("shingle", F.explode("set")).drop("set")
     members = store(_neighbourhoods(store(_rare_shingles(shingles, similarity, store)), store))
-    load = F.greatest(F.col("size") / SHINGLES_PER_DOCUMENT, F.lit(1)) / block_documents
-    tiled = assign_tiles(members, "doc_id", F.least(load, F.lit(1)), store).join(texts, "doc_id")
-    return compare_in_tiles(tiled, partial(_links_in_tile, similarity), LINKS)
+    documents = F.greatest(F.col("size") / SHINGLES_PER_DOCUMENT, F.lit(1))
+    load = F.least(documents / block_documents, F.lit(1))
+
+    dealt = deal_crowded_groups(members, "doc_id", load, store)
+    if dealt.isEmpty():
+        return links_in(assign_tiles(members, "doc_id", load, store))
+    merged = connected_components(links_in(dealt), store)
+    members = store(_with_more_guests(members, merged, store))
+    return links_in(assign_tiles(members, "doc_id", load, store)).union(merged)
 
 
 def near_duplicates(

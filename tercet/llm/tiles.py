@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from tercet.execution import parallelism
 from tercet.sources.scratch import Store
 
+CROWDED_BLOCKS = 4
+DEALS = 2
+
 
 def assign_tiles(members: DataFrame, member: str, load: Column, store: Store) -> DataFrame:
     """Repeat each row of ``group``, ``is_guest`` and ``member`` for each tile that needs it.
@@ -37,6 +40,22 @@ def assign_tiles(members: DataFrame, member: str, load: Column, store: Store) ->
     )
 
 
+def deal_crowded_groups(members: DataFrame, member: str, load: Column, store: Store) -> DataFrame:
+    """Tiles of one block each, in which a member meets a random few of its group, guests included.
+
+    Only groups whose other members fill over `CROWDED_BLOCKS` blocks get any, since `assign_tiles`
+    is quadratic in those. Such a group is dealt out `DEALS` times, so that its blocks overlap.
+    """
+    own, blocks = F.sum(F.when(~F.col("is_guest"), load)), F.ceil(F.sum(load))
+    sizes = members.groupBy("group").agg(own.alias("own"), blocks.alias("blocks"))
+    block = F.col("deal") * F.col("blocks") + F.pmod(F.xxhash64(member, "deal"), "blocks")
+    return (
+        members.join(store(sizes.where(F.col("own") > CROWDED_BLOCKS)), "group")
+        .withColumn("deal", F.explode(F.lit(list(range(DEALS)))))
+        .select(*members.columns, block.alias("block"), block.alias("low"), block.alias("high"))
+    )
+
+
 def compare_in_tiles(
     tiled: DataFrame, compare: Callable[[pa.Table, pa.Table], pa.Table], schema: str
 ) -> DataFrame:

@@ -6,9 +6,10 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from tercet.llm import queries, queries_sql
+from tercet.llm import near_dedup, queries, queries_sql
 from tercet.llm.minhash import RING_BITS, CirculantMinHash, Similarity
 from tercet.llm.near_dedup import near_duplicates
+from tercet.llm.tiles import compare_in_tiles
 from tests.llm.support import ODD_TEXTS, documents, prose, smallest_reachable, sql_rows
 from tests.support import tuples
 
@@ -79,6 +80,20 @@ def test_no_link_is_lost_in_large_families_chains_and_boilerplate(spark):
     assert Counter(tuples(found)) == expected_rows(list(enumerate(texts)))
 
 
+def test_a_family_that_misses_its_pivot_costs_a_few_tile_rows_per_member(spark, monkeypatch):
+    def counted(tiled, *arguments):
+        tile_rows.append(tiled.count())
+        return compare_in_tiles(tiled, *arguments)
+
+    # The first twelve become the pivots, but their tails are too long for any text but the last.
+    base, tails, tile_rows = prose(104, 1), [28] * 12 + [10] * 400 + [5], []
+    rows = [(at, f"{base} {prose(tail, at + 10)}") for at, tail in enumerate(tails)]
+    monkeypatch.setattr(near_dedup, "compare_in_tiles", counted)
+    found = near_duplicates(documents(spark, rows), block_documents=16)
+    assert Counter(tuples(found)) == expected_rows(rows)
+    assert sum(tile_rows) < 5 * len(rows)
+
+
 def test_the_corpus_equals_brute_force(spark, data_dir):
     expected = sql_rows(queries_sql.NEAR_DUPLICATE_DOCUMENTS, data_dir)
     assert sorted(tuples(queries.near_duplicate_documents(spark, data_dir))) == sorted(expected)
