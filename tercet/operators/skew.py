@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tercet.execution import parallelism
@@ -23,10 +23,15 @@ class HotKeys:
     block_rows: float
 
 
+def smallest_block(spark: SparkSession) -> int:
+    """The fewest rows that are worth a task of their own."""
+    return int(spark.conf.get(MIN_BLOCK_ROWS_SETTING, str(MIN_BLOCK_ROWS)))
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     """The hot keys, of which there are at most half of MAX_BLOCKS, or None if there are none."""
     spark, key = rows.sparkSession, F.xxhash64(*keys)
-    min_block_rows = int(spark.conf.get(MIN_BLOCK_ROWS_SETTING, str(MIN_BLOCK_ROWS)))
+    min_block_rows = smallest_block(spark)
     rate = min(1.0, DRAWS_PER_BLOCK / min_block_rows)
     blocks = min(BLOCKS_PER_TASK * parallelism(spark), MAX_BLOCKS)
     sizes = dict(

@@ -1,6 +1,7 @@
 """What the physical plans read, shuffle and leave to Python."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -78,6 +79,17 @@ def test_one_long_outage_is_shared_between_tasks(spark, tmp_path):
     assert sum(sizes) == 100_001 and max(sizes) < 35_000
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_one_long_report_is_labelled_by_many_tasks(spark, tmp_path):
+    listed = [(2 * place, 2 * place + 1, f"s0-t{place}", "a", False) for place in range(2000)]
+    mentions = [(begin, begin + 1, "Drug") for begin in range(0, 4000, 4)]
+    folder = write_tables(tmp_path, case_reports=[("long-1.json", [("s0", listed)], mentions)])
+    labels = reports.report_span_labels(spark, folder)
+    rows = labels.select("token_no", "tag", F.spark_partition_id().alias("task")).collect()
+    assert [row.tag for row in sorted(rows)] == ["I-Drug", "O"] * 1000
+    assert max(Counter(row.task for row in rows).values()) < 800
+
+
 def test_one_sentence_is_tagged_from_the_counts_of_its_own_words(spark, tiny_dir, monkeypatch):
     lexicons = []
     monkeypatch.setattr(word_baseline, "materialize", lambda rows, _: lexicons.append(rows) or rows)
